@@ -1,0 +1,66 @@
+"""Short forms for passing SQL expressions to the DataFrame API."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
+
+
+def named(**expressions: str) -> list[Column]:
+    """Aliased columns, for `select`, `groupBy` and `agg`."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def computed(**expressions: str) -> dict[str, Column]:
+    """Columns by name, for `withColumns`."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def texts(values: Iterable[str]) -> str:
+    """Comma-separated string literals."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return ", ".join(f"'{value}'" for value in escaped)
+
+
+def array_of(items: Iterable[str]) -> str:
+    """An array of the given expressions."""
+    return f"array({', '.join(items)})"
+
+
+def struct_of(**fields: object) -> str:
+    """A struct with the given expressions as its fields."""
+    pairs = ", ".join(f"'{name}', {sql}" for name, sql in fields.items())
+    return f"named_struct({pairs})"
+
+
+def rows_of(structs: Iterable[str]) -> str:
+    """A generator that yields one row per struct."""
+    return f"inline({array_of(structs)})"
+
+
+def over(keys: Sequence[str], order: str | None = None) -> str:
+    """A window clause: the whole group, or with `order` the rows up to the current one."""
+    running = f" ORDER BY {order} ROWS UNBOUNDED PRECEDING" if order else ""
+    return f"OVER (PARTITION BY {', '.join(keys)}{running})"
+
+
+def row_hash(rows: DataFrame) -> str:
+    """A hash for spreading rows over tasks.
+
+    It leaves out floating-point columns: a sum recomputed after the loss of an executor can
+    differ in its last bit, and the row must still go to the same task.
+    """
+    exact = (StringType, IntegralType, DateType)
+    columns = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, exact)]
+    return f"xxhash64({', '.join(['0', *columns])})"
+
+
+def rounded(value: str, decimals: int) -> str:
+    """`value` rounded half up, after clearing the summation noise that could tip a half."""
+    return f"round(round({value}, 9), {decimals})"
+
+
+def weighted_mean(value: str, weight: str = "weight") -> str:
+    """An aggregate mean with whole weights, the same whatever the order of the rows."""
+    return f"double(sum(CAST({value} AS DECIMAL(24, 12)) * int({weight}))) / sum({weight})"
