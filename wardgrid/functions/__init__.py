@@ -1,4 +1 @@
-"""Building blocks of Spark SQL expressions: days and hours, area codes and geometry.
-
-The builders take and return SQL text, so they nest inside any expression and stay in the JVM.
-"""
+"""Column expressions for days and hours, area codes and geometry. All of them stay in the JVM."""

@@ -2,14 +2,24 @@
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardgrid.functions.columns import ColumnOrName
+
 # Urgency codes of emergency calls, from the highest.
 URGENCY_CODES = ("C0", "C1", "C2", "C3", "C4")
-IS_URGENT = "incd_emr_cd IN ('C0', 'C1')"
+URGENT_CODES = URGENCY_CODES[:2]
+
+
+def is_urgent() -> Column:
+    """Whether a report has one of the two highest urgencies, spelled exactly."""
+    return F.col("incd_emr_cd").isin(*URGENT_CODES)
 
 
-def district_of(neighbourhood: str = "admd_cd") -> str:
+def district_of(neighbourhood: ColumnOrName = "admd_cd") -> Column:
     """The district code, which is the start of the neighbourhood code."""
-    return f"substr({neighbourhood}, 1, 5)"
+    return F.substring(neighbourhood, 1, 5)
 
 
 def check_district(district: str) -> str:

@@ -5,7 +5,12 @@ The projection is EPSG:5179, evaluated with Krueger's series to the fourth order
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardgrid.functions.columns import ColumnOrName, as_column
 
 # The south-west corner of the grid and the side of a cell, in metres.
 ORIGIN_X = 826208.991787
@@ -57,64 +62,56 @@ def _equator_northing() -> float:
     return FALSE_NORTHING - _RADIUS * arc
 
 
-def _series(coefficients: Sequence[float], **factors: str) -> str:
-    """The sum over j of coefficient j times each named function of 2j times its angle."""
-    terms = (
-        " * ".join([f"{c!r}D", *(f"{name}({2 * j} * {angle})" for name, angle in factors.items())])
-        for j, c in enumerate(coefficients, 1)
-    )
-    return f"({' + '.join(terms)})"
+def _series(coefficients: Sequence[float], term: Callable[[int], Column]) -> Column:
+    """The sum of each coefficient times its term, which gets the multiples 2, 4, 6 and so on."""
+    return sum(coefficient * term(2 * j) for j, coefficient in enumerate(coefficients, 1))
 
 
-def to_degrees(x: str, y: str) -> tuple[str, str]:
+def to_degrees(x: ColumnOrName, y: ColumnOrName) -> tuple[Column, Column]:
     """Longitude and latitude of a projected point."""
-    north = f"(({y} - {_equator_northing()!r}D) / {_RADIUS!r}D)"
-    east = f"(({x} - {FALSE_EASTING}D) / {_RADIUS!r}D)"
-    xi = f"({north} - {_series(_FROM_PLANE, sin=north, cosh=east)})"
-    eta = f"({east} - {_series(_FROM_PLANE, cos=north, sinh=east)})"
-    conformal = f"asin(sin({xi}) / cosh({eta}))"
+    north = (as_column(y) - _equator_northing()) / _RADIUS
+    east = (as_column(x) - FALSE_EASTING) / _RADIUS
+    xi = north - _series(_FROM_PLANE, lambda n: F.sin(n * north) * F.cosh(n * east))
+    eta = east - _series(_FROM_PLANE, lambda n: F.cos(n * north) * F.sinh(n * east))
+    conformal = F.asin(F.sin(xi) / F.cosh(eta))
     return (
-        f"{ORIGIN_LONGITUDE}D + degrees(atan2(sinh({eta}), cos({xi})))",
-        f"degrees({conformal} + {_series(_FROM_CONFORMAL, sin=conformal)})",
+        ORIGIN_LONGITUDE + F.degrees(F.atan2(F.sinh(eta), F.cos(xi))),
+        F.degrees(conformal + _series(_FROM_CONFORMAL, lambda n: F.sin(n * conformal))),
     )
 
 
-def to_metres(lo: str, la: str) -> tuple[str, str]:
+def to_metres(lo: ColumnOrName, la: ColumnOrName) -> tuple[Column, Column]:
     """Projected x and y of a longitude and latitude."""
-    sine = f"sin(radians({la}))"
-    tangent = f"sinh(atanh({sine}) - {_ECCENTRICITY!r}D * atanh({_ECCENTRICITY!r}D * {sine}))"
-    turn = f"radians({lo} - {ORIGIN_LONGITUDE}D)"
-    xi = f"atan2({tangent}, cos({turn}))"
-    eta = f"atanh(sin({turn}) / hypot(1, {tangent}))"
-    return (
-        f"{FALSE_EASTING}D + {_RADIUS!r}D * ({eta} + {_series(_TO_PLANE, cos=xi, sinh=eta)})",
-        f"{_equator_northing()!r}D"
-        f" + {_RADIUS!r}D * ({xi} + {_series(_TO_PLANE, sin=xi, cosh=eta)})",
-    )
-
-
-def cell_position(x: str, y: str) -> tuple[str, str]:
-    """Row and column of the cell that holds a projected point."""
-    return (
-        f"floor(({x} - {ORIGIN_X}D + {EDGE_METRES}D) / {CELL_METRES})",
-        f"floor(({y} - {ORIGIN_Y}D + {EDGE_METRES}D) / {CELL_METRES})",
-    )
-
-
-def great_circle_metres(lo_a: str, la_a: str, lo_b: str, la_b: str) -> str:
+    sine = F.sin(F.radians(la))
+    tangent = F.sinh(F.atanh(sine) - _ECCENTRICITY * F.atanh(_ECCENTRICITY * sine))
+    turn = F.radians(as_column(lo) - ORIGIN_LONGITUDE)
+    xi = F.atan2(tangent, F.cos(turn))
+    eta = F.atanh(F.sin(turn) / F.hypot(F.lit(1), tangent))
+    east = eta + _series(_TO_PLANE, lambda n: F.cos(n * xi) * F.sinh(n * eta))
+    north = xi + _series(_TO_PLANE, lambda n: F.sin(n * xi) * F.cosh(n * eta))
+    return FALSE_EASTING + _RADIUS * east, _equator_northing() + _RADIUS * north
+
+
+def cell_position(x: ColumnOrName, y: ColumnOrName) -> dict[str, Column]:
+    """`row_no` and `clm_no` of the cell that holds a projected point."""
+    return {
+        "row_no": F.floor((as_column(x) - ORIGIN_X + EDGE_METRES) / CELL_METRES),
+        "clm_no": F.floor((as_column(y) - ORIGIN_Y + EDGE_METRES) / CELL_METRES),
+    }
+
+
+def great_circle_metres(
+    lo_a: ColumnOrName, la_a: ColumnOrName, lo_b: ColumnOrName, la_b: ColumnOrName
+) -> Column:
     """The haversine distance on the mean earth sphere; null if a coordinate is null."""
-    haversine = (
-        f"pow(sin(radians({la_b} - {la_a}) / 2), 2) + cos(radians({la_a})) * cos(radians({la_b}))"
-        f" * pow(sin(radians({lo_b} - {lo_a}) / 2), 2)"
-    )
-    angle = f"2 * atan2(sqrt(abs({haversine})), sqrt(abs(1 - ({haversine}))))"
-    return f"{MEAN_EARTH_METRES}D * {angle}"
+    lo_a, la_a, lo_b, la_b = map(as_column, (lo_a, la_a, lo_b, la_b))
+    northwards, eastwards = (F.sin(F.radians(way) / 2) ** 2 for way in (la_b - la_a, lo_b - lo_a))
+    haversine = northwards + F.cos(F.radians(la_a)) * F.cos(F.radians(la_b)) * eastwards
+    angle = 2 * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
+    return MEAN_EARTH_METRES * angle
 
 
-def unit_vector(lo: str, la: str) -> tuple[str, str, str]:
-    """A position as a point on the unit sphere, where no pole or date line needs care."""
-    return (
-        f"cos(radians({la})) * cos(radians({lo}))",
-        f"cos(radians({la})) * sin(radians({lo}))",
-        f"sin(radians({la}))",
-    )
+def unit_vector(lo: ColumnOrName, la: ColumnOrName) -> dict[str, Column]:
+    """A position as `x`, `y` and `z` on the unit sphere, where no pole or date line needs care."""
+    turn, rise = F.radians(lo), F.radians(la)
+    return {"x": F.cos(rise) * F.cos(turn), "y": F.cos(rise) * F.sin(turn), "z": F.sin(rise)}

@@ -5,9 +5,15 @@ import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.sql import Column
+
+from wardgrid.functions.columns import ColumnOrName, as_column
+
 # The days used when a caller names none: a monthly run, and the first day scored after it.
 RUN_DAY = "20230701"
 SCORING_DAY = "20230702"
+# The year whose population counts stand for a normal year.
+BASE_YEAR = 2022
 
 
 def parse_day(day: str) -> date:
@@ -21,6 +27,12 @@ def parse_day(day: str) -> date:
         raise ValueError(problem) from None
 
 
+def check_day(day: str) -> str:
+    """Return a day argument. Raises ValueError unless it is a real yyyyMMdd day."""
+    parse_day(day)
+    return day
+
+
 def shift(day: str, months: int = 0, days: int = 0) -> str:
     """Move by whole months, stopping at the end of a shorter month, and then by days."""
     start = parse_day(day)
@@ -37,9 +49,9 @@ class Period:
     first: str
     last: str
 
-    def holds(self, column: str) -> str:
+    def holds(self, day: ColumnOrName = "stdr_de") -> Column:
         """A condition on a text column, which reaches the scan as a range filter."""
-        return f"{column} BETWEEN '{self.first}' AND '{self.last}'"
+        return as_column(day).between(self.first, self.last)
 
     def days(self) -> list[str]:
         length = (parse_day(self.last) - parse_day(self.first)).days + 1
@@ -49,12 +61,12 @@ class Period:
         """The two-digit months that the period touches."""
         return sorted({day[4:6] for day in self.days()})
 
-
-def months_before(run_day: str, months: int) -> Period:
-    """The given number of months that end on the day before `run_day`."""
-    return Period(shift(run_day, months=-months), shift(run_day, days=-1))
+    def months_in(self, year: int) -> list["Period"]:
+        """The whole months that the period touches, as they were in another year."""
+        firsts = [f"{year:04}{month}01" for month in self.months()]
+        return [Period(first, shift(first, months=1, days=-1)) for first in firsts]
 
 
 def training_window(run_day: str) -> Period:
-    """The two months from which the monthly run learns."""
-    return months_before(run_day, 2)
+    """The two months before the run day, from which the monthly run learns."""
+    return Period(shift(run_day, months=-2), shift(run_day, days=-1))

@@ -4,91 +4,125 @@ All times are local clock times. They are handled as dates and whole numbers, ne
 timestamps, so no result depends on the time zone of the session.
 """
 
-from wardgrid.functions.expressions import array_of, rows_of, struct_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardgrid.functions.columns import ColumnOrName, as_column
 from wardgrid.functions.periods import Period, parse_day
 
-HOURS = range(24)
-EVERY_HOUR = "explode(sequence(0, 23))"
-PATROL_BAND_HOURS = 4
+HOURS = 24
+PATROL_BANDS = 6
+
 
+def _year_month_day(day: ColumnOrName) -> tuple[Column, Column, Column]:
+    return F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2)
 
-def as_date(day: str) -> str:
+
+def as_date(day: ColumnOrName) -> Column:
     """The date of a yyyyMMdd text that is known to be well formed."""
-    return f"make_date(int({day}) DIV 10000, int({day}) DIV 100 % 100, int({day}) % 100)"
+    return F.make_date(*(part.cast("int") for part in _year_month_day(day)))
 
 
-def real_date(day: str) -> str:
+def real_date(day: ColumnOrName) -> Column:
     """The date of a text, or null unless it is eight digits that name a real day."""
-    iso = f"concat_ws('-', substr({day}, 1, 4), substr({day}, 5, 2), substr({day}, 7, 2))"
-    return rf"if({day} RLIKE r'\A(?!0000)[0-9]{{8}}\z', try_cast({iso} AS DATE), NULL)"
+    iso = F.concat_ws("-", *_year_month_day(day))
+    return F.when(as_column(day).rlike(r"\A(?!0000)[0-9]{8}\z"), iso.try_cast("date"))
 
 
-def real_hour(hour: str) -> str:
+def real_hour(hour: ColumnOrName) -> Column:
     """The hour of a text, or null unless it is one or two digits from 0 to 23."""
-    return rf"if({hour} RLIKE r'\A([01]?[0-9]|2[0-3])\z', try_cast({hour} AS INT), NULL)"
+    text = as_column(hour)
+    return F.when(text.rlike(r"\A([01]?[0-9]|2[0-3])\z"), text.try_cast("int"))
 
 
-def day_text(date: str) -> str:
+def day_text(date: ColumnOrName) -> Column:
     """A date as yyyyMMdd."""
-    return f"lpad(string(year({date}) * 10000 + month({date}) * 100 + day({date})), 8, '0')"
+    number = F.year(date) * 10000 + F.month(date) * 100 + F.day(date)
+    return F.lpad(number.cast("string"), 8, "0")
 
 
-def hour_text(hour: str) -> str:
+def hour_text(hour: ColumnOrName) -> Column:
     """An hour as two digits."""
-    return f"lpad(string({hour}), 2, '0')"
+    return F.lpad(as_column(hour).cast("string"), 2, "0")
+
 
+def month_of(day: ColumnOrName) -> Column:
+    """The yyyyMM month of a yyyyMMdd text."""
+    return F.substring(day, 1, 6)
 
-def weekday(day: str) -> str:
+
+def in_months(day: ColumnOrName, months: list[str]) -> Column:
+    """Whether a day lies in one of the two-digit months, of any year."""
+    return F.substring(day, 5, 2).isin(months)
+
+
+def weekday(day: ColumnOrName) -> Column:
     """The weekday of a yyyyMMdd text, from Monday = 0."""
-    return f"weekday({as_date(day)})"
+    return F.weekday(as_date(day))
 
 
-def hour_number(date: str, hour: str) -> str:
+def hour_number(date: ColumnOrName, hour: ColumnOrName) -> Column:
     """Clock hours since 1970, so that hours across midnight differ by one."""
-    return f"unix_date({date}) * 24 + {hour}"
+    return F.unix_date(date) * HOURS + as_column(hour)
+
 
+def date_of(hour_no: ColumnOrName) -> Column:
+    """The date of an hour number."""
+    return F.date_from_unix_date(F.floor(as_column(hour_no) / HOURS).cast("int"))
 
-def day_of(hour_no: str) -> str:
+
+def day_of(hour_no: ColumnOrName) -> Column:
     """The yyyyMMdd day of an hour number."""
-    return day_text(f"date_from_unix_date(int(floor(({hour_no}) / 24)))")
+    return day_text(date_of(hour_no))
 
 
-def hour_of(hour_no: str) -> str:
+def hour_of(hour_no: ColumnOrName) -> Column:
     """The hour of day of an hour number."""
-    return f"int(pmod({hour_no}, 24))"
+    return F.pmod(as_column(hour_no), F.lit(HOURS)).cast("int")
 
 
-def onto_year_from(day: str, first_day: str) -> str:
-    """`day` with its year replaced so that it falls in the twelve months from `first_day`.
+def onto_year_of(period: Period, day: ColumnOrName) -> Column:
+    """`day` with its year replaced so that it falls in the twelve months from the period's first.
 
     The result is text, and names no real day if 29 February lands in a common year.
     """
-    year = parse_day(first_day).year
-    month_day = f"substr({day}, 5, 4)"
-    return f"concat(if({month_day} >= '{first_day[4:]}', '{year}', '{year + 1}'), {month_day})"
+    first = parse_day(period.first)
+    wraps = F.substring(day, 5, 2) < f"{first.month:02}"
+    year = F.when(wraps, f"{first.year + 1:04}").otherwise(f"{first.year:04}")
+    return F.concat(year, F.substring(day, 5, 4))
+
 
+def every_hour() -> Column:
+    """A generator of the hours 0 to 23."""
+    return F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1)))
 
-def every_day(period: Period) -> str:
-    """A generator of the period's days: `stdr_de`, its weekday `day_nm` and position `day_no`."""
-    return rows_of(
-        struct_of(stdr_de=f"'{day}'", day_nm=parse_day(day).weekday(), day_no=number)
-        for number, day in enumerate(period.days())
-    )
 
+def every_day(period: Period) -> Column:
+    """A generator of the period's days as yyyyMMdd."""
+    return F.explode(F.split(F.lit(" ".join(period.days())), " "))
 
-def by_hour(value: str, hour: str = "stdr_tm") -> str:
+
+def by_hour(value: str, hour: str = "stdr_tm") -> Column:
     """An aggregate that packs a day's values into an array of 24, null for absent hours."""
-    return array_of(f"max(if({hour} = {each}, {value}, NULL))" for each in HOURS)
+    hours = ", ".join(f"max(if({hour} = {each}, {value}, NULL))" for each in range(HOURS))
+    return F.expr(f"array({hours})")
+
+
+def count_days(day: ColumnOrName) -> Column:
+    """An aggregate count of distinct days that lie within 64 days of each other.
+
+    They fit the bits of one number, which spares the extra shuffle of a distinct count.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.unix_date(as_date(day)), 64))
+    return F.bit_count(F.bit_or(bit)).cast("long")
 
 
-def patrol_band(hour: str) -> str:
+def patrol_band(hour: ColumnOrName) -> Column:
     """The four-hour patrol band, 0 to 5."""
-    return f"int(int({hour}) DIV {PATROL_BAND_HOURS})"
+    return F.floor(as_column(hour).cast("int") / (HOURS // PATROL_BANDS)).cast("int")
 
 
-def monitoring_shift(hour: str) -> str:
+def monitoring_shift(hour: ColumnOrName) -> Column:
     """The shift of the camera control room: '1' day, '2' evening, '3' night."""
-    return (
-        f"CASE WHEN int({hour}) BETWEEN 7 AND 14 THEN '1'"
-        f" WHEN int({hour}) BETWEEN 15 AND 20 THEN '2' ELSE '3' END"
-    )
+    number = as_column(hour).cast("int")
+    return F.when(number.between(7, 14), "1").when(number.between(15, 20), "2").otherwise("3")

@@ -6,15 +6,17 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import array_of, named
 from wardgrid.operators.scaling import SUMMATION_NOISE
 
+FIT_COLUMNS = "intercept double, coefficients array<double>, r2 double, rmse double"
+
 
 def fit_least_squares(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
 ) -> DataFrame:
-    """Per group `row_cnt`, `intercept`, `coefficients`, and `r2` and `rmse` on the same rows.
+    """Per group `row_cnt` and the `FIT_COLUMNS`, with `r2` and `rmse` taken on the same rows.
 
     Spark reduces each group to its means and covariances, from which the fit follows. Constant
     and linearly dependent features are allowed. `r2` is null for constant labels.
@@ -32,15 +34,12 @@ def fit_least_squares(
     columns = [*features, label]
     pairs = combinations_with_replacement(columns, 2)
     moments = rows.groupBy(*keys).agg(
-        *named(
-            row_cnt="count(*)",
-            means=array_of(f"avg({name})" for name in columns),
-            upper=array_of(f"covar_pop({a}, {b})" for a, b in pairs),
-        )
+        F.count("*").alias("row_cnt"),
+        F.array(*map(F.avg, columns)).alias("means"),
+        F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("upper"),
     )
     group_columns = moments.select(*keys, "row_cnt").schema.toNullable().toDDL()
-    fit_columns = "intercept double, coefficients array<double>, r2 double, rmse double"
-    return moments.mapInArrow(solve, f"{group_columns}, {fit_columns}")
+    return moments.mapInArrow(solve, f"{group_columns}, {FIT_COLUMNS}")
 
 
 def _fit(means: list[float], upper: list[float]) -> dict:
@@ -51,7 +50,7 @@ def _fit(means: list[float], upper: list[float]) -> dict:
     spread = np.sqrt(covariance.diagonal().clip(0))
     varies = spread > SUMMATION_NOISE * np.abs(means)
     scale = np.where(varies, spread, np.inf)[:-1]
-    correlation = covariance[:-1, :-1] / np.outer(scale, scale)
+    correlation = covariance[:-1, :-1] / scale / scale[:, None]
     with_label = covariance[:-1, -1]
     coefficients = np.linalg.lstsq(correlation, with_label / scale, SUMMATION_NOISE)[0] / scale
     mse = max(covariance[-1, -1] - coefficients @ with_label, 0.0)

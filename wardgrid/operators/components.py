@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import computed, named, rows_of, struct_of
-from wardgrid.operators.joins import attach
+from wardgrid.functions.columns import one_row_each
+from wardgrid.operators.joins import attach, measure
 from wardgrid.operators.staging import stage, stage_measured
 
 # Half of a cell's eight neighbours; the other half find the cell from their side.
@@ -22,53 +23,61 @@ def label_components(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     Links are merged inside small blocks first, and then along the seams inside ever larger
     ones. A task sees one block's links or seams, and a chain of any length takes three passes.
     """
-    cells = stage(cells.withColumns(computed(component=_block("row_no", "clm_no", 0))))
-    links, measured = stage_measured(_links(cells, keys), used="collect_set(bits)")
+    cells = stage(cells.withColumn("component", _block("row_no", "clm_no", 0)))
+    links, measured = stage_measured(_links(cells, keys), used=F.collect_set("bits"))
     for bits in sorted(measured["used"]):
-        roots = stage(_merge_blocks(links.where(f"bits = {bits}"), keys))
-        cells = _relabel(cells, "component", roots, keys)
+        roots = measure(_merge_blocks(links.where(F.col("bits") == bits), keys))
+
+        def relabel(rows: DataFrame) -> DataFrame:
+            found = attach(rows, roots, [*keys, "component"], "left")
+            return found.withColumn("component", F.coalesce("root", "component")).drop("root")
+
+        cells = relabel(cells)
         if bits < max(measured["used"]):
-            seams = _relabel(links.where(f"bits > {bits}"), "component", roots, keys)
-            links = stage(_relabel(seams, "other", roots, keys).distinct())
+            seams = relabel(links.where(F.col("bits") > bits))
+            turned = seams.withColumns({"component": F.col("other"), "other": F.col("component")})
+            links = stage(relabel(turned).distinct())
     return cells
 
 
-def _block(row: str, column: str, bits: int | str) -> str:
-    return f"shiftright({row} + 32768L, {bits}) * 131072 + shiftright({column} + 32768L, {bits})"
+def _block(row: str, column: str, bits: int) -> Column:
+    """One number for the block of the given size that holds a position."""
+    east, north = (F.shiftright(F.col(at).cast("long") + (1 << 15), bits) for at in (row, column))
+    return east * (1 << 17) + north
 
 
 def _links(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pairs of touching cells, each with the smallest block that holds both."""
-    steps = rows_of(
-        struct_of(to_row=f"row_no + {rows}", to_column=f"clm_no + {columns}")
+    steps = one_row_each(
+        {"to_row": F.col("row_no") + rows, "to_column": F.col("clm_no") + columns}
         for rows, columns in FORWARD_STEPS
     )
-    smallest = " ".join(
-        f"WHEN {_block('row_no', 'clm_no', bits)} = {_block('to_row', 'to_column', bits)}"
-        f" THEN {bits}"
-        for bits in BLOCK_BITS
-    )
-    others = cells.selectExpr(*keys, "component AS other").hint("merge")
+    shared = []
+    for bits in BLOCK_BITS:
+        block = _block("row_no", "clm_no", bits)
+        found = F.struct(F.lit(bits).alias("bits"), block.alias("block"))
+        shared.append(F.when(block == _block("to_row", "to_column", bits), found))
+    others = cells.select(*keys, F.col("component").alias("other"))
     return (
-        cells.selectExpr("*", steps)
-        .withColumns(computed(other=_block("to_row", "to_column", 0), bits=f"CASE {smallest} END"))
-        .select(*keys, "component", "other", "bits", *named(block=_block("row_no", "clm_no", "bits")))
-        .join(others, [*keys, "other"], "left_semi")
+        cells.select("*", steps)
+        .withColumns({"other": _block("to_row", "to_column", 0), "shared": F.coalesce(*shared)})
+        .select(*keys, "component", "other", "shared.*")
+        .join(others.hint("merge"), [*keys, "other"], "left_semi")
     )
 
 
 def _merge_blocks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `root` of every `node` that a link names."""
+    """The `root` of every `component` that a link names."""
 
     def merge(block: pa.Table) -> pa.Table:
         ends = np.stack([block["component"].to_numpy(), block["other"].to_numpy()])
         nodes, indices = np.unique(ends, return_inverse=True)
         roots = nodes[_least_connected(indices.reshape(2, -1), len(nodes))]
-        group = block.select(keys).take(np.zeros(len(nodes), int))
-        return group.append_column("node", pa.array(nodes)).append_column("root", pa.array(roots))
+        group = {key: pa.repeat(block[key][0], len(nodes)) for key in keys}
+        return pa.table({**group, "component": nodes, "root": roots})
 
-    schema = links.selectExpr(*keys, "component AS node", "other AS root").schema
-    return links.groupBy(*keys, "block").applyInArrow(merge, schema)
+    schema = links.select(*keys, "component", F.col("other").alias("root")).schema
+    return links.groupBy(*keys, "block").applyInArrow(merge, schema.toNullable())
 
 
 def _least_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
@@ -79,11 +88,3 @@ def _least_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
         while (root[root] != root).any():
             root = root[root]
     return root
-
-
-def _relabel(rows: DataFrame, column: str, roots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        attach(rows, roots.withColumnRenamed("node", column), [*keys, column], "left")
-        .withColumns(computed(**{column: f"coalesce(root, {column})"}))
-        .drop("root")
-    )

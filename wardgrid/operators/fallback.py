@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import named, over, struct_of
+from wardgrid.functions.columns import aliased
+from wardgrid.operators.groups import Groups, with_aggregates
 from wardgrid.operators.joins import attach
 from wardgrid.operators.staging import stage
-from wardgrid.session import task_count
 
 
 @dataclass(frozen=True)
@@ -18,56 +19,46 @@ class FeatureSet:
     features: tuple[str, ...]
     probe: str
 
-    def means(self, level: int, total: str) -> str:
-        """A struct of the level's means, or null. `total` is a template that sums a column."""
-        means = {
-            name: f"try_divide({total.format(f'{name}_sum')}, {total.format(f'{name}_cnt')})"
-            for name in self.features
-        }
-        found = f"{total.format(f'{self.probe}_cnt')} > 0"
-        return f"if({found}, {struct_of(match_level=level, **means)}, NULL)"
+    def at(self, level: int) -> Column:
+        """A struct of the level's number and means, or null if it has none."""
+        means = (F.col(f"{name}_{level}").alias(name) for name in self.features)
+        found = F.isnotnull(f"{self.probe}_{level}")
+        return F.when(found, F.struct(F.lit(level).alias("match_level"), *means))
 
 
 def fallback_means(
-    history: DataFrame,
-    wanted: DataFrame,
-    entity: Sequence[str],
-    levels: Sequence[Sequence[str]],
+    rows: DataFrame,
+    groups: Groups,
+    levels: Sequence[tuple[str, ...]],
     area: str,
     feature_sets: Mapping[str, FeatureSet],
 ) -> DataFrame:
-    """One row per distinct wanted slot, with a struct of means for each feature set.
+    """The rows whose `is_history` is false, with means of the features of the other rows.
 
-    A slot is an entity, its area and the columns of the first level. `levels` go from fine to
-    coarse within the entity; the last resort is the whole area. Each struct names its 1-based
-    `match_level` and is null if even the area has no history.
-
-    History is reduced to sums and counts per slot, of which an entity has a bounded number (the
-    hours of a week). All levels within the entity then come from a single shuffle.
+    `levels` name the further keys that history must share within a group, from fine to coarse;
+    the last resort is the whole `area`. Each feature set becomes a struct of its means and their
+    1-based `match_level`, which is null if even the area has no history.
     """
-    slot = [*entity, area, *levels[0]]
     features = [name for each in feature_sets.values() for name in each.features]
-    slots = stage(
-        history.selectExpr(*slot, *features, "false AS wanted")
-        .unionByName(wanted.selectExpr(*slot, "true AS wanted"), allowMissingColumns=True)
-        .groupBy(*slot)
-        .agg(
-            *named(wanted="bool_or(wanted)"),
-            *named(**{f"{name}_sum": f"sum({name})" for name in features}),
-            *named(**{f"{name}_cnt": f"count({name})" for name in features}),
-        )
-    )
-    totals = ["{}", *(f"sum({{}}) {over([*entity, *level])}" for level in levels[1:])]
-    own, shared = {}, {}
-    for name, each in feature_sets.items():
-        by_level = (each.means(level, total) for level, total in enumerate(totals, 1))
-        own[name] = f"coalesce({', '.join(by_level)})"
-        shared[f"{name}_of_area"] = each.means(len(levels) + 1, "sum({})")
-    within_entity = (
-        slots.repartition(task_count(slots.sparkSession), *entity)
-        .select(*slot, "wanted", *named(**own))
-        .where("wanted")
+    historical = {name: F.avg(F.when(F.col("is_history"), F.col(name))) for name in features}
+
+    def means(level: int) -> dict[str, Column]:
+        return {f"{name}_{level}": mean for name, mean in historical.items()}
+
+    area_level = len(levels) + 1
+    by_level = {keys: means(level) for level, keys in enumerate(levels, 1)}
+    finest = {
+        name: F.when(~F.col("is_history"), F.coalesce(*map(each.at, range(1, area_level))))
+        for name, each in feature_sets.items()
+    }
+    matched = stage(
+        with_aggregates(rows, groups, by_level).select(*rows.columns, *aliased(finest)),
+        "rows matched with history",
     )
-    return attach(within_entity, slots.groupBy(area).agg(*named(**shared)), [area], "left").select(
-        *slot, *named(**{name: f"coalesce({name}, {name}_of_area)" for name in feature_sets})
+    areas = matched.groupBy(area).agg(*aliased(means(area_level)))
+    completed = {name: F.coalesce(name, each.at(area_level)) for name, each in feature_sets.items()}
+    return (
+        attach(matched.where("NOT is_history"), areas, [area], "left")
+        .withColumns(completed)
+        .drop("is_history", *features, *means(area_level))
     )

@@ -7,30 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
-from wardgrid.functions.expressions import computed, named, row_hash
-from wardgrid.operators.staging import stage, stage_measured
-from wardgrid.session import BROADCAST_BYTES, GROUP_ROWS, task_count
+from wardgrid.functions.columns import any_of
+from wardgrid.operators.staging import stage_measured
+from wardgrid.session import BROADCAST_BYTES, task_count
 
-# A key outside the heaviest thousand holds under 0.1% of the rows and is joined unsalted.
-SALTED_KEYS = 1_000
+# Heavy keys are cut into pieces of at most this fraction of a task's fair share.
+PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A staged frame and its measured size in memory."""
+    """A staged frame and its measured size in bytes."""
 
     rows: DataFrame
     size: int
 
 
-def measure(rows: DataFrame) -> Lookup:
+def measure(rows: DataFrame, label: str | None = None) -> Lookup:
     """Stage the right side of a join and learn its true size, which estimates do not bound."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    staged, measured = stage_measured(rows, size=f"coalesce(sum(8L + {row_bytes}), 0)")
-    return Lookup(staged, measured["size"])
+    staged, measured = stage_measured(rows, label, size=F.expr(f"sum(8L + {row_bytes})"))
+    return Lookup(staged, measured["size"] or 0)
 
 
 def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the memory that a value takes."""
     if isinstance(kind, StringType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
@@ -59,35 +60,30 @@ def attach(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    per_task, tasks = GROUP_ROWS.of(rows.sparkSession), task_count(rows.sparkSession)
-    heavy = stage(
-        rows.groupBy(*keys)
-        .agg(*named(_salts=f"least(ceil(count(*) / {per_task}), {tasks})"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(SALTED_KEYS)
+    """Cut the heaviest keys into pieces, each of which meets a copy of the key's lookup rows.
+
+    No key outside the heaviest n can hold more than 1/n of the rows, so the list to broadcast is
+    as short as the cluster is wide. A row's salt is the partition that it comes from: that
+    separates even exact copies, and stays the same when a lost task runs again.
+    """
+    pieces = PIECES_PER_TASK * task_count(rows.sparkSession)
+    heaviest, measured = stage_measured(
+        rows.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(pieces),
+        total=F.sum("_rows"),
     )
+    salts = F.ceil(F.col("_rows") * pieces / (measured["total"] or 1))
+    heavy = F.broadcast(heaviest.select(*keys, salts.alias("_salts")))
+    own_salts = F.coalesce("_salts", F.lit(1))
     # Rows with a null key match nothing, so they may go to any task.
-    unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
-    salts = f"if({unmatched}, {tasks}, coalesce(_salts, 1))"
-    scattered = (
-        rows.join(F.broadcast(heavy), keys, "left")
-        .withColumns(computed(_salt=f"pmod({row_hash(rows)}, {salts})"))
-        .drop("_salts")
+    row_salts = F.when(any_of(F.isnull(key) for key in keys), pieces).otherwise(own_salts)
+    scattered = rows.join(heavy, keys, "left").withColumn(
+        "_salt", F.spark_partition_id() % row_salts
     )
-    copied = (
-        lookup.join(F.broadcast(heavy), keys, "left")
-        .withColumns(computed(_salt="explode(sequence(0L, coalesce(_salts, 1) - 1))"))
-        .drop("_salts")
+    copied = lookup.join(heavy, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), own_salts - 1))
+    )
+    return (
+        scattered.drop("_salts")
+        .join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how)
+        .drop("_salt")
     )
-    return scattered.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and those of larger groups (None if there are none)."""
-    oversized = measure(rows.groupBy(*keys).count().where(f"count > {limit}").select(*keys))
-    if oversized.size == 0:
-        return rows, None
-    return attach(rows, oversized, keys, "left_anti"), attach(rows, oversized, keys, "left_semi")

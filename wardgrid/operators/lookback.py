@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import computed, named
+from wardgrid.functions.columns import any_of
 from wardgrid.functions.periods import Period, shift
 from wardgrid.operators.joins import attach
 
@@ -28,15 +29,14 @@ class Lookback:
         ]
 
 
-def in_any(periods: Sequence[Period], day: str = "stdr_de") -> str:
-    """A condition that a day lies in one of the periods."""
-    return " OR ".join(period.holds(day) for period in periods)
+def in_any(periods: Sequence[Period], day: str = "stdr_de") -> Column:
+    """Whether a day lies in one of the periods. This reaches the scan as range filters."""
+    return any_of(period.holds(day) for period in periods)
 
 
-def year_offset(periods: Sequence[Period], day: str = "stdr_de") -> str:
+def year_offset(periods: Sequence[Period], day: str = "stdr_de") -> Column:
     """The index of the period that holds a day, or null."""
-    cases = (f"WHEN {period.holds(day)} THEN {index}" for index, period in enumerate(periods))
-    return f"CASE {' '.join(cases)} END"
+    return F.coalesce(*(F.when(period.holds(day), index) for index, period in enumerate(periods)))
 
 
 def latest_available(rows: DataFrame, keys: Sequence[str], periods: Sequence[Period]) -> DataFrame:
@@ -44,6 +44,6 @@ def latest_available(rows: DataFrame, keys: Sequence[str], periods: Sequence[Per
 
     All groups and years are probed by one aggregate over the key and day columns alone.
     """
-    dated = rows.where(in_any(periods)).withColumns(computed(year_offset=year_offset(periods)))
-    chosen = dated.groupBy(*keys).agg(*named(year_offset="min(year_offset)"))
+    dated = rows.where(in_any(periods)).withColumn("year_offset", year_offset(periods))
+    chosen = dated.groupBy(*keys).agg(F.min("year_offset").alias("year_offset"))
     return attach(dated, chosen, [*keys, "year_offset"], "left_semi")

@@ -1,21 +1,17 @@
 """Spatial joins, expressed as equi-joins."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import computed, named, rows_of, struct_of
+from wardgrid.functions.columns import aliased, one_row_each
 from wardgrid.functions.geometry import cell_position, unit_vector
 from wardgrid.operators.joins import attach
 from wardgrid.operators.staging import stage
-
-AXES = ("x", "y", "z")
-
-# Costs of moving a point by `rows` and `columns`. The first prefers moves east or west.
-ROW_FIRST_COST = "abs(rows) + columns * columns"
-EUCLIDEAN_COST = "rows * rows + columns * columns"
+from wardgrid.session import task_count
 
 
 def count_within(
@@ -28,62 +24,73 @@ def count_within(
     Points at one position are counted before the join.
     """
     chord = 2 * math.sin(metres / earth_metres / 2)
-    in_cubes = {axis: f"{axis} / {2 * chord!r}D" for axis in AXES}
-    vector = dict(zip(AXES, unit_vector("lo", "la")))
-    homes = cells.select("grid_id", *named(**vector)).select(
+    vector = unit_vector("lo", "la")
+    in_cubes = {f"cube_{axis}": F.col(axis) / (2 * chord) for axis in vector}
+    homes = cells.select("grid_id", *aliased(vector)).select(
         "grid_id",
-        *named(**{f"cell_{axis}": axis for axis in AXES}),
-        *named(**{f"cube_{axis}": f"floor({in_cubes[axis]})" for axis in AXES}),
+        *(F.col(axis).alias(f"cell_{axis}") for axis in vector),
+        *(F.floor(place).alias(cube) for cube, place in in_cubes.items()),
     )
-    touched = rows_of(
-        struct_of(**{f"cube_{a}": f"floor({in_cubes[a]} - 0.5D) + {s}" for a, s in zip(AXES, step)})
-        for step in product((0, 1), repeat=len(AXES))
+    lowest = {cube: F.floor(place - 0.5) for cube, place in in_cubes.items()}
+    touched = one_row_each(
+        {cube: lowest[cube] + step for cube, step in zip(lowest, steps)}
+        for steps in product((0, 1), repeat=len(lowest))
     )
     balls = (
         points.groupBy("lo", "la")
         .count()
-        .select("count", *named(**vector))
-        .selectExpr("*", touched)
+        .repartition(task_count(points.sparkSession))
+        .select("count", *aliased(vector))
+        .select("*", touched)
     )
-    squared = " + ".join(f"({axis} - cell_{axis}) * ({axis} - cell_{axis})" for axis in AXES)
+    gaps = [F.col(axis) - F.col(f"cell_{axis}") for axis in vector]
     return (
-        attach(balls, homes, [f"cube_{axis}" for axis in AXES])
-        .where(f"{squared} < {chord**2!r}D")
+        attach(balls, homes, list(in_cubes))
+        .where(sum(gap * gap for gap in gaps) < chord**2)
         .groupBy("grid_id")
-        .agg(*named(point_cnt="sum(count)"))
+        .agg(F.sum("count").alias("point_cnt"))
     )
 
 
+def sideways_cost(rows: Column, columns: Column) -> Column:
+    """The cost of a move that prefers going east or west to going north or south."""
+    return F.abs(rows) + columns * columns
+
+
+def straight_cost(rows: Column, columns: Column) -> Column:
+    """The cost of a move that prefers the nearest cell."""
+    return rows * rows + columns * columns
+
+
 def snap_to_cells(
-    points: DataFrame, cells: DataFrame, keys: Sequence[str], cost: str = ROW_FIRST_COST
+    points: DataFrame,
+    cells: DataFrame,
+    keys: Sequence[str],
+    cost: Callable[[Column, Column], Column] = sideways_cost,
 ) -> DataFrame:
     """Put each point (`centre_x`, `centre_y`) on one of the cells that share its `keys`.
 
     Adds `grid_id`, `moved`, `post_x` and `post_y`. A point inside such a cell stays where it is.
-    Any other moves to the centre of the cell with the least `cost`, then the least id; only
-    these few are compared with the cells of their area, in a partial aggregate.
+    Any other moves to the centre of the cell with the least `cost`, then the least id. Only these
+    few strays visit the cells of their area, which stay spread, in a partial aggregate.
     """
     position = [*keys, "row_no", "clm_no"]
-    row_no, clm_no = cell_position("centre_x", "centre_y")
     placed = stage(
-        points.withColumns(computed(row_no=row_no, clm_no=clm_no)).join(
+        points.withColumns(cell_position("centre_x", "centre_y")).join(
             cells.select(*position, "grid_id"), position, "left"
         )
     )
     strays = placed.where("grid_id IS NULL").select(*position).distinct()
     candidates = cells.withColumnsRenamed({"row_no": "_row", "clm_no": "_column"})
-    nearest = (
-        attach(candidates, strays, keys)
-        .withColumns(computed(rows="_row - row_no", columns="_column - clm_no"))
-        .groupBy(*position)
-        .agg(*named(_nearest=f"min(struct({cost}, grid_id, cnt_x_crd, cnt_y_crd))"))
-    )
-    outcome = computed(
-        moved="grid_id IS NULL",
-        grid_id="coalesce(grid_id, _nearest.grid_id)",
-        post_x="coalesce(_nearest.cnt_x_crd, centre_x)",
-        post_y="coalesce(_nearest.cnt_y_crd, centre_y)",
-    )
+    move = cost(F.expr("_row - row_no"), F.expr("_column - clm_no"))
+    best = F.min(F.struct(move.alias("cost"), "grid_id", "cnt_x_crd", "cnt_y_crd"))
+    nearest = attach(candidates, strays, keys).groupBy(*position).agg(best.alias("_nearest"))
+    outcome = {
+        "moved": F.isnull("grid_id"),
+        "grid_id": F.coalesce("grid_id", "_nearest.grid_id"),
+        "post_x": F.coalesce("_nearest.cnt_x_crd", "centre_x"),
+        "post_y": F.coalesce("_nearest.cnt_y_crd", "centre_y"),
+    }
     return (
         placed.join(nearest, position, "left")
         .withColumns(outcome)

@@ -3,50 +3,60 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import array_of, computed, named, over
-from wardgrid.operators.joins import attach, split_by_group_size
+from wardgrid.operators.groups import Groups
+from wardgrid.operators.joins import attach
 from wardgrid.operators.staging import stage
 from wardgrid.session import GROUP_ROWS
 
 # monotonically_increasing_id keeps the row's place within its partition in the lower 33 bits.
-PLACE_IN_PARTITION = f"monotonically_increasing_id() & {(1 << 33) - 1}"
+PLACE_BITS = (1 << 33) - 1
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps.
 
     Ranges of the order are sorted side by side, and each starts after the sizes of those before.
+    Only these sizes are collected, one number per task.
     """
+    place = F.monotonically_increasing_id().bitwiseAND(PLACE_BITS)
     ranges = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns(computed(_range="spark_partition_id()", _place=PLACE_IN_PARTITION))
+        .withColumns({"_range": F.spark_partition_id(), "_place": place})
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=1)
-    serial = f"{array_of(f'{start}L' for start in starts)}[_range] + _place"
-    return ranges.withColumns(computed(**{name: serial})).drop("_range", "_place")
+    serial = F.get(F.lit(list(starts)), "_range") + F.col("_place")
+    return ranges.withColumn(name, serial).drop("_range", "_place")
 
 
-def rank_within(rows: DataFrame, keys: Sequence[str], order: str, identity: str) -> DataFrame:
+def rank_within(rows: DataFrame, groups: Groups, order: str, identity: str) -> DataFrame:
     """Add `group_size` and `rank`: 1 plus the group's rows with a lower `order`.
 
     The columns named must not be null. `identity` tells the rows of a group apart, which lets
     even one huge tie spread over many tasks.
     """
-    small, large = split_by_group_size(stage(rows), keys, GROUP_ROWS.of(rows.sparkSession))
-    ranked = small.withColumns(
-        computed(rank=f"bigint(rank() {over(keys, order)})", group_size=f"count(*) {over(keys)}")
+    keys = groups.keys
+    ordinary, hot = groups.split(rows, GROUP_ROWS.of(rows.sparkSession))
+    group = Window.partitionBy(*keys)
+    ranked = ordinary.withColumns(
+        {
+            "rank": F.rank().over(group.orderBy(order)).cast("bigint"),
+            "group_size": F.count("*").over(group),
+        }
     )
-    if large is None:
+    if hot is None:
         return ranked
-    numbered = number_rows(large, [*keys, order, identity], "_serial")
-    ties = numbered.groupBy(*keys, order).agg(*named(_tie_start="min(_serial)"))
-    groups = numbered.groupBy(*keys).agg(*named(_start="min(_serial)", group_size="count(*)"))
+    numbered = number_rows(hot, [*keys, order, identity], "_serial")
+    ties = numbered.groupBy(*keys, order).agg(F.min("_serial").alias("_tie_start"))
+    starts = numbered.groupBy(*keys).agg(
+        F.min("_serial").alias("_start"), F.count("*").alias("group_size")
+    )
     return ranked.unionByName(
-        attach(attach(numbered, ties, [*keys, order]), groups, keys)
-        .withColumns(computed(rank="_tie_start - _start + 1"))
+        attach(attach(numbered, ties, [*keys, order]), starts, keys)
+        .withColumn("rank", F.col("_tie_start") - F.col("_start") + 1)
         .drop("_serial", "_tie_start", "_start")
     )

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import named
+NEIGHBOURHOOD = "neighbourhood"
+DISTRICT = "district"
 
 
 def roll_up(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -15,16 +17,15 @@ def roll_up(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     district = [*keys, "gu_cd"]
     neighbourhood = [*district, "admd_cd"]
+    level = F.when(F.grouping("admd_cd") == 1, DISTRICT).otherwise(NEIGHBOURHOOD)
     return (
         rows.groupBy(*neighbourhood)
-        .agg(*named(_rows="count(*)", _sum=f"sum({value})"))
+        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
         .groupingSets([neighbourhood, district], *neighbourhood)
         .agg(
-            *named(
-                area_level="if(grouping(admd_cd) = 1, 'district', 'neighbourhood')",
-                row_cnt="sum(_rows)",
-                total="sum(_sum)",
-                mean="sum(_sum) / sum(_rows)",
-            )
+            level.alias("area_level"),
+            F.sum("_rows").alias("row_cnt"),
+            F.sum("_sum").alias("total"),
+            (F.sum("_sum") / F.sum("_rows")).alias("mean"),
         )
     )

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import computed, named
+from wardgrid.functions.columns import ColumnOrName, as_column
 from wardgrid.operators.joins import attach
 
 # Means of equal values can differ by this fraction, which must not be stretched to a full scale.
@@ -19,44 +20,39 @@ class Scale:
     Where all are equal the result is `flat`. Null values stay null.
     """
 
-    value: str
+    value: ColumnOrName
     top: float
     flat: float | None = None
     decimals: int | None = None
 
-    def between(self, least: str, greatest: str) -> str:
-        """The scaled value, given expressions for the extremes."""
-        scaled = f"{self.top}D * ((({self.value}) - {least}) / ({greatest} - {least}))"
+    def between(self, least: ColumnOrName, greatest: ColumnOrName) -> Column:
+        """The scaled value, given the extremes."""
+        value, least, greatest = map(as_column, (self.value, least, greatest))
+        span = greatest - least
+        # Dividing first gives exactly `top` for the greatest value of every group.
+        scaled = float(self.top) * F.try_divide(value - least, span)
         if self.decimals is not None:
-            scaled = f"round({scaled}, {self.decimals})"
-        noise = f"{SUMMATION_NOISE}D * greatest(abs({least}), abs({greatest}))"
-        flat = "NULL" if self.flat is None else f"{self.flat}D"
-        return (
-            f"CASE WHEN {greatest} - {least} > {noise} THEN {scaled}"
-            f" WHEN ({self.value}) IS NOT NULL THEN {flat} END"
-        )
+            scaled = F.round(scaled, self.decimals)
+        varies = span > SUMMATION_NOISE * F.greatest(F.abs(least), F.abs(greatest))
+        return F.when(varies, scaled).when(value.isNotNull(), F.lit(self.flat).cast("double"))
 
 
-def extremes(rows: DataFrame, keys: Sequence[str], **values: str) -> DataFrame:
-    """One row per group with `<name>_min` and `<name>_max` of each expression."""
-    bounds = {
-        f"{name}_{end}": f"double({end}({value}))"
-        for name, value in values.items()
-        for end in ("min", "max")
-    }
-    return rows.groupBy(*keys).agg(*named(**bounds))
+def extremes(rows: DataFrame, keys: Sequence[str], **values: ColumnOrName) -> DataFrame:
+    """One row per group with `<name>_min` and `<name>_max` of each value."""
+    bounds = []
+    for name, value in values.items():
+        bounds.append(F.min(value).cast("double").alias(f"{name}_min"))
+        bounds.append(F.max(value).cast("double").alias(f"{name}_max"))
+    return rows.groupBy(*keys).agg(*bounds)
 
 
 def rescale(rows: DataFrame, keys: Sequence[str], **scales: Scale) -> DataFrame:
     """Add one scaled column per keyword.
 
     The extremes are aggregated and joined back, because a window would sort each group in one
-    task. `rows` are read twice, so stage them first unless they are cheap.
+    task. `rows` are read twice, so stage them first unless they are cheap and exact.
     """
     bounds = extremes(rows, keys, **{name: scale.value for name, scale in scales.items()})
     scaled = {name: scale.between(f"{name}_min", f"{name}_max") for name, scale in scales.items()}
-    return (
-        attach(rows, bounds, keys, "left")
-        .withColumns(computed(**scaled))
-        .drop(*bounds.columns[len(keys) :])
-    )
+    names = dict.fromkeys([*rows.columns, *scales])
+    return attach(rows, bounds, keys, "left").withColumns(scaled).select(*names)

@@ -1,10 +1,14 @@
-"""Spreading values to adjacent hours and to surrounding cells."""
+"""Spreading values to adjacent hours and to surrounding cells.
+
+Weights are whole numbers. That keeps sums exact, so no result depends on the order of the rows.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import computed, named, rows_of, struct_of
+from wardgrid.functions.columns import one_row_each
 
 # Weights by the receiver's offset from the giver, in rows and columns.
 Kernel = Mapping[tuple[int, int], int]
@@ -13,8 +17,7 @@ Kernel = Mapping[tuple[int, int], int]
 def ring_kernel(weights: Sequence[int], open_south: bool = False) -> Kernel:
     """Square rings with one weight each, from the centre outwards.
 
-    With `open_south`, a ring's southern side keeps only its corners. Whole weights keep sums
-    exact, so results do not depend on the order in which rows are added.
+    With `open_south`, a ring's southern side keeps only its corners.
     """
     steps = range(1 - len(weights), len(weights))
     return {
@@ -25,37 +28,22 @@ def ring_kernel(weights: Sequence[int], open_south: bool = False) -> Kernel:
     }
 
 
-def spread_over_cells(
-    givers: DataFrame, keys: Sequence[str], kernel: Kernel, **aggregates: str
-) -> DataFrame:
-    """Aggregate, per `keys`, `row_no` and `clm_no`, the givers whose kernel reaches that position.
+def spread_over_cells(givers: DataFrame, kernel: Kernel) -> DataFrame:
+    """Copy each row to every `row_no` and `clm_no` that its kernel reaches, with `cell_weight`.
 
-    The aggregates can use the kernel's `weight`. Positions that hold no cell appear too.
+    Positions that hold no cell appear too; an equi-join with the cells drops them.
     """
-    offsets = rows_of(
-        struct_of(_rows=row, _columns=column, weight=weight)
-        for (row, column), weight in kernel.items()
-    )
-    return (
-        givers.selectExpr("*", offsets)
-        .groupBy(*keys, *named(row_no="row_no + _rows", clm_no="clm_no + _columns"))
-        .agg(*named(**aggregates))
+    offsets = one_row_each(
+        {"_rows": rows, "_columns": columns, "cell_weight": weight}
+        for (rows, columns), weight in kernel.items()
     )
+    reached = {"row_no": F.expr("row_no + _rows"), "clm_no": F.expr("clm_no + _columns")}
+    return givers.select("*", offsets).withColumns(reached).drop("_rows", "_columns")
 
 
-def spread_over_hours(
-    givers: DataFrame, keys: Sequence[str], radius: int, decay: float, **aggregates: str
-) -> DataFrame:
-    """Aggregate, per `keys` and `hour_no`, the givers up to `radius` hours away.
-
-    The aggregates can use `weight`, which is 1 for the hour itself and loses `decay` per hour.
-    """
-    offsets = rows_of(
-        struct_of(_hours=step, weight=f"{1 - decay * abs(step)}D")
-        for step in range(-radius, radius + 1)
-    )
-    return (
-        givers.selectExpr("*", offsets)
-        .groupBy(*keys, *named(hour_no="hour_no + _hours"))
-        .agg(*named(**aggregates))
+def spread_over_hours(givers: DataFrame, weights: Mapping[int, int]) -> DataFrame:
+    """Copy each row to the `hour_no` at every offset, with `hour_offset` and `hour_weight`."""
+    offsets = one_row_each(
+        {"hour_offset": offset, "hour_weight": weight} for offset, weight in weights.items()
     )
+    return givers.select("*", offsets).withColumn("hour_no", F.expr("hour_no + hour_offset"))

@@ -1,21 +1,53 @@
-"""Computing a frame once for several consumers."""
+"""Computing a frame once for several consumers, and measuring it on the way."""
 
-from typing import Any
+import logging
+from collections.abc import Callable
+from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import named
+from wardgrid.functions.columns import aliased
 from wardgrid.session import shared_folder
 
+log = logging.getLogger(__name__)
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+Result = TypeVar("Result")
 
 
-def stage_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage `rows` and evaluate aggregates over them in the same pass."""
+def observe(
+    rows: DataFrame,
+    action: Callable[[DataFrame], Result],
+    label: str | None = None,
+    **aggregates: Column,
+) -> tuple[Result, dict[str, Any]]:
+    """Run `action` on `rows` and evaluate `aggregates` in the same pass.
+
+    With a `label`, the numbers of rows and nulls are logged too, also without another pass.
+    """
+    logged = label is not None and log.isEnabledFor(logging.INFO)
+    if logged:
+        aggregates["_rows"] = F.count("*")
+        aggregates["_nulls"] = F.array(*(F.count("*") - F.count(name) for name in rows.columns))
+    if not aggregates:
+        return action(rows), {}
     observation = Observation()
-    staged = stage(rows.observe(observation, *named(**aggregates)))
-    return staged, observation.get
+    result = action(rows.observe(observation, *aliased(aggregates)))
+    measured = observation.get
+    if logged:
+        nulls = dict(zip(rows.columns, measured["_nulls"]))
+        log.info("%s: %d rows, nulls %s", label, measured["_rows"], nulls)
+    return result, measured
+
+
+def stage_measured(
+    rows: DataFrame, label: str | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage `rows` and evaluate aggregates over them in the same pass."""
+    shared_folder(rows.sparkSession)
+    return observe(rows, lambda observed: observed.checkpoint(), label, **aggregates)
+
+
+def stage(rows: DataFrame, label: str | None = None) -> DataFrame:
+    """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
+    return stage_measured(rows, label)[0]

@@ -11,6 +11,7 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PAGE_SCHEMA = "cameras array<struct<camera_id: string, lo: double, la: double>>"
 
@@ -19,15 +20,15 @@ PAGE_SCHEMA = "cameras array<struct<camera_id: string, lo: double, la: double>>"
 class CameraService:
     """`url` holds `{page}`, which counts from 1. `connections` caps the parallel requests."""
 
-    url: str
+    url: str = field(repr=False)
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     attempts: int = 3
     pause_seconds: float = 1.0
     timeout_seconds: float = 60.0
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All cameras as listed. Executors fetch the pages; a lost or broken one fails the read."""
+    def pages(self, spark: SparkSession) -> DataFrame:
+        """The `body` of every page, fetched by the executors. A lost page fails the read."""
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -35,12 +36,8 @@ class CameraService:
                     yield pa.record_batch({"body": [self._page(page)]})
 
         page_cnt = int(json.loads(self._page(1))["page_cnt"])
-        cameras = f"from_json(body, '{PAGE_SCHEMA}', map('mode', 'FAILFAST')).cameras"
-        return (
-            spark.range(1, page_cnt + 1, numPartitions=max(1, min(page_cnt, self.connections)))
-            .mapInArrow(fetch, "body string")
-            .selectExpr(f"inline(coalesce({cameras}, raise_error('A page lists no cameras')))")
-        )
+        tasks = max(1, min(page_cnt, self.connections))
+        return spark.range(1, page_cnt + 1, numPartitions=tasks).mapInArrow(fetch, "body string")
 
     def _page(self, page: int) -> str:
         request = Request(self.url.replace("{page}", str(page)), headers=dict(self.headers))
@@ -54,3 +51,9 @@ class CameraService:
     def _get(self, request: Request) -> str:
         with urlopen(request, timeout=self.timeout_seconds) as response:
             return response.read().decode()
+
+
+def listed_cameras(pages: DataFrame) -> DataFrame:
+    """All cameras as listed. A broken page fails the read, so that it cannot lower any count."""
+    page = F.from_json("body", PAGE_SCHEMA, {"mode": "FAILFAST"})
+    return pages.select(F.inline(F.coalesce(page.cameras, F.raise_error("A page lists no cameras"))))

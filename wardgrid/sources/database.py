@@ -1,15 +1,14 @@
 """A relational warehouse, reached over JDBC, as a source of tables and a target for marts."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import computed, named, over
-from wardgrid.functions.periods import parse_day
+from wardgrid.functions.periods import check_day
 from wardgrid.sources.tables import Table
 
 # Standard SQL for the column types in use.
@@ -39,8 +38,8 @@ class Database:
     def read(self, spark: SparkSession, table: Table, district: str | None = None) -> DataFrame:
         """Read in parallel slices of a district and some days. Later filters join each query."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        slices = self._slices(spark, table, district) if table.area else ["1 = 1"]
-        rows = spark.read.jdbc(self.url, table.name, predicates=slices or ["1 = 0"], properties=options)
+        slices = (self._slices(spark, table, district) or ["1 = 0"]) if table.area else ["1 = 1"]
+        rows = spark.read.jdbc(self.url, table.name, predicates=slices, properties=options)
         return table.conform(rows).coalesce(self.connections)
 
     def _slices(self, spark: SparkSession, table: Table, district: str | None) -> list[str]:
@@ -53,76 +52,62 @@ class Database:
             f" FROM (SELECT {area} AS area, {day} AS stamp FROM {table.name} WHERE {wanted}) dated"
             " GROUP BY area, stamp) counted"
         )
-        rows_before = f"sum(row_cnt) {over(['area'], 'stamp')} - row_cnt"
+        rows_so_far = F.sum("row_cnt").over(Window.partitionBy("area").orderBy("stamp"))
         slices = (
             spark.read.jdbc(self.url, counts, properties=dict(self.properties))
             .toDF("area", "stamp", "row_cnt")
-            .withColumns(computed(slice=f"({rows_before}) DIV {self.slice_rows}"))
+            .withColumn("slice", F.floor((rows_so_far - F.col("row_cnt")) / self.slice_rows))
             .groupBy("area", "slice")
-            .agg(*named(stamps="collect_list(struct(stamp)).stamp"))
+            .agg(F.collect_list(F.struct("stamp")).stamp.alias("stamps"))
         )
         return [f"{_one_of(area, [s.area])} AND {_one_of(day, s.stamps)}" for s in slices.collect()]
 
     def create(self, spark: SparkSession, table: Table) -> None:
         """Create a table, indexed for reads and deletes by district and day."""
         columns = ", ".join(f'"{name}" {SQL_TYPES[kind]}' for name, kind in table.types.items())
-        indexed = ", ".join(f'"{name}"' for name in (table.area, table.day) if name)
-        with self._transaction(spark) as statement:
-            statement.executeUpdate(f"CREATE TABLE {table.name} ({columns})")
-            if indexed:
-                statement.executeUpdate(f"CREATE INDEX {table.name}_area ON {table.name} ({indexed})")
-
-    def publish(
-        self, table: Table, rows: DataFrame, run_day: str, last_expired: str, whole_day: bool = False
-    ) -> None:
+        statements = [f"CREATE TABLE {table.name} ({columns})"]
+        if indexed := ", ".join(f'"{name}"' for name in (table.area, table.day) if name):
+            statements.append(f"CREATE INDEX {table.name}_area ON {table.name} ({indexed})")
+        self.execute(spark, statements)
+
+    def publish(self, table: Table, rows: DataFrame, run_day: str, last_expired: str) -> None:
         """Replace the day's mart rows and delete expired ones, all or nothing.
 
         Executors fill a table of this call's own in parallel; one transaction then swaps its rows
-        in. A mart kept by district changes only in the districts of `rows`, except that
-        `whole_day` replaces the day in all. Mart rows are distinct, so any that a retried task
-        wrote twice are dropped.
+        in. A mart kept by district changes only in the districts of `rows`. Mart rows are
+        distinct, so any that a retried task wrote twice are dropped.
         """
-        for day in (run_day, last_expired):
-            parse_day(day)
+        spark = rows.sparkSession
+        incoming = f"incoming_{uuid.uuid4().hex}"
+        day = f'"{table.day}"'
+        outdated = f"({day} = '{check_day(run_day)}' OR {day} <= '{check_day(last_expired)}')"
+        if "gu_cd" in table.partition_by:
+            districts = f'SELECT DISTINCT CAST("gu_cd" AS VARCHAR(64)) FROM {incoming}'
+            outdated += f' AND "gu_cd" IN ({districts})'
         names = ", ".join(f'"{name}"' for name in table.columns)
         casts = ", ".join(f'CAST("{c}" AS {SQL_TYPES[kind]})' for c, kind in table.types.items())
-        with self.loaded(table, rows) as incoming, self._transaction(rows.sparkSession) as statement:
-            scope = "1 = 1"
-            if "gu_cd" in table.partition_by:
-                districts = f'SELECT DISTINCT CAST("gu_cd" AS VARCHAR(64)) FROM {incoming}'
-                scope = f'"gu_cd" IN ({districts})'
-            delete = f'DELETE FROM {table.name} WHERE "stdr_de"'
-            statement.executeUpdate(f"{delete} <= '{last_expired}' AND {scope}")
-            statement.executeUpdate(f"{delete} = '{run_day}' AND {'1 = 1' if whole_day else scope}")
-            statement.executeUpdate(
-                f"INSERT INTO {table.name} ({names}) SELECT DISTINCT {casts} FROM {incoming}"
-            )
-
-    @contextmanager
-    def loaded(self, table: Table, rows: DataFrame) -> Iterator[str]:
-        """The name of a new table that holds `rows` until the block ends."""
-        incoming = f"incoming_{uuid.uuid4().hex}"
+        swap = [
+            f"DELETE FROM {table.name} WHERE {outdated}",
+            f"INSERT INTO {table.name} ({names}) SELECT DISTINCT {casts} FROM {incoming}",
+        ]
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        table.empty(rows.sparkSession).write.jdbc(self.url, incoming, "error", options)
+        table.empty(spark).write.jdbc(self.url, incoming, "error", options)
         try:
             table.conform(rows).write.jdbc(self.url, incoming, "append", options)
-            yield incoming
+            self.execute(spark, swap)
         finally:
-            self.execute(rows.sparkSession, f"DROP TABLE {incoming}")
-
-    def execute(self, spark: SparkSession, sql: str) -> None:
-        with self._transaction(spark) as statement:
-            statement.executeUpdate(sql)
+            self.execute(spark, [f"DROP TABLE {incoming}"])
 
-    @contextmanager
-    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+    def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        """Run statements in one transaction, which Spark's JDBC writer cannot."""
         properties = spark._jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield connection.createStatement()
+            for statement in statements:
+                connection.createStatement().execute(statement)
             connection.commit()
         except BaseException:
             connection.rollback()

@@ -1,33 +1,78 @@
-"""Keeping a stored table current as deliveries of rows arrive.
+"""Keeping a stored table current as deliveries of rows arrive, each counted exactly once.
 
-Each delivery is reduced to partial results, which are filed under its own id and never changed
-by another. The partitions of the table that it touches are then rebuilt from all their partials.
-So deliveries may come in any order or twice, and one that stops midway is simply applied again.
+A delivery is combined with only the partitions that it touches. The outcome is first written to
+a side table and copied over those partitions from there. So after a stop at any point, either
+the table is unchanged or the copy can simply be repeated.
 """
 
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardgrid.functions.expressions import computed, texts
+from wardgrid.session import task_count
 from wardgrid.sources.store import Store
 from wardgrid.sources.tables import Table
 
 
-def running_table(name: str, ddl: str) -> Table:
-    """A table that deliveries rebuild one `part` at a time."""
-    return Table(name, f"{ddl}, part string", partition_by=("part",))
+@dataclass(frozen=True)
+class RunningTable:
+    """A table with one partition column, and how stored and delivered rows become its new rows.
+
+    `combine` gets both in one frame. Columns that a delivery lacks are null. Where a delivery
+    can change stored rows outside its own partitions, `reached` finds these among the stored rows.
+    """
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+    reached: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+    @property
+    def pending(self) -> Table:
+        """The side table. It has one blank `placeholder` row for each partition to be replaced."""
+        ddl = f"{self.table.ddl}, placeholder boolean, delivery string"
+        return Table(f"{self.table.name}_pending", ddl, partition_by=("delivery",))
+
+    @property
+    def part(self) -> str:
+        return self.table.partition_by[0]
 
+    def merged(self, store: Store) -> set[str]:
+        """The deliveries that the table holds, after completing one that was interrupted."""
+        for (delivery,) in store.partitions(self.pending):
+            placeholders = store.read(self.pending).where("placeholder")
+            self._install(store, delivery, self._parts_of(placeholders))
+        return store.finished(self.table.name)
 
-def accumulate(store: Store, table: Table, partials: DataFrame, delivery: object) -> DataFrame:
-    """File a delivery's `partials`, and return all partials of the parts in which they fall."""
-    return store.read(*file_partials(store, table, partials, delivery)).drop("delivery")
+    def merge(self, store: Store, rows: DataFrame, delivery: str) -> None:
+        """Merge `rows` into the table, unless a delivery of that name is in it already."""
+        if delivery in self.merged(store):
+            return
+        stored = store.read(self.table)
+        touched = rows.select(self.part)
+        if self.reached is not None:
+            touched = touched.union(self.reached(stored, rows).select(self.part))
+        parts = self._parts_of(touched)
+        if not parts:
+            return
+        stored = stored.where(F.col(self.part).isin(parts))
+        combined = self.combine(stored.unionByName(rows, allowMissingColumns=True))
+        placeholders = store.spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(parts)).alias(self.part), F.lit(True).alias("placeholder")
+        )
+        outcome = self.table.conform(combined).unionByName(placeholders, allowMissingColumns=True)
+        store.replace(self.pending, outcome.withColumn("delivery", F.lit(delivery)), arranged=True)
+        self._install(store, delivery, parts)
 
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self.part).distinct().collect()]
 
-def file_partials(
-    store: Store, table: Table, partials: DataFrame, delivery: object
-) -> tuple[Table, set[str]]:
-    """File a delivery's `partials`. Returns the table that holds them and the parts touched."""
-    filed = partials.withColumns(computed(delivery=texts([str(delivery)])))
-    ddl = ", ".join(f"{name} {kind}" for name, kind in filed.dtypes)
-    archive = Table(f"{table.name}_partials", ddl, partition_by=("part", "delivery"))
-    store.replace(archive, filed)
-    return archive, {part for part, _ in store.partitions(archive, delivery=delivery)}
+    def _install(self, store: Store, delivery: str, parts: Collection[str]) -> None:
+        outcome = store.read(self.pending).where("placeholder IS NULL")
+        order = [self.part, *self.table.columns[:3]]
+        ranges = outcome.repartitionByRange(task_count(store.spark), *order)
+        written = store.replace(self.table, ranges, arranged=True)
+        store.drop(self.table, {(part,) for part in parts} - written)
+        store.finish(self.table.name, delivery)
+        store.drop(self.pending, {(delivery,)})

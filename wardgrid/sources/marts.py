@@ -1,7 +1,8 @@
 """The tables that the monthly and daily jobs write. The safety cell mart is also a source."""
 
 from wardgrid.models.ensembles import TREE_COLUMNS
-from wardgrid.sources.tables import GRID_CELLS, LABELLED_HOURS, SAFETY_MART, Table
+from wardgrid.models.linear import FIT_COLUMNS
+from wardgrid.sources.tables import SAFETY_MART, Table
 
 
 def _by_district(name: str, ddl: str, file_format: str = "parquet") -> Table:
@@ -32,8 +33,7 @@ SAFETY_MODEL_SCORES = _by_district(
 )
 LINEAR_MODELS = _by_district(
     "linear_models",
-    "gu_cd string, target string, row_cnt bigint, intercept double, coefficients array<double>,"
-    " r2 double, rmse double",
+    f"gu_cd string, target string, row_cnt bigint, features array<string>, {FIT_COLUMNS}",
 )
 WOMEN_SCALERS = _by_district(
     "women_scalers",
@@ -46,7 +46,9 @@ WOMEN_MODEL_SCORES = _by_district(
     "women_model_scores",
     "gu_cd string, train_rows bigint, test_rows bigint, r2 double, mse double, rmse double",
 )
-REFRESHED_CELLS = _by_district("refreshed_cells", f"{GRID_CELLS.ddl}, gu_cd string")
+CAMERA_COUNTS = _by_district(
+    "camera_counts", "grid_id string, gu_cd string, previous_cctv_co int, cctv_co int"
+)
 
 SAFETY_NEIGHBOURHOOD_MART = _by_day_and_district(
     "safety_neighbourhood_mart",
@@ -91,10 +93,16 @@ REPORT_STATISTICS_MART = _by_day(
     " ass_cl_nm string, dcr_co bigint",
 )
 
-# Inputs of later jobs, and the stored tables that supersede them once a job has written these.
-SUPERSEDED_BY = {
-    GRID_CELLS: REFRESHED_CELLS,
-    LABELLED_HOURS: TRAINING_SET,
-    SAFETY_MART: SAFETY_MART,
-    CAMERA_NEIGHBOURHOOD_MART: CAMERA_NEIGHBOURHOOD_MART,
-}
+# Everything that is published by day, in the order in which it is written.
+DAILY_MARTS = (
+    SAFETY_MART,
+    SAFETY_NEIGHBOURHOOD_MART,
+    SAFETY_DISTRICT_MART,
+    PATROL_POST_MART,
+    CAMERA_MART,
+    CAMERA_NEIGHBOURHOOD_MART,
+    CAMERA_DISTRICT_MART,
+    MONITORING_HOUR_MART,
+    MONITORING_RATE_MART,
+    REPORT_STATISTICS_MART,
+)

@@ -5,12 +5,17 @@ from dataclasses import dataclass, field, replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardgrid.functions.codes import check_district, district_of
-from wardgrid.functions.expressions import computed
 from wardgrid.functions.times import hour_number, real_date, real_hour
+from wardgrid.session import concurrently
 from wardgrid.sources.database import Database
-from wardgrid.sources.tables import GRID_CELLS, Table
+from wardgrid.sources.tables import GRID_CELLS, SAFETY_MART, Table
+
+
+class MissingInput(LookupError):
+    """A table, a day or a model that a job cannot do without is not there."""
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ def read(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     elif isinstance(sources.location, Database):
         rows = sources.location.read(spark, table, sources.district)
     elif sources.location is None:
-        raise LookupError(f"No location or frame is given for {table.name}")
+        raise MissingInput(f"No location or frame is given for {table.name}")
     else:
         rows = spark.read.schema(table.ddl).parquet(f"{sources.location}/{table.name}.parquet")
     return within_district(rows, table, sources.district)
@@ -58,22 +63,38 @@ def within_district(rows: DataFrame, table: Table, district: str | None) -> Data
     """The table's rows of one district, or all without one."""
     if district is None or table.area is None:
         return rows
-    if table.area == "admd_cd":
-        return rows.where(f"startswith(admd_cd, '{district}')")
-    return rows.where(f"{table.area} = '{district}'")
+    area = F.col(table.area)
+    return rows.where(area.startswith(district) if table.area == "admd_cd" else area == district)
+
+
+def empty_sources(spark: SparkSession, data: Data, *tables: Table) -> list[str]:
+    """The names of the tables that have no rows, in any district."""
+    whole = replace(Sources.of(data), district=None)
+    checks = (read(spark, whole, table).isEmpty for table in tables)
+    return [table.name for table, empty in zip(tables, concurrently(spark, *checks)) if empty]
+
+
+def require_rows(spark: SparkSession, data: Data, *tables: Table) -> None:
+    """Raise MissingInput, naming the tables, if any of them has no rows."""
+    if empty := empty_sources(spark, data, *tables):
+        raise MissingInput(f"No rows in {', '.join(empty)}")
 
 
 def read_cells(spark: SparkSession, data: Data) -> DataFrame:
     """The grid, with each cell's district and positions wide enough for arithmetic."""
-    return read(spark, data, GRID_CELLS).withColumns(
-        computed(gu_cd=district_of(), row_no="int(row_no)", clm_no="int(clm_no)")
-    )
+    positions = {name: F.col(name).cast("int") for name in ("row_no", "clm_no")}
+    return read(spark, data, GRID_CELLS).withColumns({"gu_cd": district_of(), **positions})
+
+
+def read_safety_day(spark: SparkSession, data: Data, day: str) -> DataFrame:
+    """The published safety index of one day."""
+    return read(spark, data, SAFETY_MART).where(F.col("stdr_de") == day)
 
 
 def timed_reports(reports: DataFrame) -> DataFrame:
     """The reports that name a real day and hour, with the hour as `stdr_tm` and `hour_no`."""
     return (
-        reports.withColumns(computed(stdr_tm=real_hour("rcp_tm")))
-        .withColumns(computed(hour_no=hour_number(real_date("rcp_de"), "stdr_tm")))
+        reports.withColumn("stdr_tm", real_hour("rcp_tm"))
+        .withColumn("hour_no", hour_number(real_date("rcp_de"), "stdr_tm"))
         .where("hour_no IS NOT NULL")
     )

@@ -1,137 +1,171 @@
-"""The partitioned tables that the jobs keep under one folder.
+"""The tables that the jobs keep, as partitioned tables of one database in Spark's catalog.
 
-Every change is a partition overwrite by Spark, so running it again is harmless. The store has no
-way to remove a path: rows are deleted by overwriting their partitions with no rows.
+The catalog owns the files. The store changes tables only by overwriting or dropping partitions,
+both of which are safe to repeat, and it refuses to touch a table that it did not create.
 """
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
-from os import PathLike
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardgrid.operators.staging import observe
 from wardgrid.session import scratch_folder
 from wardgrid.sources.tables import Table
 
-# The values of a table's partition columns, as text.
+# The values of a table's partition columns, none of them null or empty.
 Partition = tuple[str, ...]
 
+OWNER_COMMENT = "Maintained by wardgrid"
 FORMAT_OPTIONS = {
     "parquet": {},
-    "csv": {"header": "true", "nullValue": r"\N", "mode": "FAILFAST", "enforceSchema": "false"},
+    "csv": {
+        "header": "true",
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+        "nullValue": r"\N",
+        "multiLine": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
 }
-KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Finished steps are empty partitions, so recording one is a single change to the catalog.
+PROGRESS = Table("progress", "note string, task string, step string", partition_by=("task", "step"))
 
 
 @dataclass(frozen=True)
 class Store:
-    """Tables in folders of their name under `root`, on any file system that Spark can reach."""
+    """One database of the session's catalog."""
 
     spark: SparkSession
-    root: str | PathLike
+    database: str
 
     @classmethod
-    def open(cls, spark: SparkSession, store: "Store | str | PathLike | None") -> "Store":
-        """The given store, or without one a new store in the session's scratch space."""
-        return store if isinstance(store, Store) else cls(spark, store or scratch_folder(spark))
-
-    def path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
-
-    def partitions(self, table: Table, **values: object) -> set[Partition]:
-        """The stored partitions that have the given values. This reads no data."""
-        folders = (
-            _folder(name, values[name]) if name in values else f"{name}=*"
-            for name in table.partition_by
-        )
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.path(table), *folders]))
-        files = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        paths = (status.getPath().toString() for status in files.globStatus(pattern) or ())
-        depth = len(table.partition_by)
-        return {
-            tuple(unquote(folder.partition("=")[2]) for folder in path.split("/")[-depth:])
-            for path in paths
-        }
+    def open(cls, spark: SparkSession, store: "StoreLike", location: str | None = None) -> "Store":
+        """The store of the given name, created if need be.
 
-    def read(self, table: Table, only: Collection[object] | None = None) -> DataFrame:
-        """The table, empty if it was never written.
-
-        `only` names stored values of the first partition column; no others are even listed.
+        Without a name it is a new scratch store in the session's shared folder.
         """
-        if only is not None:
-            paths = [f"{self.path(table)}/{_folder(table.partition_by[0], v)}" for v in only]
-        else:
-            paths = [self.path(table)] if self._exists(table) else []
-        if not paths:
+        if isinstance(store, Store):
+            return store
+        if store is None:
+            store, location = f"wardgrid_scratch_{uuid.uuid4().hex}", scratch_folder(spark)
+        where = f" LOCATION {_literal(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{check_store_name(store)}`{where}")
+        return cls(spark, store)
+
+    @property
+    def location(self) -> str:
+        return self.spark.catalog.getDatabase(self.database).locationUri
+
+    def name(self, table: Table) -> str:
+        """The table's name for use in SQL."""
+        return f"`{self.database}`.`{table.name}`"
+
+    def has(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now, empty if it was never written."""
+        if not self.has(table):
             return table.empty(self.spark)
-        return self._reader(table).load(sorted(paths)).selectExpr(*map("`{}`".format, table.columns))
+        self.spark.catalog.refreshTable(self.name(table))
+        return table.conform(self.spark.table(self.name(table)))
+
+    def partitions(self, table: Table, **values: str) -> set[Partition]:
+        """The stored partitions that have the given values. This reads no files."""
+        if not self.has(table):
+            return set()
+        only = _spec(values) if values else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {only}").collect()
+        return {
+            tuple(unquote(part.partition("=")[2]) for part in row.partition.split("/"))
+            for row in listed
+        }
 
-    def replace(self, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Replace the partitions in which `rows` fall and leave all others alone.
+    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> set[Partition]:
+        """Replace the partitions in which `rows` fall, and return them. Others are left alone.
 
-        New files become visible only after all tasks have succeeded. Rebalancing gives small
-        partitions one file each and splits large ones over many tasks.
+        New files become visible only after all tasks have succeeded. Unless the caller has
+        `arranged` the rows over tasks, they are rebalanced, which gives small partitions one file
+        each and splits large ones.
         """
-        balanced = table.conform(rows).hint("rebalance", *table.partition_by)
-        (
-            balanced.sortWithinPartitions(*table.partition_by, *order)
-            .write.format(table.format)
-            .options(**FORMAT_OPTIONS[table.format], **KEEP_BLANKS)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*table.partition_by)
-            .save(self.path(table), mode="overwrite")
+        self._claim(table)
+        values = [name for name in table.columns if name not in table.partition_by]
+        rows = table.conform(rows).select(*values, *table.partition_by)
+        _, measured = observe(
+            rows if arranged else rows.hint("rebalance", *table.partition_by),
+            lambda observed: observed.write.insertInto(self.name(table), overwrite=True),
+            label=f"written to {table.name}",
+            written=F.collect_set(F.struct(*table.partition_by)),
         )
+        return {tuple(partition) for partition in measured["written"]}
 
-    def replace_all(self, table: Table, rows: DataFrame, **values: object) -> None:
+    def replace_all(
+        self, table: Table, rows: DataFrame, arranged: bool = False, **values: str
+    ) -> set[Partition]:
         """Make `rows` the whole content of the partitions that have the given values."""
-        before = self.partitions(table, **values)
-        self.replace(table, rows)
-        if before:
-            self.delete(table, before - partitions_of(table, rows))
-
-    def delete(self, table: Table, partitions: Collection[Partition]) -> None:
-        """Delete the rows of the given partitions, with one statement for a whole day."""
-        if not partitions:
-            return
-        staying = {partition[0] for partition in self.partitions(table) - set(partitions)}
-        prefixes = {each if each[0] in staying else each[:1] for each in partitions}
-        view = f"{table.name}_{uuid.uuid4().hex}"
-        stored = self._reader(table).option("partitionOverwriteMode", "static")
-        stored.load(self.path(table)).createTempView(view)
-        try:
-            for prefix in sorted(prefixes):
-                fixed = dict(zip(table.partition_by, prefix))
-                spec = ", ".join(f"{c} = :{c}" if c in fixed else c for c in table.partition_by)
-                nulls = ", ".join(["NULL"] * (len(table.columns) - len(fixed)))
-                statement = f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} WHERE false"
-                self.spark.sql(statement, args=fixed)
-        finally:
-            self.spark.catalog.dropTempView(view)
-
-    def _reader(self, table: Table) -> DataFrameReader:
-        options = {**FORMAT_OPTIONS[table.format], "basePath": self.path(table)}
-        return self.spark.read.format(table.format).schema(table.ddl).options(**options)
-
-    def _exists(self, table: Table) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
-        files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        return files.exists(path)
-
-
-# What every job takes as `store`.
-StoreLike = Store | str | PathLike | None
-
-
-def partitions_of(table: Table, rows: DataFrame) -> set[Partition]:
-    """The partitions in which `rows` fall; no more than Spark lists to commit the same rows."""
-    values = rows.selectExpr(*(f"string({name})" for name in table.partition_by))
-    return {tuple(row) for row in values.distinct().collect()}
-
-
-def _folder(column: str, value: object) -> str:
-    if not re.fullmatch(r"[\w-]+", str(value), re.ASCII):
-        raise ValueError(f"{value!r} cannot name a partition of {column}")
-    return f"{column}={value}"
+        written = self.replace(table, rows, arranged)
+        self.drop(table, self.partitions(table, **values) - written)
+        return written
+
+    def drop(self, table: Table, partitions: Collection[Partition]) -> None:
+        """Delete the rows of the given partitions."""
+        if partitions:
+            self._claim(table)
+            specs = (_spec(dict(zip(table.partition_by, each))) for each in sorted(partitions))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {', '.join(specs)}")
+
+    def finished(self, task: str) -> set[str]:
+        """The steps of a task that were recorded as finished."""
+        return {step for _, step in self.partitions(PROGRESS, task=task)}
+
+    def finish(self, task: str, step: str) -> None:
+        """Record that a step is finished, so that a restart skips it."""
+        self._claim(PROGRESS)
+        spec = _spec({"task": task, "step": step})
+        self.spark.sql(f"ALTER TABLE {self.name(PROGRESS)} ADD IF NOT EXISTS {spec}")
+
+    def forget(self, task: str, steps: Collection[str]) -> None:
+        """Withdraw the record of finished steps."""
+        self.drop(PROGRESS, {(task, step) for step in steps})
+
+    def _claim(self, table: Table) -> None:
+        """Create the table, or make sure that the existing one was created here."""
+        name = self.name(table)
+        if not self.has(table):
+            options = {"partitionOverwriteMode": "dynamic", **FORMAT_OPTIONS[table.format]}
+            listed = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING {table.format}"
+                f" OPTIONS ({listed}) PARTITIONED BY ({', '.join(table.partition_by)})"
+                f" COMMENT {_literal(OWNER_COMMENT)}"
+            )
+        if self.spark.catalog.getTable(name).description != OWNER_COMMENT:
+            raise PermissionError(f"{name} was not created by this library and is left as it is")
+
+
+# What every job takes as `store`: a store, the name of its database, or None for a scratch store.
+StoreLike = Store | str | None
+
+
+def check_store_name(name: str) -> str:
+    """Return a store argument. Raises ValueError unless it can name a database."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a database name of letters, digits and underscores")
+    return name
+
+
+def _literal(value: str) -> str:
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _spec(values: dict[str, str]) -> str:
+    pairs = ", ".join(f"{name} = {_literal(value)}" for name, value in values.items())
+    return f"PARTITION ({pairs})"

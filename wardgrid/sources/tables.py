@@ -31,12 +31,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in the declared order and types."""
-        return rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items())
-        )
+        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return rows.selectExpr(*casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.conform(spark.range(0).selectExpr(*(f"NULL AS `{c}`" for c in self.columns)))
+        nulls = spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.columns))
+        return self.conform(nulls).where("false")
 
 
 GRID_CELLS = Table(

@@ -1,0 +1,232 @@
+"""Live tables from emergency calls: counts, hazard, episodes and alerts."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wardgrid.functions.codes import district_of, is_urgent
+from wardgrid.functions.times import day_of, hour_of
+from wardgrid.operators.joins import attach, measure
+from wardgrid.operators.spreading import spread_over_hours
+from wardgrid.operators.staging import stage
+from wardgrid.plans.patrol.stations import served_neighbourhoods
+from wardgrid.plans.safety.hazard import (
+    HOUR_WEIGHTS,
+    in_important_hours,
+    urgency_factor,
+    weighted_calls,
+)
+from wardgrid.sources.deliveries import RunningTable
+from wardgrid.sources.reading import Sources, timed_reports
+from wardgrid.sources.store import Store
+from wardgrid.streaming.running import Sink, by_period, by_period_and_batch
+
+# The hours whose calls reach an hour, by how much earlier they are.
+GIVING_HOURS = {1: "earlier", 0: "own", -1: "later"}
+ALERT_HOURS = 4
+
+
+def _call_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("stdr_de", "stdr_tm", "admd_cd", "incd_ass_nm", "period").agg(
+        *(F.max(name).alias(name) for name in ("gu_cd", "ass_cl_nm")),
+        *(F.sum(name).alias(name) for name in ("dcr_co", "urgent_cnt")),
+    )
+
+
+CALL_COUNTS = RunningTable(
+    by_period(
+        "call_counts",
+        "stdr_de string, stdr_tm int, admd_cd string, incd_ass_nm string, gu_cd string,"
+        " ass_cl_nm string, dcr_co bigint, urgent_cnt bigint",
+    ),
+    _call_counts,
+)
+
+
+def keep_call_counts(sink: Sink, reports: DataFrame) -> StreamingQuery:
+    """Keep hourly counts of all and of urgent calls, by neighbourhood and type as entered."""
+    rows = timed_reports(reports).select(
+        F.col("rcp_de").alias("stdr_de"),
+        *("stdr_tm", "admd_cd", "incd_ass_nm", "gu_cd", "ass_cl_nm"),
+        F.lit(1).alias("dcr_co"),
+        F.when(is_urgent(), 1).otherwise(0).alias("urgent_cnt"),
+        sink.period_of("rcp_de"),
+    )
+    return sink.keep(rows, CALL_COUNTS)
+
+
+def call_counts(store: Store) -> DataFrame:
+    return store.read(CALL_COUNTS.table).drop("period")
+
+
+def _hazard(rows: DataFrame) -> DataFrame:
+    def share(offset: int, giver: str) -> Column:
+        important = in_important_hours(hour_of(F.col("hour_no") - offset))
+        base = weighted_calls(f"{giver}_calls", important, f"{giver}_urgency")
+        return F.zeroifnull(base) * HOUR_WEIGHTS[offset]
+
+    score = sum(share(*giving) for giving in GIVING_HOURS.items()) / HOUR_WEIGHTS[0]
+    return (
+        rows.groupBy("hour_no", "grid_id", "period")
+        .agg(
+            *(F.sum(f"{giver}_calls").alias(f"{giver}_calls") for giver in GIVING_HOURS.values()),
+            *(F.max(f"{g}_urgency").alias(f"{g}_urgency") for g in GIVING_HOURS.values()),
+        )
+        .withColumn("hazard_score", score)
+    )
+
+
+# A row holds the calls of both adjacent hours too, so its score never depends on another row.
+LIVE_HAZARD = RunningTable(
+    by_period(
+        "live_hazard",
+        "hour_no int, grid_id string, hazard_score double, earlier_calls bigint, own_calls bigint,"
+        " later_calls bigint, earlier_urgency int, own_urgency int, later_urgency int",
+    ),
+    _hazard,
+)
+
+
+def keep_live_hazard(sink: Sink, reports: DataFrame, cells: DataFrame) -> StreamingQuery:
+    """Keep each cell's hazard per hour, with half of it spread to both adjacent hours."""
+    places = cells.select("mtr_no", "grid_id", district_of().alias("gu_cd"))
+    given = {
+        f"{giver}_{name}": F.when(F.col("hour_offset") == offset, F.col(name))
+        for offset, giver in GIVING_HOURS.items()
+        for name in ("calls", "urgency")
+    }
+
+    def spread(batch: DataFrame) -> DataFrame:
+        hours = (
+            batch.groupBy("mtr_no", "gu_cd", "hour_no")
+            .agg(F.count("*").alias("calls"), F.max(urgency_factor()).alias("urgency"))
+            .join(places, ["mtr_no", "gu_cd"])
+        )
+        rows = spread_over_hours(stage(hours), HOUR_WEIGHTS).withColumns(given)
+        return rows.select("hour_no", "grid_id", *given, sink.period_of(day_of("hour_no")))
+
+    return sink.keep(timed_reports(reports), LIVE_HAZARD, spread)
+
+
+def live_hazard(store: Store) -> DataFrame:
+    return store.read(LIVE_HAZARD.table).select(
+        day_of("hour_no").alias("stdr_de"),
+        hour_of("hour_no").alias("stdr_tm"),
+        "grid_id",
+        F.zeroifnull("own_calls").alias("report_cnt"),
+        "hazard_score",
+    )
+
+
+def _episodes(pieces: DataFrame) -> DataFrame:
+    """Join pieces that overlap or touch. A cell has at most two per hour of the periods read."""
+    in_time = Window.partitionBy("grid_id").orderBy("first_hour")
+    reached = F.max("last_hour").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("after_gap", F.col("first_hour") > reached + 1)
+        .withColumn("episode", F.count_if("after_gap").over(in_time))
+        .groupBy("grid_id", "episode")
+        .agg(
+            F.min("first_hour").alias("first_hour"),
+            *(F.max(name).alias(name) for name in ("last_hour", "period")),
+            *(F.sum(name).alias(name) for name in ("report_cnt", "urgent_cnt")),
+        )
+    )
+
+
+def _touched_episodes(stored: DataFrame, hours: DataFrame) -> DataFrame:
+    """The stored episodes that new hours fall in or adjoin, however long ago these began."""
+    earliest = hours.agg(F.min("period_before")).first()[0]
+    reach = F.explode(F.sequence(F.col("first_hour") - 1, F.col("last_hour") + 1))
+    return (
+        stored.where(F.col("period") >= earliest)
+        .select("grid_id", "period", reach.alias("first_hour"))
+        .join(hours, ["grid_id", "first_hour"], "left_semi")
+    )
+
+
+# An episode lies in the period of its last hour, so those that can still grow are recent.
+EPISODES = RunningTable(
+    by_period(
+        "episodes",
+        "last_hour int, grid_id string, first_hour int, report_cnt bigint, urgent_cnt bigint",
+    ),
+    _episodes,
+    _touched_episodes,
+)
+
+
+def keep_episodes(sink: Sink, reports: DataFrame, cells: DataFrame) -> StreamingQuery:
+    """Keep each cell's runs of hours with calls. A late call that closes a gap joins two runs."""
+    hour = F.col("hour_no")
+
+    def single_hours(batch: DataFrame) -> DataFrame:
+        return stage(
+            batch.groupBy("mtr_no", "hour_no")
+            .agg(F.count("*").alias("report_cnt"), F.count_if(is_urgent()).alias("urgent_cnt"))
+            .join(cells.select("mtr_no", "grid_id"), "mtr_no")
+            .select(
+                *("grid_id", "report_cnt", "urgent_cnt"),
+                *(hour.alias(end) for end in ("first_hour", "last_hour")),
+                sink.period_of(day_of(hour)),
+                sink.period_of(day_of(hour - 1)).alias("period_before"),
+            )
+        )
+
+    return sink.keep(timed_reports(reports), EPISODES, single_hours)
+
+
+def episodes(store: Store) -> DataFrame:
+    return store.read(EPISODES.table).select(
+        "grid_id",
+        *_start("first_hour"),
+        (F.col("last_hour") - F.col("first_hour") + 1).alias("hour_cnt"),
+        *("report_cnt", "urgent_cnt"),
+    )
+
+
+STATION_CALLS = by_period_and_batch(
+    "station_calls", "plbx_nm string, ptr_vhcl_co int, first_hour int, rcp_no bigint"
+)
+STATION_ALERTS = by_period(
+    "station_alerts",
+    "plbx_nm string, start_de string, start_tm int, urgent_cnt bigint, ptr_vhcl_co int",
+)
+
+
+def keep_station_alerts(sink: Sink, reports: DataFrame, areas: DataFrame) -> StreamingQuery:
+    """Keep the four-hour windows in which a station had at least as many urgent calls as cars.
+
+    Distinct counts do not add up. So the calls of each window are logged, and the alerts of the
+    periods that a batch touches are counted anew from the log.
+    """
+    store = sink.store
+    served = served_neighbourhoods(store.spark, Sources(frames={"station_areas": areas}))
+    stations = measure(served.where("ptr_vhcl_co IS NOT NULL"))
+    windows = F.explode(F.sequence(F.col("hour_no") - (ALERT_HOURS - 1), "hour_no"))
+
+    def update(batch: DataFrame, number: int) -> None:
+        calls = attach(batch, stations, ["admd_cd"]).withColumn("first_hour", windows)
+        logged = calls.select("*", sink.period_of(day_of("first_hour")), F.lit(number).alias("batch"))
+        periods = [period for period, _ in store.replace(STATION_CALLS, logged)]
+        alerts = (
+            store.read(STATION_CALLS)
+            .where(F.col("period").isin(periods))
+            .groupBy("plbx_nm", "first_hour", "period")
+            .agg(
+                F.count_distinct("rcp_no").alias("urgent_cnt"),
+                F.min("ptr_vhcl_co").alias("ptr_vhcl_co"),
+            )
+            .where("urgent_cnt >= ptr_vhcl_co")
+        )
+        store.replace(STATION_ALERTS, alerts.select("*", *_start("first_hour")))
+
+    return sink.follow(timed_reports(reports.where(is_urgent())), STATION_ALERTS, update)
+
+
+def station_alerts(store: Store) -> DataFrame:
+    return store.read(STATION_ALERTS).drop("period")
+
+
+def _start(hour_no: str) -> tuple[Column, Column]:
+    return day_of(hour_no).alias("start_de"), hour_of(hour_no).alias("start_tm")
