@@ -1,7 +1,7 @@
 """The grid, its map projection and distances on the sphere.
 
-The projection is EPSG:5179, evaluated with Krueger's series to the fourth order (Karney,
-"Transverse Mercator with an accuracy of a few nanometers", 2011), good to a micrometre.
+The projection is EPSG:5179, evaluated with Krueger's series (Karney, "Transverse Mercator with
+an accuracy of a few nanometers", 2011), good to a micrometre.
 """
 
 import math
@@ -47,10 +47,11 @@ _FROM_PLANE = (
     4397 * _N**4 / 161280,
 )
 _FROM_CONFORMAL = (
-    2 * _N - 2 * _N**2 / 3 - 2 * _N**3 + 116 * _N**4 / 45,
-    7 * _N**2 / 3 - 8 * _N**3 / 5 - 227 * _N**4 / 45,
-    56 * _N**3 / 15 - 136 * _N**4 / 35,
-    4279 * _N**4 / 630,
+    2 * _N - 2 * _N**2 / 3 - 2 * _N**3 + 116 * _N**4 / 45 + 26 * _N**5 / 45,
+    7 * _N**2 / 3 - 8 * _N**3 / 5 - 227 * _N**4 / 45 + 2704 * _N**5 / 315,
+    56 * _N**3 / 15 - 136 * _N**4 / 35 - 1262 * _N**5 / 105,
+    4279 * _N**4 / 630 - 332 * _N**5 / 35,
+    4174 * _N**5 / 315,
 )
 
 

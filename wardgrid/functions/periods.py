@@ -33,6 +33,13 @@ def check_day(day: str) -> str:
     return day
 
 
+def check_month(month: str) -> str:
+    """Return a month argument. Raises ValueError unless it is a real yyyyMM month."""
+    if not isinstance(month, str) or not re.fullmatch("[0-9]{4}(0[1-9]|1[0-2])", month):
+        raise ValueError(f"{month!r} is not a month in the form yyyyMM")
+    return month
+
+
 def shift(day: str, months: int = 0, days: int = 0) -> str:
     """Move by whole months, stopping at the end of a shorter month, and then by days."""
     start = parse_day(day)

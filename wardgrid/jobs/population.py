@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardgrid.functions.periods import Period, check_day
+from wardgrid.functions.periods import Period, check_month
 from wardgrid.functions.times import month_of, weekday
 from wardgrid.operators.lookback import in_any
 from wardgrid.sources.deliveries import RunningTable
@@ -99,9 +99,7 @@ def merge_flow_months(
 
     A month that the profile holds already is left out, so offering it again changes nothing.
     """
-    last = last or first
-    for month in (first, last):
-        check_day(f"{month}01")
+    first, last = check_month(first), check_month(last or first)
     merged = [_days_of(*delivery.split("-")) for delivery in FLOW_PROFILE.merged(store)]
     rows = read(spark, data, FLOATING_POP).where(_days_of(first, last).holds() & ~in_any(merged))
     counts = rows.dropna(subset=["grid_id", "fpop_co"]).select(

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +56,19 @@ def read(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     elif sources.location is None:
         raise MissingInput(f"No location or frame is given for {table.name}")
     else:
-        rows = spark.read.schema(table.ddl).parquet(f"{sources.location}/{table.name}.parquet")
+        rows = _read_files(spark, f"{sources.location}/{table.name}.parquet", table)
     return within_district(rows, table, sources.district)
 
 
+def _read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    try:
+        return spark.read.schema(table.ddl).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInput(f"No table {table.name} at {path}") from problem
+        raise
+
+
 def within_district(rows: DataFrame, table: Table, district: str | None) -> DataFrame:
     """The table's rows of one district, or all without one."""
     if district is None or table.area is None:

@@ -17,8 +17,11 @@ from wardgrid.operators.staging import observe
 from wardgrid.session import scratch_folder
 from wardgrid.sources.tables import Table
 
-# The values of a table's partition columns, none of them null or empty.
+# The values of a table's partition columns, as the catalog spells them.
 Partition = tuple[str, ...]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark would turn an empty district code into a null one.
+EMPTY_PARTITION = "__EMPTY__"
 
 OWNER_COMMENT = "Maintained by wardgrid"
 FORMAT_OPTIONS = {
@@ -75,7 +78,8 @@ class Store:
         if not self.has(table):
             return table.empty(self.spark)
         self.spark.catalog.refreshTable(self.name(table))
-        return table.conform(self.spark.table(self.name(table)))
+        rows = table.conform(self.spark.table(self.name(table)))
+        return _respelled(table, rows, EMPTY_PARTITION, "")
 
     def partitions(self, table: Table, **values: str) -> set[Partition]:
         """The stored partitions that have the given values. This reads no files."""
@@ -97,14 +101,15 @@ class Store:
         """
         self._claim(table)
         values = [name for name in table.columns if name not in table.partition_by]
-        rows = table.conform(rows).select(*values, *table.partition_by)
+        rows = _respelled(table, table.conform(rows), "", EMPTY_PARTITION)
+        rows = rows.select(*values, *table.partition_by)
         _, measured = observe(
             rows if arranged else rows.hint("rebalance", *table.partition_by),
             lambda observed: observed.write.insertInto(self.name(table), overwrite=True),
             label=f"written to {table.name}",
             written=F.collect_set(F.struct(*table.partition_by)),
         )
-        return {tuple(partition) for partition in measured["written"]}
+        return {tuple(value or NULL_PARTITION for value in each) for each in measured["written"]}
 
     def replace_all(
         self, table: Table, rows: DataFrame, arranged: bool = False, **values: str
@@ -161,6 +166,10 @@ def check_store_name(name: str) -> str:
     return name
 
 
+def _respelled(table: Table, rows: DataFrame, old: str, new: str) -> DataFrame:
+    return rows.replace(old, new, [table.area]) if table.area in table.partition_by else rows
+
+
 def _literal(value: str) -> str:
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
