@@ -152,7 +152,7 @@ def test_a_delivery_counts_once_wherever_it_stops(spark, store, monkeypatch, met
     deliver("third", a=100)
     deliver("second", a=10, b=-1)
     assert rows_of(store.read(TOTALS.table), "part", "total") == [("a", 111), ("c", 1)]
-    assert not files_of(store, TOTALS.pending)
+    assert not files_of(store, TOTALS.backup)
 
 
 def test_upserts_give_the_same_table_in_any_order_and_twice(spark, town):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardgrid.functions.columns import aliased, all_of
 from wardgrid.operators.joins import attach, measure
 from wardgrid.operators.staging import stage, stage_measured
-from wardgrid.session import GROUP_ROWS
+from wardgrid.session import GROUP_ROWS, task_count
 
 # Named aggregates for each subdivision of a group. No further keys means the whole group.
 Aggregates = Mapping[tuple[str, ...], Mapping[str, Column]]
@@ -44,13 +44,14 @@ def with_aggregates(rows: DataFrame, groups: Groups, aggregates: Aggregates) ->
     A row with a null among these keys gets nulls. Ordinary groups need one shuffle for all
     subdivisions, as windows. Hot groups are aggregated in parts and the results joined back.
     """
-    ordinary, hot = groups.split(rows, GROUP_ROWS.of(rows.sparkSession))
+    spark = rows.sparkSession
+    ordinary, hot = groups.split(rows, GROUP_ROWS.of(spark))
     windowed = {}
     for keys, columns in aggregates.items():
         known = all_of(F.isnotnull(key) for key in keys)
         window = Window.partitionBy(*groups.keys, *keys)
         windowed |= {name: F.when(known, column.over(window)) for name, column in columns.items()}
-    ordinary = ordinary.repartition(*groups.keys).withColumns(windowed)
+    ordinary = ordinary.repartition(task_count(spark), *groups.keys).withColumns(windowed)
     if hot is None:
         return ordinary
     joined = hot

@@ -44,6 +44,12 @@ def latest_available(rows: DataFrame, keys: Sequence[str], periods: Sequence[Per
 
     All groups and years are probed by one aggregate over the key and day columns alone.
     """
-    dated = rows.where(in_any(periods)).withColumn("year_offset", year_offset(periods))
-    chosen = dated.groupBy(*keys).agg(F.min("year_offset").alias("year_offset"))
-    return attach(dated, chosen, [*keys, "year_offset"], "left_semi")
+    dated = rows.where(in_any(periods))
+    last_day = F.max(F.col("stdr_de").cast("int")).cast("string").alias("stdr_de")
+    chosen = (
+        dated.groupBy(*keys)
+        .agg(last_day)
+        .select(*keys, year_offset(periods).alias("year_offset"))
+        .withColumn("_first", F.get(F.lit([period.first for period in periods]), "year_offset"))
+    )
+    return attach(dated, chosen, keys).where("stdr_de >= _first").drop("_first")

@@ -21,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "4m",
 }
 
 _folder_lock = threading.Lock()
@@ -85,8 +88,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a step whose work far exceeds its bytes, which Spark would otherwise coalesce."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    # Spark's default suits a cluster whose executors are still to come, but not a single machine.
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,8 +1,8 @@
 """Keeping a stored table current as deliveries of rows arrive, each counted exactly once.
 
-A delivery is combined with only the partitions that it touches. The outcome is first written to
-a side table and copied over those partitions from there. So after a stop at any point, either
-the table is unchanged or the copy can simply be repeated.
+A delivery is combined with only the partitions that it touches. These are first copied to a
+backup table, which is kept until the delivery is recorded as merged. So after a stop at any
+point the table can be put back as it was, and the delivery merged again.
 """
 
 from collections.abc import Callable, Collection
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardgrid.session import task_count
 from wardgrid.sources.store import Store
 from wardgrid.sources.tables import Table
 
@@ -29,21 +28,24 @@ class RunningTable:
     reached: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     @property
-    def pending(self) -> Table:
-        """The side table. It has one blank `placeholder` row for each partition to be replaced."""
+    def backup(self) -> Table:
+        """The backup table. A blank `placeholder` row names each partition, even an empty one."""
         ddl = f"{self.table.ddl}, placeholder boolean, delivery string"
-        return Table(f"{self.table.name}_pending", ddl, partition_by=("delivery",))
+        return Table(f"{self.table.name}_backup", ddl, partition_by=("delivery",))
 
     @property
     def part(self) -> str:
         return self.table.partition_by[0]
 
     def merged(self, store: Store) -> set[str]:
-        """The deliveries that the table holds, after completing one that was interrupted."""
-        for (delivery,) in store.partitions(self.pending):
-            placeholders = store.read(self.pending).where("placeholder")
-            self._install(store, delivery, self._parts_of(placeholders))
-        return store.finished(self.table.name)
+        """The deliveries that the table holds, after undoing one that was interrupted."""
+        finished = store.finished(self.table.name)
+        for (delivery,) in store.partitions(self.backup):
+            if delivery not in finished:
+                saved = store.read(self.backup)
+                self._rewrite(store, self._parts_of(saved), saved.where("placeholder IS NULL"))
+            store.drop(self.backup, {(delivery,)})
+        return finished
 
     def merge(self, store: Store, rows: DataFrame, delivery: str) -> None:
         """Merge `rows` into the table, unless a delivery of that name is in it already."""
@@ -56,23 +58,22 @@ class RunningTable:
         parts = self._parts_of(touched)
         if not parts:
             return
-        stored = stored.where(F.col(self.part).isin(parts))
-        combined = self.combine(stored.unionByName(rows, allowMissingColumns=True))
         placeholders = store.spark.range(1, numPartitions=1).select(
             F.explode(F.lit(parts)).alias(self.part), F.lit(True).alias("placeholder")
         )
-        outcome = self.table.conform(combined).unionByName(placeholders, allowMissingColumns=True)
-        store.replace(self.pending, outcome.withColumn("delivery", F.lit(delivery)), arranged=True)
-        self._install(store, delivery, parts)
+        saved = stored.where(F.col(self.part).isin(parts))
+        saved = saved.unionByName(placeholders, allowMissingColumns=True)
+        store.replace(self.backup, saved.withColumn("delivery", F.lit(delivery)), arranged=True)
+
+        before = store.read(self.backup).where("placeholder IS NULL").select(self.table.columns)
+        after = self.combine(before.unionByName(rows, allowMissingColumns=True))
+        self._rewrite(store, parts, after)
+        store.finish(self.table.name, delivery)
+        store.drop(self.backup, {(delivery,)})
 
     def _parts_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self.part).distinct().collect()]
 
-    def _install(self, store: Store, delivery: str, parts: Collection[str]) -> None:
-        outcome = store.read(self.pending).where("placeholder IS NULL")
-        order = [self.part, *self.table.columns[:3]]
-        ranges = outcome.repartitionByRange(task_count(store.spark), *order)
-        written = store.replace(self.table, ranges, arranged=True)
+    def _rewrite(self, store: Store, parts: Collection[str], rows: DataFrame) -> None:
+        written = store.replace(self.table, rows)
         store.drop(self.table, {(part,) for part in parts} - written)
-        store.finish(self.table.name, delivery)
-        store.drop(self.pending, {(delivery,)})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardgrid.operators.joins import attach, measure
 from wardgrid.plans.safety.weather import issue
 from wardgrid.sources.deliveries import RunningTable
 from wardgrid.sources.store import Store
@@ -64,22 +65,22 @@ def keep_latest_forecast(sink: Sink, forecasts: DataFrame) -> StreamingQuery:
     return sink.keep(rows, LATEST_FORECAST)
 
 
-def keep_neighbourhood_population(sink: Sink, counts: DataFrame, cells: DataFrame) -> StreamingQuery:
+def keep_neighbourhood_population(
+    sink: Sink, counts: DataFrame, cells: DataFrame
+) -> StreamingQuery:
     """Keep hourly population totals per neighbourhood. Unknown cells add up under a null one."""
+    neighbourhoods = measure(cells.select("grid_id", "admd_cd"))
+    rows = counts.select(
+        *CELL_HOUR,
+        sink.period_of("stdr_de"),
+        F.lit(1).alias("row_cnt"),
+        *(F.col("fpop_co").alias(name) for name in ("fpop_sum", "fpop_max")),
+    )
 
     def placed(batch: DataFrame) -> DataFrame:
-        """A cell-hour is summed first, so the busiest cell skews the join no more than others."""
-        return (
-            batch.groupBy(*CELL_HOUR, "period")
-            .agg(
-                F.count("*").alias("row_cnt"),
-                F.sum("fpop_co").alias("fpop_sum"),
-                F.max("fpop_co").alias("fpop_max"),
-            )
-            .join(cells.select("grid_id", "admd_cd"), "grid_id", "left")
-        )
+        return attach(batch, neighbourhoods, ["grid_id"], "left")
 
-    return sink.keep(counts.select("*", sink.period_of("stdr_de")), NEIGHBOURHOOD_POPULATION, placed)
+    return sink.keep(rows, NEIGHBOURHOOD_POPULATION, placed)
 
 
 def keep_women_share(sink: Sink, people: DataFrame, women: DataFrame) -> StreamingQuery:
