@@ -77,21 +77,27 @@ def test_ties_share_a_rank(spark, either_path):
 
 def test_a_draw_takes_exactly_the_lowest_tickets(spark, either_path):
     rows = spark.range(30_000, numPartitions=7).selectExpr("id", "if(id < 5, 'few', 'many') g")
-    drawn = draw(rows, ["g"], ["id"], F.lit(1_000), seed=3)
-    found = drawn.withColumn("ticket", F.xxhash64(F.lit(3), "g", "id")).toPandas()
+    drawn = draw(rows, ["g"], ["id"], F.xxhash64("id"), quota=F.lit(1_000))
+    found = drawn.withColumn("ticket", F.xxhash64("id")).toPandas()
     assert found.groupby("g").drawn.sum().to_dict() == {"few": 5, "many": 1_000}
     many = found[found.g == "many"]
     assert many.ticket[many.drawn].max() < many.ticket[~many.drawn].min()
     assert np.histogram(many.id[many.drawn], bins=5)[0].min() > 150
 
 
+def test_equal_tickets_are_told_apart_by_identity(spark):
+    rows = spark.range(30).selectExpr("id", "'a' AS g")
+    drawn = draw(rows, ["g"], ["id"], F.col("id") % 2, quota=F.lit(17)).where("drawn AND id % 2 = 1")
+    assert rows_of(drawn, "id") == [(1,), (3,)]
+
+
 def test_a_balanced_sample_keeps_its_ratio_where_rows_allow(spark):
     sizes = {"rich": (50, 500), "few positives": (4, 100), "few zeros": (30, 7), "quiet": (0, 9)}
     rows = spark.createDataFrame(
         [(g, n, n < ones) for g, (ones, zeros) in sizes.items() for n in range(ones + zeros)],
         "g string, id int, positive boolean",
     )
-    sample = balanced_sample(rows, ["g"], ["id"], F.col("positive"), 10, 3, seed=1)
+    sample = balanced_sample(rows, ["g"], ["id"], F.xxhash64("id"), F.col("positive"), 10, 3)
     counts = sample.groupBy("g").agg(F.count_if("positive"), F.count_if(~F.col("positive")))
     assert sorted(map(tuple, counts.collect())) == [
         ("few positives", 4, 12),

@@ -14,18 +14,15 @@ HOURS = 24
 PATROL_BANDS = 6
 
 
-def _year_month_day(day: ColumnOrName) -> tuple[Column, Column, Column]:
-    return F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2)
-
-
 def as_date(day: ColumnOrName) -> Column:
     """The date of a yyyyMMdd text that is known to be well formed."""
-    return F.make_date(*(part.cast("int") for part in _year_month_day(day)))
+    number = as_column(day).cast("int")
+    return F.make_date((number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100)
 
 
 def real_date(day: ColumnOrName) -> Column:
     """The date of a text, or null unless it is eight digits that name a real day."""
-    iso = F.concat_ws("-", *_year_month_day(day))
+    iso = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2))
     return F.when(as_column(day).rlike(r"\A(?!0000)[0-9]{8}\z"), iso.try_cast("date"))
 
 

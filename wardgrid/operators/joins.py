@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
 
 from wardgrid.functions.columns import any_of
 from wardgrid.operators.staging import stage_measured
@@ -41,6 +41,9 @@ def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         item = _bytes("item", kind.elementType)
         return f"24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    if isinstance(kind, MapType):
+        keys = _bytes(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes(f'map_values({value})', ArrayType(kind.valueType))}"
     return "8"
 
 

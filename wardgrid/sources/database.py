@@ -82,8 +82,8 @@ class Database:
         day = f'"{table.day}"'
         outdated = f"({day} = '{check_day(run_day)}' OR {day} <= '{check_day(last_expired)}')"
         if "gu_cd" in table.partition_by:
-            districts = f'SELECT DISTINCT CAST("gu_cd" AS VARCHAR(64)) FROM {incoming}'
-            outdated += f' AND "gu_cd" IN ({districts})'
+            districts = [row.gu_cd for row in rows.select("gu_cd").distinct().collect()]
+            outdated += " AND " + _one_of('"gu_cd"', districts)
         names = ", ".join(f'"{name}"' for name in table.columns)
         casts = ", ".join(f'CAST("{c}" AS {SQL_TYPES[kind]})' for c, kind in table.types.items())
         swap = [
@@ -121,4 +121,4 @@ def _one_of(column: str, values: list[str | None]) -> str:
     tests = [f"{column} IN ({literals})"] if literals else []
     if None in values:
         tests.append(f"{column} IS NULL")
-    return f"({' OR '.join(tests)})"
+    return f"({' OR '.join(tests) or '1 = 0'})"

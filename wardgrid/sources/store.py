@@ -103,13 +103,14 @@ class Store:
         values = [name for name in table.columns if name not in table.partition_by]
         rows = _respelled(table, table.conform(rows), "", EMPTY_PARTITION)
         rows = rows.select(*values, *table.partition_by)
+        partition = F.array_join(F.array(*table.partition_by), "\0", NULL_PARTITION)
         _, measured = observe(
             rows if arranged else rows.hint("rebalance", *table.partition_by),
             lambda observed: observed.write.insertInto(self.name(table), overwrite=True),
             label=f"written to {table.name}",
-            written=F.collect_set(F.struct(*table.partition_by)),
+            written=F.collect_set(partition),
         )
-        return {tuple(value or NULL_PARTITION for value in each) for each in measured["written"]}
+        return {tuple(each.split("\0")) for each in measured["written"]}
 
     def replace_all(
         self, table: Table, rows: DataFrame, arranged: bool = False, **values: str
