@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from wardgrid.definitions import definition
 from wardgrid.session import BROADCAST_BYTES, GROUP_POINTS, GROUP_ROWS
 from wardgrid.sources.tables import Table
 
@@ -52,6 +53,11 @@ def run_sql(folder: str | Path, statement: str, **extra: pa.Table | pd.DataFrame
         return pa.table(connection.sql(statement))
 
 
+def stated(folder: str | Path, name: str) -> pd.DataFrame:
+    """The rows that one of the library's SQL statements gives."""
+    return run_sql(folder, definition(name)).to_pandas()
+
+
 def assert_same(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
@@ -64,7 +70,9 @@ def assert_same(
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(actual[name], expected[name], tolerance, tolerance, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name], expected[name], rtol=tolerance, atol=tolerance, err_msg=name
+            )
         else:
             assert actual[name].equals(expected[name]), name
 

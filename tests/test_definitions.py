@@ -20,6 +20,7 @@ QUERIES = [
     weather.forecast_latest_wide,
     weather.backup_weather_aligned,
     weather.weather_gap_fill,
+    weather.weather_source_shares,
     panel.cell_hour_panel,
     features.cell_history_features,
     features.hazard_training_features,
@@ -44,6 +45,7 @@ QUERIES = [
     efficiency.camera_efficiency_from_profile,
     efficiency.camera_need_rollup,
     inventory.unwatched_hotspots,
+    inventory.camera_site_gains,
     cells.patrol_cell_mart,
     cells.patrol_cell_grades,
     clusters.patrol_zone_silhouette,

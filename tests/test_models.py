@@ -42,7 +42,9 @@ def greedy_tree(inputs: np.ndarray, label: np.ndarray, family: Family) -> np.nda
     return fitted
 
 
-@pytest.mark.parametrize("depth, leaves, least", [(3, 64, 1), (12, 9, 1), (12, 14, 20), (2, 3, 500)])
+@pytest.mark.parametrize(
+    "depth, leaves, least", [(3, 64, 1), (12, 9, 1), (12, 14, 20), (2, 3, 500)]
+)
 def test_a_tree_on_patterns_equals_a_greedy_tree_on_their_rows(depth, leaves, least):
     chance = np.random.default_rng(leaves)
     inputs = np.column_stack([chance.integers(0, top, 150) for top in (9, 2, 1, 20)]).astype(float)
@@ -66,7 +68,8 @@ def examples(spark, count: int, seed: int):
 
 
 def test_each_group_learns_its_own_rule(spark, either_path):
-    trees = fit_ensembles(examples(spark, 3_000, 1), ["g"], ["a", "b"], "label", [BOOSTED, FOREST], 1)
+    seen = examples(spark, 3_000, 1)
+    trees = fit_ensembles(seen, ["g"], ["a", "b"], "label", [BOOSTED, FOREST], seed=1)
     trees = trees.withColumn("output", F.col("family")).checkpoint()
     unseen = examples(spark, 600, 2)
     unseen = unseen.union(unseen.withColumn("g", F.lit("without a model")))

@@ -55,7 +55,8 @@ def test_shuffled_batches_and_a_repeated_one(spark, town, store, tmp_path, monke
     deliver(0)
     run()
     deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    stopped = pytest.raises(StreamingQueryException, match="Interrupted")
+    with monkeypatch.context() as patch, stopped:
         stop_before_commit(patch)
         run()
     run()

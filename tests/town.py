@@ -103,7 +103,8 @@ def _reports(chance: random.Random, cells: list[tuple]) -> list[tuple]:
         year = chance.choice((2021, 2022, 2023))
         day = _day(chance, 2023, 6, 29, 4) if number % 3 == 0 else _day(chance, year)
         hour = chance.randrange(24)
-        arrival = datetime(day.year, day.month, day.day, hour) + timedelta(_mostly(chance, 0, 2, 400))
+        delay = timedelta(_mostly(chance, 0, 2, 400))
+        arrival = datetime(day.year, day.month, day.day, hour) + delay
         report = (
             number << 20,
             _mostly(chance, f"{day:%Y%m%d}", None, "", "20230631", f"{day}", f"{day:%Y%m%d}\n"),
@@ -161,7 +162,9 @@ def _population(chance: random.Random, cells: list[tuple], count: int, hours) ->
 def _stops(chance: random.Random, cells: list[tuple]) -> list[tuple]:
     la, lo = cells[0][8:]
     odd = [("centre", lo, la), ("swapped", la, lo), ("zero", 0.0, 0.0), (None, lo, la)]
-    near = [(f"S{n}", lo + chance.uniform(0, 0.015), la + chance.gauss(0, 0.003)) for n in range(40)]
+    near = [
+        (f"S{n}", lo + chance.uniform(0, 0.015), la + chance.gauss(0, 0.003)) for n in range(40)
+    ]
     return _repeated(chance, [*odd, ("nowhere", None, la), *near])
 
 
@@ -182,7 +185,8 @@ def _safety(chance: random.Random, cells: list[tuple]) -> list[tuple]:
             for hour in (0, 1, 7, 8, 14, 15, 20, 23):
                 for _ in range(_mostly(chance, 1, 0, 2)):
                     index = chance.choice((60.0, 90.0, chance.randrange(10_000) / 100))
-                    rows.append((day, f"{hour:02}", grid_id, neighbourhood, neighbourhood[:5], index))
+                    area = neighbourhood, neighbourhood[:5]
+                    rows.append((day, f"{hour:02}", grid_id, *area, index))
     return rows
 
 
@@ -197,5 +201,6 @@ def _labels(chance: random.Random, cells: list[tuple]) -> list[tuple]:
         weather = [_mostly(chance, float(chance.randrange(4)), None) for _ in range(2)]
         if cell[3] % 11 == 0:
             weather[cell[4] % 2] = None
-        rows.append((f"{day:%Y%m%d}", hour, cell[0], cell[2], hazard, *weather, day.weekday(), weak))
+        slot = f"{day:%Y%m%d}", hour, cell[0], cell[2]
+        rows.append((*slot, hazard, *weather, day.weekday(), weak))
     return _repeated(chance, rows)

@@ -19,8 +19,9 @@ def defined(folder: Path = PACKAGE_FOLDER) -> dict[str, Path]:
 def definition(name: str, folder: Path = PACKAGE_FOLDER) -> str:
     """One self-contained statement. Those in `folder` can use the library's own."""
     statement = (defined() | defined(folder))[name].read_text(encoding="utf-8")
-    uses = re.search(r"^-- Uses: (.+)$", statement, re.MULTILINE)
-    if uses is None:
+    lines = re.findall(r"^-- Uses: (.+)$", statement, re.MULTILINE)
+    if not lines:
         return statement
-    parts = ", ".join(f"{used} AS (\n{definition(used, folder)})" for used in uses[1].split(", "))
+    used = ", ".join(lines).split(", ")
+    parts = ", ".join(f"{each} AS (\n{definition(each, folder)})" for each in used)
     return f"WITH {parts}\nSELECT * FROM (\n{statement})\n"

@@ -106,7 +106,7 @@ class Run:
         return rows
 
     def saved(self, table: Table) -> DataFrame:
-        """A stored table, as far as this run covers it. Raises MissingInput if it was never written."""
+        """This run's districts of a stored table. Raises MissingInput if it was never written."""
         if not self.store.has(table):
             raise MissingInput(f"No job has written {table.name} to {self.store.database} yet")
         return within_district(self.store.read(table), table, self.sources.district)

@@ -1,9 +1,10 @@
 """Joins whose left side may be dominated by one key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
 
@@ -17,17 +18,19 @@ PIECES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Lookup:
-    """A staged frame and its measured size in bytes."""
+    """A staged frame, its size in bytes, and any further aggregates `measured` on the way."""
 
     rows: DataFrame
     size: int
+    measured: Mapping[str, Any]
 
 
-def measure(rows: DataFrame, label: str | None = None) -> Lookup:
+def measure(rows: DataFrame, label: str | None = None, **aggregates: Column) -> Lookup:
     """Stage the right side of a join and learn its true size, which estimates do not bound."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    staged, measured = stage_measured(rows, label, size=F.expr(f"sum(8L + {row_bytes})"))
-    return Lookup(staged, measured["size"] or 0)
+    size = F.expr(f"coalesce(sum(8L + {row_bytes}), 0)")
+    staged, measured = stage_measured(rows, label, size=size, **aggregates)
+    return Lookup(staged, measured["size"], measured)
 
 
 def _bytes(value: str, kind: DataType) -> str:

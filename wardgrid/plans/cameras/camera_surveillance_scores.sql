@@ -10,6 +10,7 @@ WITH covered AS (
     GROUP BY ALL
 )
 SELECT grid_id, gu_cd, v AS cover,
-       coalesce(10 * (v - min(v) OVER d) / nullif(max(v) OVER d - min(v) OVER d, 0), 0) AS cctv_score
+       coalesce(10 * (v - min(v) OVER d) / nullif(max(v) OVER d - min(v) OVER d, 0), 0)
+           AS cctv_score
 FROM covered
 WINDOW d AS (PARTITION BY gu_cd)

@@ -7,8 +7,9 @@ from wardgrid.functions.codes import is_urgent
 from wardgrid.functions.columns import aliased
 from wardgrid.functions.geometry import ORIGIN_LONGITUDE, cell_position, to_metres
 from wardgrid.operators.joins import attach
+from wardgrid.operators.spreading import ring_kernel, spread_over_cells
 from wardgrid.operators.staging import stage
-from wardgrid.plans.cameras.factors import camera_cover
+from wardgrid.plans.cameras.factors import COVER_WEIGHTS, camera_cover
 from wardgrid.sources.reading import Data, read, read_cells
 from wardgrid.sources.tables import POLICE_REPORTS
 
@@ -43,18 +44,43 @@ def unwatched_hotspots(spark: SparkSession, data: Data) -> DataFrame:
 
     Ranks come from a histogram of the counts, which has far fewer rows than a district has cells.
     """
-    urgent = (
-        read(spark, data, POLICE_REPORTS)
-        .where(is_urgent())
-        .groupBy("mtr_no")
-        .agg(F.count_distinct("rcp_no").alias("urgent_cnt"))
-    )
-    unwatched = camera_cover(spark, data).where("cover = 0")
-    hotspots = stage(unwatched.join(urgent, "mtr_no").select("grid_id", "gu_cd", "urgent_cnt"))
+    hotspots = stage(_unwatched_calls(spark, data).select("grid_id", "gu_cd", "urgent_cnt"))
     so_far = F.sum("count").over(Window.partitionBy("gu_cd").orderBy(F.desc("urgent_cnt")))
     ranks = (
         hotspots.groupBy("gu_cd", "urgent_cnt")
         .count()
         .withColumn("hotspot_rank", 1 + so_far - F.col("count"))
     )
-    return attach(hotspots, ranks, ["gu_cd", "urgent_cnt"]).select(*hotspots.columns, "hotspot_rank")
+    ranked = attach(hotspots, ranks, ["gu_cd", "urgent_cnt"])
+    return ranked.select(*hotspots.columns, "hotspot_rank")
+
+
+def camera_site_gains(spark: SparkSession, data: Data) -> DataFrame:
+    """What one new camera in a cell would add: the unwatched hotspots and calls in its reach.
+
+    `gain` weighs these calls by how well the camera would cover them. The best site is often a
+    quiet cell between several hotspots.
+    """
+    position = ["gu_cd", "row_no", "clm_no"]
+    hotspots = _unwatched_calls(spark, data).select(*position, "urgent_cnt")
+    gains = (
+        spread_over_cells(hotspots, ring_kernel(COVER_WEIGHTS))
+        .groupBy(*position)
+        .agg(
+            F.count("*").alias("hotspot_cnt"),
+            F.sum("urgent_cnt").alias("urgent_cnt"),
+            (F.sum(F.col("urgent_cnt") * F.col("cell_weight")) / 10).alias("gain"),
+        )
+    )
+    sites = gains.join(read_cells(spark, data), position)
+    return sites.select("grid_id", "gu_cd", "hotspot_cnt", "urgent_cnt", "gain")
+
+
+def _unwatched_calls(spark: SparkSession, data: Data) -> DataFrame:
+    urgent = (
+        read(spark, data, POLICE_REPORTS)
+        .where(is_urgent())
+        .groupBy("mtr_no")
+        .agg(F.count_distinct("rcp_no").alias("urgent_cnt"))
+    )
+    return camera_cover(spark, data).where("cover = 0").join(urgent, "mtr_no")

@@ -38,4 +38,7 @@ WITH filled AS (
 )
 SELECT table_name, column_name, row_cnt, row_cnt - filled_cnt AS null_cnt,
        null_cnt / nullif(row_cnt, 0) AS null_share
-FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, row_cnt)) INTO NAME column_name VALUE filled_cnt)
+FROM (
+    UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, row_cnt))
+    INTO NAME column_name VALUE filled_cnt
+)

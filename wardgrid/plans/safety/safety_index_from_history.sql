@@ -15,6 +15,7 @@ WITH parts AS (
     WINDOW d AS (PARTITION BY gu_cd)
 )
 SELECT * EXCLUDE (s),
-       coalesce(100 * (s - min(s) OVER g) / nullif(max(s) OVER g - min(s) OVER g, 0), 0) AS safe_idex
+       coalesce(100 * (s - min(s) OVER g) / nullif(max(s) OVER g - min(s) OVER g, 0), 0)
+           AS safe_idex
 FROM scaled
 WINDOW g AS (PARTITION BY gu_cd)

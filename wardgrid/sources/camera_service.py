@@ -56,4 +56,5 @@ class CameraService:
 def listed_cameras(pages: DataFrame) -> DataFrame:
     """All cameras as listed. A broken page fails the read, so that it cannot lower any count."""
     page = F.from_json("body", PAGE_SCHEMA, {"mode": "FAILFAST"})
-    return pages.select(F.inline(F.coalesce(page.cameras, F.raise_error("A page lists no cameras"))))
+    cameras = F.coalesce(page.cameras, F.raise_error("A page lists no cameras"))
+    return pages.select(F.inline(cameras))

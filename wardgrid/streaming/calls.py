@@ -207,7 +207,8 @@ def keep_station_alerts(sink: Sink, reports: DataFrame, areas: DataFrame) -> Str
 
     def update(batch: DataFrame, number: int) -> None:
         calls = attach(batch, stations, ["admd_cd"]).withColumn("first_hour", windows)
-        logged = calls.select("*", sink.period_of(day_of("first_hour")), F.lit(number).alias("batch"))
+        partition = sink.period_of(day_of("first_hour")), F.lit(number).alias("batch")
+        logged = calls.select("*", *partition)
         periods = [period for period, _ in store.replace(STATION_CALLS, logged)]
         alerts = (
             store.read(STATION_CALLS)
