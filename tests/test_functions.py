@@ -46,6 +46,7 @@ def test_windows_follow_the_calendar():
 def test_only_eight_digits_of_a_real_day_are_a_date(spark):
     # Corrupted on purpose.
     broken = ["20230229", "20231301", "00000501", "2023-5-1", "20230501\n", " 20230501", "", None]
+    broken += ["+2023051", "-2023051", "202305011", "2023051", "2023051 ", "2023.501"]
     expected = {"20240229": date(2024, 2, 29), **dict.fromkeys(broken)}
     assert evaluated(spark, times.real_date("v"), expected) == expected
 

@@ -22,8 +22,10 @@ def as_date(day: ColumnOrName) -> Column:
 
 def real_date(day: ColumnOrName) -> Column:
     """The date of a text, or null unless it is eight digits that name a real day."""
+    number = as_column(day).try_cast("int")
+    eight_digits = (number > 10000) & (F.lpad(number.cast("string"), 8, "0") == as_column(day))
     iso = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2))
-    return F.when(as_column(day).rlike(r"\A(?!0000)[0-9]{8}\z"), iso.try_cast("date"))
+    return F.when(eight_digits, iso.try_cast("date"))
 
 
 def real_hour(hour: ColumnOrName) -> Column:

@@ -45,7 +45,7 @@ BROADCAST_BYTES = Limit("spark.wardgrid.broadcastBytes", 32 << 20)
 # The most rows of one key that a single task sorts, clusters or scores.
 GROUP_ROWS = Limit("spark.wardgrid.groupRows", 50_000)
 # The most points whose distances from each other a single task sums.
-GROUP_POINTS = Limit("spark.wardgrid.groupPoints", 4_096)
+GROUP_POINTS = Limit("spark.wardgrid.groupPoints", 16_384)
 # The most feature patterns to which the training rows of one model are condensed.
 MODEL_PATTERNS = Limit("spark.wardgrid.modelPatterns", 1 << 20)
 
