@@ -1,10 +1,12 @@
 """Telling ordinary groups, which fit one task, from hot ones, which must stay spread."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardgrid.functions.columns import aliased, all_of
 from wardgrid.operators.joins import attach, measure
@@ -13,6 +15,9 @@ from wardgrid.session import GROUP_ROWS, task_count
 
 # Named aggregates for each subdivision of a group. No further keys means the whole group.
 Aggregates = Mapping[tuple[str, ...], Mapping[str, Column]]
+# The size that a bundle of small groups aims at, and the fewest bundles that balance the tasks.
+BUNDLE_ROWS = 2_000
+BUNDLES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -22,12 +27,15 @@ class Groups:
     keys: tuple[str, ...]
     sizes: DataFrame
     largest: int
+    total: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Count the groups. Their keys must not be null."""
-        sizes, measured = stage_measured(rows.groupBy(*keys).count(), largest=F.max("count"))
-        return cls(tuple(keys), sizes, measured["largest"] or 0)
+        sizes, measured = stage_measured(
+            rows.groupBy(*keys).count(), largest=F.max("count"), total=F.sum("count")
+        )
+        return cls(tuple(keys), sizes, measured["largest"] or 0, measured["total"] or 0)
 
     def split(self, rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
         """The rows of groups up to `limit`, and the staged rows of larger ones, if any exist."""
@@ -37,6 +45,32 @@ class Groups:
         ordinary = attach(rows, hot, self.keys, "left_anti")
         return ordinary, stage(attach(rows, hot, self.keys, "left_semi"))
 
+    def apply(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        function: Callable[[pa.Table], pa.Table],
+        schema: StructType,
+    ) -> DataFrame:
+        """Call `function` on each part into which `keys` divide ordinary groups.
+
+        Handing a small group to Python costs more than working on it, so groups go in bundles.
+        """
+
+        def each(bundle: pa.Table) -> pa.Table:
+            numbered = bundle.select(keys).append_column("row", pa.array(range(len(bundle))))
+            parts = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+            return pa.concat_tables(function(bundle.take(at.values)) for at in parts["row_list"])
+
+        tasks = task_count(rows.sparkSession)
+        bundles = max(BUNDLES_PER_TASK * tasks, self.total // BUNDLE_ROWS)
+        return (
+            rows.withColumn("_bundle", F.pmod(F.xxhash64(*keys), bundles))
+            .repartition(tasks, "_bundle")
+            .groupBy("_bundle")
+            .applyInArrow(lambda bundle: each(bundle.drop_columns("_bundle")), schema.toNullable())
+        )
+
 
 def with_aggregates(rows: DataFrame, groups: Groups, aggregates: Aggregates) -> DataFrame:
     """Add to every row aggregates over the rows of its group that share some further keys.
