@@ -1,5 +1,5 @@
 -- Per band and station, the safety and position of its active cells.
--- Uses: active_cells
+-- Uses: window_rows
 WITH bands AS (
     SELECT gu_cd, grid_id, stdr_tm::INTEGER // 4 AS ptr_tmzn_cd, avg(safe_idex) AS safe_idex
     FROM safety_mart
@@ -8,7 +8,7 @@ WITH bands AS (
 )
 SELECT gu_cd, plbx_nm, ptr_tmzn_cd, grid_id, admd_cd, cnt_x_crd, cnt_y_crd, safe_idex, ptr_vhcl_co
 FROM bands
-JOIN active_cells USING (gu_cd, grid_id)
+SEMI JOIN (FROM window_rows WHERE window_name = 'flow_patrol') USING (gu_cd, grid_id)
 JOIN grid_cells USING (grid_id)
 JOIN (SELECT DISTINCT admd_cd, plbx_nm FROM station_areas WHERE ptr_vhcl_co IS NOT NULL)
     USING (admd_cd)
