@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardgrid.functions.periods import check_day
+from wardgrid.operators.staging import stage
 from wardgrid.sources.tables import Table
 
 # Standard SQL for the column types in use.
@@ -73,26 +74,30 @@ class Database:
         """Replace the day's mart rows and delete expired ones, all or nothing.
 
         Executors fill a table of this call's own in parallel; one transaction then swaps its rows
-        in. A mart kept by district changes only in the districts of `rows`. Mart rows are
-        distinct, so any that a retried task wrote twice are dropped.
+        in. A mart kept by district changes only in the districts of `rows`. The rows are numbered
+        beforehand, so that those which a retried task wrote twice can be told from true repeats.
         """
         spark = rows.sparkSession
         incoming = f"incoming_{uuid.uuid4().hex}"
         day = f'"{table.day}"'
         outdated = f"({day} = '{check_day(run_day)}' OR {day} <= '{check_day(last_expired)}')"
+        rows = stage(table.conform(rows).withColumn("row_id", F.monotonically_increasing_id()))
         if "gu_cd" in table.partition_by:
             districts = [row.gu_cd for row in rows.select("gu_cd").distinct().collect()]
             outdated += " AND " + _one_of('"gu_cd"', districts)
         names = ", ".join(f'"{name}"' for name in table.columns)
-        casts = ", ".join(f'CAST("{c}" AS {SQL_TYPES[kind]})' for c, kind in table.types.items())
+        casts = ", ".join(
+            f'CAST("{name}" AS {SQL_TYPES[kind]}) AS "{name}"' for name, kind in table.types.items()
+        )
         swap = [
             f"DELETE FROM {table.name} WHERE {outdated}",
-            f"INSERT INTO {table.name} ({names}) SELECT DISTINCT {casts} FROM {incoming}",
+            f"INSERT INTO {table.name} ({names})"
+            f' SELECT {names} FROM (SELECT DISTINCT "row_id", {casts} FROM {incoming}) numbered',
         ]
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        table.empty(spark).write.jdbc(self.url, incoming, "error", options)
+        rows.where("false").write.jdbc(self.url, incoming, "error", options)
         try:
-            table.conform(rows).write.jdbc(self.url, incoming, "append", options)
+            rows.write.jdbc(self.url, incoming, "append", options)
             self.execute(spark, swap)
         finally:
             self.execute(spark, [f"DROP TABLE {incoming}"])
