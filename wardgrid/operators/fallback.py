@@ -40,10 +40,10 @@ def fallback_means(
     1-based `match_level`, which is null if even the area has no history.
     """
     features = [name for each in feature_sets.values() for name in each.features]
-    historical = {name: F.avg(F.when(F.col("is_history"), F.col(name))) for name in features}
+    rows = rows.withColumns({name: F.when(F.col("is_history"), F.col(name)) for name in features})
 
     def means(level: int) -> dict[str, Column]:
-        return {f"{name}_{level}": mean for name, mean in historical.items()}
+        return {f"{name}_{level}": F.avg(name) for name in features}
 
     area_level = len(levels) + 1
     by_level = {keys: means(level) for level, keys in enumerate(levels, 1)}
