@@ -10,16 +10,16 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same, frame, rows_of, run_sql
 from wardgrid.definitions import definition
 from wardgrid.sources.tables import GRID_CELLS, POLICE_REPORTS
-from wardgrid.streaming import calls, feeds, ingest
+from wardgrid.streaming import alerts, counts, episodes, feeds, hazard, ingest
 from wardgrid.streaming.running import Sink, read_arrivals
 from wardgrid.streaming.service import STREAMS, run_stream
 
 RESULTS = {
     "report-log": (ingest.ingest_summary, "ingest_summary"),
-    "call-counts": (calls.call_counts, "call_counts"),
-    "live-hazard": (calls.live_hazard, "live_hazard"),
-    "episodes": (calls.episodes, "episodes"),
-    "station-alerts": (calls.station_alerts, "station_alerts"),
+    "call-counts": (counts.call_counts, "call_counts"),
+    "live-hazard": (hazard.live_hazard, "live_hazard"),
+    "episodes": (episodes.episodes, "episodes"),
+    "station-alerts": (alerts.station_alerts, "station_alerts"),
     "latest-forecast": (feeds.latest_forecast, "newest_forecasts"),
     "population": (feeds.neighbourhood_population, "neighbourhood_population"),
     "women-share": (feeds.women_share, "women_share"),
@@ -78,14 +78,15 @@ def test_a_late_call_joins_episodes_of_other_days(spark, store, tmp_path):
     cells = frame(spark, GRID_CELLS, {"grid_id": "G", "mtr_no": "1,1"})
     long_run = [f"20230701 {hour}" for hour in range(1, 24)] + ["20230702 0"]
     stream = arrive(spark, tmp_path, "20230630 23", *long_run)
-    calls.keep_episodes(Sink(store), stream, cells).awaitTermination()
-    assert rows_of(calls.episodes(store), "start_de", "hour_cnt") == [
+    episodes.keep_episodes(Sink(store), stream, cells).awaitTermination()
+    assert rows_of(episodes.episodes(store), "start_de", "hour_cnt") == [
         ("20230630", 1),
         ("20230701", 24),
     ]
     for late in ("20230701 00", "20230631 00"):
-        calls.keep_episodes(Sink(store), arrive(spark, tmp_path, late), cells).awaitTermination()
-        assert rows_of(calls.episodes(store)) == [("G", "20230630", 23, 26, 26, 0)]
+        stream = arrive(spark, tmp_path, late)
+        episodes.keep_episodes(Sink(store), stream, cells).awaitTermination()
+        assert rows_of(episodes.episodes(store)) == [("G", "20230630", 23, 26, 26, 0)]
 
 
 def test_reports_are_stored_once_and_by_day(spark, store, tmp_path):

@@ -80,6 +80,11 @@ def hour_of(hour_no: ColumnOrName) -> Column:
     return F.pmod(as_column(hour_no), F.lit(HOURS)).cast("int")
 
 
+def day_and_hour(hour_no: ColumnOrName, prefix: str = "stdr") -> tuple[Column, Column]:
+    """An hour number as the two columns `<prefix>_de` and `<prefix>_tm`."""
+    return day_of(hour_no).alias(f"{prefix}_de"), hour_of(hour_no).alias(f"{prefix}_tm")
+
+
 def onto_year_of(period: Period, day: ColumnOrName) -> Column:
     """`day` with its year replaced so that it falls in the twelve months from the period's first.
 

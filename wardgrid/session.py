@@ -22,7 +22,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.buffer.pageSize": "4m",
 }
 

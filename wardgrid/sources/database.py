@@ -70,12 +70,20 @@ class Database:
             statements.append(f"CREATE INDEX {table.name}_area ON {table.name} ({indexed})")
         self.execute(spark, statements)
 
-    def publish(self, table: Table, rows: DataFrame, run_day: str, last_expired: str) -> None:
+    def publish(
+        self,
+        table: Table,
+        rows: DataFrame,
+        run_day: str,
+        last_expired: str,
+        whole_day: bool = False,
+    ) -> None:
         """Replace the day's mart rows and delete expired ones, all or nothing.
 
         Executors fill a table of this call's own in parallel; one transaction then swaps its rows
-        in. A mart kept by district changes only in the districts of `rows`. The rows are numbered
-        beforehand, so that those which a retried task wrote twice can be told from true repeats.
+        in. A mart kept by district changes only in the districts of `rows`, except that with
+        `whole_day` no other rows of the run day remain. The rows are numbered beforehand, so that
+        those which a retried task wrote twice can be told from true repeats.
         """
         spark = rows.sparkSession
         incoming = f"incoming_{uuid.uuid4().hex}"
@@ -85,6 +93,8 @@ class Database:
         if "gu_cd" in table.partition_by:
             districts = [row.gu_cd for row in rows.select("gu_cd").distinct().collect()]
             outdated += " AND " + _one_of('"gu_cd"', districts)
+        if whole_day:
+            outdated += f" OR {day} = '{run_day}'"
         names = ", ".join(f'"{name}"' for name in table.columns)
         casts = ", ".join(
             f'CAST("{name}" AS {SQL_TYPES[kind]}) AS "{name}"' for name, kind in table.types.items()

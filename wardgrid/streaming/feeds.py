@@ -98,10 +98,12 @@ def keep_women_share(sink: Sink, people: DataFrame, women: DataFrame) -> Streami
 
 
 def latest_forecast(store: Store) -> DataFrame:
+    """The newest issues so far."""
     return store.read(LATEST_FORECAST.table).drop("period")
 
 
 def neighbourhood_population(store: Store) -> DataFrame:
+    """The totals as they stand."""
     return store.read(NEIGHBOURHOOD_POPULATION.table).drop("period")
 
 

@@ -5,16 +5,16 @@ from pyspark.sql import SparkSession
 from wardgrid.sources import tables
 from wardgrid.sources.reading import Data, Sources, read
 from wardgrid.sources.store import Store
-from wardgrid.streaming import calls, feeds, ingest
+from wardgrid.streaming import alerts, counts, episodes, feeds, hazard, ingest
 from wardgrid.streaming.running import Sink, read_arrivals
 
 # How each stream starts, the tables that it follows, and those that it only looks things up in.
 STREAMS = {
     "report-log": (ingest.ingest_reports, [tables.POLICE_REPORTS], []),
-    "call-counts": (calls.keep_call_counts, [tables.POLICE_REPORTS], []),
-    "live-hazard": (calls.keep_live_hazard, [tables.POLICE_REPORTS], [tables.GRID_CELLS]),
-    "episodes": (calls.keep_episodes, [tables.POLICE_REPORTS], [tables.GRID_CELLS]),
-    "station-alerts": (calls.keep_station_alerts, [tables.POLICE_REPORTS], [tables.STATION_AREAS]),
+    "call-counts": (counts.keep_call_counts, [tables.POLICE_REPORTS], []),
+    "live-hazard": (hazard.keep_live_hazard, [tables.POLICE_REPORTS], [tables.GRID_CELLS]),
+    "episodes": (episodes.keep_episodes, [tables.POLICE_REPORTS], [tables.GRID_CELLS]),
+    "station-alerts": (alerts.keep_station_alerts, [tables.POLICE_REPORTS], [tables.STATION_AREAS]),
     "latest-forecast": (feeds.keep_latest_forecast, [tables.WEATHER_FORECASTS], []),
     "population": (feeds.keep_neighbourhood_population, [tables.FLOATING_POP], [tables.GRID_CELLS]),
     "women-share": (feeds.keep_women_share, [tables.FLOATING_POP, tables.WOMEN_POP], []),
