@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from wardgrid.functions.columns import aliased, all_of
 from wardgrid.operators.joins import attach, measure
 from wardgrid.operators.staging import stage, stage_measured
-from wardgrid.session import GROUP_ROWS, task_count
+from wardgrid.session import GROUP_ROWS, concurrently, task_count
 
 # Named aggregates for each subdivision of a group. No further keys means the whole group.
 Aggregates = Mapping[tuple[str, ...], Mapping[str, Column]]
@@ -88,8 +89,9 @@ def with_aggregates(rows: DataFrame, groups: Groups, aggregates: Aggregates) ->
     ordinary = ordinary.repartition(task_count(spark), *groups.keys).withColumns(windowed)
     if hot is None:
         return ordinary
-    joined = hot
-    for keys, columns in aggregates.items():
-        subgroup = [*groups.keys, *keys]
-        joined = attach(joined, hot.groupBy(*subgroup).agg(*aliased(columns)), subgroup, "left")
-    return ordinary.unionByName(joined)
+    subgroups = [[*groups.keys, *keys] for keys in aggregates]
+    summaries = (hot.groupBy(*s).agg(*aliased(a)) for s, a in zip(subgroups, aggregates.values()))
+    lookups = concurrently(spark, *(partial(measure, summary) for summary in summaries))
+    for subgroup, lookup in zip(subgroups, lookups):
+        hot = attach(hot, lookup, subgroup, "left")
+    return ordinary.unionByName(hot)
