@@ -5,29 +5,31 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardgrid.operators.staging import stage, stage_measured
+from wardgrid.llm.frames import save
+from wardgrid.operators.staging import observe
 
 
 def least_connected(links: DataFrame) -> DataFrame:
     """Link every `node` to the least `other` in its component. The least ones get no row.
 
-    `links` has the same two columns, and should be staged. The steps grow with the logarithm of the
+    `links` has the same two columns, and should be saved. The steps grow with the logarithm of the
     longest chain. Neighbours are only ever aggregated, and adaptive execution can split the one
     join, so a node may have any number of them.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     for large in cycle([True, False]):
         both_ways = links.select(node, other).union(links.select(other, node))
-        neighbours, measured = stage_measured(
+        neighbours, measured = observe(
             both_ways.groupBy(node).agg(F.min(other).alias("least"), F.max(other).alias("most")),
+            save,
             unsettled=F.count_if((least < node) & (least < F.col("most"))),
         )
         if not measured["unsettled"]:
             return neighbours.where(least < node).select(node, least.alias("other"))
-        around = both_ways.join(neighbours.hint("merge"), "node")
+        around = both_ways.join(neighbours, "node")
         if large:
             moved = around.where(other > node).select(other, F.least(node, least))
         else:
             mover = F.when(other == least, node).otherwise(other)
             moved = around.where(other < node).select(mover, least)
-        links = stage(moved.toDF("node", "other").distinct())
+        links = save(moved.toDF("node", "other").distinct())

@@ -21,7 +21,7 @@ from wardgrid.llm.components import least_connected
 from wardgrid.llm.frames import once_per_key, save, text_version, use_small_batches, wrap
 from wardgrid.llm.shingles import BITMAP_WORDS, shingle_profiles
 from wardgrid.operators.joins import attach, measure
-from wardgrid.operators.staging import stage, stage_measured
+from wardgrid.operators.staging import observe
 from wardgrid.session import Limit
 
 # About how many of the nodes with one shingle look for partners at first, and the factor by which
@@ -66,8 +66,8 @@ def _classified(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     profiles = save(shingle_profiles(docs, words, ratio))
     nodes = save(_nodes(profiles))
     labelled = _labelled(nodes, _link_all(nodes, _link_likeliest(nodes, ratio), ratio))
-    names = stage(labelled.groupBy("label").agg(F.min("least_id").alias("component_id")))
-    classes = labelled.select("digest", "label").join(names.hint("merge"), "label")
+    names = save(labelled.groupBy("label").agg(F.min("least_id").alias("component_id")))
+    classes = labelled.select("digest", "label").join(names, "label")
     rows = profiles.select("doc_id", "version", "size", "digest")
     alone = rows.where("digest IS NULL").withColumn("component_id", F.col("doc_id"))
     return rows.join(classes.hint("merge"), "digest").unionByName(alone, allowMissingColumns=True)
@@ -88,7 +88,7 @@ def _nodes(profiles: DataFrame) -> DataFrame:
 
 def _labelled(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     """Add the `label` of each node's class so far."""
-    found = nodes.join(stars.hint("merge"), "node", "left")
+    found = nodes.join(stars, "node", "left")
     return found.withColumn("label", F.coalesce("other", "node")).drop("other")
 
 
@@ -126,15 +126,15 @@ def _link_likeliest(nodes: DataFrame, ratio: Fraction) -> DataFrame:
     hubs = postings.groupBy("shingle").agg(central, F.count("*").alias("groups"))
     across = (
         postings.select("shingle", F.struct("leader", "size", "rest").alias("a"))
-        .join(stage(hubs.where("groups > 1")).hint("merge"), "shingle")
+        .join(save(hubs.where("groups > 1")), "shingle")
         .where("a.leader != b.leader")
         .where(_enough(F.least("a.rest", "b.rest"), ratio))
         .groupBy(F.col("a.leader").alias("node"))
         .agg(F.min("b").leader.alias("other"))
     )
-    members = nodes.select("group", "node").join(groups.hint("merge"), "group")
+    members = nodes.select("group", "node").join(groups, "group")
     within = members.where("node != leader").select("node", F.col("leader").alias("other"))
-    return least_connected(stage(_verified(across.union(within), nodes, ratio)))
+    return least_connected(save(_verified(across.union(within), nodes, ratio)))
 
 
 def _link_all(nodes: DataFrame, stars: DataFrame, ratio: Fraction) -> DataFrame:
@@ -144,13 +144,13 @@ def _link_all(nodes: DataFrame, stars: DataFrame, ratio: Fraction) -> DataFrame:
         members = save(_labelled(nodes.drop("shared"), stars))
         postings = _postings(save(_groups_by_class(members)))
         if unfinished is not None:
-            postings = postings.join(unfinished.hint("merge"), "shingle", "left_semi")
-        shingles, measured = stage_measured(_contested(postings, seekers), least=F.min("share"))
+            postings = postings.join(unfinished, "shingle", "left_semi")
+        shingles, measured = observe(_contested(postings, seekers), save, least=F.min("share"))
         if measured["least"] is None:
             return stars
-        postings = postings.join(shingles.hint("merge"), "shingle")
+        postings = postings.join(shingles, "shingle")
         pairs = _member_pairs(_group_pairs(save(postings), ratio), members, ratio)
-        links, found = stage_measured(_verified(pairs, nodes, ratio), links=F.count("*"))
+        links, found = observe(_verified(pairs, nodes, ratio), save, links=F.count("*"))
         if found["links"]:
             stars = least_connected(stars.union(links))
         if measured["least"] >= 1:
