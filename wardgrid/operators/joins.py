@@ -1,5 +1,6 @@
 """Joins whose left side may be dominated by one key."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -57,6 +58,9 @@ def attach(
 
     A lookup measured to be small is broadcast and `rows` stay where they are. A larger one is
     shuffled, with the heavy keys of `rows` salted. `how` is inner, left, left_semi or left_anti.
+
+    Measuring costs a checkpoint, and salting a second pass over `rows`. Where a key cannot have
+    many rows, as a cell in a table of cell-hours, a plain join is the better choice.
     """
     if not isinstance(lookup, Lookup):
         lookup = measure(lookup)
@@ -69,8 +73,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     """Cut the heaviest keys into pieces, each of which meets a copy of the key's lookup rows.
 
     No key outside the heaviest n can hold more than 1/n of the rows, so the list to broadcast is
-    as short as the cluster is wide. A row's salt is the partition that it comes from: that
-    separates even exact copies, and stays the same when a lost task runs again.
+    as short as the cluster is wide. A row's salt comes from its content and its partition. That
+    spreads a key which lies in one partition, and also exact copies which lie in many, and it
+    stays the same when a lost task runs again.
     """
     pieces = PIECES_PER_TASK * task_count(rows.sparkSession)
     heaviest, measured = stage_measured(
@@ -82,9 +87,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     own_salts = F.coalesce("_salts", F.lit(1))
     # Rows with a null key match nothing, so they may go to any task.
     row_salts = F.when(any_of(F.isnull(key) for key in keys), pieces).otherwise(own_salts)
-    scattered = rows.join(heavy, keys, "left").withColumn(
-        "_salt", F.spark_partition_id() % row_salts
-    )
+    content = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), row_salts)
+    scattered = rows.join(heavy, keys, "left").withColumn("_salt", salt)
     copied = lookup.join(heavy, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), own_salts - 1))
     )
