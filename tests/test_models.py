@@ -5,56 +5,38 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, rows_of, settings
-from wardgrid.models.ensembles import condense, fit_ensembles, predict
+from tests.support import TINY_LIMITS, assert_same, rows_of, settings
+from wardgrid.models.bins import BINS, cut_points
+from wardgrid.models.ensembles import fit_ensembles, predict
+from wardgrid.models.growing import best_splits
 from wardgrid.models.linear import fit_least_squares
 from wardgrid.models.metrics import regression_metrics
-from wardgrid.models.trees import Bins, Family, grow_tree
-from wardgrid.session import MODEL_PATTERNS
+from wardgrid.models.trees import Family
 
 BOOSTED = Family("boosted", trees=20, max_depth=4, max_leaves=16, learning_rate=0.3)
-FOREST = Family("forest", trees=10, max_depth=6, max_leaves=64, parts=3)
-
-
-def greedy_tree(inputs: np.ndarray, label: np.ndarray, family: Family) -> np.ndarray:
-    """The fitted values of a tree that always makes the best of all possible splits."""
-
-    def error(rows):
-        return label[rows].var() * len(rows)
-
-    leaves = [(0, np.arange(len(label)))]
-    while len(leaves) < family.max_leaves:
-        options = []
-        for number, (depth, rows) in enumerate(leaves):
-            for column in inputs[rows].T if depth < family.max_depth else ():
-                for cut in np.unique(column)[:-1]:
-                    sides = rows[column <= cut], rows[column > cut]
-                    if min(map(len, sides)) >= family.min_leaf_rows:
-                        options.append((error(rows) - sum(map(error, sides)), number, sides))
-        if not options:
-            break
-        _, number, sides = max(options, key=lambda option: option[0])
-        depth, _ = leaves.pop(number)
-        leaves += [(depth + 1, rows) for rows in sides]
-    fitted = np.empty(len(label))
-    for _, rows in leaves:
-        fitted[rows] = label[rows].mean()
-    return fitted
-
-
-@pytest.mark.parametrize(
-    "depth, leaves, least", [(3, 64, 1), (12, 9, 1), (12, 14, 20), (2, 3, 500)]
-)
-def test_a_tree_on_patterns_equals_a_greedy_tree_on_their_rows(depth, leaves, least):
-    chance = np.random.default_rng(leaves)
-    inputs = np.column_stack([chance.integers(0, top, 150) for top in (9, 2, 1, 20)]).astype(float)
-    label = np.sin(inputs[:, 0]) * inputs[:, 3] + chance.normal(size=150)
-    rows = chance.integers(0, 4, 150)
-    family = Family("test", 1, depth, leaves, least)
-    tree = grow_tree(Bins.of(inputs), rows, label, family)
-    written_out = inputs.repeat(rows, axis=0)
-    expected = greedy_tree(written_out, label.repeat(rows), family)
-    np.testing.assert_allclose(tree.predict(written_out), expected)
+FOREST = Family("forest", trees=10, max_depth=6, max_leaves=64)
+
+
+@pytest.mark.parametrize("least", [1, 20, 500])
+def test_splits_from_a_histogram_are_the_best_on_its_rows(least):
+    chance = np.random.default_rng(least)
+    inputs = np.column_stack([chance.integers(0, top, 300) for top in (9, 2, 1, 20)])
+    label = np.rint(1e6 * (np.sin(inputs[:, 0]) * inputs[:, 3] + chance.normal(size=300)))
+    leaf = chance.choice([2, 3, 6], 300)
+    expected = []
+    for number in (2, 3, 6):
+        own, options = label[leaf == number], []
+        for feature, column in enumerate(inputs[leaf == number].T):
+            for cut in np.unique(column)[:-1]:
+                sides = own[column <= cut], own[column > cut]
+                if min(map(len, sides)) >= least:
+                    gain = own.var() * len(own) - sum(side.var() * len(side) for side in sides)
+                    options.append((gain, number, feature, cut, *map(np.mean, sides)))
+        expected += sorted(options)[-1:]
+    slots = ((leaf[:, None] * 4 + np.arange(4)) * BINS + inputs).ravel()
+    totals = np.stack([np.bincount(slots), np.bincount(slots, label.repeat(4))])
+    found = best_splits(np.unique(slots), totals[:, np.unique(slots)], 4, least)
+    np.testing.assert_allclose(found, np.reshape(sorted(expected)[::-1], (-1, 6))[:, 1:])
 
 
 def examples(spark, count: int, seed: int):
@@ -81,22 +63,25 @@ def test_each_group_learns_its_own_rule(spark, either_path):
         assert errors.max() < 0.05
 
 
-def test_fitting_does_not_depend_on_partitioning(spark):
+def test_fitting_depends_on_neither_partitioning_nor_shards(spark):
     rows = examples(spark, 1_000, 1)
-    first, second = (
-        fit_ensembles(each, ["g"], ["a", "b"], "label", [BOOSTED, FOREST], seed=1)
-        for each in (rows, rows.repartition(5).sortWithinPartitions("b"))
-    )
+    families = [Family("leafy", 100, None, 12, 5, learning_rate=0.3, splits_per_pass=2), FOREST]
+    first = fit_ensembles(rows, ["g"], ["a", "b"], "label", families, seed=1).toArrow()
+    with settings(spark, TINY_LIMITS):
+        reordered = rows.repartition(5).sortWithinPartitions("b")
+        second = fit_ensembles(reordered, ["g"], ["a", "b"], "label", families, seed=1)
     assert_same(first, second)
+    leafy = first.to_pandas().query("family == 'leafy'")
+    assert max(np.isinf(cuts).sum() for cuts in leafy.threshold) == 12
+    counts = leafy.groupby("g").size()
+    assert counts["flat"] < counts["up"] < 100
 
 
-def test_a_group_of_any_size_is_condensed_without_losing_rows(spark):
-    rows = examples(spark, 3_000, 1)
-    with settings(spark, {MODEL_PATTERNS.key: 100}):
-        patterns = condense(rows, ["g"], ["a", "b"], "label").toPandas()
-    assert patterns.groupby("g").size().max() <= 100
-    assert patterns.row_cnt.sum() == 3_000
-    assert patterns.row_cnt @ patterns["mean"] == pytest.approx(rows.toPandas().label.sum())
+def test_one_extreme_value_leaves_the_other_bins_as_fine(spark):
+    values = spark.range(1_000).selectExpr("1 AS g", "1 AS row_cnt", "if(id > 0, id - 500, 1e30) a")
+    (cuts,) = cut_points(values, ["g"], ["a"]).first().cuts
+    assert cuts == sorted(cuts) and len(cuts) < BINS
+    assert np.bincount(np.searchsorted(cuts, np.arange(-499, 500))).max() < 2 * 1_000 / BINS
 
 
 def test_least_squares_allows_constant_and_dependent_features(spark):

@@ -51,6 +51,8 @@ WEAK = Target(
 )
 TARGETS = (HAZARD, WEAK)
 
+# The place and time for which features are looked up.
+SLOT = ("gu_cd", "admd_cd", "grid_id", "stdr_tm", "day_nm")
 # What history must share with a row besides its cell, from match level 1 to 4.
 MATCH_LEVELS = (("stdr_tm", "day_nm"), ("stdr_tm",), ("day_nm",), ())
 # Stands in for a feature that the matched history does not have.
@@ -99,14 +101,21 @@ def scoring_rows(
     spark: SparkSession, data: Data, run_day: str, targets: Sequence[Target] = TARGETS
 ) -> DataFrame:
     """Every cell and hour of a day with each target's struct of features, null if unmatched."""
-    rows, cells = _halved_history(spark, data)
-    history = rows.where("is_later").withColumn("is_history", F.lit(True))
     wanted = read_cells(spark, data).select(
         *("grid_id", "admd_cd", "gu_cd"),
         every_hour().alias("stdr_tm"),
         F.lit(parse_day(run_day).weekday()).alias("day_nm"),
-        F.lit(False).alias("is_history"),
     )
+    return matched_with_history(spark, data, wanted, targets)
+
+
+def matched_with_history(
+    spark: SparkSession, data: Data, slots: DataFrame, targets: Sequence[Target] = TARGETS
+) -> DataFrame:
+    """Distinct rows of the `SLOT` columns, with each target's features from the later half."""
+    rows, cells = _halved_history(spark, data)
+    history = rows.where("is_later").withColumn("is_history", F.lit(True))
+    wanted = slots.withColumn("is_history", F.lit(False))
     return _matched(history.unionByName(wanted, allowMissingColumns=True), cells, targets)
 
 
@@ -165,9 +174,8 @@ def _matched(
     rows: DataFrame, cells: Groups, targets: Sequence[Target], carried: Sequence[str] = ()
 ) -> DataFrame:
     features = [name for target in targets for name in target.features]
-    slot = ["gu_cd", "admd_cd", "grid_id", "stdr_tm", "day_nm"]
     return fallback_means(
-        rows.select(*slot, *carried, "is_history", *features),
+        rows.select(*SLOT, *carried, "is_history", *features),
         cells,
         levels=[("gu_cd", *keys) for keys in MATCH_LEVELS],
         area="admd_cd",

@@ -30,7 +30,7 @@ _folder_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which an operator changes its method. It can be set like any Spark setting."""
+    """A size at which an operator changes its plan. It can be set like any Spark setting."""
 
     key: str
     default: int
@@ -45,8 +45,6 @@ BROADCAST_BYTES = Limit("spark.wardgrid.broadcastBytes", 32 << 20)
 GROUP_ROWS = Limit("spark.wardgrid.groupRows", 50_000)
 # The most points whose distances from each other a single task sums.
 GROUP_POINTS = Limit("spark.wardgrid.groupPoints", 16_384)
-# The most feature patterns to which the training rows of one model are condensed.
-MODEL_PATTERNS = Limit("spark.wardgrid.modelPatterns", 1 << 20)
 
 
 def build_session(
