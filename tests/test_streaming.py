@@ -1,6 +1,8 @@
 """Streams end with the rows of their SQL statement, whatever the order and the stops."""
 
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -89,13 +91,28 @@ def test_a_late_call_joins_episodes_of_other_days(spark, store, tmp_path):
         assert rows_of(episodes.episodes(store)) == [("G", "20230630", 23, 26, 26, 0)]
 
 
+def test_an_old_call_reads_no_episode_of_later_days(spark, store, tmp_path):
+    cells = frame(spark, GRID_CELLS, {"grid_id": "G", "mtr_no": "1,1"})
+    stream = arrive(spark, tmp_path, "20230602 0", "20230620 5")
+    episodes.keep_episodes(Sink(store), stream, cells).awaitTermination()
+    # The later day's file is corrupted on purpose, so that reading it would fail.
+    (later,) = Path(urlparse(store.location).path).glob("episodes/period=20230620/part-*")
+    content = later.read_bytes()
+    later.write_bytes(bytes(len(content)))
+    stream = arrive(spark, tmp_path, "20230601 23")
+    episodes.keep_episodes(Sink(store), stream, cells).awaitTermination()
+    later.write_bytes(content)
+    found = rows_of(episodes.episodes(store), "start_de", "hour_cnt")
+    assert found == [("20230601", 2), ("20230620", 1)]
+
+
 def test_reports_are_stored_once_and_by_day(spark, store, tmp_path):
     sink = Sink(store)
     for _ in range(2):
         stream = arrive(spark, tmp_path, "20230630 1", "20230701 1", "20230701 1", "20230701 24")
         ingest.ingest_reports(sink, stream).awaitTermination()
-    assert store.partitions(ingest.REPORT_LOG) == {("20230630", "0"), ("20230701", "0")}
+    assert store.partitions(ingest.REPORT_LOG.table) == {("20230630", "0"), ("20230701", "0")}
     assert rows_of(ingest.reports_of_day(sink, "20230701"), "rcp_tm") == [("1",)]
-    assert rows_of(store.read(ingest.REPORT_QUARANTINE), "rcp_tm", "reason") == [("24", "bad_hour")]
+    assert rows_of(ingest.REPORT_QUARANTINE.read(store), "rcp_tm", "reason") == [("24", "bad_hour")]
     with pytest.raises(ValueError, match="partitioned by day"):
         ingest.ingest_reports(Sink(store, period="month"), stream)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardgrid.plans.quality.reports import checked_reports
 from wardgrid.session import concurrently
-from wardgrid.sources.deliveries import RunningTable
+from wardgrid.sources.logs import Log
 from wardgrid.sources.reading import Data, read
 from wardgrid.sources.store import Store, StoreLike
 from wardgrid.sources.tables import POLICE_REPORTS, Table
@@ -25,9 +25,6 @@ TIE_BREAKERS = (
     "incd_ass_nm",
     "ass_cl_nm",
 )
-# Runs of 2^24 receipt numbers share a partition, so a delivery of recent reports rewrites few.
-RECEIPT_BITS = 24
-RECEIPT_BLOCKS = 4_096
 
 
 def report_validation(spark: SparkSession, data: Data, store: StoreLike = None) -> DataFrame:
@@ -49,19 +46,27 @@ def _newest_versions(reports: DataFrame) -> DataFrame:
     """Spark keeps only each task's best version before it shuffles, so copies cause no skew."""
     order = F.desc("load_ts"), *map(F.asc_nulls_last, TIE_BREAKERS)
     place = F.row_number().over(Window.partitionBy("rcp_no").orderBy(*order))
-    return reports.withColumn("place", place).where("place = 1")
+    return reports.withColumn("place", place).where("place = 1").drop("place")
 
 
-CURRENT_REPORTS = RunningTable(
-    Table("current_reports", f"{POLICE_REPORTS.ddl}, block string", partition_by=("block",)),
-    _newest_versions,
-)
+# A correction can change any column, the day included, so all versions share one period.
+REPORT_VERSIONS = Log.of("report_versions", POLICE_REPORTS.ddl, _newest_versions)
 
 
 def upsert_reports(store: Store, reports: DataFrame, delivery: str) -> None:
-    """Merge one named delivery. The outcome depends on neither the order nor repeats of these."""
-    block = F.pmod(F.shiftright("rcp_no", RECEIPT_BITS), RECEIPT_BLOCKS).cast("string")
-    CURRENT_REPORTS.merge(store, reports.withColumn("block", block), delivery)
+    """Add one named delivery. The outcome depends on neither the order nor repeats of these.
+
+    The delivery is only appended. Outdated versions are left out by readers and by compactions.
+    """
+    task = REPORT_VERSIONS.table.name
+    if delivery not in store.finished(task):
+        REPORT_VERSIONS.append(store, _newest_versions(reports).withColumn("period", F.lit("all")))
+        store.finish(task, delivery)
+
+
+def current_reports(store: Store) -> DataFrame:
+    """The newest version of each report."""
+    return REPORT_VERSIONS.read(store).drop("period")
 
 
 def report_upsert(spark: SparkSession, data: Data, store: StoreLike = None) -> DataFrame:
@@ -76,4 +81,4 @@ def report_upsert(spark: SparkSession, data: Data, store: StoreLike = None) -> D
         start, end = (F.lit(f"{each:04}-01-01").cast("timestamp_ntz") for each in (year, year + 1))
         arrivals = reports.where((F.col("load_ts") >= start) & (F.col("load_ts") < end))
         upsert_reports(store, arrivals, f"{latest:%Y%m%d%H%M%S}-{row_cnt}")
-    return store.read(CURRENT_REPORTS.table).drop("block")
+    return current_reports(store)

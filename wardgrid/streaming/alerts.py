@@ -7,26 +7,39 @@ from pyspark.sql.streaming import StreamingQuery
 from wardgrid.functions.codes import is_urgent
 from wardgrid.functions.times import day_and_hour, day_of
 from wardgrid.operators.joins import attach, measure
+from wardgrid.operators.staging import stage_measured
 from wardgrid.plans.patrol.stations import served_neighbourhoods
+from wardgrid.sources.logs import Log
 from wardgrid.sources.reading import Sources, timed_reports
 from wardgrid.sources.store import Store
-from wardgrid.streaming.running import Sink, by_period, by_period_and_batch
+from wardgrid.streaming.running import Sink
 
 ALERT_HOURS = 4
-STATION_CALLS = by_period_and_batch(
+WINDOW = ("plbx_nm", "first_hour", "period")
+
+
+def _latest_counts(alerts: DataFrame) -> DataFrame:
+    """A window's count only grows, so its greatest is its latest."""
+    return alerts.groupBy(*WINDOW).agg(
+        F.max("urgent_cnt").alias("urgent_cnt"), F.min("ptr_vhcl_co").alias("ptr_vhcl_co")
+    )
+
+
+STATION_CALLS = Log.of(
     "station_calls", "plbx_nm string, ptr_vhcl_co int, first_hour int, rcp_no bigint"
 )
-STATION_ALERTS = by_period(
+STATION_ALERTS = Log.of(
     "station_alerts",
-    "plbx_nm string, start_de string, start_tm int, urgent_cnt bigint, ptr_vhcl_co int",
+    "plbx_nm string, first_hour int, urgent_cnt bigint, ptr_vhcl_co int",
+    _latest_counts,
 )
 
 
 def keep_station_alerts(sink: Sink, reports: DataFrame, areas: DataFrame) -> StreamingQuery:
     """Keep the four-hour windows in which a station had at least as many urgent calls as cars.
 
-    Distinct counts do not add up. So the calls of each window are logged, and the alerts of the
-    periods that a batch touches are counted anew from the log.
+    Distinct counts do not add up. So the calls of each window are logged, and only the windows
+    that a batch touches are counted anew from the log.
     """
     store = sink.store
     served = served_neighbourhoods(store.spark, Sources(frames={"station_areas": areas}))
@@ -35,24 +48,29 @@ def keep_station_alerts(sink: Sink, reports: DataFrame, areas: DataFrame) -> Str
 
     def update(batch: DataFrame, number: int) -> None:
         calls = attach(batch, stations, ["admd_cd"]).withColumn("first_hour", windows)
-        partition = sink.period_of(day_of("first_hour")), F.lit(number).alias("batch")
-        logged = calls.select("*", *partition)
-        periods = [period for period, _ in store.replace(STATION_CALLS, logged)]
+        logged, span = stage_measured(
+            calls.select(*STATION_CALLS.table.columns[:-2], sink.period_of(day_of("first_hour"))),
+            first=F.min("first_hour"),
+            last=F.max("first_hour"),
+        )
+        periods = STATION_CALLS.append(store, logged, number)
         alerts = (
-            store.read(STATION_CALLS)
-            .where(F.col("period").isin(periods))
-            .groupBy("plbx_nm", "first_hour", "period")
+            STATION_CALLS.read(store, periods)
+            .where(F.col("first_hour").between(span["first"], span["last"]))
+            .join(logged.select(*WINDOW).distinct(), list(WINDOW), "left_semi")
+            .groupBy(*WINDOW)
             .agg(
                 F.count_distinct("rcp_no").alias("urgent_cnt"),
                 F.min("ptr_vhcl_co").alias("ptr_vhcl_co"),
             )
             .where("urgent_cnt >= ptr_vhcl_co")
         )
-        store.replace(STATION_ALERTS, alerts.select("*", *day_and_hour("first_hour", "start")))
+        STATION_ALERTS.append(store, alerts, number)
 
-    return sink.follow(timed_reports(reports.where(is_urgent())), STATION_ALERTS, update)
+    return sink.follow(timed_reports(reports.where(is_urgent())), STATION_ALERTS.table, update)
 
 
 def station_alerts(store: Store) -> DataFrame:
     """The alerts so far, one per station and window."""
-    return store.read(STATION_ALERTS).drop("period")
+    start = day_and_hour("first_hour", "start")
+    return STATION_ALERTS.read(store).select("plbx_nm", *start, "urgent_cnt", "ptr_vhcl_co")

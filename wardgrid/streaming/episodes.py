@@ -12,39 +12,47 @@ from wardgrid.sources.reading import timed_reports
 from wardgrid.sources.store import Store
 from wardgrid.streaming.running import Sink, by_period
 
+# The most hours of a short episode, and the partition of all longer ones.
+SHORT_HOURS = 24
+LONG = "long"
+
 
 def _episodes(pieces: DataFrame) -> DataFrame:
     """Join pieces that overlap or touch. A cell has at most two per hour of the periods read."""
     in_time = Window.partitionBy("grid_id").orderBy("first_hour")
     reached = F.max("last_hour").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    is_long = F.col("last_hour") - F.col("first_hour") >= SHORT_HOURS
     return (
         pieces.withColumn("after_gap", F.col("first_hour") > reached + 1)
         .withColumn("episode", F.count_if("after_gap").over(in_time))
         .groupBy("grid_id", "episode")
         .agg(
             F.min("first_hour").alias("first_hour"),
-            *(F.max(name).alias(name) for name in ("last_hour", "period")),
+            *(F.max(name).alias(name) for name in ("last_hour", "last_period")),
             *(F.sum(name).alias(name) for name in ("report_cnt", "urgent_cnt")),
         )
+        .withColumn("period", F.when(is_long, LONG).otherwise(F.col("last_period")))
     )
 
 
 def _touched_episodes(stored: DataFrame, hours: DataFrame) -> DataFrame:
-    """The stored episodes that new hours fall in or adjoin, however long ago these began."""
-    earliest = hours.agg(F.min("period_before")).first()[0]
-    reach = F.explode(F.sequence(F.col("first_hour") - 1, F.col("last_hour") + 1))
-    return (
-        stored.where(F.col("period") >= earliest)
-        .select("grid_id", "period", reach.alias("first_hour"))
-        .join(hours, ["grid_id", "first_hour"], "left_semi")
-    )
+    """The periods of the stored episodes that new hours fall in or adjoin."""
+    nearby = hours.select(F.explode("nearby_periods")).distinct().collect()
+    new = hours.select(F.col("grid_id").alias("cell"), F.col("first_hour").alias("hour"))
+    touches = F.expr("grid_id = cell AND hour BETWEEN first_hour - 1 AND last_hour + 1")
+    short = stored.where(F.col("period").isin([row[0] for row in nearby]))
+    # Any batch can make an episode long, so the long ones always take part.
+    long = stored.sparkSession.range(1, numPartitions=1).select(F.lit(LONG))
+    return short.join(new, touches, "left_semi").select("period").union(long)
 
 
-# An episode lies in the period of its last hour, so those that can still grow are recent.
+# A short episode lies in the period of its last hour, so a call can only touch those of three
+# periods, however late it comes. The rare long ones have a partition to themselves.
 EPISODES = RunningTable(
     by_period(
         "episodes",
-        "last_hour int, grid_id string, first_hour int, report_cnt bigint, urgent_cnt bigint",
+        "last_hour int, grid_id string, first_hour int, report_cnt bigint, urgent_cnt bigint,"
+        " last_period string",
     ),
     _episodes,
     _touched_episodes,
@@ -54,6 +62,7 @@ EPISODES = RunningTable(
 def keep_episodes(sink: Sink, reports: DataFrame, cells: DataFrame) -> StreamingQuery:
     """Keep each cell's runs of hours with calls. A late call that closes a gap joins two runs."""
     hour = F.col("hour_no")
+    nearby = [sink.period_of(day_of(hour + step)) for step in (-1, 0, SHORT_HOURS)]
 
     def single_hours(batch: DataFrame) -> DataFrame:
         return stage(
@@ -64,7 +73,8 @@ def keep_episodes(sink: Sink, reports: DataFrame, cells: DataFrame) -> Streaming
                 *("grid_id", "report_cnt", "urgent_cnt"),
                 *(hour.alias(end) for end in ("first_hour", "last_hour")),
                 sink.period_of(day_of(hour)),
-                sink.period_of(day_of(hour - 1)).alias("period_before"),
+                sink.period_of(day_of(hour)).alias("last_period"),
+                F.array(*nearby).alias("nearby_periods"),
             )
         )
 

@@ -11,13 +11,14 @@ from wardgrid.functions.times import day_text, real_date
 from wardgrid.operators.staging import stage_measured
 from wardgrid.plans.quality.reports import time_problem
 from wardgrid.session import concurrently
+from wardgrid.sources.logs import Log
 from wardgrid.sources.store import Store
-from wardgrid.sources.tables import POLICE_REPORTS, Table
-from wardgrid.streaming.running import Sink, by_period_and_batch
+from wardgrid.sources.tables import POLICE_REPORTS
+from wardgrid.streaming.running import Sink
 
 # Accepted reports lie in the period of their call, rejected ones in that of their arrival.
-REPORT_LOG = by_period_and_batch("report_log", POLICE_REPORTS.ddl)
-REPORT_QUARANTINE = by_period_and_batch("report_quarantine", f"{POLICE_REPORTS.ddl}, reason string")
+REPORT_LOG = Log.of("report_log", POLICE_REPORTS.ddl)
+REPORT_QUARANTINE = Log.of("report_quarantine", f"{POLICE_REPORTS.ddl}, reason string")
 # A report is late from this many days after its call.
 LATE_DAYS = 2
 
@@ -39,30 +40,33 @@ def ingest_reports(sink: Sink, reports: DataFrame) -> StreamingQuery:
             lambda: add(REPORT_QUARANTINE, rows.where("reason IS NOT NULL")),
         )
 
-    return sink.follow(checked, REPORT_LOG, append)
+    return sink.follow(checked, REPORT_LOG.table, append)
 
 
-def _append_new(
-    store: Store, periods: list[str], number: int, table: Table, rows: DataFrame
-) -> None:
-    """Each batch has partitions of its own, so repeating it writes the same rows again."""
-    earlier = store.read(table).where(F.col("period").isin(periods) & (F.col("batch") < number))
+def _append_new(store: Store, periods: list[str], number: int, log: Log, rows: DataFrame) -> None:
+    """Each batch has segments of its own, so repeating it writes the same rows again.
+
+    Copies share their time of arrival, so only stored rows from the batch's span of it are read.
+    """
+    first, last = rows.agg(*(end("load_ts").cast("string") for end in (F.min, F.max))).first()
+    span = F.col("load_ts").between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last)))
+    earlier = log.read(store, periods, without=number).where(span | F.isnull("load_ts"))
     same = all_of(rows[name].eqNullSafe(earlier[name]) for name in POLICE_REPORTS.columns)
-    store.replace(table, rows.join(earlier, same, "left_anti").withColumn("batch", F.lit(number)))
+    log.append(store, rows.join(earlier, same, "left_anti"), number)
 
 
 def reports_of_day(sink: Sink, day: str) -> DataFrame:
     """The accepted reports of one day. Only its period is read."""
     in_period = F.col("period") == sink.period_of(F.lit(day))
-    found = sink.store.read(REPORT_LOG).where(in_period & (F.col("rcp_de") == day))
+    found = REPORT_LOG.read(sink.store).where(in_period & (F.col("rcp_de") == day))
     return found.select(POLICE_REPORTS.columns)
 
 
 def ingest_summary(store: Store) -> DataFrame:
     """What is stored per status, district as entered and day of arrival, and how much was late."""
     accepted, rejected = (
-        store.read(table).select(F.lit(status).alias("status"), *POLICE_REPORTS.columns)
-        for status, table in (("accepted", REPORT_LOG), ("rejected", REPORT_QUARANTINE))
+        log.read(store).select(F.lit(status).alias("status"), *POLICE_REPORTS.columns)
+        for status, log in (("accepted", REPORT_LOG), ("rejected", REPORT_QUARANTINE))
     )
     delay = F.datediff(F.to_date("load_ts"), real_date("rcp_de"))
     return (

@@ -22,11 +22,6 @@ def by_period(name: str, ddl: str) -> Table:
     return Table(name, f"{ddl}, period string", partition_by=("period",))
 
 
-def by_period_and_batch(name: str, ddl: str) -> Table:
-    """A table to which each batch appends partitions of its own."""
-    return Table(name, f"{ddl}, period string, batch string", partition_by=("period", "batch"))
-
-
 def read_arrivals(
     spark: SparkSession, folder: str | PathLike, table: Table, files_per_batch: int = 1_000
 ) -> DataFrame:
