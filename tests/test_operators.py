@@ -44,6 +44,15 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_too_large(spark):
     assert shares.max() < 0.3
 
 
+def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(spark):
+    lookup = spark.range(101).selectExpr("id AS key", "id AS value")
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id % 101) AS key", "id")
+    with settings(spark, TINY_LIMITS | UNCOALESCED):
+        joined = attach(rows.repartition(8, "key"), lookup, ["key"], "left")
+        shares = joined.select(F.spark_partition_id()).toPandas().value_counts(normalize=True)
+    assert shares.max() < 0.3
+
+
 def test_the_measured_size_counts_long_texts_and_arrays(spark):
     rows = spark.range(10).selectExpr("repeat('x', 1000) a", "array_repeat(struct(id), 100) b")
     assert measure(rows).size > 10 * (1000 + 800)
