@@ -27,6 +27,10 @@ def run(spark, town, store, monkeypatch, caplog):
         "daily 20230230",
         "safety-index 20230701 --district 123",
         "patrol-posts 20230701 --district 10001",
+        "patrol-posts 20230701 --danger-weight 0",
+        "training-set 20230701 --sample-size 0",
+        "districts 20230701 --districts 10001 --positive-share 1",
+        "safety-models 20230701 --boosting-rounds -1",
         "camera-inventory 20230701 --inventory no-such-file.json",
     ],
 )
@@ -60,3 +64,18 @@ def test_missing_input_is_named_and_fails_the_command(run, caplog):
     assert "No rows of 20230705 in safety_mart" in caplog.text
     assert run("monitoring-rate 20230701") == 1
     assert "camera_neighbourhood_mart" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "service",
+    ["training-set", "safety-models", "women-models", "safety-index", "camera-efficiency"],
+)
+def test_an_unknown_district_fails_before_any_write(run, spark, store, caplog, service):
+    assert run(f"{service} 20230701 --district 99999") == 1
+    assert "No cells in district 99999" in caplog.text
+    assert not spark.catalog.listTables(store.database)
+
+
+def test_a_district_without_its_own_rows_gets_no_model(run, caplog):
+    assert run("women-models 20230701 --district 10003") == 1
+    assert "No rows in women_pop for 10003" in caplog.text

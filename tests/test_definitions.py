@@ -31,6 +31,7 @@ QUERIES = [
     index.safety_index_from_history,
     index.safety_area_rollup,
     windows.population_lookback_windows,
+    windows.population_window_days,
     profiles.flow_weekday_profile,
     profiles.flow_hour_totals,
     profiles.active_cells,

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame, rows_of
 from wardgrid.jobs import population
-from wardgrid.jobs.context import publish_day
+from wardgrid.jobs.context import Run, publish_day
 from wardgrid.jobs.exchange import expire_marts
 from wardgrid.jobs.reports import (
-    CURRENT_REPORTS,
     INVALID_REPORTS,
+    REPORT_VERSIONS,
     VALID_REPORTS,
+    current_reports,
     report_validation,
     upsert_reports,
 )
 from wardgrid.jobs.statistics import report_statistics_job
+from wardgrid.plans.population.windows import base_rows
+from wardgrid.sources import logs
 from wardgrid.sources.deliveries import RunningTable
 from wardgrid.sources.marts import REPORT_STATISTICS_MART, TRAINING_SET
 from wardgrid.sources.reading import Sources, read
@@ -162,7 +165,7 @@ def test_upserts_give_the_same_table_in_any_order_and_twice(spark, town):
     for order, store in stores.items():
         for number, half in enumerate(order):
             upsert_reports(store, halves[half], str(number))
-    assert_same(*(store.read(CURRENT_REPORTS.table) for store in stores.values()))
+    assert_same(*(current_reports(store) for store in stores.values()))
 
 
 def test_accepted_and_quarantined_reports_are_exactly_the_input(spark, town, store):
@@ -194,3 +197,56 @@ def test_a_month_counts_once_however_it_is_offered(spark, store):
     for first, last in (("202304", "202305"), ("202305", "202306"), ("202304", "202304")):
         population.merge_flow_months(spark, data, store, first, last)
     assert rows_of(population.stored_flow_profile(store)) == [("G", "08", 0, 4, 4.0, 10.0)]
+
+
+def test_a_month_that_comes_late_is_still_merged(spark, store):
+    mondays = [("20230403", 1.0), ("20230501", 4.0), ("20230605", 10.0)]
+    rows = (dict(stdr_de=day, stdr_tm="08", grid_id="G", fpop_co=n) for day, n in mondays)
+    whole = frame(spark, FLOATING_POP, *rows)
+    with_gap = Sources().with_frames(floating_pop=whole.where("stdr_de != '20230501'"))
+    population.merge_flow_months(spark, with_gap, store, "202304", "202306")
+    population.merge_flow_months(spark, Sources().with_frames(floating_pop=whole), store, "202305")
+    assert rows_of(population.stored_flow_profile(store)) == [("G", "08", 0, 3, 5.0, 10.0)]
+
+
+def test_a_small_delivery_rewrites_no_stored_report(spark, town, store):
+    reports = read(spark, town, POLICE_REPORTS)
+    upsert_reports(store, reports, "all")
+    before = files_of(store, REPORT_VERSIONS.table)
+    upsert_reports(store, reports.limit(1), "late")
+    assert len(files_of(store, REPORT_VERSIONS.table) ^ before) == 1
+
+
+def test_a_log_is_compacted_and_doubles_no_row_when_stopped(spark, store, monkeypatch):
+    monkeypatch.setattr(logs, "SEGMENTS_PER_LEVEL", 2)
+    log = logs.Log.of("numbers", "n int")
+
+    def append(number):
+        log.append(store, spark.range(1).selectExpr(f"{number} AS n", "'p' AS period"), number)
+
+    append(0)
+    append(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, "drop", 2)
+        append(2)
+    assert len(store.partitions(log.table)) == 3
+    assert rows_of(log.read(store), "n") == [(0,), (1,)]
+    for number in (2, 3, 4, 4):
+        append(number)
+    assert rows_of(log.read(store), "n") == [(n,) for n in range(5)]
+    assert store.partitions(log.table) == {("p", "0-3-2"), ("p", "4")}
+
+
+def test_jobs_read_current_units_from_the_history_and_others_from_the_source(spark, town, store):
+    source = read(spark, town, FLOATING_POP)
+    # The loaded counts are replaced on purpose, so that it shows which rows come from the store.
+    early = source.where("stdr_de < '20220615'").withColumn("fpop_co", F.lit(-1.0))
+    population.backfill_population(spark, Sources(town).with_frames(floating_pop=early), store)
+    run = Run.start(spark, town, "20230701", store, district="10001")
+    rows = base_rows(spark, run.sources, run.day, 2022)
+    direct = base_rows(spark, Sources(town, "10001"), run.day, 2022)
+    assert_same(rows.drop("fpop_co"), direct.drop("fpop_co"))
+    stored = rows.where("fpop_co = -1").select(F.substring("stdr_de", 1, 6)).distinct()
+    assert rows_of(stored) == [("202205",)]
+    pruned = rows._jdf.queryExecution().sparkPlan().collectLeaves().head().partitionFilters()
+    assert "202205" in pruned.toString() and "gu10001" in pruned.toString()

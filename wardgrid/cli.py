@@ -10,9 +10,11 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from wardgrid.functions.amounts import check_count, check_share
 from wardgrid.functions.codes import check_district
 from wardgrid.functions.periods import check_day, check_month
 from wardgrid.jobs import cameras, chains, exchange, patrol, population, reports, safety, statistics
+from wardgrid.jobs.requests import run_for_districts
 from wardgrid.session import build_session
 from wardgrid.sources.camera_service import CameraService
 from wardgrid.sources.database import Database
@@ -28,6 +30,7 @@ SERVICES: dict[str, Callable] = {
     "training-set": safety.safety_training_set_job,
     "safety-models": safety.safety_model_training_job,
     "linear-models": safety.linear_baseline_models,
+    "forward-validation": safety.safety_forward_validation,
     "women-models": cameras.women_model_training_job,
     "camera-inventory": cameras.camera_inventory_job,
     "daily": chains.daily_chain,
@@ -37,6 +40,7 @@ SERVICES: dict[str, Callable] = {
     "camera-efficiency": cameras.camera_efficiency_job,
     "monitoring-hours": statistics.monitoring_hours_job,
     "monitoring-rate": statistics.monitoring_rate_job,
+    "districts": run_for_districts,
     "report-statistics": statistics.report_statistics_job,
     "report-validation": reports.report_validation,
     "report-upsert": reports.report_upsert,
@@ -71,9 +75,17 @@ def _data(text: str) -> object:
     return _described(Database)(text) if text.endswith(".json") else text
 
 
+_count = _checked(lambda text: check_count(int(text)))
+_share = _checked(lambda text: check_share(float(text)))
+
 OPTIONS = {
     "data": dict(type=_data, help="folder of the source tables, or a database's .json file"),
     "district": dict(type=_checked(check_district), help="run for this district alone"),
+    "districts": dict(type=_checked(check_district), nargs="+", help="the districts to run for"),
+    "sample_size": dict(type=_count, help="most rows of a district's training set"),
+    "positive_share": dict(type=_share, help="share of the training rows that have any hazard"),
+    "boosting_rounds": dict(type=_count, help="most trees of a safety model"),
+    "danger_weight": dict(type=_count, help="how many cells a dangerous one counts for"),
     "base_year": dict(type=int, help="year whose population stands for a normal one"),
     "until": dict(help="stop the chain after this service"),
     "most_units": dict(type=int, help="stop after this many district-months"),

@@ -1,26 +1,35 @@
 """What all jobs share: checked arguments, their inputs, and the rules for keeping results."""
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.functions.periods import check_day, shift
+from wardgrid.jobs.population import through_history
 from wardgrid.operators.rollup import DISTRICT, NEIGHBOURHOOD
 from wardgrid.operators.staging import stage
 from wardgrid.session import concurrently
 from wardgrid.sources.marts import CAMERA_COUNTS, CAMERA_NEIGHBOURHOOD_MART, TRAINING_SET
 from wardgrid.sources.reading import (
     Data,
+    Districts,
     MissingInput,
     Sources,
+    UnknownDistrict,
+    empty_sources,
     read,
+    read_cells,
     require_rows,
     within_district,
 )
 from wardgrid.sources.store import Store, StoreLike
 from wardgrid.sources.tables import GRID_CELLS, LABELLED_HOURS, SAFETY_MART, Table
 
+log = logging.getLogger(__name__)
+
 # A mart keeps the run day and the day before.
 KEPT_DAYS = 2
 # Inputs of later jobs, and the stored tables that take their place once a job has written these.
@@ -37,13 +46,22 @@ def last_expired(run_day: str) -> str:
 
 
 def publish_day(
-    store: Store, mart: Table, rows: DataFrame, run_day: str, whole_day: bool = False
+    store: Store,
+    mart: Table,
+    rows: DataFrame,
+    run_day: str,
+    whole_day: bool = False,
+    scope: Collection[str] | None = None,
 ) -> None:
     """Replace the run day in the districts of `rows`, then delete these districts' expired days.
 
     With `whole_day`, and in a mart that is not kept by district, no other rows of the run day
-    remain. Nothing is deleted unless the new rows are in place.
+    remain, except outside the districts of `scope`. Nothing is deleted before the new rows are in.
     """
+
+    def in_scope(district: list[str]) -> bool:
+        return scope is None or set(district) <= set(scope)
+
     written = store.replace(mart, rows)
     by_district = "gu_cd" in mart.partition_by
     districts = {partition[1:] for partition in written} if by_district else {()}
@@ -51,7 +69,7 @@ def publish_day(
         (day, *district)
         for day, *district in store.partitions(mart) - written
         if (day <= last_expired(run_day) and tuple(district) in districts)
-        or (day == run_day and (whole_day or not by_district))
+        or (day == run_day and (whole_day or not by_district) and in_scope(district))
     }
     store.drop(mart, outdated)
 
@@ -77,13 +95,17 @@ class Run:
         data: Data,
         run_day: str,
         store: StoreLike,
-        district: str | None = None,
+        district: Districts = None,
     ) -> "Run":
         """Check the arguments, raising ValueError, and find what earlier jobs have stored."""
         check_day(run_day)
         sources = Sources.of(data)
         if district is not None:
             sources = replace(sources, district=district)
+        if sources.districts is not None:
+            known = read_cells(spark, sources).select("gu_cd").distinct().collect()
+            if unknown := set(sources.districts) - {row.gu_cd for row in known}:
+                raise UnknownDistrict(f"No cells in district {', '.join(sorted(unknown))}")
         opened = Store.open(spark, store)
         stored = {
             source.name: opened.read(table)
@@ -92,11 +114,19 @@ class Run:
         }
         if opened.has(CAMERA_COUNTS):
             stored[GRID_CELLS.name] = _with_camera_counts(read(spark, sources, GRID_CELLS), opened)
-        return cls(spark, sources.with_frames(**stored), run_day, opened)
+        return cls(spark, through_history(sources, opened).with_frames(**stored), run_day, opened)
+
+    def require(self, *tables: Table, own: bool = False) -> None:
+        """Raise MissingInput if one of the sources is empty.
 
-    def require(self, *tables: Table) -> None:
-        """Raise MissingInput if one of the sources is empty."""
+        If only the chosen districts have no rows, that is reported, or with `own` raised as well.
+        """
         require_rows(self.spark, self.sources, *tables)
+        if self.sources.districts and (empty := empty_sources(self.spark, self.sources, *tables)):
+            lack = f"No rows in {', '.join(empty)} for {', '.join(self.sources.districts)}"
+            if own:
+                raise MissingInput(lack)
+            log.warning("%s", lack)
 
     def require_day(self, mart: Table) -> DataFrame:
         """A mart's rows of the run day. Raises MissingInput if there are none."""
@@ -109,19 +139,22 @@ class Run:
         """This run's districts of a stored table. Raises MissingInput if it was never written."""
         if not self.store.has(table):
             raise MissingInput(f"No job has written {table.name} to {self.store.database} yet")
-        return within_district(self.store.read(table), table, self.sources.district)
+        return within_district(self.store.read(table), table, self.sources.districts)
 
     def save(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Make `rows` all that the table holds for this run's districts, and read them back."""
-        scope = {} if self.sources.district is None else {"gu_cd": self.sources.district}
-        self.store.replace_all(table, rows, arranged, **scope)
+        if self.sources.districts is None:
+            self.store.replace_all(table, rows, arranged)
+        else:
+            written = self.store.replace(table, rows, arranged)
+            self.store.drop(table, {(district,) for district in self.sources.districts} - written)
         return self.saved(table)
 
     def publish(self, mart: Table, rows: DataFrame, whole_day: bool = False) -> DataFrame:
         """Publish the run day's rows, and read them back."""
-        if self.sources.district is not None and (whole_day or "gu_cd" not in mart.partition_by):
+        if self.sources.districts is not None and "gu_cd" not in mart.partition_by:
             raise ValueError(f"{mart.name} can only be published for all districts together")
-        publish_day(self.store, mart, rows, self.day, whole_day)
+        publish_day(self.store, mart, rows, self.day, whole_day, self.sources.districts)
         return self.saved(mart).where(F.col("stdr_de") == self.day)
 
     def publish_areas(self, areas: DataFrame, neighbourhoods: Table, districts: Table) -> None:

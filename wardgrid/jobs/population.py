@@ -1,17 +1,19 @@
 """Loading the population history, and keeping a profile of it current."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.functions.periods import Period, check_month
 from wardgrid.functions.times import month_of, weekday
 from wardgrid.operators.lookback import in_any
 from wardgrid.sources.deliveries import RunningTable
-from wardgrid.sources.reading import Data, read
+from wardgrid.sources.reading import Data, Sources, read
 from wardgrid.sources.store import Partition, Store, StoreLike
 from wardgrid.sources.tables import FLOATING_POP, WOMEN_POP, Table
 
@@ -30,6 +32,8 @@ HISTORY_OF = {
 }
 # Units written by one Spark job, and so the most work that a stop can lose.
 UNITS_PER_WRITE = 2_000
+# A delivery is named after its months, and that name must fit the name of a folder.
+MONTHS_PER_DELIVERY = 24
 
 
 def backfill_population(
@@ -64,6 +68,42 @@ def load_units(
     store.replace(HISTORY_OF[feed], _with_unit(rows).where(wanted))
 
 
+def through_history(data: Data, store: Store) -> Sources:
+    """The sources, with the windows of each loaded feed served from its history in the store."""
+    sources = Sources.of(data)
+    copies = {
+        feed.name: partial(_history_rows, store, feed)
+        for feed, history in HISTORY_OF.items()
+        if feed.name not in sources.frames and store.has(history)
+    }
+    return replace(sources, copies={**sources.copies, **copies})
+
+
+def _history_rows(
+    store: Store, feed: Table, sources: Sources, periods: Sequence[Period]
+) -> DataFrame:
+    """The units that the periods touch: from the store, unless rows have come since their load.
+
+    A feed only grows, so a unit is current if it has as many rows as the source. Counting these
+    reads nothing but the day and district of the source's rows in those months.
+    """
+    months = sorted({day[:6] for period in periods for day in period.days()})
+    source = _with_unit(read(store.spark, sources, feed))
+    stored = store.read(HISTORY_OF[feed]).where(F.col("stdr_ym").isin(months))
+    if sources.districts is not None:
+        stored = stored.where(F.col("district").isin([f"gu{code}" for code in sources.districts]))
+    arrived = source.where(_in_months(months)).select(*UNIT, F.lit(1).alias("rows"))
+    balance = arrived.union(stored.select(*UNIT, F.lit(-1))).groupBy(*UNIT).sum("rows")
+    units = balance.where(F.col("sum(rows)") != 0).select(*UNIT).collect()
+    outdated = F.concat_ws("/", *UNIT).isin(["/".join(unit) for unit in units])
+    current = source.where(_in_months({month for month, _ in units}) & outdated)
+    return stored.where(~outdated).unionByName(current).select(feed.columns)
+
+
+def _in_months(months: Collection[str]) -> Column:
+    return in_any([_days_of(month, month) for month in sorted(months)])
+
+
 def _with_unit(rows: DataFrame) -> DataFrame:
     district = F.coalesce(F.concat(F.lit("gu"), "gu_cd"), F.lit("none"))
     return rows.withColumns({"stdr_ym": month_of("stdr_de"), "district": district})
@@ -98,17 +138,21 @@ def merge_flow_months(
     """Merge complete yyyyMM months into the stored profile, reading only their own rows.
 
     A month that the profile holds already is left out, so offering it again changes nothing.
+    One that has no rows yet is not recorded, and can be offered again when it has.
     """
     first, last = check_month(first), check_month(last or first)
-    merged = [_days_of(*delivery.split("-")) for delivery in FLOW_PROFILE.merged(store)]
-    rows = read(spark, data, FLOATING_POP).where(_days_of(first, last).holds() & ~in_any(merged))
-    counts = rows.dropna(subset=["grid_id", "fpop_co"]).select(
-        *("grid_id", "stdr_tm"),
+    merged = {month for delivery in FLOW_PROFILE.merged(store) for month in delivery.split("_")}
+    rows = read(spark, data, FLOATING_POP).dropna(subset=["grid_id", "fpop_co"])
+    rows = rows.where(_days_of(first, last).holds() & ~_in_months(merged))
+    months = sorted(row[0] for row in rows.select(month_of("stdr_de")).distinct().collect())
+    counts = rows.select(
+        *("stdr_de", "grid_id", "stdr_tm"),
         weekday("stdr_de").cast("string").alias("day_nm"),
         F.lit(1).alias("row_cnt"),
         *(F.col("fpop_co").alias(name) for name in ("fpop_sum", "fpop_max")),
     )
-    FLOW_PROFILE.merge(store, counts, f"{first}-{last}")
+    for some in batched(months, MONTHS_PER_DELIVERY):
+        FLOW_PROFILE.merge(store, counts.where(_in_months(some)), "_".join(some))
 
 
 def stored_flow_profile(store: Store) -> DataFrame:

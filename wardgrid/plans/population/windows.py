@@ -4,15 +4,18 @@ Districts deliver their counts late or not at all, so each window falls back, di
 district, to the same days of the latest year that has any rows.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.functions.columns import one_row_each
-from wardgrid.functions.periods import RUN_DAY
-from wardgrid.operators.lookback import Lookback, in_any, latest_available, year_offset
-from wardgrid.sources.reading import Data, read, read_cells
+from wardgrid.functions.periods import BASE_YEAR, RUN_DAY, training_window
+from wardgrid.operators.joins import attach
+from wardgrid.operators.lookback import Lookback, latest_available, year_offset
+from wardgrid.operators.staging import stage
+from wardgrid.session import concurrently
+from wardgrid.sources.reading import Data, read_cells, read_periods
 from wardgrid.sources.tables import FLOATING_POP, WOMEN_POP, Table
 
 WOMEN_LABELS = Lookback("women_labels", first=(1, 0))
@@ -31,7 +34,46 @@ FEEDS = {
 
 def window_rows(spark: SparkSession, data: Data, window: Lookback, run_day: str) -> DataFrame:
     """Each district's rows of the window, with the `year_offset` at which it has them."""
-    return latest_available(read(spark, data, FEEDS[window]), ["gu_cd"], window.periods(run_day))
+    periods = window.periods(run_day)
+    return latest_available(read_periods(spark, data, FEEDS[window], periods), ["gu_cd"], periods)
+
+
+def window_cells(spark: SparkSession, data: Data, window: Lookback, run_day: str) -> DataFrame:
+    """The distinct `grid_id` and `gu_cd` of a window's rows, from a single scan of its feed."""
+    periods = window.periods(run_day)
+    rows = read_periods(spark, data, FEEDS[window], periods)
+    cells = stage(rows.groupBy("grid_id", "gu_cd").agg(F.min(year_offset(periods)).alias("year")))
+    years = cells.groupBy("gu_cd").agg(F.min("year").alias("year"))
+    return attach(cells, years, ["gu_cd", "year"], "left_semi").drop("year")
+
+
+def base_rows(spark: SparkSession, data: Data, run_day: str, base_year: int) -> DataFrame:
+    """The floating population of the training window's months in the base year."""
+    return read_periods(spark, data, FLOATING_POP, training_window(run_day).months_in(base_year))
+
+
+def population_window_days(
+    spark: SparkSession, data: Data, run_day: str = RUN_DAY, base_year: int = BASE_YEAR
+) -> DataFrame:
+    """Control totals per district and day of all windows, read exactly as the jobs read them."""
+    readers = {each.name: partial(window_rows, spark, data, each, run_day) for each in FEEDS}
+    readers["flow_base"] = partial(base_rows, spark, data, run_day, base_year)
+    windows = (
+        rows.withColumnsRenamed({"fpop_co": "people", "pcel_tmzn_fml_co": "people"}).select(
+            "gu_cd", F.lit(name).alias("window_name"), "stdr_de", "grid_id", "people"
+        )
+        for name, rows in zip(readers, concurrently(spark, *readers.values()))
+    )
+    return (
+        reduce(DataFrame.unionByName, windows)
+        .groupBy("gu_cd", "window_name", "stdr_de")
+        .agg(
+            F.count("*").alias("row_cnt"),
+            F.count_distinct("grid_id").alias("cell_cnt"),
+            F.sum("people").alias("people_sum"),
+        )
+        .join(read_cells(spark, data).select("gu_cd").distinct(), "gu_cd", "left_semi")
+    )
 
 
 def population_lookback_windows(
@@ -71,8 +113,7 @@ def _yearly_counts(spark: SparkSession, data: Data, feed: Table, run_day: str) -
         {"window_name": name, "year_offset": year_offset(years)} for name, years in periods.items()
     )
     return (
-        read(spark, data, feed)
-        .where(in_any([period for years in periods.values() for period in years]))
+        read_periods(spark, data, feed, [period for years in periods.values() for period in years])
         .groupBy("gu_cd", "stdr_de")
         .count()
         .select("gu_cd", "count", windows)

@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,18 +37,22 @@ class Database:
     connections: int = 16
     slice_rows: int = 1_000_000
 
-    def read(self, spark: SparkSession, table: Table, district: str | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: Table, districts: Sequence[str] | None = None
+    ) -> DataFrame:
         """Read in parallel slices of a district and some days. Later filters join each query."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        slices = (self._slices(spark, table, district) or ["1 = 0"]) if table.area else ["1 = 1"]
+        slices = (self._slices(spark, table, districts) or ["1 = 0"]) if table.area else ["1 = 1"]
         rows = spark.read.jdbc(self.url, table.name, predicates=slices, properties=options)
         return table.conform(rows).coalesce(self.connections)
 
-    def _slices(self, spark: SparkSession, table: Table, district: str | None) -> list[str]:
+    def _slices(
+        self, spark: SparkSession, table: Table, districts: Sequence[str] | None
+    ) -> list[str]:
         """Conditions that cover the table once. The database counts, so big districts split."""
         area = f'SUBSTR("{table.area}", 1, 5)' if table.area == "admd_cd" else f'"{table.area}"'
         day = f'"{table.day or table.area}"'
-        wanted = _one_of(area, [district]) if district else "1 = 1"
+        wanted = "1 = 1" if districts is None else _one_of(area, list(districts))
         counts = (
             "(SELECT area, stamp, COUNT(*) AS row_cnt"
             f" FROM (SELECT {area} AS area, {day} AS stamp FROM {table.name} WHERE {wanted}) dated"
@@ -62,6 +68,13 @@ class Database:
         )
         return [f"{_one_of(area, [s.area])} AND {_one_of(day, s.stamps)}" for s in slices.collect()]
 
+    def has(self, spark: SparkSession, table: Table) -> bool:
+        """Whether the connection's schema has the table."""
+        with closing(self._connect(spark)) as connection:
+            catalog = connection.getMetaData()
+            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
+            return catalog.getTables(None, connection.getSchema(), name, None).next()
+
     def create(self, spark: SparkSession, table: Table) -> None:
         """Create a table, indexed for reads and deletes by district and day."""
         columns = ", ".join(f'"{name}" {SQL_TYPES[kind]}' for name, kind in table.types.items())
@@ -114,10 +127,7 @@ class Database:
 
     def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
         """Run statements in one transaction, which Spark's JDBC writer cannot."""
-        properties = spark._jvm.java.util.Properties()
-        for key, value in self.properties.items():
-            properties.setProperty(key, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection = self._connect(spark)
         try:
             connection.setAutoCommit(False)
             for statement in statements:
@@ -129,6 +139,12 @@ class Database:
         finally:
             connection.close()
 
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        properties = spark._jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
 
 def _one_of(column: str, values: list[str | None]) -> str:
     literals = ", ".join("'" + v.replace("'", "''") + "'" for v in values if v is not None)

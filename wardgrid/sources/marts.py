@@ -31,6 +31,10 @@ SAFETY_MODEL_SCORES = _by_district(
     "gu_cd string, target string, family string, fold int, train_rows bigint, test_rows bigint,"
     " r2 double, chosen boolean",
 )
+SAFETY_FORWARD_ERRORS = _by_district(
+    "safety_forward_errors",
+    "gu_cd string, target string, row_cnt bigint, prediction_rmse double, baseline_rmse double",
+)
 LINEAR_MODELS = _by_district(
     "linear_models",
     f"gu_cd string, target string, row_cnt bigint, features array<string>, {FIT_COLUMNS}",

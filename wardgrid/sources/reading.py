@@ -1,6 +1,6 @@
 """Reading the source tables with their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from os import PathLike
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.functions.codes import check_district, district_of
+from wardgrid.functions.columns import any_of
+from wardgrid.functions.periods import Period
 from wardgrid.functions.times import hour_number, real_date, real_hour
 from wardgrid.session import concurrently
 from wardgrid.sources.database import Database
@@ -19,20 +21,37 @@ class MissingInput(LookupError):
     """A table, a day or a model that a job cannot do without is not there."""
 
 
+class UnknownDistrict(MissingInput, ValueError):
+    """A district was asked for that has no cells."""
+
+
+# One district's code, the codes of several, or None for all.
+Districts = str | tuple[str, ...] | None
+
+
 @dataclass(frozen=True)
 class Sources:
     """Where the source tables are: a folder with one `<table>.parquet` each, or a database.
 
-    `district` narrows every table to one district. `frames` stand in for tables of their name.
+    `district` narrows every table to some districts. `frames` stand in for tables of their name,
+    and `copies` serve some periods of a table from wherever these are cheaper to read.
     """
 
     location: str | PathLike | Database | None = None
-    district: str | None = None
+    district: Districts = None
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
+    copies: Mapping[str, Callable[["Sources", Sequence[Period]], DataFrame]] = field(
+        default_factory=dict
+    )
 
     def __post_init__(self) -> None:
-        if self.district is not None:
-            check_district(self.district)
+        for district in self.districts or ():
+            check_district(district)
+
+    @property
+    def districts(self) -> tuple[str, ...] | None:
+        several = self.district is None or isinstance(self.district, tuple)
+        return self.district if several else (self.district,)
 
     @classmethod
     def of(cls, data: "Data") -> "Sources":
@@ -52,12 +71,22 @@ def read(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     if table.name in sources.frames:
         rows = table.conform(sources.frames[table.name])
     elif isinstance(sources.location, Database):
-        rows = sources.location.read(spark, table, sources.district)
+        rows = sources.location.read(spark, table, sources.districts)
     elif sources.location is None:
         raise MissingInput(f"No location or frame is given for {table.name}")
     else:
         rows = _read_files(spark, f"{sources.location}/{table.name}.parquet", table)
-    return within_district(rows, table, sources.district)
+    return within_district(rows, table, sources.districts)
+
+
+def read_periods(
+    spark: SparkSession, data: Data, table: Table, periods: Sequence[Period]
+) -> DataFrame:
+    """A table's rows of some periods, from its copy if it has one."""
+    sources = Sources.of(data)
+    copy = sources.copies.get(table.name)
+    rows = copy(sources, periods) if copy else read(spark, sources, table)
+    return rows.where(any_of(period.holds(table.day) for period in periods))
 
 
 def _read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -69,24 +98,25 @@ def _read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
         raise
 
 
-def within_district(rows: DataFrame, table: Table, district: str | None) -> DataFrame:
-    """The table's rows of one district, or all without one."""
-    if district is None or table.area is None:
+def within_district(rows: DataFrame, table: Table, districts: Sequence[str] | None) -> DataFrame:
+    """The table's rows of some districts, or all for None."""
+    if districts is None or table.area is None:
         return rows
     area = F.col(table.area)
-    return rows.where(area.startswith(district) if table.area == "admd_cd" else area == district)
+    if table.area == "admd_cd":
+        return rows.where(any_of(map(area.startswith, districts)))
+    return rows.where(area.isin(list(districts)))
 
 
 def empty_sources(spark: SparkSession, data: Data, *tables: Table) -> list[str]:
-    """The names of the tables that have no rows, in any district."""
-    whole = replace(Sources.of(data), district=None)
-    checks = (read(spark, whole, table).isEmpty for table in tables)
+    """The names of the tables that have no rows in the districts of `data`."""
+    checks = (read(spark, data, table).isEmpty for table in tables)
     return [table.name for table, empty in zip(tables, concurrently(spark, *checks)) if empty]
 
 
 def require_rows(spark: SparkSession, data: Data, *tables: Table) -> None:
-    """Raise MissingInput, naming the tables, if any of them has no rows."""
-    if empty := empty_sources(spark, data, *tables):
+    """Raise MissingInput, naming the tables, if any of them has no rows in any district."""
+    if empty := empty_sources(spark, replace(Sources.of(data), district=None), *tables):
         raise MissingInput(f"No rows in {', '.join(empty)}")
 
 

@@ -112,12 +112,10 @@ class Store:
         )
         return {tuple(each.split("\0")) for each in measured["written"]}
 
-    def replace_all(
-        self, table: Table, rows: DataFrame, arranged: bool = False, **values: str
-    ) -> set[Partition]:
-        """Make `rows` the whole content of the partitions that have the given values."""
+    def replace_all(self, table: Table, rows: DataFrame, arranged: bool = False) -> set[Partition]:
+        """Make `rows` the whole content of the table."""
         written = self.replace(table, rows, arranged)
-        self.drop(table, self.partitions(table, **values) - written)
+        self.drop(table, self.partitions(table) - written)
         return written
 
     def drop(self, table: Table, partitions: Collection[Partition]) -> None:
