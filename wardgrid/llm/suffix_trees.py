@@ -1,7 +1,7 @@
 """Repeated word sequences, by suffix trees partitioned by prefix (Mansour et al., 2011).
 
 The suffix tree of a corpus fits no machine, but its subtrees are independent. Suffixes are grouped
-by their first word; a prefix with too many suffixes grows by a word until every group fits a task.
+by their first word; a prefix with too many suffixes doubles in length until its groups fit a task.
 Each task builds the subtrees of its prefixes top-down. A node that is deep enough, and whose
 leaves do not all follow the same word, is a maximal repeat.
 
@@ -94,7 +94,9 @@ def with_prefixes(suffixes: DataFrame, max_words: int, capacity: int) -> DataFra
     suffixes = suffixes.withColumns(
         {"prefix": F.substring_index("suffix", " ", 1), "grown": F.lit(True)}
     )
-    for words in range(2, max_words + 1):
+    words = 1
+    while words < max_words:
+        words = min(2 * words, max_words)
         too_large = F.sum(F.octet_length("suffix")) > capacity
         sizes = suffixes.where("grown").groupBy("prefix").agg(too_large.alias("grown"))
         crowded = measure(sizes.where("grown"))
