@@ -25,7 +25,9 @@ from wardgrid.session import Limit, task_count
 
 # The most bytes of suffixes under one prefix, and about as many are built into trees at once.
 SUBTREE_BYTES = Limit("spark.wardgrid.subtreeBytes", 2 << 20)
+# Groups shrink to keep all tasks busy, but not below this size, and no task gets many of them.
 SMALLEST_SHARE = 128 << 10
+GROUPS_PER_TASK = 4
 
 
 def repeated_word_sequences(docs: DataFrame, min_words: int) -> DataFrame:
@@ -64,7 +66,7 @@ def _occurrences(docs: DataFrame, min_words: int, every: bool) -> DataFrame:
         with_prefixes(_suffixes(passages.distinct), min_words, capacity)
         .withColumn("group", F.pmod(F.xxhash64("prefix"), groups).cast("int"))
         .drop("prefix")
-        .repartitionById(min(tasks, groups), "group")
+        .repartitionById(max(min(tasks, groups), groups // GROUPS_PER_TASK), "group")
         .groupBy("group")
         .applyInArrow(index, MEMBER_SCHEMA)
     )
