@@ -38,8 +38,6 @@ from wardgrid.session import Limit
 
 # The most distinct passages that may share an anchor, and so be indexed in one piece.
 ANCHOR_PASSAGES = Limit("spark.wardgrid.anchorPassages", 4096)
-# Texts are hashed in portions of about this size, which keeps the arrays small.
-PORTION_BYTES = 128 << 10
 ONCE, ALIKE, VARIED = 0, 1, 2
 # A slice's hash is even. The census makes it odd if it is repeated, and this if others differ.
 DIFFERENT = np.uint64(2**64 - 1)
@@ -57,6 +55,8 @@ class Alphabet:
     separator: bytes
     # Some symbols of a joined sequence, from a position that counts from 1.
     cut: Callable[[Column, Column, Column], Column]
+    # How much text is hashed at once: bytes make large arrays, and words gain from repeating.
+    portion_bytes: int
 
 
 def _byte_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +69,8 @@ def _cut_words(text: Column, start: Column, length: Column) -> Column:
     return F.array_join(words, " ").cast("binary")
 
 
-BYTES = Alphabet(_byte_codes, bytes, bytes, b"", F.substring)
-WORDS = Alphabet(word_codes, bytes.split, b" ".join, b" ", _cut_words)
+BYTES = Alphabet(_byte_codes, bytes, bytes, b"", F.substring, 128 << 10)
+WORDS = Alphabet(word_codes, bytes.split, b" ".join, b" ", _cut_words, 4 << 20)
 
 
 def document_key() -> dict[str, Column]:
@@ -169,7 +169,7 @@ class _AnchorSurvey:
         keys = np.column_stack([block["doc"].to_numpy(), block["version"].to_numpy()])
         docs = block.take(np.unique(keys, axis=0, return_index=True)[1])
         texts = docs["text"].combine_chunks()
-        portions = offsets(byte_lengths(texts))[:-1] // PORTION_BYTES
+        portions = offsets(byte_lengths(texts))[:-1] // self.alphabet.portion_bytes
         bounds = pairwise([*run_starts(portions), len(texts)])
         parts = [self._slices(texts[start:end], start) for start, end in bounds]
         slices = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
