@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from wardgrid.llm.arrays import ranges
 from wardgrid.operators.ranking import number_rows
 from wardgrid.operators.staging import stage
+from wardgrid.session import task_count
 
 # From this least cosine on, coordinates rule out more than they cost.
 COORDINATE_COSINE = 0.95
 # How many of a query's largest coordinates are tested.
 FOCUS_COORDINATES = 4
+# Shelves shrink to keep all tasks busy, but not below this.
+LEAST_SHELF_ROWS = 512
 # Queries that are multiplied with a bucket at once.
 QUERY_BATCH = 1024
 # Bounds are loosened by this much, so that rounding never prunes a tie.
@@ -61,9 +64,10 @@ def top_inner_products(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     ordered = _usable(candidates).withColumn("shortness", -F.col("length"))
-    shelved = number_rows(ordered, ["shortness", "vec_id"], "place").withColumn(
-        "shelf", F.floor((F.col("place") - 1) / shelf_rows).cast("int")
-    )
+    placed = number_rows(ordered, ["shortness", "vec_id"], "place")
+    task_share = placed.count() // task_count(placed.sparkSession) + 1
+    shelf_rows = min(shelf_rows, max(task_share, LEAST_SHELF_ROWS))
+    shelved = placed.withColumn("shelf", F.floor((F.col("place") - 1) / shelf_rows).cast("int"))
     # One number per shelf is collected, here and for the blocks, as for any table of partitions.
     shelves = shelved.groupBy("shelf").agg(F.max("length").alias("longest")).toArrow()
     longest = shelves.sort_by("shelf")["longest"].to_numpy()
