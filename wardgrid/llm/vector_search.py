@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardgrid.llm.arrays import ranges
 from wardgrid.operators.ranking import number_rows
 from wardgrid.operators.staging import stage
 from wardgrid.session import task_count
