@@ -11,7 +11,7 @@ from wardgrid.models.ensembles import fit_ensembles, predict
 from wardgrid.models.growing import best_splits
 from wardgrid.models.linear import fit_least_squares
 from wardgrid.models.metrics import regression_metrics
-from wardgrid.models.trees import Family
+from wardgrid.models.trees import Family, LeafTable, Tree
 
 BOOSTED = Family("boosted", trees=20, max_depth=4, max_leaves=16, learning_rate=0.3)
 FOREST = Family("forest", trees=10, max_depth=6, max_leaves=64)
@@ -39,6 +39,22 @@ def test_splits_from_a_histogram_are_the_best_on_its_rows(least):
     np.testing.assert_allclose(found, np.reshape(sorted(expected)[::-1], (-1, 6))[:, 1:])
 
 
+@pytest.mark.parametrize("leaves", [1, 2, 33, 64])
+def test_a_table_predicts_what_its_tree_does(leaves):
+    chance = np.random.default_rng(leaves)
+    inputs, tree = chance.integers(0, BINS, (5_000, 4)), Tree.leaf()
+    for row in inputs[: leaves - 1]:
+        feature = chance.integers(0, 4, 1)
+        changes = chance.normal(size=(1, 2))
+        tree = tree.split(tree.leaves_of(row[None]), feature, row[feature], changes)
+    assert np.array_equal(LeafTable.of(tree, 4, BINS).predict(inputs.T), tree.predict(inputs))
+
+
+def test_a_boosted_tree_must_fit_its_table():
+    with pytest.raises(ValueError, match="at most 64 leaves"):
+        Family("wide", trees=1, max_depth=None, max_leaves=65, learning_rate=0.1)
+
+
 def examples(spark, count: int, seed: int):
     """Two groups with opposite rules, and one in which nothing varies."""
     chance = np.random.default_rng(seed)
