@@ -59,6 +59,11 @@ def test_the_measured_size_counts_long_texts_and_arrays(spark):
     assert measure(rows.where("false")).size == 0
 
 
+def test_the_measured_size_counts_long_binary_values(spark):
+    rows = spark.range(10).selectExpr("binary(repeat('x', 1000)) a", "array(a, a) b")
+    assert measure(rows).size > 10 * 3000
+
+
 def test_scaling_handles_nulls_flat_groups_and_summation_noise(spark):
     values = [("a", 1.0), ("a", 2.0), ("a", 5.0), ("a", None), ("b", 0.3), ("b", 0.1 + 0.2)]
     rows = spark.createDataFrame(values, "g string, v double")

@@ -7,7 +7,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from wardgrid.functions.columns import any_of
 from wardgrid.operators.staging import stage_measured
@@ -36,7 +44,7 @@ def measure(rows: DataFrame, label: str | None = None, **aggregates: Column) ->
 
 def _bytes(value: str, kind: DataType) -> str:
     """SQL for the memory that a value takes."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(["16", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
