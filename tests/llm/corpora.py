@@ -45,6 +45,12 @@ def edited(rng: random.Random, original: list[str], edits: int) -> list[str]:
     return copy
 
 
+def shingle_set(text: str | None, size: int) -> frozenset[tuple[bytes, ...]]:
+    split = (text or "").encode().lower().split()
+    starts = range(max(len(split) - size + 1, bool(split)))
+    return frozenset(tuple(split[at : at + size]) for at in starts)
+
+
 def repetitive_corpus(seed: int) -> list[tuple[int, str | None]]:
     """Copies, near copies, chains of them, shared passages, periodic and odd texts."""
     rng = random.Random(seed)

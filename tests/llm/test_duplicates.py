@@ -11,6 +11,7 @@ from tests.llm.corpora import (
     assert_passed_through,
     documents,
     repetitive_corpus,
+    shingle_set,
     with_clashes,
     words,
 )
@@ -56,11 +57,7 @@ def test_one_row_of_each_text_stays_without_python(spark):
 
 
 def brute_force_classes(rows, size, threshold):
-    sets = {}
-    for doc_id, text in rows:
-        split = (text or "").encode().lower().split()
-        starts = range(max(len(split) - size + 1, bool(split)))
-        sets[doc_id] = {tuple(split[at : at + size]) for at in starts}
+    sets = {doc_id: shingle_set(text, size) for doc_id, text in rows}
     least = {doc_id: doc_id for doc_id in sets}
     for (a, one), (b, other) in combinations(sets.items(), 2):
         if one and len(one & other) >= Fraction(str(threshold)) * len(one | other):

@@ -1,9 +1,4 @@
-"""Near duplicates, by an exact Jaccard join over groups of equal prefixes (Bouros et al., 2012).
-
-Equal sets of shingles are one node. Nodes with the same size and the same prefix are one group,
-where shingles that no other document has count as the same, since they match nothing. Pairs of
-groups that share a shingle of their prefixes are filtered by size, position and bitmap. Only then
-are they expanded into pairs of members, whose sets are compared.
+"""Classes of near duplicates, from as few of the Jaccard join's links as hold them together.
 
 A class of n near copies has n² links, of which n - 1 suffice to hold it together. So each node is
 first compared with its likeliest partner. After that, only pairs across the classes found so far
@@ -12,14 +7,21 @@ are formed, from ever more nodes at a time, until none is left that could join t
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardgrid.llm.components import least_connected
-from wardgrid.llm.frames import once_per_key, save, text_version, use_small_batches, wrap
-from wardgrid.llm.shingles import BITMAP_WORDS, shingle_profiles
+from wardgrid.llm.frames import once_per_key, save, text_version, wrap
+from wardgrid.llm.prefix_filters import (
+    GROUP,
+    bitmap_bounds,
+    groups_may_link,
+    members_may_link,
+    postings_of,
+    profile,
+    rests_may_link,
+    verified,
+)
 from wardgrid.operators.joins import attach, measure
 from wardgrid.operators.staging import observe
 from wardgrid.session import Limit
@@ -28,7 +30,6 @@ from wardgrid.session import Limit
 # that grows in each further pass. A shingle is finished once all its nodes have had their turn.
 FIRST_SEEKERS = Limit("spark.wardgrid.firstSeekers", 1024)
 SEEKER_GROWTH = 16
-GROUP = ("group", "size", "lone", "prefix")
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -59,12 +60,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
 def _classified(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     """Each row's `doc_id`, `version`, `size` and `component_id`, and a `label` unless alone."""
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError(f"Cannot compare shingles of {words} words at a threshold of {threshold}")
-    use_small_batches(docs.sparkSession)
-    ratio = Fraction(threshold).limit_denominator()
-    profiles = save(shingle_profiles(docs, words, ratio))
-    nodes = save(_nodes(profiles))
+    profiles, nodes, ratio = profile(docs, words, threshold)
     labelled = _labelled(nodes, _link_all(nodes, _link_likeliest(nodes, ratio), ratio))
     names = save(labelled.groupBy("label").agg(F.min("least_id").alias("component_id")))
     classes = labelled.select("digest", "label").join(names, "label")
@@ -73,54 +69,19 @@ def _classified(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     return rows.join(classes.hint("merge"), "digest").unionByName(alone, allowMissingColumns=True)
 
 
-def _nodes(profiles: DataFrame) -> DataFrame:
-    """The distinct sets that may have a link, each with a random `ticket` from 0 to 1."""
-    alike = ("size", "lone", "prefix", "shared", "bitmap")
-    return (
-        profiles.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("least_id"), *(F.first(name).alias(name) for name in alike))
-        .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("group", F.xxhash64("size", "lone", "prefix"))
-        .withColumn("ticket", F.shiftrightunsigned(F.xxhash64("digest"), 11) / 2.0**53)
-    )
-
-
 def _labelled(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     """Add the `label` of each node's class so far."""
     found = nodes.join(stars, "node", "left")
     return found.withColumn("label", F.coalesce("other", "node")).drop("other")
 
 
-def _postings(groups: DataFrame) -> DataFrame:
-    """A row per `shingle` of a prefix, with the `previous` one and the size of the set's `rest`."""
-    return (
-        groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        .withColumn("previous", F.get("prefix", F.col("place") - 1))
-        .withColumn("rest", F.col("size") - F.col("lone") - F.col("place"))
-        .drop("prefix", "place")
-    )
-
-
-def _enough(overlap: Column, ratio: Fraction) -> Column:
-    """Whether the sets `a` and `b` are linked if they have `overlap` shingles in common."""
-    union = F.col("a.size") + F.col("b.size") - overlap
-    return overlap * ratio.denominator >= union * ratio.numerator
-
-
-def _enough_despite(differing: list[Column], ratio: Fraction) -> Column:
-    """Whether `a` and `b` can be linked although some bits of their bitmaps differ."""
-    apart = F.col("a.lone") + F.col("b.lone") + sum(map(F.bit_count, differing))
-    return _enough(F.floor((F.col("a.size") + F.col("b.size") - apart) / 2), ratio)
-
-
 def _link_likeliest(nodes: DataFrame, ratio: Fraction) -> DataFrame:
     """Compare members with their group's leader, and leaders with the most central one in reach.
 
     Among near copies, the text that they all derive from has the fewest rare shingles.
     """
     groups = save(nodes.groupBy(*GROUP).agg(F.min("node").alias("leader")))
-    postings = _postings(groups)
+    postings = postings_of(groups)
     rarer = (F.col("size") - F.col("rest")).alias("rarer")
     central = F.min(F.struct(rarer, "leader", "size", "rest")).alias("b")
     hubs = postings.groupBy("shingle").agg(central, F.count("*").alias("groups"))
@@ -128,13 +89,13 @@ def _link_likeliest(nodes: DataFrame, ratio: Fraction) -> DataFrame:
         postings.select("shingle", F.struct("leader", "size", "rest").alias("a"))
         .join(save(hubs.where("groups > 1")), "shingle")
         .where("a.leader != b.leader")
-        .where(_enough(F.least("a.rest", "b.rest"), ratio))
+        .where(rests_may_link(ratio))
         .groupBy(F.col("a.leader").alias("node"))
         .agg(F.min("b").leader.alias("other"))
     )
     members = nodes.select("group", "node").join(groups, "group")
     within = members.where("node != leader").select("node", F.col("leader").alias("other"))
-    return least_connected(save(_verified(across.union(within), nodes, ratio)))
+    return least_connected(save(verified(across.union(within), nodes, ratio)))
 
 
 def _link_all(nodes: DataFrame, stars: DataFrame, ratio: Fraction) -> DataFrame:
@@ -142,7 +103,7 @@ def _link_all(nodes: DataFrame, stars: DataFrame, ratio: Fraction) -> DataFrame:
     seekers, unfinished = FIRST_SEEKERS.of(nodes.sparkSession), None
     while True:
         members = save(_labelled(nodes.drop("shared"), stars))
-        postings = _postings(save(_groups_by_class(members)))
+        postings = postings_of(save(_groups_by_class(members)))
         if unfinished is not None:
             postings = postings.join(unfinished, "shingle", "left_semi")
         shingles, measured = observe(_contested(postings, seekers), save, least=F.min("share"))
@@ -150,7 +111,7 @@ def _link_all(nodes: DataFrame, stars: DataFrame, ratio: Fraction) -> DataFrame:
             return stars
         postings = postings.join(shingles, "shingle")
         pairs = _member_pairs(_group_pairs(save(postings), ratio), members, ratio)
-        links, found = observe(_verified(pairs, nodes, ratio), save, links=F.count("*"))
+        links, found = observe(verified(pairs, nodes, ratio), save, links=F.count("*"))
         if found["links"]:
             stars = least_connected(stars.union(links))
         if measured["least"] >= 1:
@@ -160,12 +121,8 @@ def _link_all(nodes: DataFrame, stars: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _groups_by_class(members: DataFrame) -> DataFrame:
     """The groups, split by class, with the bits that `all` and `any` of their members have."""
-    words = [F.col("bitmap")[at] for at in range(BITMAP_WORDS)]
     return members.groupBy(*GROUP, "label").agg(
-        F.count("*").alias("members"),
-        F.min("ticket").alias("ticket"),
-        F.array(*map(F.bit_and, words)).alias("all"),
-        F.array(*map(F.bit_or, words)).alias("any"),
+        F.count("*").alias("members"), F.min("ticket").alias("ticket"), *bitmap_bounds()
     )
 
 
@@ -191,19 +148,13 @@ def _contested(postings: DataFrame, seekers: int) -> DataFrame:
 def _group_pairs(postings: DataFrame, ratio: Fraction) -> DataFrame:
     """The pairs of groups in different classes that pass the filters."""
     seeking = postings.where("label != largest AND ticket < share").alias("a")
-    differing = [
-        F.expr(f"(a.all[{at}] & ~b.any[{at}]) | (b.all[{at}] & ~a.any[{at}])")
-        for at in range(BITMAP_WORDS)
-    ]
-    # Of two that both seek, one does it. Two with the same previous shingle have met there.
+    # Of two that both seek, one does it.
     meets = F.expr("""
         a.shingle = b.shingle AND a.label != b.label
         AND (b.label = b.largest OR b.ticket >= b.share OR a.label < b.label)
-        AND (a.previous = b.previous) IS NOT TRUE
     """)
-    possible = _enough(F.least("a.rest", "b.rest"), ratio) & _enough_despite(differing, ratio)
     return (
-        seeking.join(postings.alias("b").hint("merge"), meets & possible)
+        seeking.join(postings.alias("b").hint("merge"), meets & groups_may_link(ratio))
         .groupBy(*(F.struct(f"{s}.group", f"{s}.label").alias(f"{s}_key") for s in "ab"))
         .agg(F.max("a.share").alias("share"))
     )
@@ -216,30 +167,10 @@ def _member_pairs(group_pairs: DataFrame, members: DataFrame, ratio: Fraction) -
         member = F.struct("node", "ticket", "size", "lone", "bitmap").alias(name)
         return members.select(F.struct("group", "label").alias(f"{name}_key"), member).hint("merge")
 
-    differing = [F.col("a.bitmap")[i].bitwiseXOR(F.col("b.bitmap")[i]) for i in range(BITMAP_WORDS)]
     return (
         group_pairs.join(side("a"), "a_key")
         .where("a.ticket < share")
         .join(side("b"), "b_key")
-        .where(_enough_despite(differing, ratio))
+        .where(members_may_link(ratio))
         .select("a.node", F.col("b.node").alias("other"))
     )
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs of `node` and `other` whose sets are similar enough."""
-
-    @F.arrow_udf("bigint")
-    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        counts = []
-        for one, other in zip(left.to_pylist(), right.to_pylist()):
-            both = np.sort(np.frombuffer(one + other, np.uint64), kind="stable")
-            counts.append(np.count_nonzero(both[1:] == both[:-1]))
-        return pa.array(counts, pa.int64())
-
-    def side(key: str, name: str) -> DataFrame:
-        sets = nodes.select(F.col("node").alias(key), F.struct("size", "shared").alias(name))
-        return sets.hint("merge")
-
-    both = pairs.join(side("node", "a"), "node").join(side("other", "b"), "other")
-    return both.where(_enough(overlap("a.shared", "b.shared"), ratio)).select("node", "other")
