@@ -1,17 +1,21 @@
 """Trees, ensembles, least squares and metrics."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import TINY_LIMITS, assert_same, rows_of, settings
+from wardgrid.models import growing
 from wardgrid.models.bins import BINS, cut_points
 from wardgrid.models.ensembles import fit_ensembles, predict
 from wardgrid.models.growing import best_splits
 from wardgrid.models.linear import fit_least_squares
 from wardgrid.models.metrics import regression_metrics
 from wardgrid.models.trees import Family, LeafTable, Tree
+from wardgrid.session import GROUP_ROWS
 
 BOOSTED = Family("boosted", trees=20, max_depth=4, max_leaves=16, learning_rate=0.3)
 FOREST = Family("forest", trees=10, max_depth=6, max_leaves=64)
@@ -93,6 +97,24 @@ def test_fitting_depends_on_neither_partitioning_nor_shards(spark):
     assert counts["flat"] < counts["up"] < 100
 
 
+def test_only_groups_in_several_shards_shuffle_their_histograms(spark, monkeypatch):
+    plain_pass, shuffled = growing._pass, []
+
+    def watched_pass(*arguments):
+        found = plain_pass(*arguments)
+        shuffled.append("Exchange" in found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(growing, "_pass", watched_pass)
+    task = examples(spark, 600, 1), ["g"], ["a", "b"], "label", [replace(BOOSTED, trees=3), FOREST]
+    whole = fit_ensembles(*task, seed=1)
+    assert shuffled and not any(shuffled)
+    # The group in which nothing varies has one pattern, and so still one shard.
+    with settings(spark, {GROUP_ROWS.key: 100}):
+        assert_same(whole, fit_ensembles(*task, seed=1))
+    assert shuffled[-1]
+
+
 def test_one_extreme_value_leaves_the_other_bins_as_fine(spark):
     values = spark.range(1_000).selectExpr("1 AS g", "1 AS row_cnt", "if(id > 0, id - 500, 1e30) a")
     (cuts,) = cut_points(values, ["g"], ["a"]).first().cuts
