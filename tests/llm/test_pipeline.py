@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -10,12 +11,34 @@ from tests.llm.corpora import assert_passed_through, edited, with_clashes, words
 from wardgrid.llm.frames import tokenizer_file
 from wardgrid.llm.queries import PIECE_MODEL
 
+LONG = " ".join(f"w{n}" for n in range(100_000))
+# "grobnik" is a made-up word that stands for an insult.
+ODD_ROWS = [(1, LONG, "a"), (2, LONG + " more", "a"), (6, "you grobnik " * 5, "b")]
+ODD_ROWS += [(3, "this row comes twice in the table", None)] * 2
+ODD_ROWS += [(None, "this row has lost its id", "b"), (4, None, "b"), (5, "", None)]
+# The ids that each stage makes of these rows. The two small sources reach three times their size.
+ODD_RESULTS = {
+    "toxicity": [1, 2, 3, 3, None, 4, 5],
+    "exact_dedup": [1, 2, 6, 3, None, 4],
+    "ngram_jaccard_join": [1, 6, 3, None, 4, 5],
+    "source_mixing": [1, 2] + [6, 3, 3, None, 4, 5] * 3,
+    "sentencepiece": [1, 2, 6, 3, 3, None, 4, 5],
+}
 
-def run(spark, folder, rows, labels):
-    docs = with_clashes(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
-    docs.coalesce(2).write.parquet(f"{folder}/documents.parquet")
+
+def table(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    return with_clashes(docs).coalesce(2)
+
+
+def write_tables(spark, folder, rows, labels):
+    table(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
     labels.coalesce(1).write.parquet(f"{folder}/labels.parquet")
+
+
+def run(spark, folder, rows, labels):
+    write_tables(spark, folder, rows, labels)
     return corpus_pipeline.run(spark, str(folder)).collect()
 
 
@@ -40,5 +63,27 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_passed_through(found, "token_ids")
 
 
+@pytest.fixture(scope="module")
+def labelled_folder(spark, tmp_path_factory):
+    rng, folder = random.Random(1), tmp_path_factory.mktemp("labelled")
+    rows = [(n, (" grobnik " if n % 3 == 0 else " ").join(words(rng, 30)), "a") for n in range(90)]
+    write_tables(spark, folder, rows, [(n, int(n % 3 == 0)) for n in range(90)])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ODD_RESULTS)
+def test_each_stage_takes_odd_rows_by_itself(spark, labelled_folder, name):
+    docs = table(spark, ODD_ROWS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, labelled_folder)
+    found = result.collect()
+    assert Counter(row.doc_id for row in found) == Counter(ODD_RESULTS[name])
+    if name == "sentencepiece":
+        assert {row.doc_id for row in found if not row.token_ids} == {4, 5}
+        assert_passed_through(found, "token_ids")
+    else:
+        assert result.dtypes == docs.dtypes and {row[:3] for row in found} <= set(ODD_ROWS)
+        assert_passed_through(found)
+
+
 def test_empty_tables(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == []
