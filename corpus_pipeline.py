@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the previous stage kept and the folder of the
 tables. Its result is written as Parquet to the shared folder and read again by the next stage, so
 that the loss of an executor never repeats an earlier one.
+
+Every stage reads whole texts of any length, makes no rows of no rows, and passes further columns
+through under any name. Among copies, a row whose id is null gives way to one that has an id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,10 @@ from wardgrid.llm.toxicity import drop_toxic
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labelled ones scores below 0.5."""
+    """The documents that a model of the folder's labelled ones scores below 0.5.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -38,7 +44,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row with `token_ids` and `n_tokens` in place of its text. A null text has no ids."""
+    """Each row with `token_ids` and `n_tokens` in place of its text and of columns so named.
+
+    A null or empty text has no ids, and repeated rows stay repeated.
+    """
     encoded = sentence_pieces.encode(docs, tokenizer_file(PIECE_MODEL))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
