@@ -47,8 +47,9 @@ def test_groups_hold_equal_bytes_only(spark, either_path, digest):
     ]
 
 
-def test_one_row_of_each_text_stays_without_python(spark):
-    kept = drop_exact_duplicates(with_clashes(documents(spark, COPIES)))
+@pytest.mark.parametrize("digest", [hash_128, F.length], ids=["128 bits", "colliding"])
+def test_one_row_of_each_text_stays_without_python(spark, either_path, digest):
+    kept = drop_exact_duplicates(with_clashes(documents(spark, COPIES)), digest=digest)
     found = kept.collect()
     assert sorted(row.doc_id or 0 for row in found) == [0, 1, 2, 4, 6, 7, 9]
     assert_passed_through(found)

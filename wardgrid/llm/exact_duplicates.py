@@ -35,10 +35,12 @@ def mark_exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, keep: Keep = "smallest", digest: Callable[[Column], Column] = hash_128
+) -> DataFrame:
     """Exactly one row for each distinct text, even where the row that stays is repeated."""
-    kept = _with_groups(docs, keep, hash_128).where(_kept())
-    copied = F.when(F.isnotnull("group_size"), F.col("content"))
+    kept = _with_groups(docs, keep, digest).where(_kept())
+    copied = F.when(F.isnotnull("group_size"), F.struct("digest", "own"))
     return once_per_key(kept.withColumn("copied", copied), "copied")
 
 
