@@ -1,6 +1,7 @@
 """Exact and near duplicates against comparing every document with every other."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -15,7 +16,7 @@ from tests.llm.corpora import (
     with_clashes,
     words,
 )
-from tests.support import rows_of, settings
+from tests.support import TINY_LIMITS, rows_of, settings
 from wardgrid.llm import near_duplicates
 from wardgrid.llm.census import BLOCK_BYTES
 from wardgrid.llm.components import least_connected
@@ -57,6 +58,14 @@ def test_one_row_of_each_text_stays_without_python(spark, either_path, digest):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_whole_rows_are_shuffled_once_where_the_groups_cannot_be_broadcast(spark):
+    with settings(spark, TINY_LIMITS):
+        kept = drop_exact_duplicates(documents(spark, COPIES[:10]))
+        assert len(kept.collect()) == 5
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[[^]]*\brow#", plan)
+
+
 def brute_force_classes(rows, size, threshold):
     sets = {doc_id: shingle_set(text, size) for doc_id, text in rows}
     least = {doc_id: doc_id for doc_id in sets}

@@ -41,6 +41,9 @@ def once_per_key(rows: DataFrame, key: str) -> DataFrame:
 
     Only rows with a key are shuffled, and the choice among them does not depend on their order.
     """
+    # No filter is pushed below a column that depends on the partition. Both halves therefore keep
+    # the same plan, and share any shuffle of the texts in `rows` instead of each making its own.
+    rows = rows.select("row", F.when(F.spark_partition_id() >= 0, F.col(key)).alias(key))
     choice = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
     chosen = rows.where(F.isnotnull(key)).groupBy(key).agg(choice.alias("row"))
     return unwrap(rows.where(F.isnull(key)).select("row").union(chosen.select("row")))
