@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpora import with_clashes
 from tests.support import rows_of
@@ -55,14 +56,26 @@ def test_a_high_floor_prunes_by_coordinates_and_an_unreachable_one_skips(monkeyp
 
 def test_odd_rows(spark):
     usable = [(1, [3, -1]), (2, [0, 0]), (3, []), (4, [-2, -2, 9]), (5, [1]), (5, [1])]
-    unusable = [(6, None), (7, [1, None]), (None, [9, 9]), (8, [2**40, 0])]
+    usable += [(8, [2**40, 0]), (9, [0, 256 * 10**7])]
+    unusable = [(6, None), (7, [1, None]), (None, [9, 9])]
     vectors = with_clashes(spark.createDataFrame(usable + unusable, SCHEMA))
     assert rows_of(top_inner_products(vectors, vectors, 7)) == brute_force(usable, usable, 7)
     assert top_inner_products(vectors, vectors.limit(0), 5).collect() == []
     assert top_inner_products(vectors.limit(0), vectors, 5).collect() == []
 
 
+def test_only_a_returned_score_must_fit_64_bits(spark):
+    rows = [(1, [2**40, 2**40, 1]), (2, [2**40, -(2**40), 7]), (3, [-(2**40), 0, 0]), (4, [0, 0, 8])]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    first = vectors.where("vec_id = 1")
+    assert rows_of(top_inner_products(first, vectors, 2)) == [(1, 1, 4, 8), (1, 2, 2, 7)]
+    with pytest.raises(SparkRuntimeException, match="exceeds 64 bits"):
+        top_inner_products(first, vectors, 3).collect()
+
+
 def test_quantising_rounds_down_and_nulls_what_is_not_finite(spark):
-    values = [0.5, -0.001, None, float("nan"), float("inf"), -3e38]
+    values = [0.5, -0.001, None, float("nan"), float("inf"), -1e7]
     found = spark.createDataFrame([(values,)], "x array<float>").select(quantise("x")).first()[0]
-    assert found == [128, -1, None, None, None, None]
+    assert found == [128, -1, None, None, None, -2_560_000_000]
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        spark.createDataFrame([([3e38],)], "x array<float>").select(quantise("x")).collect()

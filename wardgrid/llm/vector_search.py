@@ -8,6 +8,7 @@ Spark orders the vectors by length and cuts them into shelves of buckets. A quer
 shelves that it can reach, and each task searches one shelf for one block of queries.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,16 +31,21 @@ LEAST_SHELF_ROWS = 512
 QUERY_BATCH = 1024
 # Bounds are loosened by this much, so that rounding never prunes a tie.
 SLACK = 1e-6
-# Longer vectors could give products beyond 64 bits.
-MAX_LENGTH = 2.0**31
+# Products beyond 64 bits are ranked as this number or its negative, and are never returned.
+OVERFLOW = 2**63 - 1
 
 
 def quantise(vector: Column | str, scale: int = 256) -> Column:
-    """floor(scale * x) for each component; null where it is null, not finite or beyond 64 bits."""
+    """floor(scale * x) for each component, or null where it is null or not finite.
+
+    A finite component whose result does not fit 64 bits is an error.
+    """
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        too_large = F.raise_error(F.format_string("%s is too large to quantise", value))
+        fits = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return fits.when(F.abs(value) < math.inf, too_large)
 
     return F.transform(vector, component)
 
@@ -57,8 +63,9 @@ def top_inner_products(
     Both tables have a `vec_id` and a `vector` of whole numbers; other columns are ignored. Equal
     scores go to the smaller `vec_id`. A candidate with the query's own id is not offered to it.
     Repeated rows each count, as queries and as candidates. Shorter vectors are filled up with
-    zeros. A row takes no part if its id, its vector or a component is null, or if its length
-    reaches 2**31. A query without candidates has no rows.
+    zeros. A row takes no part if its id, its vector or a component is null. A query without
+    candidates has no rows. Products are exact at any length, and a score that would have to be
+    returned but does not fit 64 bits is an error.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -87,20 +94,21 @@ def top_inner_products(
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     copies = shelved.where(blocks > 0).withColumn("block", every_block)
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    too_large = F.raise_error(F.format_string("A score of query %s exceeds 64 bits", "query_id"))
     return (
         visits.groupBy("shelf", "block")
         .cogroup(copies.groupBy("shelf", "block"))
         .applyInArrow(search, "query bigint, query_id bigint, vec_id bigint, score bigint")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(too_large))
     )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    measured = vectors.withColumn("length", F.sqrt(squares))
-    return measured.where(F.isnotnull("vec_id") & (F.col("length") < MAX_LENGTH))
+    return vectors.withColumn("length", F.sqrt(squares)).dropna(subset=["vec_id", "length"])
 
 
 def _with_floors(
@@ -154,6 +162,21 @@ class Vectors:
     def directions(self, width: int) -> np.ndarray:
         return self.matrix[:, :width] / np.maximum(self.lengths, 1)[:, None]
 
+    def products(
+        self, own: np.ndarray, other: "Vectors", theirs: np.ndarray | slice, width: int
+    ) -> np.ndarray:
+        """The exact products of some of these vectors with some others, up to `OVERFLOW`."""
+        left, right = self.matrix[own, :width], other.matrix[theirs, :width]
+        lengths = self.lengths[own], other.lengths[theirs]
+        # Doubles multiply much faster, and are exact while all sums stay below 2**53.
+        if lengths[0].max(initial=0) * lengths[1].max(initial=0) < 2.0**52:
+            return left.astype(float) @ right.astype(float).T
+        scores = left @ right.T
+        for row, wide in enumerate(np.outer(*lengths) >= 2.0**62):
+            exact = right[wide].astype(object) @ left[row].astype(object)
+            scores[row, wide] = exact.clip(-OVERFLOW, OVERFLOW)
+        return scores
+
 
 class Leaders:
     """The best candidates so far for some queries, and the score that a new one must reach."""
@@ -180,10 +203,7 @@ class Leaders:
     def _by_length(self, askers: np.ndarray, bucket: Vectors, width: int) -> None:
         """Multiply with the part of the bucket that is long enough."""
         count = np.searchsorted(-bucket.lengths, -self.least_lengths()[askers].min(), "right")
-        # Doubles multiply much faster, and are exact while all sums stay below 2**53.
-        kind = float if self.queries.lengths.max() * bucket.lengths[0] < 2.0**52 else np.int64
-        left, right = self.queries.matrix[askers, :width], bucket.matrix[:count, :width]
-        scores = left.astype(kind) @ right.astype(kind).T
+        scores = self.queries.products(askers, bucket, slice(count), width)
         asker, at = np.nonzero(scores >= self.floors[askers, None])
         self._admit(askers[asker], bucket.ids[at], scores[asker, at].astype(np.int64))
 
@@ -202,9 +222,10 @@ class Leaders:
             angle = np.arccos(own[np.arange(len(askers)), axis].clip(-1, 1))
             possible &= np.abs(theirs[axis] - angle[:, None]) <= allowed
         asker, at = np.nonzero(possible)
-        pairs = zip(possible, self.queries.matrix[askers, :width])
-        scores = np.concatenate([bucket.matrix[chosen, :width] @ query for chosen, query in pairs])
-        self._admit(askers[asker], bucket.ids[at], scores)
+        pairs = zip(askers[:, None], possible)
+        scores = [self.queries.products(one, bucket, chosen, width)[0] for one, chosen in pairs]
+        whole = np.concatenate(scores, dtype=np.int64, casting="unsafe")
+        self._admit(askers[asker], bucket.ids[at], whole)
 
     def _admit(self, asker: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
         wanted = (vec_id != self.queries.ids[asker]) & (score >= self.floors[asker])
