@@ -1,263 +1,139 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary texts.
 
-Each model discounts its own counts of word pairs and backs off to its own continuation counts,
-and from there to continuation counts that both classes share. An expression that one class has
-rarely or never used is thus still possible in it. Words whose use does not differ between the
-classes are all one symbol: both models would spell them alike, so they cancel in the comparison.
+Both models count every word and pair of their examples. Long words are read in pieces, so that the
+forms of one stem pool their evidence. Each model backs off from its pairs to its own continuation
+counts, and from there to counts that both classes share. An expression that one class has rarely or
+never used is thus still possible in it.
+
+Even a toxic text is mostly ordinary language. Its likelihood therefore takes each piece from the
+toxic model with a small weight, and else from the ordinary one. Without that, chance differences
+between the classes in thousands of harmless words would drown the few that matter.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardgrid.llm.arrays import (
-    RollingHash,
-    offsets,
-    scramble,
-    split_words,
-    string_codes,
-    without_empty,
-    word_codes,
-)
-from wardgrid.llm.frames import save, use_small_batches, whole_text
-from wardgrid.operators.staging import stage
-
-# The symbols before those of the vocabulary: the start of a text, and any other word.
-START, OTHER, FIRST_WORD = 0, 1, 2
-# The G statistic at which a word's use differs between the classes with p < 0.001.
-SIGNIFICANT = 10.83
-# Examples whose least hash of this many words in a row is the same count as copies.
-SIGNATURE_WORDS = 8
-
-
-@dataclass(frozen=True)
-class BigramModel:
-    """P(word | previous) = the pair's discounted share + backoff[previous] * lower[word]."""
-
-    pairs: np.ndarray
-    shares: np.ndarray
-    backoff: np.ndarray
-    lower: np.ndarray
-
-    def probability(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-        found = pc.index_in(previous << 32 | word, pa.array(self.pairs)).fill_null(-1).to_numpy()
-        return np.append(self.shares, 0)[found] + self.backoff[previous] * self.lower[word]
+from wardgrid.llm.arrays import BASE, ranges
+from wardgrid.llm.characters import GAP, word_characters
+from wardgrid.llm.frames import save, unwrap, whole_text
+from wardgrid.llm.kneser_ney import COUNT, Design, Grams, Models, Scorer
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the logistic curve that turns their contrast into a score."""
-
-    vocabulary: pa.Array
-    ordinary: BigramModel
-    toxic: BigramModel
-    slope: float = 1.0
-    intercept: float = 0.0
+    """The two language models, their comparison, and the logistic curve that makes it a score."""
 
-    def contrast(self, texts: pa.Array) -> pa.Array:
-        """Toxic minus ordinary log-likelihood per word; null for a text without words."""
-        words, counts = _words(texts)
-        word = _symbols(words, self.vocabulary)
-        previous = _preceding(word, counts)
-        odds = self.toxic.probability(previous, word) / self.ordinary.probability(previous, word)
-        totals = np.bincount(np.repeat(np.arange(len(texts)), counts), np.log(odds), len(texts))
-        return pa.array(totals / np.maximum(counts, 1), mask=counts == 0)
+    models: Models
+    contrast: Scorer
+    slope: float
+    intercept: float
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_words: int = 50_000,
-    max_pairs: int = 200_000,
-    discount: float = 0.75,
+    discount: float = 2.0,
+    toxic_weight: float = 0.01,
+    piece_length: int = 6,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` marks as `toxic` 0 or 1.
 
-    Up to `max_examples` documents per class are drawn by a hash of their id, and copies among them
-    count once. The model holds at most `max_words` words and the `max_pairs` commonest pairs of
-    each class; the mass of rarer pairs goes to the backoff. So its size is bounded.
+    Up to `max_examples` documents per class are drawn by a hash of their id, and equal texts among
+    them count once. The curve is fitted to the examples, each scored as if it had not been one.
+    A `toxic_weight` of 1 compares the two models as they are.
 
     Labels that are null, or have no document, are ignored; a document labelled both ways is toxic.
     Without examples of both classes there is nothing to compare, and the model scores all texts 0.
     """
-    use_small_batches(docs.sparkSession)
+    if not 0 < toxic_weight <= 1 or piece_length < 1:
+        raise ValueError(f"Cannot weigh pieces of {piece_length} characters by {toxic_weight}")
     examples = save(_examples(docs, labels, max_examples))
-    vocabulary = _telling_words(examples, max_words)
-    counts = stage(_pair_counts(examples, vocabulary))
-    models = _kneser_ney(counts, FIRST_WORD + len(vocabulary), max_pairs, discount)
-    model = ToxicityModel(vocabulary, *models)
-    scored = examples.select("toxic", _contrast(examples, model).alias("contrast")).toArrow()
-    slope, intercept = _logistic_fit(scored.drop_null())
-    return replace(model, slope=slope, intercept=intercept)
+    design = Design(partial(_pieces, piece_length), order=2, discount=discount)
+    models = Models.fit(examples, 2, design)
+    contrast = partial(_contrast, toxic_weight, models.vocabularies)
+    scored = models.score(examples, contrast, left_out=True)
+    scored = scored.select("row.label", F.get("scores", 0).alias("contrast")).dropna()
+    return ToxicityModel(models, contrast, *_logistic_fit(scored.toArrow()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, from 0 to 1, which depends on the whole `text` and on nothing else.
 
-    A text that is null or has no letters or digits scores 0. Nothing is shuffled.
+    A text that is null or has no letters or digits scores 0. Repeated rows stay repeated and score
+    the same, and no rows give no rows.
     """
-    return docs.withColumn("toxicity", _score(docs, model))
+    return unwrap(_scored(docs, model), toxicity=F.col("toxicity"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose toxicity is below `threshold`."""
-    return docs.where(_score(docs, model) < threshold)
-
-
-def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    log_odds = model.slope * _contrast(docs, model) + model.intercept
-    return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+    """The rows whose toxicity is below `threshold`. Repeated rows stay or go together."""
+    return unwrap(_scored(docs, model).where(F.col("toxicity") < threshold))
 
 
-def _contrast(docs: DataFrame, model: ToxicityModel) -> Column:
-    use_small_batches(docs.sparkSession)
-    return F.arrow_udf(lambda texts: model.contrast(texts), "double")(whole_text())
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    log_odds = model.slope * F.get("scores", 0) + model.intercept
+    toxicity = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+    return model.models.score(docs, model.contrast).withColumn("toxicity", toxicity)
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The lower-case runs of letters and digits of all texts, and how many each text has."""
-    chunks = split_words(texts)
-    coded = chunks.values.dictionary_encode()
-    runs = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pN\pM]+")
-    runs = without_empty(runs)
-    places = pa.ListArray.from_arrays(runs.offsets, np.arange(len(runs.values))).take(coded.indices)
-    counts = np.diff(places.offsets.to_numpy()[chunks.offsets.to_numpy()])
-    return pa.DictionaryArray.from_arrays(places.values, runs.values), counts
+def _pieces(length: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of letters and digits, cut after every `length` characters.
 
-
-def _symbols(words: pa.DictionaryArray, vocabulary: pa.Array) -> np.ndarray:
-    symbols = pc.add(pc.index_in(words.dictionary, vocabulary), FIRST_WORD).fill_null(OTHER)
-    return symbols.to_numpy().astype(np.int64)[words.indices.to_numpy()]
-
-
-def _preceding(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each word, the value of the word before it in its text."""
-    previous = np.roll(values, 1)
-    previous[offsets(counts)[:-1][counts > 0]] = START
-    return previous
+    A piece that continues a word differs from the same characters at the start of one.
+    """
+    points, bounds = word_characters(texts, "LMN")
+    word_starts, word_ends = np.flatnonzero(np.diff(points != GAP, prepend=False)).reshape(-1, 2).T
+    counts = -((word_starts - word_ends) // length)
+    nth = ranges(0, counts)
+    starts, ends = np.repeat(word_starts, counts) + nth * length, np.repeat(word_ends, counts)
+    hashes = (nth > 0).astype(np.uint64)
+    for place in range(length):
+        hashes = hashes * BASE + points[np.minimum(starts + place, ends)].astype(np.uint64)
+    return hashes.view(np.int64), np.diff(np.searchsorted(starts, bounds))
+
+
+def _contrast(
+    weight: float, vocabularies: int, grams: Grams, classes: Iterator[np.ndarray]
+) -> np.ndarray:
+    """Toxic minus ordinary log-likelihood per piece, on a scale that tames its long tail.
+
+    The shared count of a piece is the number of classes that use it; unknown pieces have 1.
+    """
+    figures, (pieces, _) = list(classes), grams.levels[0]
+    users = sum(each[pieces, COUNT] > 0 for each in figures)
+    shared = np.maximum(users, 1) / (vocabularies + 1)
+    ordinary, toxic = (grams.probabilities(each, shared) for each in figures)
+    contrast = grams.means(np.log(1 - weight + weight * toxic / ordinary))
+    return np.arcsinh(contrast / weight)[:, None]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The `text` and class of the examples. At most 2 * `max_examples` ids are broadcast."""
-
-    @F.arrow_udf("bigint")
-    def signature(texts: pa.Array) -> pa.Array:
-        codes, counts = word_codes(texts)
-        least = [
-            RollingHash(own).sliding(min(SIGNATURE_WORDS, len(own))).min() if len(own) else 0
-            for own in np.split(codes, offsets(counts)[1:-1])
-        ]
-        return pa.array(np.array(least, np.uint64).view(np.int64))
-
+    """The `label` and `text` of the examples. At most 2 * `max_examples` ids are broadcast."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     ordinary, toxic = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
         for label in (0, 1)
     )
     return (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(ordinary.union(toxic)), "doc_id")
-        .withColumn("signature", signature("text"))
-        .groupBy("toxic", "signature")
-        .agg(F.min("text").alias("text"))
-    )
-
-
-def _telling_words(examples: DataFrame, max_words: int) -> pa.Array:
-    """The words whose share of documents differs most surely between the classes."""
-
-    @F.arrow_udf("array<string>")
-    def words(texts: pa.Array) -> pa.Array:
-        found, counts = _words(texts)
-        return pa.ListArray.from_arrays(offsets(counts), found.dictionary_decode())
-
-    def likelihood(hits: Column, trials: int) -> Column:
-        """The binomial log-likelihood of `hits` at their own rate."""
-        return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
-
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return pa.array([], pa.string())
-    ordinary, toxic = F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)
-    apart = likelihood(ordinary, sizes[0]) + likelihood(toxic, sizes[1])
-    telling = (
-        examples.select("toxic", words("text").alias("words"))
-        .select("toxic", F.explode_outer(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg((2 * (apart - likelihood(ordinary + toxic, sizes[0] + sizes[1]))).alias("evidence"))
-        .where(F.isnotnull("word") & (F.col("evidence") >= SIGNIFICANT))
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_words)
+        .select("label", "text")
+        .distinct()
     )
-    return telling.toArrow()["word"].combine_chunks()
-
-
-def _pair_counts(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """How often each class has the symbol `word` after the symbol `previous`.
-
-    `kinds` counts the distinct pairs of actual words behind these, for the continuation counts.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, counts = _words(batch["text"])
-            symbols, codes = _symbols(words, vocabulary), string_codes(words)
-            pairs = pa.table(
-                {
-                    "toxic": np.repeat(batch["toxic"].to_numpy(), counts),
-                    "previous": _preceding(symbols, counts),
-                    "word": symbols,
-                    "kind": (scramble(_preceding(codes, counts)) + codes).view(np.int64),
-                }
-            )
-            grouped = pairs.group_by(pairs.column_names, use_threads=False)
-            yield from grouped.aggregate([([], "count_all")]).to_batches()
-
-    schema = "toxic int, previous bigint, word bigint, kind bigint, count_all bigint"
-    return (
-        examples.mapInArrow(count, schema)
-        .groupBy("toxic", "previous", "word")
-        .agg(F.sum("count_all").alias("count"), F.count_distinct("kind").alias("kinds"))
-    )
-
-
-def _kneser_ney(
-    counts: DataFrame, symbols: int, max_pairs: int, discount: float
-) -> list[BigramModel]:
-    """The ordinary and the toxic model."""
-
-    def by_class(symbol: str, value: Column) -> np.ndarray:
-        totals = np.zeros((2, symbols))
-        for label, at, total in counts.groupBy("toxic", symbol).agg(value).collect():
-            totals[label, at] = total
-        return totals
-
-    uses, continuations = by_class("previous", F.sum("count")), by_class("word", F.sum("kinds"))
-    shared = continuations.sum(axis=0) + (np.arange(symbols) != START)
-    models = []
-    for label in (0, 1):
-        own = np.maximum(continuations[label] - discount, 0) / max(continuations[label].sum(), 1)
-        lower = own + (1 - own.sum()) * shared / shared.sum()
-        pairs = counts.where(F.col("toxic") == label).select("previous", "word", "count")
-        commonest = pairs.orderBy(F.desc("count"), "previous", "word").limit(max_pairs).toArrow()
-        previous, word, count = (column.to_numpy() for column in commonest.columns)
-        shares = (count - discount) / uses[label, previous]
-        backoff = 1 - np.bincount(previous, shares, symbols)
-        models.append(BigramModel(previous << 32 | word, shares, backoff, lower))
-    return models
 
 
 def _logistic_fit(scored: pa.Table) -> tuple[float, float]:
     """Slope and intercept by Newton's method. Platt's softened labels keep them finite."""
-    scored = scored.sort_by([("contrast", "ascending"), ("toxic", "ascending")])
-    toxic = scored["toxic"].to_numpy() == 1
+    scored = scored.sort_by([("contrast", "ascending"), ("label", "ascending")])
+    toxic = scored["label"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return 0.0, -np.inf
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
