@@ -3,15 +3,18 @@
 Every function takes a session and the folder that holds the tables as `<name>.parquet`.
 """
 
+from hashlib import sha256
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.llm import sentence_pieces
+from wardgrid.llm.centroids import assign_clusters, fit_centroids
 from wardgrid.llm.chat_trees import chat_trees, read_conversations
 from wardgrid.llm.exact_duplicates import mark_exact_duplicates
-from wardgrid.llm.frames import tokenizer_file, whole_text
+from wardgrid.llm.frames import save, tokenizer_file, whole_text
+from wardgrid.llm.languages import identify_languages, train_languages
 from wardgrid.llm.main_text import extract_main_text
 from wardgrid.llm.mixing import plan_mix
 from wardgrid.llm.near_duplicates import near_duplicate_classes
@@ -26,6 +29,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+EMBEDDING_DIMENSIONS = 64
 
 
 def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
@@ -119,6 +123,21 @@ def nearest_vectors(spark: SparkSession, folder: Folder) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def vector_clusters(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Every vector's cluster after three rounds of k-means with sixteen centroids."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.where(F.array_size("embedding") == EMBEDDING_DIMENSIONS)
+    vectors = save(vectors.select("vec_id", quantise("embedding", scale=64).alias("vector")))
+    centroids, _, inertias = fit_centroids(vectors, EMBEDDING_DIMENSIONS, k=16, rounds=3)
+    digests = [sha256(",".join(map(str, each)).encode()).hexdigest() for each in centroids.tolist()]
+    return assign_clusters(vectors, centroids).select(
+        *("vec_id", "cluster", "distance"),
+        F.get(F.lit(inertias).cast("array<bigint>"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("bigint").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
 def held_out() -> Column:
     """A stable fifth of the documents, whose labels are kept for measuring accuracy."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -138,3 +157,15 @@ def toxicity_scores(spark: SparkSession, folder: Folder) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def document_languages(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Every document's closest language, by models of all documents that are not held out."""
+    model = train_languages(read_table(spark, folder, "documents").where(~held_out()))
+    return identify_languages(_texts(spark, folder), model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        *("cross_entropy", "rejected"),
+    )
