@@ -2,14 +2,14 @@
 
 A text starts as single characters. An agenda holds the adjacent pairs that form a piece; the pair
 with the best score is merged, the leftmost among equals, and its new neighbours join the agenda.
-No piece reaches into the next word, so each distinct word of an Arrow batch is encoded only once.
+No piece reaches into the next word, so a worker remembers the ids of the words that it has merged.
 
 The sentencepiece library reads the model file and normalises. It also serves as the check.
 """
 
 import heapq
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 from os import PathLike
 from pathlib import Path
@@ -23,14 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wardgrid.llm.arrays import binary_array, byte_lengths, joined, offsets, ranges
-from wardgrid.llm.frames import use_small_batches, whole_text
+from wardgrid.llm.arrays import binary_array, offsets, ranges
+from wardgrid.llm.frames import unwrap, use_small_batches, whole_text, wrap
 
 SPACE = "▁"
 # Words up to this many characters work off their agendas side by side; longer ones use a heap.
 SHORT_WORD = 64
 # The place of a symbol that was merged into its left neighbour.
 MERGED = -1
+# The size of the words and ids that an encoder remembers. Beyond it, it starts anew.
+REMEMBERED_BYTES = 16 << 20
 
 
 class LibraryMismatch(ValueError):
@@ -46,15 +48,8 @@ def encode(docs: DataFrame, model_file: str | PathLike, check: bool = True) -> D
     model = _broadcast(docs, model_file)
 
     @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(SentencePieceProcessor(model_proto=model.value))
-        for batch in batches:
-            texts = batch.to_pylist()
-            ids = encoder.encode(texts)
-            if check:
-                expected = encoder.library.encode(texts, num_threads=1, out_type="numpy")
-                _require_equal(ids, pa.array(expected, ids.type))
-            yield ids
+    def token_ids(texts: pa.Array) -> pa.Array:
+        return _encoded(model.value, texts, check)
 
     return docs.withColumn("token_ids", token_ids(whole_text()))
 
@@ -67,25 +62,57 @@ def decode(rows: DataFrame, model_file: str | PathLike, check: bool = True) -> D
     model = _broadcast(rows, model_file)
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(SentencePieceProcessor(model_proto=model.value))
-        for batch in batches:
-            lists = [(each.values or batch.values[:0]).drop_null().to_numpy() for each in batch]
-            texts = pa.array(map(decoder.decode, lists), pa.string())
-            if check:
-                expected = [decoder.library.decode(ids) if len(ids) else "" for ids in lists]
-                _require_equal(texts, pa.array(expected, pa.string()))
-            yield texts
+    def decoded(ids: pa.Array) -> pa.Array:
+        return _decoded(model.value, ids, check)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, model_file: str | PathLike, check: bool = True) -> DataFrame:
+    """The columns of `encode` and then of `decode`, from one pass through Python."""
+    model = _broadcast(docs, model_file)
+
+    @F.arrow_udf("struct<ids array<int>, text string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoded(model.value, texts, check)
+        return pa.StructArray.from_arrays([ids, _decoded(model.value, ids, check)], ["ids", "text"])
+
+    both = wrap(docs, both=there_and_back(whole_text()))
+    return unwrap(both, token_ids=F.col("both.ids"), decoded=F.col("both.text"))
+
+
 def _broadcast(rows: DataFrame, model_file: str | PathLike) -> Broadcast:
     """The model travels with the job, so only the submitting machine needs the file."""
     use_small_batches(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
 
+@lru_cache(maxsize=1)
+def _coders(model: bytes) -> tuple["Encoder", "Decoder"]:
+    """A worker keeps those of its latest model from task to task."""
+    library = SentencePieceProcessor(model_proto=model)
+    return Encoder(library), Decoder(library)
+
+
+def _encoded(model: bytes, batch: pa.Array, check: bool) -> pa.ListArray:
+    (encoder, _), texts = _coders(model), batch.to_pylist()
+    ids = encoder.encode(texts)
+    if check:
+        expected = encoder.library.encode(texts, num_threads=1, out_type="numpy")
+        _require_equal(ids, pa.array(expected, ids.type))
+    return ids
+
+
+def _decoded(model: bytes, batch: pa.ListArray, check: bool) -> pa.Array:
+    _, decoder = _coders(model)
+    lists = [(each.values or batch.values[:0]).drop_null().to_numpy() for each in batch]
+    texts = pa.array(map(decoder.decode, lists), pa.string())
+    if check:
+        expected = [decoder.library.decode(ids) if len(ids) else "" for ids in lists]
+        _require_equal(texts, pa.array(expected, pa.string()))
+    return texts
+
+
 def _require_equal(found: pa.Array, expected: pa.Array) -> None:
     if not found.equals(expected):
         ours, theirs = next(pair for pair in zip(found, expected) if pair[0] != pair[1])
@@ -115,22 +142,33 @@ class Encoder:
         for piece in filter(lambda piece: len(piece) == 1, pieces):
             self._characters[ord(piece)] = pieces[piece]
         self._bytes = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self._known = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        normal = [self.library.normalize(text) for text in texts]
-        points = np.frombuffer("".join(normal).encode("utf-32-le"), np.uint32)
+        normal = [self.library.normalize(text).encode() for text in texts]
         text_bounds = offsets([len(text) for text in normal])
-        spaces = np.append(points == ord(SPACE), False)
-        opens_word = spaces & ~np.roll(spaces, 1)
+        # In UTF-8 the space has three bytes. The padding lets every place look that far ahead.
+        octets, space = np.frombuffer(b"".join([*normal, bytes(3)]), np.uint8), SPACE.encode()
+        spaces = (octets[:-2] == space[0]) & (octets[1:-1] == space[1]) & (octets[2:] == space[2])
+        opens_word = spaces & ~np.roll(spaces, 3)
         opens_word[text_bounds] = True
         word_bounds = np.flatnonzero(opens_word)
-        words = binary_array(points, word_bounds).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._recall(binary_array(octets, word_bounds).view(pa.string()))
         id_bounds = pc.take(ids.offsets, np.searchsorted(word_bounds, text_bounds))
         return pa.ListArray.from_arrays(id_bounds, ids.values)
 
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Only the distinct ones that are not known yet are merged."""
+        known, ids = self._known
+        numbered = pa.concat_arrays([known, words]).dictionary_encode()
+        ids = pa.concat_arrays([ids, self._encode_words(numbered.dictionary[len(known) :])])
+        kept = len(ids) if numbered.dictionary.nbytes + ids.nbytes <= REMEMBERED_BYTES else 0
+        self._known = numbered.dictionary[:kept], ids[:kept]
+        return ids.take(numbered.indices[len(known) :])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        points, sizes = joined(words, np.uint32), byte_lengths(words) // 4
+        points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
+        sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
         bounds = offsets(sizes)
         symbols = self._characters[points].astype(np.int64)
         short = sizes <= SHORT_WORD
