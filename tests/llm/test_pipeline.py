@@ -11,6 +11,8 @@ from tests.llm.corpora import assert_passed_through, edited, with_clashes, words
 from wardgrid.llm.frames import tokenizer_file
 from wardgrid.llm.queries import PIECE_MODEL
 
+pytestmark = pytest.mark.usefixtures("tokenizers")
+
 LONG = " ".join(f"w{n}" for n in range(100_000))
 # "grobnik" is a made-up word that stands for an insult.
 ODD_ROWS = [(1, LONG, "a"), (2, LONG + " more", "a"), (6, "you grobnik " * 5, "b")]

@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 import os
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 
 from wardgrid.functions.columns import aliased
 from wardgrid.session import scratch_folder
+from wardgrid.sources.reading import MissingInput
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, what the setting was when each of its running saves began.
+_before_saves: dict[SparkSession, list[str]] = {}
+_saves_lock = threading.Lock()
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -57,19 +63,22 @@ def save(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    with _setting(spark, SHUFFLE_CLEANUP, "true"):
+    with _shuffles_cleaned(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _shuffles_cleaned(spark: SparkSession) -> Iterator[None]:
+    """Saves can overlap. The last one to end restores what the first one found."""
+    with _saves_lock:
+        _before_saves.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _saves_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, _before_saves[spark].pop())
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -80,4 +89,6 @@ def use_small_batches(spark: SparkSession) -> None:
 
 def tokenizer_file(name: str) -> Path:
     """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise MissingInput(f"Set TOKENIZER_DIR to the folder that holds {name}")
     return Path(os.environ["TOKENIZER_DIR"], name)
