@@ -12,7 +12,7 @@ after its `<`.
 import base64
 import re
 from collections.abc import Iterable, Iterator
-from itertools import batched, count
+from itertools import batched, count, pairwise
 from os import PathLike
 from pathlib import Path
 
@@ -31,9 +31,11 @@ from wardgrid.session import task_count
 OPEN, SPEAK, CLOSE = CONTROL_STRINGS = "<turn>", "<text>", "</turn>"
 TRAINED_ROLE = "assistant"
 # How byte-level vocabularies in the tiktoken format split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A longer text is encoded in stretches, since the splitting cannot bear arbitrarily long runs.
-STRETCH_CHARS = 100_000
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"""
+# The pattern cannot step back through a very long run of white space, unless the text ends with it.
+# All but the last character of a run are one piece anyway, so a text can be cut there unchanged.
+LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{64,}")
+UNCUT_CHARS = 100_000
 ROWS_PER_BATCH = 64
 
 TREE_SCHEMA = """
@@ -68,7 +70,8 @@ def chat_trees(
 
     Rows go by `turn`, null last, then by role and text; repeated rows are repeated turns. A null
     role or text is empty, rows without `conv_id` are one conversation, and other columns are
-    ignored. `ranks_file` is a byte-level vocabulary in the tiktoken format.
+    ignored. `ranks_file` is a byte-level vocabulary in the tiktoken format. A text of any length
+    gets the ids that its tokenizer gives for the whole escaped text.
     """
     ranks = _broadcast(messages, ranks_file)
 
@@ -163,9 +166,11 @@ class Template:
         )
 
     def _ids(self, text: str) -> list[int]:
-        text, ids = escape(text), []
-        for start in range(0, len(text), STRETCH_CHARS):
-            ids += self._tokenizer.encode_ordinary(text[start : start + STRETCH_CHARS])
+        text = escape(text)
+        gaps = LONG_GAP.finditer(text) if len(text) > UNCUT_CHARS else ()
+        cuts, ids = [gap.end() - 1 for gap in gaps if gap.end() < len(text)], []
+        for start, end in pairwise([0, *cuts, len(text)]):
+            ids += self._tokenizer.encode_ordinary(text[start:end])
         return ids
 
     def encode(self, role: str, text: str) -> tuple[list[int], list[bool]]:
