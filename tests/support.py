@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -43,6 +44,33 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+class Step(NamedTuple):
+    """A node of an executed plan, with the names of those above it and what it put out or read."""
+
+    text: str
+    above: tuple[str, ...]
+    rows: int
+    files: int
+
+
+def executed(rows: DataFrame, name: str, about: str = "") -> list[Step]:
+    """Run a query, and find the nodes whose name starts so and whose text holds `about`."""
+
+    def steps(node, above: tuple[str, ...]) -> Iterator[Step]:
+        kind, metrics, below = node.nodeName(), node.metrics(), node.children()
+        children = [below.apply(at) for at in range(below.size())]
+        if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
+            children = [node.plan() if kind.endswith("QueryStage") else node.executedPlan()]
+        if kind.startswith(name) and about in (text := node.verboseStringWithOperatorId()):
+            counts = (metrics.get(key) for key in ("numOutputRows", "numFiles"))
+            yield Step(text, above, *(each.get().value() if each.isDefined() else 0 for each in counts))
+        for child in children:
+            yield from steps(child, (*above, kind))
+
+    rows.collect()
+    return list(steps(rows._jdf.queryExecution().executedPlan(), ()))
+
+
 def run_sql(folder: str | Path, statement: str, **extra: pa.Table | pd.DataFrame) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder and any extra ones."""
     with duckdb.connect() as connection:

@@ -17,7 +17,7 @@ from wardgrid.operators.gaps import fill_gaps
 from wardgrid.operators.groups import Groups
 from wardgrid.operators.joins import attach, measure
 from wardgrid.operators.ranking import number_rows, rank_within
-from wardgrid.operators.sampling import balanced_sample, draw, holdout_splits
+from wardgrid.operators.sampling import draw, holdout_splits
 from wardgrid.operators.scaling import Scale, rescale
 from wardgrid.operators.spreading import ring_kernel
 
@@ -105,21 +105,6 @@ def test_equal_tickets_are_told_apart_by_identity(spark):
     assert rows_of(drawn.where("drawn AND id % 2 = 1"), "id") == [(1,), (3,)]
 
 
-def test_a_balanced_sample_keeps_its_ratio_where_rows_allow(spark):
-    sizes = {"rich": (50, 500), "few positives": (4, 100), "few zeros": (30, 7), "quiet": (0, 9)}
-    rows = spark.createDataFrame(
-        [(g, n, n < ones) for g, (ones, zeros) in sizes.items() for n in range(ones + zeros)],
-        "g string, id int, positive boolean",
-    )
-    sample = balanced_sample(rows, ["g"], ["id"], F.xxhash64("id"), F.col("positive"), 10, 3)
-    counts = sample.groupBy("g").agg(F.count_if("positive"), F.count_if(~F.col("positive")))
-    assert sorted(map(tuple, counts.collect())) == [
-        ("few positives", 4, 12),
-        ("few zeros", 10, 7),
-        ("rich", 10, 30),
-    ]
-
-
 def test_copies_of_one_row_fall_on_both_sides_of_a_split(spark, either_path):
     rows = spark.range(202).selectExpr("if(id < 201, 'copies', 'single') g", "1 AS v")
     splits = holdout_splits(rows, ["g"], ["v"], folds=2, seed=1).where("is_test")

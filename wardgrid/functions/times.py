@@ -101,9 +101,14 @@ def every_hour() -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1)))
 
 
+def day_texts(period: Period) -> Column:
+    """An array of the period's days as yyyyMMdd."""
+    return F.split(F.lit(" ".join(period.days())), " ")
+
+
 def every_day(period: Period) -> Column:
     """A generator of the period's days as yyyyMMdd."""
-    return F.explode(F.split(F.lit(" ".join(period.days())), " "))
+    return F.explode(day_texts(period))
 
 
 def by_hour(value: str, hour: str = "stdr_tm") -> Column:
