@@ -10,7 +10,7 @@ from wardgrid.plans.patrol import cells, clusters, maps, posts, stations
 from wardgrid.plans.population import profiles, windows
 from wardgrid.plans.quality import sources
 from wardgrid.plans.safety import features, hazard, index, panel, weather
-from wardgrid.plans.statistics import calls, safety
+from wardgrid.plans.statistics import calls, repeats, safety
 
 QUERIES = [
     hazard.report_hazard_scores,
@@ -47,6 +47,7 @@ QUERIES = [
     efficiency.camera_need_rollup,
     inventory.unwatched_hotspots,
     inventory.camera_site_gains,
+    inventory.nearest_camera_distance,
     cells.patrol_cell_mart,
     cells.patrol_cell_grades,
     clusters.patrol_zone_silhouette,
@@ -60,6 +61,7 @@ QUERIES = [
     calls.station_workload,
     calls.report_rate_by_weather,
     calls.report_rate_by_population,
+    repeats.report_near_repeats,
     safety.safety_index_backtest,
     safety.safety_day_over_day,
     rehearsals.safety_mart_retention,

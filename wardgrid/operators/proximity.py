@@ -1,15 +1,16 @@
 """Spatial joins, expressed as equi-joins."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardgrid.functions.columns import aliased, one_row_each
+from wardgrid.functions.columns import aliased, all_of, one_row_each
 from wardgrid.functions.geometry import cell_position, unit_vector
 from wardgrid.operators.joins import attach
+from wardgrid.operators.nearest import Cost, nearest_sites
 from wardgrid.operators.staging import stage
 from wardgrid.session import task_count
 
@@ -52,6 +53,30 @@ def count_within(
     )
 
 
+def count_near_pairs(points: DataFrame, keys: Sequence[str], reaches: Mapping[str, int]) -> DataFrame:
+    """The unordered `pairs` of items that share their `keys`, by their distance along each axis.
+
+    A row stands for `count` items. `reaches` names the whole-number axes, each with the greatest
+    distance that is counted. Items are added up by position first, and positions meet in boxes that
+    are twice as wide as the reach. The reaches thus bound the work per row, however crowded it is.
+    """
+    homes = visits = points.groupBy(*keys, *reaches).agg(F.sum("count").alias("count"))
+    for axis, reach in reaches.items():
+        low, own, high = (F.floor((F.col(axis) + by) / (2 * reach + 1)) for by in (-reach, 0, reach))
+        homes = homes.withColumn(f"{axis}_box", own)
+        visits = visits.withColumn(f"{axis}_box", F.explode(F.sequence(low, high)))
+    a, b = (F.struct(*(f"{side}.{axis}" for axis in reaches)) for side in "ab")
+    distances = {axis: F.abs(F.col(f"a.{axis}") - F.col(f"b.{axis}")) for axis in reaches}
+    pairs = F.when(a == b, F.expr("a.count * (a.count - 1) div 2"))
+    return (
+        homes.alias("a")
+        .join(visits.alias("b").hint("merge"), [*keys, *(f"{axis}_box" for axis in reaches)])
+        .where((a <= b) & all_of(distances[axis] <= reach for axis, reach in reaches.items()))
+        .groupBy(*keys, *aliased(distances))
+        .agg(F.sum(pairs.otherwise(F.expr("a.count * b.count"))).alias("pairs"))
+    )
+
+
 def sideways_cost(rows: Column, columns: Column) -> Column:
     """The cost of a move that prefers going east or west to going north or south."""
     return F.abs(rows) + columns * columns
@@ -63,16 +88,13 @@ def straight_cost(rows: Column, columns: Column) -> Column:
 
 
 def snap_to_cells(
-    points: DataFrame,
-    cells: DataFrame,
-    keys: Sequence[str],
-    cost: Callable[[Column, Column], Column] = sideways_cost,
+    points: DataFrame, cells: DataFrame, keys: Sequence[str], cost: Cost = sideways_cost
 ) -> DataFrame:
     """Put each point (`centre_x`, `centre_y`) on one of the cells that share its `keys`.
 
     Adds `grid_id`, `moved`, `post_x` and `post_y`. A point inside such a cell stays where it is.
-    Any other moves to the centre of the cell with the least `cost`, then the least id. Only these
-    few strays visit the cells of their area, which stay spread, in a partial aggregate.
+    Any other moves to the centre of the cell with the least `cost`, then the least id. These strays
+    search outwards from where they are, and do not visit the rest of their area.
     """
     position = [*keys, "row_no", "clm_no"]
     placed = stage(
@@ -81,10 +103,9 @@ def snap_to_cells(
         )
     )
     strays = placed.where("grid_id IS NULL").select(*position).distinct()
-    candidates = cells.withColumnsRenamed({"row_no": "_row", "clm_no": "_column"})
-    move = cost(F.expr("_row - row_no"), F.expr("_column - clm_no"))
-    best = F.min(F.struct(move.alias("cost"), "grid_id", "cnt_x_crd", "cnt_y_crd"))
-    nearest = attach(candidates, strays, keys).groupBy(*position).agg(best.alias("_nearest"))
+    sites = cells.select(*position, "grid_id", "cnt_x_crd", "cnt_y_crd")
+    nearest = nearest_sites(strays, sites, keys, cost)
+    nearest = nearest.select(*position, F.col("nearest").alias("_nearest"))
     outcome = {
         "moved": F.isnull("grid_id"),
         "grid_id": F.coalesce("grid_id", "_nearest.grid_id"),

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wardgrid.functions.codes import is_urgent
 from wardgrid.functions.columns import aliased
-from wardgrid.functions.geometry import ORIGIN_LONGITUDE, cell_position, to_metres
+from wardgrid.functions.geometry import CELL_METRES, ORIGIN_LONGITUDE, cell_position, to_metres
 from wardgrid.operators.joins import attach
+from wardgrid.operators.nearest import nearest_sites
+from wardgrid.operators.proximity import straight_cost
 from wardgrid.operators.spreading import ring_kernel, spread_over_cells
 from wardgrid.operators.staging import stage
 from wardgrid.plans.cameras.factors import COVER_WEIGHTS, camera_cover
@@ -39,6 +41,21 @@ def count_cameras(spark: SparkSession, data: Data, cameras: DataFrame) -> DataFr
     )
 
 
+def nearest_camera_distance(spark: SparkSession, data: Data) -> DataFrame:
+    """Every cell's nearest cell with cameras in its own district, however far away that is.
+
+    Among equally near ones it is that with the least id. A district without cameras gets nulls.
+    """
+    cells = read_cells(spark, data).select("grid_id", "gu_cd", "row_no", "clm_no", "cctv_co")
+    cameras = cells.where("cctv_co > 0")
+    return nearest_sites(cells.drop("cctv_co"), cameras, ["gu_cd"], straight_cost).select(
+        *("grid_id", "gu_cd"),
+        F.col("nearest.grid_id").alias("camera_grid_id"),
+        (CELL_METRES * F.sqrt("cost")).alias("distance_m"),
+        F.col("nearest.cctv_co").alias("camera_cnt"),
+    )
+
+
 def unwatched_hotspots(spark: SparkSession, data: Data) -> DataFrame:
     """The cells with urgent calls that no camera covers, ranked by these calls in their district.
 
