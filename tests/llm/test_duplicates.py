@@ -5,6 +5,7 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tests.llm.corpora import (
     words,
 )
 from tests.support import TINY_LIMITS, rows_of, settings
-from wardgrid.llm import near_duplicates
+from wardgrid.llm import near_duplicates, prefix_filters
 from wardgrid.llm.census import BLOCK_BYTES
 from wardgrid.llm.components import least_connected
 from wardgrid.llm.exact_duplicates import drop_exact_duplicates, hash_128, mark_exact_duplicates
@@ -93,11 +94,38 @@ def test_no_link_depends_on_the_first_guesses_or_the_first_seekers(spark, monkey
     nothing = spark.createDataFrame([], "node bigint, other bigint")
     monkeypatch.setattr(near_duplicates, "_link_likeliest", lambda *_: nothing)
     rows = repetitive_corpus(7)
-    with settings(spark, {FIRST_SEEKERS.key: 3, BLOCK_BYTES.key: 4000}):
+    limits = {FIRST_SEEKERS.key: 3, BLOCK_BYTES.key: 4000, prefix_filters.TILE_SIDE.key: 4}
+    with settings(spark, limits):
         found = rows_of(near_duplicate_classes(documents(spark, rows), 2, 0.85))
     assert found == brute_force_classes(rows, 2, 0.85)
 
 
+@pytest.mark.parametrize("size, threshold", [(3, 0.9), (5, 0.8)])
+def test_the_pairs_of_a_template_are_spread_over_all_tasks(spark, monkeypatch, size, threshold):
+    # One text of 200 words, in which every tenth word is one of three.
+    choices = np.random.default_rng(size).integers(3, size=(4000, 20))
+    rows = [
+        (n, " ".join(f"w{at}" + f"x{own[at // 10]}" * (at % 10 == 5) for at in range(200)))
+        for n, own in enumerate(choices)
+    ]
+    tiled_join, joins = prefix_filters._tiled_join, []
+    monkeypatch.setattr(
+        prefix_filters, "_tiled_join", lambda *sides: joins.append(tiled_join(*sides)) or joins[-1]
+    )
+    found = rows_of(near_duplicate_classes(documents(spark, rows), size, threshold), "component_id")
+
+    sets = [shingle_set(text, size) for _, text in rows]
+    has = np.array([[shingle in own for own in sets] for shingle in set().union(*sets)], float)
+    common = has.T @ has
+    links = np.argwhere(10 * common >= round(10 * threshold) * (2 * len(sets[0]) - common))
+    least = np.arange(len(rows))
+    for a, b in links:
+        least[np.isin(least, least[[a, b]])] = least[[a, b]].min()
+    assert len(links) > len(rows) and found == [(label,) for label in sorted(least)]
+    pairs = [count for _, count in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(pairs) >= 8 and max(pairs) < 2 * np.mean(pairs)
+
+
 def test_one_row_of_each_class_stays(spark):
     rng = random.Random(1)
     long, short, alone = (" ".join(words(rng, count)) for count in (60_000, 50, 50))

@@ -2,34 +2,26 @@
 
 Copies are never expanded into pairs. The work still grows with the links between different sets,
 of which a class of n near copies can have n². Where only the classes matter, `near_duplicates`
-finds them without listing these.
-
-Large groups are cut into parts, and the parts that share a shingle into tiles. So neither a common
-prefix nor a common shingle leaves its pairs to one task.
+finds them by the same join, without listing these.
 """
 
-from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardgrid.llm.components import least_connected
 from wardgrid.llm.frames import save
 from wardgrid.llm.prefix_filters import (
-    GROUP,
-    bitmap_bounds,
-    groups_may_link,
-    members_may_link,
+    in_pieces,
+    member_pairs,
+    part_pairs,
+    parts_of,
     postings_of,
     profile,
     verified,
 )
 from wardgrid.operators.joins import attach
-from wardgrid.session import Limit, task_count
-
-# About how many nodes a part has, and how many parts lie along each side of a tile.
-TILE_SIDE = Limit("spark.wardgrid.tileSide", 256)
 
 
 class SimilarSets(NamedTuple):
@@ -53,8 +45,10 @@ def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Sim
     Other columns are ignored.
     """
     profiles, nodes, ratio = profile(docs, words, threshold)
-    parted = save(_in_parts(nodes.drop("shared")))
-    pairs = _member_pairs(_part_pairs(parted, ratio), parted, ratio)
+    parted = save(in_pieces(nodes).withColumns({"part": F.col("piece"), "label": F.col("piece")}))
+    parts = save(parts_of(parted)).withColumns({"seeks": F.lit(True), "share": F.lit(1.0)})
+    within = parts.where("members > 1").select("part", "part", "share")
+    pairs = member_pairs(part_pairs(postings_of(parts), ratio).union(within), parted, ratio)
     names = nodes.select("node", F.struct("digest", "least_id"))
     links = (
         save(verified(pairs, nodes, ratio))
@@ -98,50 +92,3 @@ def count_links(similar: SimilarSets) -> DataFrame:
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
-
-
-def _pieces(rows: DataFrame) -> Column:
-    """An aggregate for the number of pieces into which a key's rows are cut."""
-    return F.ceil(F.count("*") / TILE_SIDE.of(rows.sparkSession)).alias("pieces")
-
-
-def _in_parts(nodes: DataFrame) -> DataFrame:
-    """Add the `part` of its group that each node is in."""
-    sizes = save(nodes.groupBy("group").agg(_pieces(nodes)))
-    part = F.struct("group", F.floor(F.col("ticket") * F.col("pieces")).alias("piece"))
-    return nodes.join(sizes, "group").withColumn("part", part)
-
-
-def _part_pairs(parted: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each pair of parts that passes the filters once, and each part of several with itself."""
-    parts = save(parted.groupBy(*GROUP, "part").agg(F.count("*").alias("nodes"), *bitmap_bounds()))
-    postings = postings_of(parts)
-    shingles = postings.groupBy("shingle").agg(F.count("*").alias("parts"), _pieces(parts))
-    postings = save(postings.join(save(shingles.where("parts > 1")), "shingle"))
-    own = F.pmod(F.xxhash64("part"), "pieces")
-    tile = ["shingle", "low", "high"]
-
-    def side(name: str, low: Column, high: Column) -> DataFrame:
-        tiled = postings.select("*", low.alias("low"), high.alias("high"))
-        return tiled.repartition(task_count(parts.sparkSession), *tile).alias(name).hint("merge")
-
-    across = (
-        side("a", own, F.explode(F.sequence(own, F.col("pieces") - 1)))
-        .join(side("b", F.explode(F.sequence(F.lit(0), own)), own), tile)
-        .where(F.expr("low < high OR a.part < b.part") & groups_may_link(ratio))
-        .select(F.least("a.part", "b.part"), F.greatest("a.part", "b.part"))
-        .distinct()
-    )
-    return across.union(parts.where("nodes > 1").select("part", "part")).toDF("a_part", "b_part")
-
-
-def _member_pairs(part_pairs: DataFrame, parted: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each pair of their nodes once, if its own bitmaps are close enough."""
-    pairs = part_pairs
-    for name in "ab":
-        key, member = f"{name}_part", F.struct("node", "size", "lone", "bitmap").alias(name)
-        side = parted.select(F.col("part").alias(key), member).hint("merge")
-        pairs = pairs.repartition(task_count(parted.sparkSession), key).join(side, key)
-    once = F.expr("a_part != b_part OR a.node < b.node")
-    close = pairs.where(once & members_may_link(ratio))
-    return close.select("a.node", F.col("b.node").alias("other"))

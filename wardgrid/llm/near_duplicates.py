@@ -14,9 +14,10 @@ from wardgrid.llm.components import least_connected
 from wardgrid.llm.frames import once_per_key, save, text_version, wrap
 from wardgrid.llm.prefix_filters import (
     GROUP,
-    bitmap_bounds,
-    groups_may_link,
-    members_may_link,
+    in_pieces,
+    member_pairs,
+    part_pairs,
+    parts_of,
     postings_of,
     profile,
     rests_may_link,
@@ -46,7 +47,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Exactly one row of each class of near duplicates: one with its least `doc_id`."""
+    """Exactly one row of each class of near duplicates: one with its least `doc_id`.
+
+    A row whose id is null stays only if its class has no other id. Of rows that tie in the least
+    id, repeated ones included, a hash of the whole row picks one. Rows without words all stay.
+    """
 
     def key(version: Column) -> Column:
         return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), version.alias("version"))
@@ -101,16 +106,18 @@ def _link_likeliest(nodes: DataFrame, ratio: Fraction) -> DataFrame:
 def _link_all(nodes: DataFrame, stars: DataFrame, ratio: Fraction) -> DataFrame:
     """Join the classes in `stars` wherever a link leads from one to another."""
     seekers, unfinished = FIRST_SEEKERS.of(nodes.sparkSession), None
+    pieces = in_pieces(nodes)
     while True:
-        members = save(_labelled(nodes.drop("shared"), stars))
-        postings = postings_of(save(_groups_by_class(members)))
+        members = save(_labelled(pieces, stars).withColumn("part", F.xxhash64("piece", "label")))
+        postings = postings_of(save(parts_of(members)))
         if unfinished is not None:
             postings = postings.join(unfinished, "shingle", "left_semi")
         shingles, measured = observe(_contested(postings, seekers), save, least=F.min("share"))
         if measured["least"] is None:
             return stars
-        postings = postings.join(shingles, "shingle")
-        pairs = _member_pairs(_group_pairs(save(postings), ratio), members, ratio)
+        seeks = F.expr("label != largest AND ticket < share")
+        postings = save(postings.join(shingles, "shingle").withColumn("seeks", seeks))
+        pairs = member_pairs(part_pairs(postings, ratio), members, ratio)
         links, found = observe(verified(pairs, nodes, ratio), save, links=F.count("*"))
         if found["links"]:
             stars = least_connected(stars.union(links))
@@ -119,19 +126,14 @@ def _link_all(nodes: DataFrame, stars: DataFrame, ratio: Fraction) -> DataFrame:
         seekers, unfinished = seekers * SEEKER_GROWTH, shingles.where("share < 1")
 
 
-def _groups_by_class(members: DataFrame) -> DataFrame:
-    """The groups, split by class, with the bits that `all` and `any` of their members have."""
-    return members.groupBy(*GROUP, "label").agg(
-        F.count("*").alias("members"), F.min("ticket").alias("ticket"), *bitmap_bounds()
-    )
-
-
 def _contested(postings: DataFrame, seekers: int) -> DataFrame:
     """The shingles that several classes have in their prefixes.
 
     Any pair across classes has a node outside the `largest` class, so only those need to seek
-    partners. The ones whose ticket is below the shingle's `share` do so in this pass.
+    partners. The ones whose ticket is below the shingle's `share` do so in this pass. Where that
+    would be most of them, all do, which spares another pass.
     """
+    share = F.when(F.col("outside") > 2 * seekers, seekers / F.col("outside")).otherwise(1.0)
     return (
         postings.groupBy("shingle", "label")
         .agg(F.sum("members").alias("members"))
@@ -141,36 +143,5 @@ def _contested(postings: DataFrame, seekers: int) -> DataFrame:
             (F.sum("members") - F.max("members")).alias("outside"),
         )
         .where("outside > 0")
-        .select("shingle", "largest", (seekers / F.col("outside")).alias("share"))
-    )
-
-
-def _group_pairs(postings: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs of groups in different classes that pass the filters."""
-    seeking = postings.where("label != largest AND ticket < share").alias("a")
-    # Of two that both seek, one does it.
-    meets = F.expr("""
-        a.shingle = b.shingle AND a.label != b.label
-        AND (b.label = b.largest OR b.ticket >= b.share OR a.label < b.label)
-    """)
-    return (
-        seeking.join(postings.alias("b").hint("merge"), meets & groups_may_link(ratio))
-        .groupBy(*(F.struct(f"{s}.group", f"{s}.label").alias(f"{s}_key") for s in "ab"))
-        .agg(F.max("a.share").alias("share"))
-    )
-
-
-def _member_pairs(group_pairs: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs of their members whose own bitmaps are close enough."""
-
-    def side(name: str) -> DataFrame:
-        member = F.struct("node", "ticket", "size", "lone", "bitmap").alias(name)
-        return members.select(F.struct("group", "label").alias(f"{name}_key"), member).hint("merge")
-
-    return (
-        group_pairs.join(side("a"), "a_key")
-        .where("a.ticket < share")
-        .join(side("b"), "b_key")
-        .where(members_may_link(ratio))
-        .select("a.node", F.col("b.node").alias("other"))
+        .select("shingle", "largest", share.alias("share"))
     )

@@ -5,6 +5,9 @@ where shingles that no other document has count as the same, since they match no
 groups that share a shingle of their prefixes are filtered by size, position and bitmap. Only then
 are they expanded into pairs of members, whose sets are compared.
 
+Large groups are cut into parts, and the parts that share a shingle into tiles. So neither a common
+prefix nor a common shingle leaves its comparisons to one task.
+
 The filters take the two sides of a pair under the names `a` and `b`.
 """
 
@@ -17,8 +20,16 @@ from pyspark.sql import functions as F
 
 from wardgrid.llm.frames import save, use_small_batches
 from wardgrid.llm.shingles import BITMAP_WORDS, shingle_profiles
+from wardgrid.operators.joins import attach, measure
+from wardgrid.session import Limit, task_count
 
 GROUP = ("group", "size", "lone", "prefix")
+# The words of a bitmap have a column each, which keeps the code of the filters small and fast.
+BITS = tuple(f"bits_{at}" for at in range(BITMAP_WORDS))
+# About how many nodes a part has, and how many parts lie along each side of a tile.
+TILE_SIDE = Limit("spark.wardgrid.tileSide", 256)
+# What two parts must agree in to be compared.
+MEETING = ("shingle", "band", "smaller_seeks")
 
 
 def profile(docs: DataFrame, words: int, threshold: float) -> tuple[DataFrame, DataFrame, Fraction]:
@@ -41,14 +52,33 @@ def _nodes(profiles: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("group", F.xxhash64("size", "lone", "prefix"))
         .withColumn("ticket", F.shiftrightunsigned(F.xxhash64("digest"), 11) / 2.0**53)
+        .withColumns({name: F.get("bitmap", at) for at, name in enumerate(BITS)})
+        .drop("bitmap")
     )
 
 
-def bitmap_bounds() -> list[Column]:
-    """Aggregates for the bits that `all` and `any` members of a group have."""
-    words = [F.col("bitmap")[at] for at in range(BITMAP_WORDS)]
-    every, some = F.array(*map(F.bit_and, words)), F.array(*map(F.bit_or, words))
-    return [every.alias("all"), some.alias("any")]
+def in_pieces(nodes: DataFrame) -> DataFrame:
+    """The nodes without their sets, each with the `piece` of its group that it is in."""
+    sizes = nodes.groupBy("group").agg(_pieces(nodes, F.count("*")).alias("pieces"))
+    sized = attach(nodes.drop("shared"), sizes.where("pieces > 1"), ["group"], "left")
+    return sized.withColumn("piece", F.xxhash64("group", F.floor(F.expr("ticket * pieces"))))
+
+
+def _pieces(rows: DataFrame, count: Column) -> Column:
+    return F.ceil(count / TILE_SIDE.of(rows.sparkSession))
+
+
+def parts_of(members: DataFrame) -> DataFrame:
+    """A row for each `part`, with the bits that all and that any of its `members` have.
+
+    The members of a part must lie in one piece and have the same `label`.
+    """
+    return members.groupBy(*GROUP, "part", "label").agg(
+        F.count("*").alias("members"),
+        F.min("ticket").alias("ticket"),
+        *(F.bit_and(name).alias(f"all_{name}") for name in BITS),
+        *(F.bit_or(name).alias(f"any_{name}") for name in BITS),
+    )
 
 
 def postings_of(groups: DataFrame) -> DataFrame:
@@ -61,37 +91,100 @@ def postings_of(groups: DataFrame) -> DataFrame:
     )
 
 
-def rests_may_link(ratio: Fraction) -> Column:
-    """Whether enough is left of both sets from the first shingle that they share."""
-    return _enough(F.least("a.rest", "b.rest"), ratio)
+def part_pairs(postings: DataFrame, ratio: Fraction) -> DataFrame:
+    """The pairs of parts with different labels that pass the filters, if one of them `seeks`.
+
+    `a_part` is one that seeks, and `share` the greatest among the postings in which they met.
+    """
+    differing = [f"(a.all_{name} & ~b.any_{name}) | (b.all_{name} & ~a.any_{name})" for name in BITS]
+    # Two postings with the same previous shingle have met there.
+    once = F.expr("""
+        (a.size < b.size OR a.size = b.size AND a.part < b.part)
+        AND a.label != b.label AND (a.previous = b.previous) IS NOT TRUE
+    """)
+    return (
+        _tiled_join(*_smaller_and_larger(postings, ratio))
+        .where(once & rests_may_link(ratio) & _enough_despite(differing, ratio))
+        .groupBy(F.expr("if(a.seeks, a.part, b.part)"), F.expr("if(a.seeks, b.part, a.part)"))
+        .agg(F.max("a.share"))
+        .toDF("a_part", "b_part", "share")
+    )
+
 
+def _smaller_and_larger(postings: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The postings as the smaller and as the larger side of a pair, with their `MEETING`.
 
-def groups_may_link(ratio: Fraction) -> Column:
-    """The filter for two postings of one shingle. Those with the same previous one met there."""
-    differing = [
-        F.expr(f"(a.all[{at}] & ~b.any[{at}]) | (b.all[{at}] & ~a.any[{at}])")
-        for at in range(BITMAP_WORDS)
-    ]
-    new = F.expr("(a.previous = b.previous) IS NOT TRUE")
-    return new & rests_may_link(ratio) & _enough_despite(differing, ratio)
+    The later a shingle comes in a prefix, the smaller a partner must be that shares no earlier one.
+    So the smaller side needs only about half of its prefix, and the larger one a few bands of size.
+    """
+    part, whole = ratio.as_integer_ratio()
+    least = F.expr(f"(size * {part} + {whole - 1}) div {whole}")
+    most = F.expr(f"least(size, rest * {part + whole} div {part} - size)")
 
+    def band(size: Column) -> Column:
+        return F.floor(F.log(max(whole / part, 1.01), size))
 
-def members_may_link(ratio: Fraction) -> Column:
-    """Whether the bitmaps of two nodes are close enough."""
-    differing = [F.col("a.bitmap")[i].bitwiseXOR(F.col("b.bitmap")[i]) for i in range(BITMAP_WORDS)]
-    return _enough_despite(differing, ratio)
+    smaller = postings.where(most == F.col("size")).withColumn("band", band(F.col("size")))
+    larger = postings.withColumn("band", F.explode(F.sequence(band(least), band(most))))
+    partners = F.explode(F.expr("if(seeks, array(true, false), array(true))"))
+    return (
+        smaller.withColumn("smaller_seeks", F.col("seeks")),
+        larger.withColumn("smaller_seeks", partners),
+    )
+
+
+def _tiled_join(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Join on `MEETING`. The rows of a crowded one are cut up, and each two pieces meet apart."""
+    sides = a.select(*MEETING, F.lit("a").alias("side")).union(b.select(*MEETING, F.lit("b")))
+    counts = (_pieces(a, F.count_if(F.col("side") == name)).alias(f"{name}_pieces") for name in "ab")
+    crowded = measure(sides.groupBy(*MEETING).agg(*counts).where("a_pieces > 1 OR b_pieces > 1"))
+    tile = [*MEETING, "a_piece", "b_piece"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            attach(rows, crowded, MEETING, "left")
+            .fillna(1, ["a_pieces", "b_pieces"])
+            .where(f"{other}_pieces > 0")
+            .withColumn(f"{own}_piece", F.pmod(F.xxhash64("part"), f"{own}_pieces"))
+            .withColumn(f"{other}_piece", F.explode(F.expr(f"sequence(0, {other}_pieces - 1)")))
+            .repartition(task_count(rows.sparkSession), *tile)
+            .alias(own)
+        )
+
+    return tiled(a, "a", "b").join(tiled(b, "b", "a").hint("merge"), tile)
+
+
+def member_pairs(pairs: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each pair of nodes of two parts, or of a part with itself, if their bitmaps are close enough.
+
+    Of `a_part`, only the nodes whose ticket is below the pair's `share` are taken.
+    """
+    member = F.struct("node", "ticket", "size", "lone", *BITS)
+    for name in "ab":
+        key = f"{name}_part"
+        side = members.select(F.col("part").alias(key), member.alias(name)).hint("merge")
+        pairs = pairs.repartition(task_count(members.sparkSession), key).join(side, key)
+    wanted = F.expr("a.ticket < share AND (a_part != b_part OR a.node < b.node)")
+    close = _enough_despite([f"a.{name} ^ b.{name}" for name in BITS], ratio)
+    return pairs.where(wanted & close).select("a.node", F.col("b.node").alias("other"))
+
+
+def rests_may_link(ratio: Fraction) -> Column:
+    """Whether enough is left of both sets from the first shingle that they share."""
+    return _enough(F.least("a.rest", "b.rest"), ratio)
 
 
 def _enough(overlap: Column, ratio: Fraction) -> Column:
     """Whether the sets `a` and `b` are linked if they have `overlap` shingles in common."""
-    union = F.col("a.size") + F.col("b.size") - overlap
-    return overlap * ratio.denominator >= union * ratio.numerator
+    part, whole = ratio.as_integer_ratio()
+    return overlap * (whole + part) >= F.expr("a.size + b.size") * part
 
 
-def _enough_despite(differing: list[Column], ratio: Fraction) -> Column:
+def _enough_despite(differing: list[str], ratio: Fraction) -> Column:
     """Whether `a` and `b` can be linked although some bits of their bitmaps differ."""
-    apart = F.col("a.lone") + F.col("b.lone") + sum(map(F.bit_count, differing))
-    return _enough(F.floor((F.col("a.size") + F.col("b.size") - apart) / 2), ratio)
+    part, whole = ratio.as_integer_ratio()
+    apart = " + ".join(["a.lone + b.lone", *(f"bit_count({bits})" for bits in differing)])
+    return F.expr(f"({apart}) * {whole + part} <= (a.size + b.size) * {whole - part}")
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, ratio: Fraction) -> DataFrame:
