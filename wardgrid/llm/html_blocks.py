@@ -1,47 +1,55 @@
-"""A web page as a flat list of text blocks, and the shallow features of each."""
+"""A web page as a flat list of text blocks, and the shallow features of each.
+
+No feature depends on what a container is called, or on any class or id.
+"""
 
-import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
-# Elements that start a new block, elements without an end tag, and elements that show no prose.
-BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
-    p pre section summary table tbody td tfoot th thead tr ul""".split()
+# Elements that group blocks, others that start a new block, elements without an end tag, and
+# elements that show no prose.
+CONTAINER_TAGS = frozenset(
+    """address article aside body center details dialog div fieldset figure footer form header
+    hgroup html main menu nav section""".split()
+)
+BLOCK_TAGS = CONTAINER_TAGS | frozenset(
+    """blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr legend li ol p pre summary table
+    tbody td tfoot th thead tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT_TAGS = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    """audio button canvas iframe label legend noscript object script select style svg template
+    textarea title video""".split()
 )
 # Elements that the next one of their kind ends.
 ITEM_TAGS = frozenset("dd dt li td th".split())
-# Tags, and words in a class, id or role, by which authors mark the surroundings of an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog foot footer header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share side sidebar social sponsor sponsored subscribe widget""".split()
-)
-# Classes that describe what an element has or is about, and not what it is.
-MODIFIER_CLASS = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S+")
-# Whole classes, ids, roles or item properties by which authors mark the article.
-ARTICLE_NAMES = frozenset("article article-body articlebody entry-content post-content".split())
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 
 FEATURES = (
     "words",
     "link_density",
+    # The blocks before and after it.
     "previous_words",
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_heading",
-    "in_furniture",
-    "in_article",
-    "beside_article",
+    # Its neighbours in the same container, and the first-level headings there.
+    "sibling_words",
+    "sibling_link_density",
+    "headline_words",
+    # The unlinked words of that container, as a share of those of the page's wordiest one.
+    "word_share",
+    # The same for the container around it.
+    "outer_headline_words",
+    "outer_word_share",
+    # The most unlinked words that a first-level heading in any other container has around it.
+    "rival_words",
+    # The words up to that wordiest container, negative before it, and the link blocks on the way.
+    "words_between",
+    "links_between",
+    "heading_level",
 )
 
 
@@ -50,45 +58,66 @@ class Element(NamedTuple):
 
     tag: str = ""
     block_tag: str = ""
+    container: int = 0
     silent: bool = False
     linked: bool = False
-    furniture: int = 0
-    # 1 within the page's main part, 2 within an article.
-    prominence: int = 0
 
 
 class Block(NamedTuple):
     text: str = ""
     words: int = 0
-    link_density: float = 0.0
-    element: Element = Element()
+    linked_words: int = 0
+    container: int = 0
+    heading_level: int = 0
+
+    @property
+    def link_density(self) -> float:
+        return self.linked_words / max(self.words, 1)
 
 
 def featured_blocks(html: str) -> list[dict]:
     """The `text` of each block of a page, and its `features` in the order of FEATURES."""
-    blocks = _Segmenter().blocks_of(html)
-    # Whatever encloses all of the page, as some forms do, is not furniture.
-    least = min((block.element.furniture for block in blocks), default=0)
-    top = max((b.element.prominence for b in blocks if b.element.furniture == least), default=0)
+    segmenter = _Segmenter()
+    blocks = segmenter.blocks_of(html)
+    words, unlinked, headlines = Counter(), Counter(), Counter()
+    for block in blocks:
+        words[block.container] += block.words
+        unlinked[block.container] += block.words - block.linked_words
+        headlines[block.container] += block.words * (block.heading_level == 1)
+    wordiest = max(unlinked, key=unlinked.get, default=None)
+    rivals = Counter({each: unlinked[each] - headlines[each] for each in +headlines}).most_common(2)
+    around = zip([Block(), *blocks], blocks, [*blocks[1:], Block()])
     found = []
-    for before, block, after in zip([Block(), *blocks], blocks, [*blocks[1:], Block()]):
-        element = block.element
+    for (before, block, after), way in zip(around, _ways_to(wordiest, blocks)):
+        own, siblings = block.container, words[block.container] - block.words
         features = [x for each in (block, before, after) for x in (each.words, each.link_density)]
-        features += [
-            element.block_tag[1:].isdigit(),
-            element.furniture > least,
-            element.prominence >= top > 0,
-            element.prominence < top,
-        ]
-        found.append({"text": block.text, "features": list(map(float, features))})
+        features += [siblings, (words[own] - unlinked[own] - block.linked_words) / max(siblings, 1)]
+        for each in (own, segmenter.outer[own]):
+            features += [headlines[each], unlinked[each] / max(unlinked[wordiest], 1)]
+        features += [max([0, *(count for each, count in rivals if each != own)])]
+        found.append({"text": block.text, "features": [*features, *way, block.heading_level]})
     return found
 
 
+def _ways_to(container: int | None, blocks: list[Block]) -> list[tuple[int, int]]:
+    """The words and link blocks from each block, itself included, to those of a container."""
+    inside = [at for at, block in enumerate(blocks) if block.container == container]
+    words = [0, *accumulate(block.words for block in blocks)]
+    links = [0, *accumulate(block.link_density > 0.5 for block in blocks)]
+    ways = []
+    for at in range(len(blocks)):
+        near, far = (inside[0], at) if at < inside[0] else (min(at, inside[-1]) + 1, at + 1)
+        ways.append((words[far] - words[near], abs(links[far] - links[near])))
+    return ways
+
+
 class _Segmenter(HTMLParser):
     """Cuts the visible text wherever a block element opens or closes. Bad markup is tolerated."""
 
     def __init__(self) -> None:
         super().__init__()
+        # For each container's number, that of the container around it.
+        self.outer: list[int | None] = [None]
         self._open, self._open_tags = [Element()], Counter()
         self._blocks, self._parts, self._linked_words = [], [], 0
 
@@ -107,7 +136,7 @@ class _Segmenter(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID_TAGS:
-            self._open.append(_element(self._open[-1], tag, dict(attrs)))
+            self._open.append(self._element(self._open[-1], tag, dict(attrs)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -129,26 +158,21 @@ class _Segmenter(HTMLParser):
         """Take `<![...>` for a comment, as browsers do, instead of raising on unknown ones."""
         return self.parse_bogus_comment(i, report)
 
+    def _element(self, parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
+        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
+        if tag in CONTAINER_TAGS:
+            self.outer.append(parent.container)
+        return Element(
+            tag,
+            tag if tag in BLOCK_TAGS else parent.block_tag,
+            len(self.outer) - 1 if tag in CONTAINER_TAGS else parent.container,
+            parent.silent or hidden or tag in SILENT_TAGS,
+            parent.linked or tag == "a" and "href" in attrs,
+        )
+
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
-            density = min(self._linked_words / len(words), 1.0)
-            self._blocks.append(Block(" ".join(words), len(words), density, self._open[-1]))
+            element, linked = self._open[-1], min(self._linked_words, len(words))
+            level = HEADING_LEVELS.get(element.block_tag, 0)
+            self._blocks.append(Block(" ".join(words), len(words), linked, element.container, level))
         self._parts, self._linked_words = [], 0
-
-
-def _element(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
-    hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
-    silent = parent.silent or hidden or tag in SILENT_TAGS
-    linked = parent.linked or tag == "a" and "href" in attrs
-    if tag not in BLOCK_TAGS:
-        return Element(tag, parent.block_tag, silent, linked, parent.furniture, parent.prominence)
-    names = " ".join(filter(None, map(attrs.get, ("class", "id", "role", "itemprop")))).lower()
-    marks = FURNITURE_TAGS & {tag}
-    if names and tag not in ("html", "body", "main"):
-        marks |= FURNITURE_WORDS & set(re.findall("[a-z]+", MODIFIER_CLASS.sub("", names)))
-    if parent.prominence == 2:
-        # An article's own header holds its headline.
-        marks -= {"header"}
-    is_article = tag == "article" or not ARTICLE_NAMES.isdisjoint(names.split())
-    prominence = max(parent.prominence, 2 * is_article, "main" in (tag, attrs.get("role")))
-    return Element(tag, tag, silent, linked, parent.furniture + bool(marks), prominence)

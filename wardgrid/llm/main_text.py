@@ -1,10 +1,11 @@
 """The main text of web pages, by a decision tree over flat blocks (Kohlschütter et al., 2010).
 
-The tree sees the word count and link density of a block and of its two neighbours, and what the
-markup says about where the block lies. It is fitted by Spark ML and applied as a column
-expression, so pages are never exploded into blocks or shuffled.
+The tree sees the word count and link density of a block and of its neighbours: the blocks on either
+side, those in the same container, and those on the way to the wordiest container. It is fitted by
+Spark ML and applied as a column expression, so pages are never exploded into blocks or shuffled.
 """
 
+import random
 import re
 import tomllib
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wardgrid.llm.frames import unwrap, use_small_batches, whole_text, wrap
 from wardgrid.llm.html_blocks import featured_blocks
+from wardgrid.operators.staging import stage
 
 # In a labelled page, each block of the main text starts with this sign.
 MAIN_MARK = "¶"
@@ -30,31 +32,50 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block becomes one space. A page that
     is null, empty or has no main block gives the empty text, and repeated rows give the same.
-    Without a `tree`, one is trained on the labelled pages that come with the library.
+    Without a `tree`, one is trained on the `example_pages`.
+
+    Counts cannot tell a notice from the article if it is a paragraph among the article's own, and
+    they can take a long comment or side column for the article of a page that has a short one.
     """
     tree = tree or train_block_tree(labelled_blocks(example_pages(pages.sparkSession)))
     rules = tree.toDebugString.splitlines()[1:]
-    main = F.filter("blocks", lambda block: _decision(iter(rules), block.features))
+    main = F.expr(f"filter(blocks, block -> {_decision(iter(rules))})")
     return unwrap(wrap(pages, blocks=_blocks(pages)), text=F.array_join(main.text, "\n\n"))
 
 
-def example_pages(spark: SparkSession) -> DataFrame:
-    """A few labelled pages in common layouts, as a table with the column `html`."""
-    source = files("wardgrid.llm").joinpath("labelled_pages.toml").read_text(encoding="utf-8")
-    pages = pa.table({"html": list(tomllib.loads(source).values())})
+def example_pages(spark: SparkSession, count: int = 2000, seed: int = 3) -> DataFrame:
+    """Labelled pages in common layouts, as a table with the column `html`."""
+    source = files("wardgrid.llm").joinpath("page_layouts.toml").read_text(encoding="utf-8")
+    outlines, chance = tomllib.loads(source), random.Random(seed)
+    pages = pa.table({"html": [_filled("page", outlines, chance) for _ in range(count)]})
     return spark.createDataFrame(pages).coalesce(1)
 
 
+def _filled(name: str, outlines: dict[str, list[str]], chance: random.Random) -> str:
+    """An outline with its parts, repeats and numbers of words drawn, low numbers more often."""
+
+    def repeat(text: str, least: str, most: str) -> str:
+        low, high = int(least) + 1, int(most) + 2
+        return text * (int(low * (high / low) ** chance.random()) - 1)
+
+    html = chance.choice(outlines[name])
+    html = re.sub(r"\[(.*?)\](\d+)-(\d+)", lambda found: repeat(*found.groups()), html)
+    html = re.sub(r"\{(\d+)-(\d+)\}", lambda found: repeat("word ", *found.groups()), html)
+    return re.sub(r"\$(\w+)", lambda found: _filled(found[1], outlines, chance), html)
+
+
 def labelled_blocks(pages: DataFrame) -> DataFrame:
     """The `text`, `features` and `label` of all blocks of pages whose main blocks are marked."""
     blocks = pages.select(_blocks(pages).alias("blocks")).select(F.inline("blocks"))
     return blocks.withColumn("label", F.col("text").startswith(MAIN_MARK).cast("double"))
 
 
-def train_block_tree(blocks: DataFrame, max_depth: int = 8) -> DecisionTreeClassificationModel:
-    """Fit the tree that tells main blocks from the rest."""
-    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, impurity="entropy", seed=0)
-    return learner.fit(blocks.select("label", array_to_vector("features").alias("features")))
+def train_block_tree(blocks: DataFrame, max_depth: int = 14) -> DecisionTreeClassificationModel:
+    """Fit the tree that tells main blocks from the rest. A leaf has at least one in 5,000."""
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, maxBins=128, minWeightFractionPerNode=0.0002, impurity="entropy", seed=0
+    )
+    return learner.fit(stage(blocks.select("label", array_to_vector("features").alias("features"))))
 
 
 def _blocks(pages: DataFrame) -> Column:
@@ -68,13 +89,12 @@ def _blocks(pages: DataFrame) -> Column:
     return segment(whole_text("html"))
 
 
-def _decision(rules: Iterator[str], features: Column) -> Column:
-    """The subtree that starts at the next line of a model's description, as a condition."""
+def _decision(rules: Iterator[str]) -> str:
+    """The subtree that starts at the next line of a model's description, as SQL on a `block`."""
     rule = next(rules).strip()
     if leaf := re.fullmatch(r"Predict: (.+)", rule):
-        return F.lit(float(leaf[1]) == 1)
+        return str(float(leaf[1]) == 1)
     feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (.+)\)", rule).groups()
-    low = _decision(rules, features)
+    low = _decision(rules)
     next(rules)
-    high = _decision(rules, features)
-    return F.when(features[int(feature)] <= float(threshold), low).otherwise(high)
+    return f"if(block.features[{feature}] <= {threshold}D, {low}, {_decision(rules)})"
