@@ -56,7 +56,8 @@ def test_cross_entropies_are_those_of_plain_models(spark, examples, model):
 
     def entropy(name, text):
         grams = plain[name].grams(characters(text))
-        return -fmean(math.log(plain[name].probability(g, lambda _: 1 / CODE_POINTS)) for g in grams)
+        chances = (plain[name].probability(gram, lambda _: 1 / CODE_POINTS) for gram in grams)
+        return -fmean(map(math.log, chances))
 
     rng = random.Random(1)
     texts = [made_text(rng, name, n) for name in SYLLABLES for n in (1, 5, 60)] + ["漢 mi", "x"]

@@ -65,7 +65,8 @@ def test_odd_rows(spark):
 
 
 def test_only_a_returned_score_must_fit_64_bits(spark):
-    rows = [(1, [2**40, 2**40, 1]), (2, [2**40, -(2**40), 7]), (3, [-(2**40), 0, 0]), (4, [0, 0, 8])]
+    rows = [(1, [2**40, 2**40, 1]), (2, [2**40, -(2**40), 7])]
+    rows += [(3, [-(2**40), 0, 0]), (4, [0, 0, 8])]
     vectors = spark.createDataFrame(rows, SCHEMA)
     first = vectors.where("vec_id = 1")
     assert rows_of(top_inner_products(first, vectors, 2)) == [(1, 1, 4, 8), (1, 2, 2, 7)]

@@ -136,7 +136,8 @@ class CodedBlock:
 
     def _exact_type(self, centroids: np.ndarray) -> type:
         """64-bit numbers if even the block's inertia must fit them, and else Python's own."""
-        ends = [0, *(int(end(each)) for each in (self.values, centroids) for end in (np.min, np.max))]
+        arrays = self.values, centroids
+        ends = [0, *(int(end(each)) for each in arrays for end in (np.min, np.max))]
         return np.int64 if (max(ends) - min(ends)) ** 2 * self.codes.size <= LONGEST else object
 
 

@@ -31,7 +31,7 @@ from wardgrid.session import task_count
 OPEN, SPEAK, CLOSE = CONTROL_STRINGS = "<turn>", "<text>", "</turn>"
 TRAINED_ROLE = "assistant"
 # How byte-level vocabularies in the tiktoken format split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"
 # The pattern cannot step back through a very long run of white space, unless the text ends with it.
 # All but the last character of a run are one piece anyway, so a text can be cut there unchanged.
 LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{64,}")

@@ -174,5 +174,6 @@ class _Segmenter(HTMLParser):
         if words := "".join(self._parts).split():
             element, linked = self._open[-1], min(self._linked_words, len(words))
             level = HEADING_LEVELS.get(element.block_tag, 0)
-            self._blocks.append(Block(" ".join(words), len(words), linked, element.container, level))
+            counts = len(words), linked
+            self._blocks.append(Block(" ".join(words), *counts, element.container, level))
         self._parts, self._linked_words = [], 0

@@ -145,7 +145,7 @@ class Models:
     def fit(cls, examples: DataFrame, labels: int, design: Design) -> "Models":
         """Count every whole `text` of `examples` for its `label`, a number below `labels`."""
         if design.order < 2 or design.discount <= 0:
-            raise ValueError(f"Cannot discount n-grams of order {design.order} by {design.discount}")
+            raise ValueError(f"Cannot discount {design.order}-grams by {design.discount}")
         spark = examples.sparkSession
         use_small_batches(spark)
         entries, measured = observe(
@@ -175,7 +175,8 @@ class Models:
             if not left_out:
                 return scores_of(texts, arrays.value)
             rows = enumerate(labels.to_pylist())
-            return pa.concat_arrays([scores_of(texts[n : n + 1], arrays.value, at) for n, at in rows])
+            found = [scores_of(texts[n : n + 1], arrays.value, label) for n, label in rows]
+            return pa.concat_arrays(found)
 
         return wrap(docs, scores=scores(whole_text(), own))
 

@@ -96,7 +96,7 @@ def part_pairs(postings: DataFrame, ratio: Fraction) -> DataFrame:
 
     `a_part` is one that seeks, and `share` the greatest among the postings in which they met.
     """
-    differing = [f"(a.all_{name} & ~b.any_{name}) | (b.all_{name} & ~a.any_{name})" for name in BITS]
+    differing = [f"(a.all_{n} & ~b.any_{n}) | (b.all_{n} & ~a.any_{n})" for n in BITS]
     # Two postings with the same previous shingle have met there.
     once = F.expr("""
         (a.size < b.size OR a.size = b.size AND a.part < b.part)
@@ -136,7 +136,7 @@ def _smaller_and_larger(postings: DataFrame, ratio: Fraction) -> tuple[DataFrame
 def _tiled_join(a: DataFrame, b: DataFrame) -> DataFrame:
     """Join on `MEETING`. The rows of a crowded one are cut up, and each two pieces meet apart."""
     sides = a.select(*MEETING, F.lit("a").alias("side")).union(b.select(*MEETING, F.lit("b")))
-    counts = (_pieces(a, F.count_if(F.col("side") == name)).alias(f"{name}_pieces") for name in "ab")
+    counts = (_pieces(a, F.count_if(F.col("side") == own)).alias(f"{own}_pieces") for own in "ab")
     crowded = measure(sides.groupBy(*MEETING).agg(*counts).where("a_pieces > 1 OR b_pieces > 1"))
     tile = [*MEETING, "a_piece", "b_piece"]
 

@@ -55,7 +55,7 @@ def group_spellings(
     Null words and other columns are ignored, and no rows give no rows.
     """
     if dominance <= 1:
-        raise ValueError(f"A form must be commoner than its variant, not {dominance} times as common")
+        raise ValueError(f"A form must be commoner than its variant, not {dominance} times it")
     counted = occurrences.where(F.length("word") >= min_length).groupBy("word").count()
     words = save(counted.where(F.col("count") >= min_count).toDF("word", "n"))
     pairs = near_words(words)
