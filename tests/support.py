@@ -63,7 +63,7 @@ def executed(rows: DataFrame, name: str, about: str = "") -> list[Step]:
             children = [node.plan() if kind.endswith("QueryStage") else node.executedPlan()]
         if kind.startswith(name) and about in (text := node.verboseStringWithOperatorId()):
             counts = (metrics.get(key) for key in ("numOutputRows", "numFiles"))
-            yield Step(text, above, *(each.get().value() if each.isDefined() else 0 for each in counts))
+            yield Step(text, above, *(n.get().value() if n.isDefined() else 0 for n in counts))
         for child in children:
             yield from steps(child, (*above, kind))
 

@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TINY_LIMITS, assert_same, rows_of, settings
-from wardgrid.models import growing
+from tests.support import TINY_LIMITS, assert_same, executed, rows_of, settings
+from wardgrid.models import ensembles, growing
 from wardgrid.models.bins import BINS, cut_points
 from wardgrid.models.ensembles import fit_ensembles, predict
 from wardgrid.models.growing import best_splits
@@ -109,12 +109,29 @@ def test_only_groups_in_several_shards_shuffle_their_histograms(spark, monkeypat
     task = examples(spark, 600, 1), ["g"], ["a", "b"], "label", [replace(BOOSTED, trees=3), FOREST]
     whole = fit_ensembles(*task, seed=1)
     assert shuffled and not any(shuffled)
-    # The group in which nothing varies has one pattern, and so still one shard.
+    # The group in which nothing varies has one pattern a turn, and so still one shard.
     with settings(spark, {GROUP_ROWS.key: 100}):
         assert_same(whole, fit_ensembles(*task, seed=1))
     assert shuffled[-1]
 
 
+def test_every_pattern_is_learnt_and_a_batch_reads_only_its_own_shards(spark, monkeypatch):
+    grow, batches = ensembles.grow, []
+    monkeypatch.setattr(ensembles, "grow", lambda *task: batches.append(task) or grow(*task))
+    monkeypatch.setattr(ensembles, "GROUPS_AT_ONCE", 20)
+    # In each of 40 groups, one of 25 values is so large that nearly all variance is its own.
+    value = F.expr("double(if(id % 25 = 0, 500 + id div 1000, id % 25))")
+    rows = spark.range(40_000).select("id", F.expr("id div 1000 AS g"), value.alias("a"))
+    rows = rows.withColumn("label", F.col("a"))
+    trees = fit_ensembles(rows, ["g"], ["a"], "label", [replace(BOOSTED, trees=8)], seed=1)
+    scored = predict(rows, trees.withColumn("output", F.lit("p")), ["g"], ["id"], ["a"], ["p"])
+    r2 = [row.r2 for row in regression_metrics(scored, ["g"], "label", "p").collect()]
+    assert len(r2) == 40 and min(r2) > 0.95
+    assert len(batches) == 2
+    for shards, own, *_ in batches:
+        assert [scan.rows for scan in executed(shards.select("group"), "Scan")] == [len(own)]
+
+
 def test_one_extreme_value_leaves_the_other_bins_as_fine(spark):
     values = spark.range(1_000).selectExpr("1 AS g", "1 AS row_cnt", "if(id > 0, id - 500, 1e30) a")
     (cuts,) = cut_points(values, ["g"], ["a"]).first().cuts

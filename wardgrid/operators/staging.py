@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardgrid.functions.columns import aliased
-from wardgrid.session import shared_folder
+from wardgrid.session import scratch_folder, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,3 +51,13 @@ def stage_measured(
 def stage(rows: DataFrame, label: str | None = None) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
     return stage_measured(rows, label)[0]
+
+
+def stage_parts(rows: DataFrame, part: Column, count: int) -> list[DataFrame]:
+    """Stage the rows whose `part` is 0, 1, ... in one pass, so that each part is read alone."""
+    if count <= 1:
+        return [stage(rows) for _ in range(count)]
+    parted, folder = rows.withColumn("_part", part), scratch_folder(rows.sparkSession)
+    parted.write.partitionBy("_part").parquet(folder)
+    stored = rows.sparkSession.read.schema(parted.schema).parquet(folder)
+    return [stored.where(F.col("_part") == number).drop("_part") for number in range(count)]

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "4m",
 }
+# The most steps of one call that run side by side.
+STEPS_AT_ONCE = 16
 
 _folder_lock = threading.Lock()
 
@@ -94,6 +96,6 @@ def task_count(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
