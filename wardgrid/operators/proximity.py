@@ -53,7 +53,9 @@ def count_within(
     )
 
 
-def count_near_pairs(points: DataFrame, keys: Sequence[str], reaches: Mapping[str, int]) -> DataFrame:
+def count_near_pairs(
+    points: DataFrame, keys: Sequence[str], reaches: Mapping[str, int]
+) -> DataFrame:
     """The unordered `pairs` of items that share their `keys`, by their distance along each axis.
 
     A row stands for `count` items. `reaches` names the whole-number axes, each with the greatest
@@ -62,7 +64,8 @@ def count_near_pairs(points: DataFrame, keys: Sequence[str], reaches: Mapping[st
     """
     homes = visits = points.groupBy(*keys, *reaches).agg(F.sum("count").alias("count"))
     for axis, reach in reaches.items():
-        low, own, high = (F.floor((F.col(axis) + by) / (2 * reach + 1)) for by in (-reach, 0, reach))
+        side = 2 * reach + 1
+        low, own, high = (F.floor((F.col(axis) + step) / side) for step in (-reach, 0, reach))
         homes = homes.withColumn(f"{axis}_box", own)
         visits = visits.withColumn(f"{axis}_box", F.explode(F.sequence(low, high)))
     a, b = (F.struct(*(f"{side}.{axis}" for axis in reaches)) for side in "ab")

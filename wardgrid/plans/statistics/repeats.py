@@ -1,7 +1,7 @@
 """Whether emergency calls come close to each other in place and time more often than by chance.
 
 This is Knox's test, and the evidence for spreading hazard to nearby cells and hours. Only the near
-pairs are ever counted, between cell-hours and not between calls. The far ones follow by subtraction.
+pairs are counted, between cell-hours and not between calls. The far ones follow by subtraction.
 """
 
 from functools import reduce
@@ -47,12 +47,13 @@ def report_near_repeats(spark: SparkSession, data: Data) -> DataFrame:
     def pairs_by(*keys: str) -> Column:
         return F.sum("pair_cnt").over(Window.partitionBy("gu_cd", *keys)).cast("double")
 
+    by_chance = F.try_divide(pairs_by("ring") * pairs_by("hour_gap"), pairs_by())
     return (
         reduce(DataFrame.unionByName, changes)
         .repartition("gu_cd")
         .groupBy("gu_cd", "ring", "hour_gap")
         .agg(F.sum("pairs").alias("pair_cnt"))
-        .withColumn("expected_cnt", F.try_divide(pairs_by("ring") * pairs_by("hour_gap"), pairs_by()))
+        .withColumn("expected_cnt", by_chance)
         .where("expected_cnt IS NOT NULL")
         .withColumn("pair_ratio", F.try_divide("pair_cnt", "expected_cnt"))
     )
