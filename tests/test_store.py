@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frame, rows_of
+from tests.support import assert_same, executed, frame, rows_of
 from wardgrid.jobs import population
 from wardgrid.jobs.context import Run, publish_day
 from wardgrid.jobs.exchange import expire_marts
@@ -178,16 +178,17 @@ def test_accepted_and_quarantined_reports_are_exactly_the_input(spark, town, sto
 def test_a_backfill_resumes_and_a_reload_touches_one_unit(spark, town, store):
     history = population.HISTORY_OF[FLOATING_POP]
     population.backfill_population(spark, town, store, most_units=5)
-    early_files, early_units = files_of(store, history), store.partitions(history)
+    early_files, early_units = files_of(store, history.table), history.units(store)
     assert len(early_units) == 5
     population.backfill_population(spark, town, store)
-    all_files = files_of(store, history)
+    all_files = files_of(store, history.table)
     assert early_files < all_files
 
-    population.load_units(spark, town, store, FLOATING_POP, [min(early_units)])
-    assert len(all_files ^ files_of(store, history)) == 2
-    for feed, table in population.HISTORY_OF.items():
-        assert_same(store.read(table).select(feed.columns), read(spark, town, feed), tolerance=0)
+    history.replace_units(store, town, [min(early_units)])
+    assert len(all_files ^ files_of(store, history.table)) == 2
+    for feed, mirror in population.HISTORY_OF.items():
+        stored = store.read(mirror.table).select(feed.columns)
+        assert_same(stored, read(spark, town, feed), tolerance=0)
 
 
 def test_a_month_counts_once_however_it_is_offered(spark, store):
@@ -248,5 +249,5 @@ def test_jobs_read_current_units_from_the_history_and_others_from_the_source(spa
     assert_same(rows.drop("fpop_co"), direct.drop("fpop_co"))
     stored = rows.where("fpop_co = -1").select(F.substring("stdr_de", 1, 6)).distinct()
     assert rows_of(stored) == [("202205",)]
-    pruned = rows._jdf.queryExecution().sparkPlan().collectLeaves().head().partitionFilters()
-    assert "202205" in pruned.toString() and "gu10001" in pruned.toString()
+    (scan,) = executed(rows, "Scan parquet", "floating_pop_history")
+    assert "202205" in scan.text and scan.files == 1

@@ -4,10 +4,12 @@ All times are local clock times. They are handled as dates and whole numbers, ne
 timestamps, so no result depends on the time zone of the session.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardgrid.functions.columns import ColumnOrName, as_column
+from wardgrid.functions.columns import ColumnOrName, any_of, as_column
 from wardgrid.functions.periods import Period, parse_day
 
 HOURS = 24
@@ -50,9 +52,13 @@ def month_of(day: ColumnOrName) -> Column:
     return F.substring(day, 1, 6)
 
 
-def in_months(day: ColumnOrName, months: list[str]) -> Column:
-    """Whether a day lies in one of the two-digit months, of any year."""
-    return F.substring(day, 5, 2).isin(months)
+def on_dates(day: ColumnOrName, dates: Collection[str]) -> Column:
+    """Whether a day of any year lies in one of some months (MM) or is one of some dates (MMdd).
+
+    The exact test cannot reach a Parquet or JDBC scan, so a wider one that can comes with it.
+    """
+    exact = any_of(F.substring(day, 5, len(date)) == date for date in dates)
+    return any_of(map(as_column(day).contains, dates)) & exact
 
 
 def weekday(day: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardgrid.functions.periods import check_day, shift
 from wardgrid.jobs.population import through_history
+from wardgrid.jobs.reports import through_calendar
 from wardgrid.operators.rollup import DISTRICT, NEIGHBOURHOOD
 from wardgrid.operators.staging import stage
 from wardgrid.session import concurrently
@@ -114,7 +115,8 @@ class Run:
         }
         if opened.has(CAMERA_COUNTS):
             stored[GRID_CELLS.name] = _with_camera_counts(read(spark, sources, GRID_CELLS), opened)
-        return cls(spark, through_history(sources, opened).with_frames(**stored), run_day, opened)
+        sources = through_calendar(through_history(sources, opened), opened)
+        return cls(spark, sources.with_frames(**stored), run_day, opened)
 
     def require(self, *tables: Table, own: bool = False) -> None:
         """Raise MissingInput if one of the sources is empty.

@@ -1,9 +1,8 @@
 """Loading the population history, and keeping a profile of it current."""
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,28 +11,31 @@ from pyspark.sql import functions as F
 from wardgrid.functions.periods import Period, check_month
 from wardgrid.functions.times import month_of, weekday
 from wardgrid.operators.lookback import in_any
+from wardgrid.session import concurrently
 from wardgrid.sources.deliveries import RunningTable
+from wardgrid.sources.files import from_files
+from wardgrid.sources.mirrors import Mirror
 from wardgrid.sources.reading import Data, Sources, read
-from wardgrid.sources.store import Partition, Store, StoreLike
+from wardgrid.sources.serving import through_mirrors
+from wardgrid.sources.store import Store, StoreLike
 from wardgrid.sources.tables import FLOATING_POP, WOMEN_POP, Table
 
 log = logging.getLogger(__name__)
 
 # A load unit is one month of one district. `district` also names rows whose code is missing.
-UNIT = ("stdr_ym", "district")
+UNIT = {"stdr_ym": "left(stdr_de, 6)", "district": "coalesce('gu' || gu_cd, 'none')"}
+# A delivery is named after its months, and that name must fit the name of a folder.
+MONTHS_PER_DELIVERY = 24
+
+
+def _in_months(months: Collection[str]) -> Column:
+    return in_any([_days_of(month, month) for month in sorted(months)])
+
+
 HISTORY_OF = {
-    feed: Table(
-        f"{feed.name}_history",
-        f"{feed.ddl}, stdr_ym string, district string",
-        area="gu_cd",
-        partition_by=UNIT,
-    )
+    feed: Mirror(f"{feed.name}_history", feed, UNIT, tuple(UNIT), _in_months)
     for feed in (FLOATING_POP, WOMEN_POP)
 }
-# Units written by one Spark job, and so the most work that a stop can lose.
-UNITS_PER_WRITE = 2_000
-# A delivery is named after its months, and that name must fit the name of a folder.
-MONTHS_PER_DELIVERY = 24
 
 
 def backfill_population(
@@ -42,71 +44,63 @@ def backfill_population(
     """Copy both population feeds into tables split by month and district.
 
     A unit appears in the catalog only once it is written whole, and is skipped from then on.
-    `most_units` ends the call early, to spread a long load over several nights.
+    `most_units` ends the call early, to spread a long load over several nights. Once a feed is
+    complete, the files that it came from are recorded as loaded.
     """
     store = Store.open(spark, store)
     for feed, history in HISTORY_OF.items():
         if most_units == 0:
             break
-        units = _with_unit(read(spark, data, feed)).select(*UNIT).distinct().collect()
-        missing = sorted(set(map(tuple, units)) - store.partitions(history))[:most_units]
-        for some in batched(missing, UNITS_PER_WRITE):
-            load_units(spark, data, store, feed, some)
-        log.info("%s: loaded %d of %d units", feed.name, len(missing), len(units))
+        units = history.source_rows(spark, data).select(*UNIT).distinct().collect()
+        missing = sorted(set(map(tuple, units)) - history.units(store))
+        taken = missing[:most_units]
+        history.replace_units(store, data, taken)
+        if taken == missing:
+            history.adopt(store, data)
+        log.info("%s: loaded %d of %d units", feed.name, len(taken), len(units))
         if most_units is not None:
-            most_units -= len(missing)
+            most_units -= len(taken)
     return store
 
 
-def load_units(
-    spark: SparkSession, data: Data, store: Store, feed: Table, units: Collection[Partition]
-) -> None:
-    """Load the given units of a feed, replacing what the store has of them."""
-    months = [month for month, _ in units]
-    rows = read(spark, data, feed).where(_days_of(min(months), max(months)).holds())
-    wanted = F.concat_ws("/", *UNIT).isin(["/".join(unit) for unit in units])
-    store.replace(HISTORY_OF[feed], _with_unit(rows).where(wanted))
-
-
-def through_history(data: Data, store: Store) -> Sources:
-    """The sources, with the windows of each loaded feed served from its history in the store."""
-    sources = Sources.of(data)
-    copies = {
-        feed.name: partial(_history_rows, store, feed)
-        for feed, history in HISTORY_OF.items()
-        if feed.name not in sources.frames and store.has(history)
-    }
-    return replace(sources, copies={**sources.copies, **copies})
+def load_population(spark: SparkSession, data: Data, store: Store) -> dict[Table, Sequence[int]]:
+    """Bring both population histories up to date, reading only new and replaced files.
 
-
-def _history_rows(
-    store: Store, feed: Table, sources: Sources, periods: Sequence[Period]
-) -> DataFrame:
-    """The units that the periods touch: from the store, unless rows have come since their load.
-
-    A feed only grows, so a unit is current if it has as many rows as the source. Counting these
-    reads nothing but the day and district of the source's rows in those months.
+    The rows of a file that was replaced or removed leave the store. A feed that does not come in
+    files has those units copied anew whose counts differ. Returns each feed's files that were read.
     """
-    months = sorted({day[:6] for period in periods for day in period.days()})
-    source = _with_unit(read(store.spark, sources, feed))
-    stored = store.read(HISTORY_OF[feed]).where(F.col("stdr_ym").isin(months))
-    if sources.districts is not None:
-        stored = stored.where(F.col("district").isin([f"gu{code}" for code in sources.districts]))
-    arrived = source.where(_in_months(months)).select(*UNIT, F.lit(1).alias("rows"))
-    balance = arrived.union(stored.select(*UNIT, F.lit(-1))).groupBy(*UNIT).sum("rows")
-    units = balance.where(F.col("sum(rows)") != 0).select(*UNIT).collect()
-    outdated = F.concat_ws("/", *UNIT).isin(["/".join(unit) for unit in units])
-    current = source.where(_in_months({month for month, _ in units}) & outdated)
-    return stored.where(~outdated).unionByName(current).select(feed.columns)
+    loads = (partial(history.update, store, data) for history in HISTORY_OF.values())
+    return dict(zip(HISTORY_OF, concurrently(spark, *loads)))
 
 
-def _in_months(months: Collection[str]) -> Column:
-    return in_any([_days_of(month, month) for month in sorted(months)])
+def stored_population(store: Store) -> DataFrame:
+    """The rows of both histories, with their `source_table` and either count as `people`."""
+    feeds = (
+        store.read(history.table)
+        .withColumnRenamed(feed.columns[-1], "people")
+        .withColumn("source_table", F.lit(feed.name))
+        for feed, history in HISTORY_OF.items()
+    )
+    return reduce(DataFrame.unionByName, feeds)
+
+
+def load_totals(store: Store, files_read: Mapping[Table, Sequence[int]]) -> DataFrame:
+    """Control totals for every unit after a load, and how many of its rows that load has read."""
+    loaded = from_files([each for files in files_read.values() for each in files])
+    return (
+        stored_population(store)
+        .groupBy("source_table", "gu_cd", "stdr_ym")
+        .agg(
+            F.count("*").alias("row_cnt"),
+            F.count_if(loaded).alias("loaded_rows"),
+            F.sum("people").alias("people_sum"),
+        )
+    )
 
 
-def _with_unit(rows: DataFrame) -> DataFrame:
-    district = F.coalesce(F.concat(F.lit("gu"), "gu_cd"), F.lit("none"))
-    return rows.withColumns({"stdr_ym": month_of("stdr_de"), "district": district})
+def through_history(data: Data, store: Store) -> Sources:
+    """The sources, with the windows of each loaded feed served from its history in the store."""
+    return through_mirrors(data, store, HISTORY_OF.values())
 
 
 def _days_of(first_month: str, last_month: str) -> Period:

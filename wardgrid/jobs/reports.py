@@ -1,12 +1,21 @@
-"""Loading emergency reports: sorting out unusable ones, and keeping each one's newest version."""
+"""Loading emergency reports: checking them, keeping newest versions, and storing them by date."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardgrid.functions.codes import is_urgent
+from wardgrid.functions.periods import RUN_DAY, training_window
+from wardgrid.functions.times import on_dates
+from wardgrid.plans.cameras.factors import report_months
 from wardgrid.plans.quality.reports import checked_reports
 from wardgrid.session import concurrently
 from wardgrid.sources.logs import Log
-from wardgrid.sources.reading import Data, read
+from wardgrid.sources.mirrors import Mirror
+from wardgrid.sources.reading import Data, Sources, read, read_calendar
+from wardgrid.sources.serving import through_mirrors
 from wardgrid.sources.store import Store, StoreLike
 from wardgrid.sources.tables import POLICE_REPORTS, Table
 
@@ -82,3 +91,67 @@ def report_upsert(spark: SparkSession, data: Data, store: StoreLike = None) -> D
         arrivals = reports.where((F.col("load_ts") >= start) & (F.col("load_ts") < end))
         upsert_reports(store, arrivals, f"{latest:%Y%m%d%H%M%S}-{row_cnt}")
     return current_reports(store)
+
+
+# The month of reports whose day names none.
+NO_MONTH = "none"
+
+
+def _in_months(months: Collection[str]) -> Column:
+    return F.lit(True) if NO_MONTH in months else on_dates("rcp_de", months)
+
+
+# Split by the month of the year, and sorted within its files by the day of the year.
+REPORT_CALENDAR = Mirror(
+    "report_calendar",
+    POLICE_REPORTS,
+    derived={
+        "month": f"nvl(regexp_substr(substr(rcp_de, 5, 2), '0[1-9]|1[0-2]'), '{NO_MONTH}')",
+        "month_day": "substr(rcp_de, 5, 4)",
+    },
+    unit=("month",),
+    in_months=_in_months,
+)
+
+
+def load_report_calendar(spark: SparkSession, data: Data, store: StoreLike = None) -> Store:
+    """Keep all reports stored by their date in the year, adding those that have come since.
+
+    Rows are stored as they are, repeats and malformed days included. A file that was loaded before
+    is not read again. Jobs on the same store then read only their own months or day of all years.
+    """
+    store = Store.open(spark, store)
+    REPORT_CALENDAR.update(store, data)
+    return store
+
+
+def through_calendar(data: Data, store: Store) -> Sources:
+    """The sources, with the reports of given months or dates served from the store's calendar."""
+    return through_mirrors(data, store, [REPORT_CALENDAR])
+
+
+def calendar_totals(
+    spark: SparkSession, data: Data, store: Store, run_day: str = RUN_DAY
+) -> DataFrame:
+    """Control totals per district and day of what each job reads of the calendar, and of it all."""
+    sources = through_calendar(data, store)
+
+    def on(*dates: str) -> DataFrame:
+        return read_calendar(spark, sources, POLICE_REPORTS, dates)
+
+    reads = {
+        "hazard": on(*training_window(run_day).months()).where("length(rcp_de) = 8"),
+        "camera": on(*report_months(run_day)).where("length(rcp_de) = 8"),
+        "statistics": on(run_day[4:]),
+        "all": store.read(REPORT_CALENDAR.table).select(POLICE_REPORTS.columns),
+    }
+    named = (rows.withColumn("read_name", F.lit(name)) for name, rows in reads.items())
+    return (
+        reduce(DataFrame.union, named)
+        .groupBy("read_name", "gu_cd", "rcp_de")
+        .agg(
+            F.count("*").alias("row_cnt"),
+            F.count_distinct("rcp_no").alias("report_cnt"),
+            F.count_if(is_urgent()).alias("urgent_cnt"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Falling back to the same days of an earlier year where recent data has not been delivered."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardgrid.functions.columns import any_of
 from wardgrid.functions.periods import Period, shift
-from wardgrid.operators.joins import attach
+from wardgrid.operators.joins import attach, measure
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,20 @@ def year_offset(periods: Sequence[Period], day: str = "stdr_de") -> Column:
     return F.coalesce(*(F.when(period.holds(day), index) for index, period in enumerate(periods)))
 
 
-def latest_available(rows: DataFrame, keys: Sequence[str], periods: Sequence[Period]) -> DataFrame:
-    """Each group's rows in the first of `periods` in which it has any, with its `year_offset`.
+def latest_available(
+    days: DataFrame, keys: Sequence[str], periods: Sequence[Period]
+) -> Callable[[DataFrame], DataFrame]:
+    """Find for each group the first of `periods` in which it has any of the `days`.
 
-    All groups and years are probed by one aggregate over the key and day columns alone.
+    All groups and years are probed by one aggregate. The result takes rows of these periods, and
+    keeps those that lie in their group's own, with its `year_offset`.
     """
-    dated = rows.where(in_any(periods))
     last_day = F.max(F.col("stdr_de").cast("int")).cast("string").alias("stdr_de")
-    chosen = (
-        dated.groupBy(*keys)
+    chosen = measure(
+        days.where(in_any(periods))
+        .groupBy(*keys)
         .agg(last_day)
         .select(*keys, year_offset(periods).alias("year_offset"))
         .withColumn("_first", F.get(F.lit([period.first for period in periods]), "year_offset"))
     )
-    return attach(dated, chosen, keys).where("stdr_de >= _first").drop("_first")
+    return lambda rows: attach(rows, chosen, keys).where("stdr_de >= _first").drop("_first")

@@ -15,7 +15,7 @@ from wardgrid.operators.joins import attach
 from wardgrid.operators.lookback import Lookback, latest_available, year_offset
 from wardgrid.operators.staging import stage
 from wardgrid.session import concurrently
-from wardgrid.sources.reading import Data, read_cells, read_periods
+from wardgrid.sources.reading import Data, Sources, read_cells, read_days, read_periods
 from wardgrid.sources.tables import FLOATING_POP, WOMEN_POP, Table
 
 WOMEN_LABELS = Lookback("women_labels", first=(1, 0))
@@ -33,13 +33,19 @@ FEEDS = {
 
 
 def window_rows(spark: SparkSession, data: Data, window: Lookback, run_day: str) -> DataFrame:
-    """Each district's rows of the window, with the `year_offset` at which it has them."""
-    periods = window.periods(run_day)
-    return latest_available(read_periods(spark, data, FEEDS[window], periods), ["gu_cd"], periods)
+    """Each district's rows of the window, with the `year_offset` at which it has them.
+
+    Of a stored feed, only the months of that year are read for the district.
+    """
+    feed, periods = FEEDS[window], window.periods(run_day)
+    in_own_year = latest_available(read_days(spark, data, feed, periods), ["gu_cd"], periods)
+    return read_periods(spark, data, feed, periods, in_own_year)
 
 
 def window_cells(spark: SparkSession, data: Data, window: Lookback, run_day: str) -> DataFrame:
     """The distinct `grid_id` and `gu_cd` of a window's rows, from a single scan of its feed."""
+    if FEEDS[window].name in Sources.of(data).copies:
+        return window_rows(spark, data, window, run_day).select("gu_cd", "grid_id").distinct()
     periods = window.periods(run_day)
     rows = read_periods(spark, data, FEEDS[window], periods)
     cells = stage(rows.groupBy("grid_id", "gu_cd").agg(F.min(year_offset(periods)).alias("year")))

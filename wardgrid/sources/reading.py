@@ -1,17 +1,18 @@
 """Reading the source tables with their declared schemas."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from os import PathLike
+from typing import Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.functions.codes import check_district, district_of
 from wardgrid.functions.columns import any_of
 from wardgrid.functions.periods import Period
-from wardgrid.functions.times import hour_number, real_date, real_hour
+from wardgrid.functions.times import hour_number, on_dates, real_date, real_hour
 from wardgrid.session import concurrently
 from wardgrid.sources.database import Database
 from wardgrid.sources.tables import GRID_CELLS, SAFETY_MART, Table
@@ -27,6 +28,18 @@ class UnknownDistrict(MissingInput, ValueError):
 
 # One district's code, the codes of several, or None for all.
 Districts = str | tuple[str, ...] | None
+# Keeps some rows of a frame, by their day and district alone.
+Choice = Callable[[DataFrame], DataFrame]
+
+
+class Copy(Protocol):
+    """A source table in a form of which some months are cheaper to read."""
+
+    def days(self, sources: "Sources", months: Collection[str]) -> DataFrame:
+        """At least one row for each day and district that has any in these months."""
+
+    def rows(self, sources: "Sources", months: Collection[str], choice: Choice) -> DataFrame:
+        """Rows of these months, among them all that `choice` keeps."""
 
 
 @dataclass(frozen=True)
@@ -40,9 +53,7 @@ class Sources:
     location: str | PathLike | Database | None = None
     district: Districts = None
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
-    copies: Mapping[str, Callable[["Sources", Sequence[Period]], DataFrame]] = field(
-        default_factory=dict
-    )
+    copies: Mapping[str, Copy] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for district in self.districts or ():
@@ -75,27 +86,79 @@ def read(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     elif sources.location is None:
         raise MissingInput(f"No location or frame is given for {table.name}")
     else:
-        rows = _read_files(spark, f"{sources.location}/{table.name}.parquet", table)
+        rows = load_path(spark.read.format("parquet").schema(table.ddl), file_location(data, table))
     return within_district(rows, table, sources.districts)
 
 
+def file_location(data: Data, table: Table) -> str | None:
+    """The path of a source table, unless it comes from a frame or a database."""
+    sources = Sources.of(data)
+    in_files = table.name not in sources.frames and isinstance(sources.location, str | PathLike)
+    return f"{sources.location}/{table.name}.parquet" if in_files else None
+
+
+def load_path(reader: DataFrameReader, path: str | PathLike) -> DataFrame:
+    """Load files. Raises MissingInput if there is no such path."""
+    try:
+        return reader.load(str(path))
+    except AnalysisException as problem:
+        if problem.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInput(f"Nothing is at {path}") from problem
+        raise
+
+
 def read_periods(
+    spark: SparkSession,
+    data: Data,
+    table: Table,
+    periods: Sequence[Period],
+    choice: Choice = lambda rows: rows,
+) -> DataFrame:
+    """The rows of some periods that `choice` keeps. A copy is read only where it has such rows."""
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return choice(_in_periods(rows, table, periods))
+
+    sources = Sources.of(data)
+    if copy := sources.copies.get(table.name):
+        return wanted(copy.rows(sources, _months_of(periods), wanted).select(table.columns))
+    return wanted(read(spark, sources, table))
+
+
+def read_days(
     spark: SparkSession, data: Data, table: Table, periods: Sequence[Period]
 ) -> DataFrame:
-    """A table's rows of some periods, from its copy if it has one."""
+    """The days and districts with rows in some periods, possibly repeated. A copy knows these."""
     sources = Sources.of(data)
     copy = sources.copies.get(table.name)
-    rows = copy(sources, periods) if copy else read(spark, sources, table)
+    days = copy.days(sources, _months_of(periods)) if copy else read(spark, sources, table)
+    return _in_periods(days, table, periods).select(table.day, table.area)
+
+
+def read_calendar(
+    spark: SparkSession, data: Data, table: Table, dates: Collection[str]
+) -> DataFrame:
+    """The rows of all years whose day goes on with one of the `dates`, each MM or MMdd.
+
+    Nothing else about a day is checked. A copy has these characters in its column `month_day`.
+    """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows.where(any_of(map(F.col("month_day").startswith, dates)))
+
+    sources = Sources.of(data)
+    if copy := sources.copies.get(table.name):
+        months = {date[:2] for date in dates}
+        return wanted(copy.rows(sources, months, wanted)).select(table.columns)
+    return read(spark, sources, table).where(on_dates(table.day, dates))
+
+
+def _in_periods(rows: DataFrame, table: Table, periods: Sequence[Period]) -> DataFrame:
     return rows.where(any_of(period.holds(table.day) for period in periods))
 
 
-def _read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    try:
-        return spark.read.schema(table.ddl).parquet(path)
-    except AnalysisException as problem:
-        if problem.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInput(f"No table {table.name} at {path}") from problem
-        raise
+def _months_of(periods: Sequence[Period]) -> set[str]:
+    return {day[:6] for period in periods for day in period.days()}
 
 
 def within_district(rows: DataFrame, table: Table, districts: Sequence[str] | None) -> DataFrame:

@@ -6,7 +6,7 @@ both of which are safe to repeat, and it refuses to touch a table that it did no
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.operators.staging import observe
-from wardgrid.session import scratch_folder
+from wardgrid.session import scratch_folder, task_count
 from wardgrid.sources.tables import Table
 
 # The values of a table's partition columns, as the catalog spells them.
@@ -24,6 +24,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 EMPTY_PARTITION = "__EMPTY__"
 
 OWNER_COMMENT = "Maintained by wardgrid"
+VIEW_COMMENT = "Defined by wardgrid"
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -37,6 +38,8 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+# Statistics can skip only whole row groups and pages, so those of sorted files are kept small.
+CLUSTER_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 1_000}
 # Finished steps are empty partitions, so recording one is a single change to the catalog.
 PROGRESS = Table("progress", "note string, task string, step string", partition_by=("task", "step"))
 
@@ -73,6 +76,10 @@ class Store:
     def has(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
+    def is_view(self, table: Table) -> bool:
+        """Whether the name belongs to a view that was defined here."""
+        return self.has(table) and self._comment(table) == VIEW_COMMENT
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, empty if it was never written."""
         if not self.has(table):
@@ -97,16 +104,22 @@ class Store:
 
         New files become visible only after all tasks have succeeded. Unless the caller has
         `arranged` the rows over tasks, they are rebalanced, which gives small partitions one file
-        each and splits large ones.
+        each and splits large ones. A bucketed table gets a file per partition and bucket.
         """
-        self._claim(table)
+        self.create(table)
         values = [name for name in table.columns if name not in table.partition_by]
         rows = _respelled(table, table.conform(rows), "", EMPTY_PARTITION)
         rows = rows.select(*values, *table.partition_by)
         partition = F.array_join(F.array(*table.partition_by), "\0", NULL_PARTITION)
+
+        def write(observed: DataFrame) -> None:
+            if table.cluster_by:
+                observed = observed.sortWithinPartitions(*table.partition_by, *table.cluster_by)
+            observed.write.insertInto(self.name(table), overwrite=True)
+
         _, measured = observe(
-            rows if arranged else rows.hint("rebalance", *table.partition_by),
-            lambda observed: observed.write.insertInto(self.name(table), overwrite=True),
+            rows if arranged else self._arranged(table, rows),
+            write,
             label=f"written to {table.name}",
             written=F.collect_set(partition),
         )
@@ -121,7 +134,7 @@ class Store:
     def drop(self, table: Table, partitions: Collection[Partition]) -> None:
         """Delete the rows of the given partitions."""
         if partitions:
-            self._claim(table)
+            self.create(table)
             specs = (_spec(dict(zip(table.partition_by, each))) for each in sorted(partitions))
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {', '.join(specs)}")
 
@@ -131,7 +144,7 @@ class Store:
 
     def finish(self, task: str, step: str) -> None:
         """Record that a step is finished, so that a restart skips it."""
-        self._claim(PROGRESS)
+        self.create(PROGRESS)
         spec = _spec({"task": task, "step": step})
         self.spark.sql(f"ALTER TABLE {self.name(PROGRESS)} ADD IF NOT EXISTS {spec}")
 
@@ -139,19 +152,48 @@ class Store:
         """Withdraw the record of finished steps."""
         self.drop(PROGRESS, {(task, step) for step in steps})
 
-    def _claim(self, table: Table) -> None:
-        """Create the table, or make sure that the existing one was created here."""
+    def create(self, table: Table) -> None:
+        """Create the table, or make sure that the existing one was created here.
+
+        A bucketed table keeps as many buckets as the session that creates it has tasks.
+        """
         name = self.name(table)
         if not self.has(table):
             options = {"partitionOverwriteMode": "dynamic", **FORMAT_OPTIONS[table.format]}
-            listed = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
+            options |= CLUSTER_OPTIONS if table.cluster_by else {}
+            listed = ", ".join(f"{_literal(key)} {_literal(each)}" for key, each in options.items())
+            key, count = table.bucket_by, task_count(self.spark)
+            buckets = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS" if key else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING {table.format}"
-                f" OPTIONS ({listed}) PARTITIONED BY ({', '.join(table.partition_by)})"
+                f" OPTIONS ({listed}) PARTITIONED BY ({', '.join(table.partition_by)}) {buckets}"
                 f" COMMENT {_literal(OWNER_COMMENT)}"
             )
-        if self.spark.catalog.getTable(name).description != OWNER_COMMENT:
-            raise PermissionError(f"{name} was not created by this library and is left as it is")
+        if self._comment(table) != OWNER_COMMENT:
+            raise PermissionError(f"{name} is not a table of this library and is left as it is")
+
+    def define(self, view: Table, query: str) -> None:
+        """Create a view, or give it another query in a single change to the catalog."""
+        created = f"CREATE VIEW {self.name(view)} COMMENT {_literal(VIEW_COMMENT)}"
+        statement = f"ALTER VIEW {self.name(view)}" if self.is_view(view) else created
+        self.spark.sql(f"{statement} AS {query}")
+
+    def set_aside(self, table: Table, new_name: str) -> None:
+        """Free a table's name. If the table exists, it keeps its rows under the new one."""
+        if self.has(table):
+            self.create(table)
+            renamed = f"`{self.database}`.`{new_name}`"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {renamed}")
+
+    def _comment(self, table: Table) -> str | None:
+        return self.spark.catalog.getTable(self.name(table)).description
+
+    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+        if table.bucket_by is None:
+            return rows.hint("rebalance", *table.partition_by, *table.cluster_by)
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)}").collect()
+        buckets = next(int(row.data_type) for row in described if row.col_name == "Num Buckets")
+        return rows.repartition(buckets, table.bucket_by)
 
 
 # What every job takes as `store`: a store, the name of its database, or None for a scratch store.
@@ -165,6 +207,13 @@ def check_store_name(name: str) -> str:
     return name
 
 
+def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> str:
+    """SQL for whether some text columns together have one of the given values."""
+    listed = ", ".join(_literal("/".join(partition)) for partition in sorted(partitions))
+    joined = f"array_join(array({', '.join(columns)}), '/', {_literal(NULL_PARTITION)})"
+    return f"{joined} IN ({listed})" if partitions else "false"
+
+
 def _respelled(table: Table, rows: DataFrame, old: str, new: str) -> DataFrame:
     return rows.replace(old, new, [table.area]) if table.area in table.partition_by else rows
 

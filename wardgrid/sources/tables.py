@@ -10,8 +10,9 @@ class Table:
     """A table's name and columns.
 
     `area` is the column that gives a row's district: the code itself, or `admd_cd`, which starts
-    with it. `day` is the column that dates a row. `partition_by` and `format` say how the store
-    keeps the table.
+    with it. `day` is the column that dates a row. The other fields say how the store keeps the
+    table. Files that are sorted by `cluster_by` let a filter on these columns skip most of their
+    rows, and a join on `bucket_by` does not shuffle the table.
     """
 
     name: str
@@ -20,6 +21,8 @@ class Table:
     day: str | None = None
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    cluster_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
