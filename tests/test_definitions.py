@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import TINY_LIMITS, assert_same, run_sql, settings
 from wardgrid.definitions import definition
-from wardgrid.jobs import exchange, rehearsals, reports
+from wardgrid.jobs import exchange, history, rehearsals, reports
 from wardgrid.plans.cameras import efficiency, factors, inventory, women
 from wardgrid.plans.patrol import cells, clusters, maps, posts, stations
 from wardgrid.plans.population import profiles, windows
@@ -12,6 +12,11 @@ from wardgrid.plans.quality import sources
 from wardgrid.plans.safety import features, hazard, index, panel, weather
 from wardgrid.plans.statistics import calls, repeats, safety
 
+
+def calendar_totals(spark, folder):
+    return reports.calendar_totals(spark, folder, reports.load_report_calendar(spark, folder))
+
+
 QUERIES = [
     hazard.report_hazard_scores,
     hazard.serious_incident_hazard,
@@ -65,11 +70,13 @@ QUERIES = [
     safety.safety_index_backtest,
     safety.safety_day_over_day,
     rehearsals.safety_mart_retention,
+    calendar_totals,
 ]
 STATEMENTS = {query: query.__name__ for query in QUERIES} | {
     exchange.training_file_exchange: "training_file_totals",
     rehearsals.population_backfill: "population_unit_totals",
     rehearsals.flow_profile_monthly_merge: "flow_profile",
+    history.scoring_history_store: "scoring_week",
     reports.report_validation: "rejected_reports",
     reports.report_upsert: "current_reports",
 }

@@ -62,3 +62,25 @@ def fallback_means(
         .withColumns(completed)
         .drop("is_history", *features, *means(area_level))
     )
+
+
+def level_means(
+    history: DataFrame, levels: Sequence[Sequence[str]], feature_sets: Mapping[str, FeatureSet]
+) -> DataFrame:
+    """A row for each value of each level's keys, with null for the keys that the level lacks.
+
+    `means` has a struct for each feature set, like those of `fallback_means`.
+    """
+    keys = list(dict.fromkeys(key for level in levels for key in level))
+    ids = [sum(1 << bit for bit, key in enumerate(keys[::-1]) if key not in own) for own in levels]
+    level = F.array_position(F.lit(ids), F.grouping_id().cast("int")).cast("int")
+    features = (F.avg(name).alias(name) for each in feature_sets.values() for name in each.features)
+    sets = {
+        name: F.when(F.isnotnull(each.probe), F.struct("match_level", *each.features))
+        for name, each in feature_sets.items()
+    }
+    return (
+        history.groupingSets(list(map(list, levels)), *keys)
+        .agg(level.alias("match_level"), *features)
+        .select(*keys, "match_level", F.struct(*aliased(sets)).alias("means"))
+    )

@@ -8,6 +8,7 @@ the cell at that hour and weekday, that hour, that weekday, any time, or else th
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from wardgrid.functions.times import as_date, day_text, every_hour
 from wardgrid.operators.fallback import FeatureSet, fallback_means
 from wardgrid.operators.groups import Groups, with_aggregates
 from wardgrid.operators.joins import attach, measure
+from wardgrid.operators.staging import stage
 from wardgrid.session import concurrently
 from wardgrid.sources.reading import Data, read, read_cells
 from wardgrid.sources.tables import LABELLED_HOURS
@@ -59,6 +61,17 @@ MATCH_LEVELS = (("stdr_tm", "day_nm"), ("stdr_tm",), ("day_nm",), ())
 NO_VALUE = -1.0
 
 
+class Halves(NamedTuple):
+    """Labelled rows with their statistics and `is_later`, and their counted cells."""
+
+    rows: DataFrame
+    cells: Groups
+
+    def staged(self) -> "Halves":
+        """The same with the statistics computed now, for training and scoring to share."""
+        return self._replace(rows=stage(self.rows, "labelled rows with their statistics"))
+
+
 def cell_history_features(spark: SparkSession, data: Data) -> DataFrame:
     """Every labelled row with its cell's mean labels by hour, weekday and weather, and overall."""
     labelled = read(spark, data, LABELLED_HOURS)
@@ -88,11 +101,9 @@ def weak_scoring_features(spark: SparkSession, data: Data, run_day: str = SCORIN
     return _scoring_features(spark, data, run_day, WEAK)
 
 
-def training_rows(
-    spark: SparkSession, data: Data, targets: Sequence[Target] = TARGETS
-) -> DataFrame:
+def training_rows(halves: Halves, targets: Sequence[Target] = TARGETS) -> DataFrame:
     """The later half's rows with each target's label and struct of features, null if unmatched."""
-    rows, cells = _halved_history(spark, data)
+    rows, cells = halves
     rows = rows.withColumn("is_history", ~F.col("is_later"))
     return _matched(rows, cells, targets, ["stdr_de", *(target.label for target in targets)])
 
@@ -113,7 +124,7 @@ def matched_with_history(
     spark: SparkSession, data: Data, slots: DataFrame, targets: Sequence[Target] = TARGETS
 ) -> DataFrame:
     """Distinct rows of the `SLOT` columns, with each target's features from the later half."""
-    rows, cells = _halved_history(spark, data)
+    rows, cells = halved_history(spark, data)
     history = rows.where("is_later").withColumn("is_history", F.lit(True))
     wanted = slots.withColumn("is_history", F.lit(False))
     return _matched(history.unionByName(wanted, allowMissingColumns=True), cells, targets)
@@ -127,7 +138,7 @@ def feature_values(target: Target) -> list[Column]:
 
 
 def _training_features(spark: SparkSession, data: Data, target: Target) -> DataFrame:
-    rows = training_rows(spark, data, [target])
+    rows = training_rows(halved_history(spark, data), [target])
     return _flattened(rows, target, ["gu_cd", "stdr_de", "stdr_tm", "grid_id", target.label])
 
 
@@ -154,8 +165,8 @@ def _with_cell_statistics(labelled: DataFrame, cells: Groups) -> DataFrame:
     return with_aggregates(labelled, cells, statistics)
 
 
-def _halved_history(spark: SparkSession, data: Data) -> tuple[DataFrame, Groups]:
-    """Labelled rows with their statistics and `is_later`, and their counted cells."""
+def halved_history(spark: SparkSession, data: Data) -> Halves:
+    """The labelled rows with their cells' statistics, split at each district's midpoint."""
     labelled = read(spark, data, LABELLED_HOURS).withColumn("gu_cd", district_of())
     first, last = F.min(as_date("stdr_de")), F.max(as_date("stdr_de"))
     midpoint = F.date_add(first, F.floor(F.datediff(last, first) / 2).cast("int"))
@@ -167,7 +178,7 @@ def _halved_history(spark: SparkSession, data: Data) -> tuple[DataFrame, Groups]
     halved = attach(labelled, midpoints, ["gu_cd"]).withColumn(
         "is_later", F.col("stdr_de") >= F.col("split_de")
     )
-    return _with_cell_statistics(halved, cells), cells
+    return Halves(_with_cell_statistics(halved, cells), cells)
 
 
 def _matched(

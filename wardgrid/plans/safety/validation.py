@@ -11,7 +11,7 @@ from wardgrid.functions.codes import district_of
 from wardgrid.functions.columns import one_row_each
 from wardgrid.functions.times import as_date, day_text
 from wardgrid.operators.joins import attach
-from wardgrid.plans.safety.features import SLOT, TARGETS, matched_with_history
+from wardgrid.plans.safety.features import SLOT, TARGETS, halved_history, matched_with_history
 from wardgrid.plans.safety.models import (
     BOOSTING_ROUNDS,
     compare_families,
@@ -40,7 +40,7 @@ def last_week_predictions(
     known = Sources.of(data).with_frames(labelled_hours=past)
     (models, _), slots = concurrently(
         spark,
-        lambda: compare_families(spark, known, boosting_rounds),
+        lambda: compare_families(halved_history(spark, known), boosting_rounds),
         lambda: matched_with_history(spark, known, held_out.select(*SLOT).distinct()),
     )
     levels = one_row_each(
