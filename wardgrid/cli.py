@@ -14,6 +14,9 @@ from wardgrid.functions.amounts import check_count, check_share
 from wardgrid.functions.codes import check_district
 from wardgrid.functions.periods import check_day, check_month
 from wardgrid.jobs import cameras, chains, exchange, patrol, population, reports, safety, statistics
+from wardgrid.jobs.handover import install_models, pack_models
+from wardgrid.jobs.history import scoring_history_job
+from wardgrid.jobs.releases import safety_release_job
 from wardgrid.jobs.requests import run_for_districts
 from wardgrid.session import build_session
 from wardgrid.sources.camera_service import CameraService
@@ -28,14 +31,18 @@ log = logging.getLogger(__name__)
 SERVICES: dict[str, Callable] = {
     "monthly": chains.monthly_chain,
     "training-set": safety.safety_training_set_job,
+    "scoring-history": scoring_history_job,
     "safety-models": safety.safety_model_training_job,
     "linear-models": safety.linear_baseline_models,
     "forward-validation": safety.safety_forward_validation,
     "women-models": cameras.women_model_training_job,
+    "pack-models": pack_models,
+    "install-models": install_models,
     "camera-inventory": cameras.camera_inventory_job,
     "daily": chains.daily_chain,
     "safety-index": safety.safety_index_job,
     "safety-areas": safety.safety_area_job,
+    "safety-release": safety_release_job,
     "patrol-posts": patrol.patrol_posts_job,
     "camera-efficiency": cameras.camera_efficiency_job,
     "monitoring-hours": statistics.monitoring_hours_job,
@@ -44,7 +51,9 @@ SERVICES: dict[str, Callable] = {
     "report-statistics": statistics.report_statistics_job,
     "report-validation": reports.report_validation,
     "report-upsert": reports.report_upsert,
+    "report-calendar": reports.load_report_calendar,
     "population-backfill": population.backfill_population,
+    "population-load": population.load_population,
     "flow-profile": population.merge_flow_months,
     "import-training-set": exchange.training_file_exchange,
     "import-safety-mart": exchange.import_safety_mart,
@@ -88,6 +97,8 @@ OPTIONS = {
     "danger_weight": dict(type=_count, help="how many cells a dangerous one counts for"),
     "base_year": dict(type=int, help="year whose population stands for a normal one"),
     "until": dict(help="stop the chain after this service"),
+    "atomic": dict(action="store_true", help="change the three safety marts in one step"),
+    "packages": dict(help="folder of the districts' model packages"),
     "most_units": dict(type=int, help="stop after this many district-months"),
     "first": dict(type=_checked(check_month), help="month to merge, as yyyyMM"),
     "last": dict(type=_checked(check_month), help="last month to merge, if several"),
