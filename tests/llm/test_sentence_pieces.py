@@ -12,14 +12,14 @@ from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, documents, with_clashes, words
-from wardgrid.llm.frames import tokenizer_file
+from wardgrid.llm import sentence_pieces
 from wardgrid.llm.queries import PIECE_MODEL, piece_round_trips
-from wardgrid.llm.sentence_pieces import Decoder, Encoder, decode, encode
+from wardgrid.llm.sentence_pieces import Decoder, Encoder, decode, encode, round_trip
 
 
 @pytest.fixture(scope="module")
-def model():
-    return tokenizer_file(PIECE_MODEL)
+def model(tokenizers):
+    return tokenizers / PIECE_MODEL
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,16 @@ def test_any_texts_encode_as_in_the_library(library):
     check()
 
 
+def test_a_word_is_merged_again_only_after_the_memory_was_full(library, monkeypatch):
+    encoder, merged = Encoder(library), []
+    merge = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda new: merged.append(len(new)) or merge(new))
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED_IDS", 3)
+    for text in ("the cat the", "cat sat", "the", "the end", "the end"):
+        assert encoder.encode([text]).to_pylist() == [library.encode(text)]
+    assert merged == [2, 1, 0, 1, 2]
+
+
 def test_any_ids_decode_as_in_the_library(library):
     decoder = Decoder(library)
 
@@ -60,6 +70,8 @@ def test_odd_and_long_rows(spark, model, library):
         assert row.token_ids == library.encode(row.text or "")
         assert row.decoded == (row.text or "").replace("▁", " ")
     assert_passed_through(found, "token_ids")
+    at_once = round_trip(docs, model).collect()
+    assert [row.asDict() for row in at_once] == [row.asDict() for row in found]
 
 
 def test_null_ids_and_an_empty_table(spark, model, library):
@@ -67,6 +79,7 @@ def test_null_ids_and_an_empty_table(spark, model, library):
     found = decode(spark.createDataFrame(ids, "token_ids array<int>"), model).collect()
     assert [row.decoded for row in found] == ["", "", "so it is"]
     assert decode(encode(documents(spark, []), model), model).collect() == []
+    assert round_trip(documents(spark, []), model).collect() == []
 
 
 def test_the_check_stops_an_encoder_that_differs(spark, model, monkeypatch):

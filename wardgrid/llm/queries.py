@@ -46,9 +46,7 @@ def _sha256(value: Column | str, name: str) -> Column:
 
 def piece_round_trips(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every document encoded into pieces and decoded again."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = sentence_pieces.encode(_texts(spark, folder), model)
-    return sentence_pieces.decode(encoded, model).select(
+    return sentence_pieces.round_trip(_texts(spark, folder), tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>")), "ids"),

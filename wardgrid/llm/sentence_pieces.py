@@ -2,15 +2,15 @@
 
 A text starts as single characters. An agenda holds the adjacent pairs that form a piece; the pair
 with the best score is merged, the leftmost among equals, and its new neighbours join the agenda.
-No piece reaches into the next word, so a worker remembers the ids of the words that it has merged.
+No piece reaches into the next word, so a task remembers the ids of the words that it has merged.
 
 The sentencepiece library reads the model file and normalises. It also serves as the check.
 """
 
 import heapq
 import re
-from functools import lru_cache
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, repeat
 from os import PathLike
 from pathlib import Path
 
@@ -31,8 +31,8 @@ SPACE = "▁"
 SHORT_WORD = 64
 # The place of a symbol that was merged into its left neighbour.
 MERGED = -1
-# The size of the words and ids that an encoder remembers. Beyond it, it starts anew.
-REMEMBERED_BYTES = 16 << 20
+# The most ids, of all words together, that an encoder remembers. Beyond that it starts anew.
+REMEMBERED_IDS = 2 << 20
 
 
 class LibraryMismatch(ValueError):
@@ -48,8 +48,10 @@ def encode(docs: DataFrame, model_file: str | PathLike, check: bool = True) -> D
     model = _broadcast(docs, model_file)
 
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return _encoded(model.value, texts, check)
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(SentencePieceProcessor(model_proto=model.value))
+        for texts in batches:
+            yield _encoded(encoder, texts, check)
 
     return docs.withColumn("token_ids", token_ids(whole_text()))
 
@@ -62,8 +64,10 @@ def decode(rows: DataFrame, model_file: str | PathLike, check: bool = True) -> D
     model = _broadcast(rows, model_file)
 
     @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return _decoded(model.value, ids, check)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(SentencePieceProcessor(model_proto=model.value))
+        for ids in batches:
+            yield _decoded(decoder, ids, check)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
@@ -73,9 +77,12 @@ def round_trip(docs: DataFrame, model_file: str | PathLike, check: bool = True)
     model = _broadcast(docs, model_file)
 
     @F.arrow_udf("struct<ids array<int>, text string>")
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = _encoded(model.value, texts, check)
-        return pa.StructArray.from_arrays([ids, _decoded(model.value, ids, check)], ["ids", "text"])
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        library = SentencePieceProcessor(model_proto=model.value)
+        encoder, decoder = Encoder(library), Decoder(library)
+        for texts in batches:
+            ids = _encoded(encoder, texts, check)
+            yield pa.StructArray.from_arrays([ids, _decoded(decoder, ids, check)], ["ids", "text"])
 
     both = wrap(docs, both=there_and_back(whole_text()))
     return unwrap(both, token_ids=F.col("both.ids"), decoded=F.col("both.text"))
@@ -87,15 +94,8 @@ def _broadcast(rows: DataFrame, model_file: str | PathLike) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
 
-@lru_cache(maxsize=1)
-def _coders(model: bytes) -> tuple["Encoder", "Decoder"]:
-    """A worker keeps those of its latest model from task to task."""
-    library = SentencePieceProcessor(model_proto=model)
-    return Encoder(library), Decoder(library)
-
-
-def _encoded(model: bytes, batch: pa.Array, check: bool) -> pa.ListArray:
-    (encoder, _), texts = _coders(model), batch.to_pylist()
+def _encoded(encoder: "Encoder", batch: pa.Array, check: bool) -> pa.ListArray:
+    texts = batch.to_pylist()
     ids = encoder.encode(texts)
     if check:
         expected = encoder.library.encode(texts, num_threads=1, out_type="numpy")
@@ -103,8 +103,7 @@ def _encoded(model: bytes, batch: pa.Array, check: bool) -> pa.ListArray:
     return ids
 
 
-def _decoded(model: bytes, batch: pa.ListArray, check: bool) -> pa.Array:
-    _, decoder = _coders(model)
+def _decoded(decoder: "Decoder", batch: pa.ListArray, check: bool) -> pa.Array:
     lists = [(each.values or batch.values[:0]).drop_null().to_numpy() for each in batch]
     texts = pa.array(map(decoder.decode, lists), pa.string())
     if check:
@@ -142,7 +141,11 @@ class Encoder:
         for piece in filter(lambda piece: len(piece) == 1, pieces):
             self._characters[ord(piece)] = pieces[piece]
         self._bytes = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        self._known = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         normal = [self.library.normalize(text).encode() for text in texts]
@@ -159,16 +162,20 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Only the distinct ones that are not known yet are merged."""
-        known, ids = self._known
-        numbered = pa.concat_arrays([known, words]).dictionary_encode()
-        ids = pa.concat_arrays([ids, self._encode_words(numbered.dictionary[len(known) :])])
-        kept = len(ids) if numbered.dictionary.nbytes + ids.nbytes <= REMEMBERED_BYTES else 0
-        self._known = numbered.dictionary[:kept], ids[:kept]
-        return ids.take(numbered.indices[len(known) :])
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
-        sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
+        if len(self._known_ids.values) > REMEMBERED_IDS:
+            self._forget()
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = distinct[places < 0].tolist()
+        added = places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known.update(zip(new, added.tolist()))
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        return self._known_ids.take(places).take(numbered.indices)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         bounds = offsets(sizes)
         symbols = self._characters[points].astype(np.int64)
         short = sizes <= SHORT_WORD
