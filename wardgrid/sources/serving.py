@@ -22,7 +22,7 @@ from wardgrid.functions.columns import any_of
 from wardgrid.operators.joins import attach, measure
 from wardgrid.operators.staging import stage
 from wardgrid.sources.files import from_files, list_files
-from wardgrid.sources.mirrors import Mirror
+from wardgrid.sources.mirrors import WHOLE_UNIT, Mirror
 from wardgrid.sources.reading import Choice, Data, Sources, file_location, within_district
 from wardgrid.sources.store import Store, in_partitions
 
@@ -65,11 +65,12 @@ class MirrorReader:
         """Rows of these months, among them all whose day and district are kept by `choice`."""
         mirror, found = self.mirror, self._findings(sources, months)
         partition = F.concat_ws("/", *mirror.table.partition_by).alias("partition")
-        chosen = choice(self.days(sources, months)).select(mirror.month, partition).distinct()
-        chosen = measure(chosen, months=F.collect_set(mirror.month))
+        chosen = choice(self.days(sources, months)).select(mirror.month, "load_no", partition)
+        chosen = measure(chosen.distinct(), months=F.collect_set(mirror.month))
+        # Late days have no load. They go only now, since Spark prunes by a join only if the side
+        # that it learns from is filtered by a comparison.
+        chosen = replace(chosen, rows=chosen.rows.where(F.col("load_no") >= WHOLE_UNIT))
         in_months = mirror.month.isin(*chosen.measured["months"])
-        # Spark prunes by a join only if the side that it learns from is filtered.
-        chosen = replace(chosen, rows=chosen.rows.where(in_months))
         stored = within_district(self.store.read(mirror.table), mirror.table, sources.districts)
         stored = stored.where(in_months & ~found.void).select("*", partition)
         late = mirror.source_rows(self.store.spark, sources).where(mirror.in_months(months))
