@@ -3,14 +3,19 @@
 import pytest
 
 from tests.support import rows_of
+from tests.test_definitions import calendar_totals
 from tests.town import write_table
+from wardgrid.jobs.history import scoring_history_store
 from wardgrid.jobs.rehearsals import flow_profile_monthly_merge, population_backfill
 from wardgrid.jobs.reports import report_upsert
 from wardgrid.plans.cameras.efficiency import camera_need_rollup
+from wardgrid.plans.cameras.inventory import nearest_camera_distance
 from wardgrid.plans.patrol.maps import danger_zones
 from wardgrid.plans.patrol.posts import patrol_posts
 from wardgrid.plans.quality.sources import source_null_profile, source_readiness
 from wardgrid.plans.safety.models import compare_families
+from wardgrid.plans.safety.panel import training_sample
+from wardgrid.plans.statistics.repeats import report_near_repeats
 from wardgrid.sources.reading import MissingInput, Sources
 from wardgrid.sources.tables import SOURCE_TABLES, WOMEN_POP
 
@@ -32,6 +37,11 @@ def empty(tmp_path_factory):
         report_upsert,
         population_backfill,
         flow_profile_monthly_merge,
+        training_sample,
+        scoring_history_store,
+        calendar_totals,
+        nearest_camera_distance,
+        report_near_repeats,
     ],
 )
 def test_nothing_in_nothing_out(spark, empty, query):
