@@ -2,6 +2,7 @@
 
 The catalog owns the files. The store changes tables only by overwriting or dropping partitions,
 both of which are safe to repeat, and it refuses to touch a table that it did not create.
+It can also define views, by which several tables change for their readers at once.
 """
 
 import re
