@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,22 @@ def test_chances_follow_size_and_not_the_layout(spark):
         assert rows_of(again, "doc_id", "copies") == sorted(zip(planned.doc_id, planned.copies))
 
 
+def test_the_sample_is_the_start_of_a_plain_sort_by_pareto_rank(spark):
+    rng = random.Random(1)
+    rows = [(n, "w " * rng.randrange(1, 30), rng.choice("ab")) for n in range(800)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = docs.withColumn("ticket", F.xxhash64(F.lit(0), "doc_id", "text"))
+    for _, own in plan_mix(docs, {"a": 2, "b": 1}, share=0.9).toPandas().groupby("source"):
+        sizes, draws = own["size"].to_numpy(), own.ticket.to_numpy().view(np.uint64) / 2.0**64
+        certain, rest = divmod(own.target.iloc[0], sizes.sum())
+        appeals = np.ceil(1024 * np.sqrt(sizes))
+        chances = appeals * rest / (appeals @ sizes)
+        order = np.argsort(draws / (1 - draws) / (chances / (1 - chances)))
+        taken = np.abs(np.cumsum([0, *sizes[order]]) - rest).argmin()
+        expected = certain + (np.arange(len(own)) < taken)
+        assert 0 < taken < len(own) and list(own.copies.to_numpy()[order]) == list(expected)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "blank"), (2, " \n", "blank"), (3, "w " * 300_000, "unwanted")]
     rows += [(None, "a b\x0bc", None)] * 2 + [(4, "d e f g", ""), (5, None, "")]
