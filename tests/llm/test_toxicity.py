@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 from statistics import fmean
 
 import pytest
@@ -30,19 +31,24 @@ def made_text(rng, toxic):
 
 def pieces(text):
     runs = re.findall(r"[^\W_]+", text.lower())
-    return [(at > 0, run[at : at + 6]) for run in runs for at in range(0, len(run), 6)]
+    return [(at > 0, run[at : at + 4]) for run in runs for at in range(0, len(run), 4)]
 
 
 def plain_contrast(examples, text, discount=2.0, weight=0.01):
     own = ([pieces(example) for toxic, example in set(examples) if toxic == at] for at in (0, 1))
     ordinary, toxic = (KneserNey(sequences, 2, discount) for sequences in own)
-    vocabularies = ordinary.after[()], toxic.after[()]
+    taken = Counter()
+    for model in (ordinary, toxic):
+        taken.update({piece: min(count, discount) for piece, count in model.after[()].items()})
 
     def shared(piece):
-        return max(sum(piece in v for v in vocabularies), 1) / (sum(map(len, vocabularies)) + 1)
+        return max(taken[piece], 1) / (taken.total() + 1)
 
-    grams = toxic.grams(pieces(text))
-    odds = (toxic.probability(gram, shared) / ordinary.probability(gram, shared) for gram in grams)
+    def toxic_odds(gram):
+        ratio = toxic.probability(gram, shared) / ordinary.probability(gram, shared)
+        return ratio if toxic.after[()][gram[-1]] > discount else min(ratio, 1)
+
+    odds = map(toxic_odds, toxic.grams(pieces(text)))
     return math.asinh(fmean(math.log(1 - weight + weight * each) for each in odds) / weight)
 
 

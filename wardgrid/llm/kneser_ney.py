@@ -130,14 +130,10 @@ Scorer = Callable[[Grams, Iterator[np.ndarray]], np.ndarray]
 
 @dataclass(frozen=True)
 class Models:
-    """The saved `entries` of all labels, and the same as broadcast `arrays` if they are small.
-
-    `vocabularies` adds up how many different symbols each label has.
-    """
+    """The saved `entries` of all labels, and the same as broadcast `arrays` if they are small."""
 
     design: Design
     labels: int
-    vocabularies: int
     entries: DataFrame
     arrays: Broadcast | None
 
@@ -152,12 +148,11 @@ class Models:
             _entries(examples, design),
             lambda rows: save(rows.drop("length")),
             entries=F.count("*"),
-            symbols=F.expr("count_if(length = 1 AND count > 0)"),
         )
         arrays = None
         if measured["entries"] * ENTRY_BYTES <= MODEL_BYTES.of(spark):
             arrays = spark.sparkContext.broadcast(_by_label(entries.toArrow(), labels))
-        return cls(design, labels, measured["symbols"], entries, arrays)
+        return cls(design, labels, entries, arrays)
 
     def score(self, docs: DataFrame, scorer: Scorer, left_out: bool = False) -> DataFrame:
         """The wrapped rows with the `scores` of their `text`, null if that has no symbols.

@@ -8,6 +8,9 @@ never used is thus still possible in it.
 Even a toxic text is mostly ordinary language. Its likelihood therefore takes each piece from the
 toxic model with a small weight, and else from the ordinary one. Without that, chance differences
 between the classes in thousands of harmless words would drown the few that matter.
+
+The class with fewer examples leaves more room for the unknown, so that any foreign word would look
+toxic. A piece therefore speaks for toxicity only if its toxic count outlasts the discount.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from wardgrid.llm.arrays import BASE, ranges
 from wardgrid.llm.characters import GAP, word_characters
 from wardgrid.llm.frames import save, unwrap, whole_text
-from wardgrid.llm.kneser_ney import COUNT, Design, Grams, Models, Scorer
+from wardgrid.llm.kneser_ney import COUNT, FREED, Design, Grams, Models, Scorer
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ def train_toxicity(
     max_examples: int = 20_000,
     discount: float = 2.0,
     toxic_weight: float = 0.01,
-    piece_length: int = 6,
+    piece_length: int = 4,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` marks as `toxic` 0 or 1.
 
@@ -57,7 +60,7 @@ def train_toxicity(
     examples = save(_examples(docs, labels, max_examples))
     design = Design(partial(_pieces, piece_length), order=2, discount=discount)
     models = Models.fit(examples, 2, design)
-    contrast = partial(_contrast, toxic_weight, models.vocabularies)
+    contrast = partial(_contrast, toxic_weight)
     scored = models.score(examples, contrast, left_out=True)
     scored = scored.select("row.label", F.get("scores", 0).alias("contrast")).dropna()
     return ToxicityModel(models, contrast, *_logistic_fit(scored.toArrow()))
@@ -99,18 +102,17 @@ def _pieces(length: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.diff(np.searchsorted(starts, bounds))
 
 
-def _contrast(
-    weight: float, vocabularies: int, grams: Grams, classes: Iterator[np.ndarray]
-) -> np.ndarray:
+def _contrast(weight: float, grams: Grams, classes: Iterator[np.ndarray]) -> np.ndarray:
     """Toxic minus ordinary log-likelihood per piece, on a scale that tames its long tail.
 
-    The shared count of a piece is the number of classes that use it; unknown pieces have 1.
+    The shared count of a piece is what the discount takes from it in both classes, and at least 1.
     """
-    figures, (pieces, _) = list(classes), grams.levels[0]
-    users = sum(each[pieces, COUNT] > 0 for each in figures)
-    shared = np.maximum(users, 1) / (vocabularies + 1)
+    figures, (pieces, no_context) = list(classes), grams.levels[0]
+    taken = sum(each[pieces, COUNT].clip(max=grams.discount) for each in figures)
+    shared = np.maximum(taken, 1) / (sum(each[no_context, FREED] for each in figures) + 1)
     ordinary, toxic = (grams.probabilities(each, shared) for each in figures)
-    contrast = grams.means(np.log(1 - weight + weight * toxic / ordinary))
+    most = np.where(figures[1][pieces, COUNT] > grams.discount, np.inf, 1)
+    contrast = grams.means(np.log(1 - weight + weight * np.minimum(toxic / ordinary, most)))
     return np.arcsinh(contrast / weight)[:, None]
 
 
