@@ -5,8 +5,8 @@ where shingles that no other document has count as the same, since they match no
 groups that share a shingle of their prefixes are filtered by size, position and bitmap. Only then
 are they expanded into pairs of members, whose sets are compared.
 
-Large groups are cut into parts, and the parts that share a shingle into tiles. So neither a common
-prefix nor a common shingle leaves its comparisons to one task.
+Large groups are cut into parts, the parts that share a shingle into tiles, and a part with many
+partners is copied. So no common prefix, shingle or partner leaves its comparisons to one task.
 
 The filters take the two sides of a pair under the names `a` and `b`.
 """
@@ -159,14 +159,32 @@ def member_pairs(pairs: DataFrame, members: DataFrame, ratio: Fraction) -> DataF
 
     Of `a_part`, only the nodes whose ticket is below the pair's `share` are taken.
     """
-    member = F.struct("node", "ticket", "size", "lone", *BITS)
-    for name in "ab":
-        key = f"{name}_part"
-        side = members.select(F.col("part").alias(key), member.alias(name)).hint("merge")
-        pairs = pairs.repartition(task_count(members.sparkSession), key).join(side, key)
+    both = _with_members(save(pairs), members)
     wanted = F.expr("a.ticket < share AND (a_part != b_part OR a.node < b.node)")
     close = _enough_despite([f"a.{name} ^ b.{name}" for name in BITS], ratio)
-    return pairs.where(wanted & close).select("a.node", F.col("b.node").alias("other"))
+    return both.where(wanted & close).select("a.node", F.col("b.node").alias("other"))
+
+
+def _with_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Join the members of both parts. Each copy of a part meets about `TILE_SIDE` partners."""
+    ends = pairs.select(F.explode(F.array("a_part", "b_part")).alias("part"))
+    counted = ends.groupBy("part").agg(_pieces(pairs, F.count("*")).alias("copies"))
+    popular, key = measure(counted.where("copies > 1")), ["part", "copy"]
+
+    def with_copies(rows: DataFrame) -> DataFrame:
+        return attach(rows, popular, ["part"], "left").fillna(1, ["copies"])
+
+    copied = with_copies(members).withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)")))
+    member = F.struct("node", "ticket", "size", "lone", *BITS)
+    for own, other in ("ab", "ba"):
+        pairs = (
+            with_copies(pairs.withColumn("part", F.col(f"{own}_part")))
+            .withColumn("copy", F.pmod(F.xxhash64(f"{other}_part"), "copies"))
+            .repartition(task_count(members.sparkSession), *key)
+            .join(copied.select(*key, member.alias(own)).hint("merge"), key)
+            .drop(*key, "copies")
+        )
+    return pairs
 
 
 def rests_may_link(ratio: Fraction) -> Column:
