@@ -1,12 +1,32 @@
 """Larger inputs make more tasks instead of larger ones, and the rows stay the same."""
 
-from tests.support import frame, rows_of
-from wardgrid.sources.reading import within_district
+import re
+
+from tests.support import assert_same, executed, frame, rows_of, settings
+from wardgrid.plans.safety.panel import training_sample
+from wardgrid.session import TASK_ROWS
+from wardgrid.sources.reading import read_cells, within_district
 from wardgrid.sources.tables import GRID_CELLS
 
 
+def most_tasks(rows, *keys: str) -> int:
+    """Run a query, and find the most tasks that it asks for in a shuffle by just these keys."""
+    pattern = r"hashpartitioning\(" + "".join(rf"{key}#\w+, " for key in keys) + r"(\d+)\)"
+    shuffles = " ".join(step.text for step in executed(rows, "Exchange", "REPARTITION_BY_NUM"))
+    return max(map(int, re.findall(pattern, shuffles)), default=0)
+
+
 def test_thousands_of_districts_can_be_requested(spark):
     codes = ("10001001", "14999002", "15000001", "1000", None)
     cells = frame(spark, GRID_CELLS, *({"admd_cd": code} for code in codes))
     chosen = within_district(cells, GRID_CELLS, [str(code) for code in range(10_000, 15_000)])
     assert rows_of(chosen, "admd_cd") == [("10001001",), ("14999002",)]
+
+
+def test_a_sample_is_drawn_once_and_in_as_many_tasks_as_its_cells_need(spark, town):
+    usual = training_sample(spark, town, most_positives=200).toArrow()
+    with settings(spark, {TASK_ROWS.key: read_cells(spark, town).count() * 12}):
+        sample = training_sample(spark, town, most_positives=200)
+    assert most_tasks(sample, "grid_id") >= 14
+    assert not executed(sample, "ArrowEvalPython")
+    assert_same(sample, usual)
