@@ -2,9 +2,15 @@
 
 import re
 
+import pytest
+
 from tests.support import assert_same, executed, frame, rows_of, settings
+from wardgrid import session
+from wardgrid.operators import joins
+from wardgrid.plans.population.profiles import flow_weekday_profile
+from wardgrid.plans.safety.hazard import hazard_ring_spread
 from wardgrid.plans.safety.panel import training_sample
-from wardgrid.session import TASK_ROWS
+from wardgrid.session import BROADCAST_BYTES, TASK_ROWS, task_count
 from wardgrid.sources.reading import read_cells, within_district
 from wardgrid.sources.tables import GRID_CELLS
 
@@ -16,6 +22,21 @@ def most_tasks(rows, *keys: str) -> int:
     return max(map(int, re.findall(pattern, shuffles)), default=0)
 
 
+@pytest.fixture
+def assert_tasks_follow_rows(spark, town, monkeypatch):
+    """Check that a query's shuffle has one task while its rows fit one, and else several."""
+    monkeypatch.setattr(session, "task_count", lambda _: 1)
+
+    def check(query, task_rows: int, *keys: str) -> None:
+        usual = query(spark, town)
+        with settings(spark, {TASK_ROWS.key: task_rows}):
+            spread = query(spark, town)
+        assert most_tasks(usual, *keys) <= 1 < most_tasks(spread, *keys)
+        assert_same(spread, usual)
+
+    return check
+
+
 def test_thousands_of_districts_can_be_requested(spark):
     codes = ("10001001", "14999002", "15000001", "1000", None)
     cells = frame(spark, GRID_CELLS, *({"admd_cd": code} for code in codes))
@@ -30,3 +51,23 @@ def test_a_sample_is_drawn_once_and_in_as_many_tasks_as_its_cells_need(spark, to
     assert most_tasks(sample, "grid_id") >= 14
     assert not executed(sample, "ArrowEvalPython")
     assert_same(sample, usual)
+
+
+def test_hazard_is_spread_in_tasks_that_follow_the_calls(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(hazard_ring_spread, 10_000, "grid_id")
+
+
+def test_people_are_averaged_in_tasks_that_follow_their_rows(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(flow_weekday_profile, 300, "grid_id", "stdr_tm", "day_nm")
+
+
+def test_rows_stream_unsorted_past_bounded_shares_of_a_large_lookup(spark, monkeypatch):
+    lookup = joins.measure(spark.range(500).selectExpr("id AS key", "-id AS value"))
+    monkeypatch.setattr(joins, "HASHED_BYTES", lookup.size // (2 * task_count(spark)))
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    with settings(spark, {BROADCAST_BYTES.key: -1}):
+        joined = joins.attach(rows, lookup, ["key"], "left")
+    assert most_tasks(joined, "key", "_salt") >= 2 * task_count(spark)
+    assert not executed(joined, "Sort")
+    expected = [(n, -7 if n % 3 == 0 else -n if n < 500 else None) for n in range(900)]
+    assert rows_of(joined, "id", "value") == expected
