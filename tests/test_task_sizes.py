@@ -8,6 +8,7 @@ from tests.support import assert_same, executed, frame, rows_of, settings
 from wardgrid import session
 from wardgrid.operators import joins
 from wardgrid.plans.population.profiles import flow_weekday_profile
+from wardgrid.plans.safety import weather
 from wardgrid.plans.safety.hazard import hazard_ring_spread
 from wardgrid.plans.safety.panel import training_sample
 from wardgrid.session import BROADCAST_BYTES, TASK_ROWS, task_count
@@ -71,3 +72,9 @@ def test_rows_stream_unsorted_past_bounded_shares_of_a_large_lookup(spark, monke
     assert not executed(joined, "Sort")
     expected = [(n, -7 if n % 3 == 0 else -n if n < 500 else None) for n in range(900)]
     assert rows_of(joined, "id", "value") == expected
+
+
+def test_weather_is_filled_in_tasks_that_follow_its_rows(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(weather.forecast_latest_wide, 500, "admd_cd", "frcst_de", "stdr_tm")
+    assert_tasks_follow_rows(weather.backup_weather_aligned, 500, *weather.SLOT)
+    assert_tasks_follow_rows(weather.weather_gap_fill, 5_000, "admd_cd")
