@@ -78,3 +78,7 @@ def test_weather_is_filled_in_tasks_that_follow_its_rows(assert_tasks_follow_row
     assert_tasks_follow_rows(weather.forecast_latest_wide, 500, "admd_cd", "frcst_de", "stdr_tm")
     assert_tasks_follow_rows(weather.backup_weather_aligned, 500, *weather.SLOT)
     assert_tasks_follow_rows(weather.weather_gap_fill, 5_000, "admd_cd")
+
+
+def test_weather_sources_are_counted_in_tasks_that_follow_their_rows(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(weather.weather_source_shares, 5_000, "admd_cd")
