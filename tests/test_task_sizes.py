@@ -11,6 +11,7 @@ from wardgrid.plans.population.profiles import flow_weekday_profile
 from wardgrid.plans.safety import weather
 from wardgrid.plans.safety.hazard import hazard_ring_spread
 from wardgrid.plans.safety.panel import training_sample
+from wardgrid.plans.statistics.safety import safety_day_over_day
 from wardgrid.session import BROADCAST_BYTES, TASK_ROWS, task_count
 from wardgrid.sources.reading import read_cells, within_district
 from wardgrid.sources.tables import GRID_CELLS
@@ -82,3 +83,7 @@ def test_weather_is_filled_in_tasks_that_follow_its_rows(assert_tasks_follow_row
 
 def test_weather_sources_are_counted_in_tasks_that_follow_their_rows(assert_tasks_follow_rows):
     assert_tasks_follow_rows(weather.weather_source_shares, 5_000, "admd_cd")
+
+
+def test_days_are_compared_in_tasks_that_follow_their_rows(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(safety_day_over_day, 1_000, "gu_cd", "admd_cd", "grid_id", "stdr_tm")

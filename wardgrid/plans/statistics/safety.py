@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardgrid.functions.codes import is_urgent
 from wardgrid.functions.periods import RUN_DAY, shift
 from wardgrid.functions.times import hour_text, patrol_band
+from wardgrid.operators.groups import dealt_by
 from wardgrid.plans.patrol.cells import CAUTION_ONE_IN, DANGER_BELOW, compared
 from wardgrid.sources.reading import Data, read, timed_reports
 from wardgrid.sources.tables import GRID_CELLS, POLICE_REPORTS, SAFETY_MART
@@ -49,10 +50,11 @@ def safety_day_over_day(spark: SparkSession, data: Data, run_day: str = RUN_DAY)
     )
     change = F.abs(F.col("later") - F.col("earlier"))
     turned = (compared("later") < DANGER_BELOW) & (compared("earlier") >= DANGER_BELOW)
+    both_days = read(spark, data, SAFETY_MART).where(F.col("stdr_de").isin(*days.values()))
+    cell_hour = "gu_cd", "admd_cd", "grid_id", "stdr_tm"
     return (
-        read(spark, data, SAFETY_MART)
-        .where(F.col("stdr_de").isin(*days.values()))
-        .groupBy("gu_cd", "admd_cd", "grid_id", "stdr_tm")
+        dealt_by(both_days, *cell_hour)
+        .groupBy(*cell_hour)
         .agg(*side_by_side)
         .groupBy("gu_cd", "admd_cd")
         .agg(
