@@ -1,5 +1,6 @@
 """Trees, ensembles, least squares and metrics."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -54,6 +55,38 @@ def test_a_table_predicts_what_its_tree_does(leaves):
     assert np.array_equal(LeafTable.of(tree, 4, BINS).predict(inputs.T), tree.predict(inputs))
 
 
+def test_a_histogram_is_counted_without_repeating_the_rows_for_each_feature():
+    chance, count, width = np.random.default_rng(1), 20_000, 40
+    bins, labels = chance.integers(0, BINS, (count, width), np.uint8), chance.integers(0, 9, count)
+    arrays = {"bins": bins, "rows": np.ones(count), "labels": labels.astype(float)}
+    arrays |= {"tickets": np.zeros(count, np.uint64), "turns": np.ones(count, np.uint8)}
+    shard = {name: values.tobytes() for name, values in arrays.items()}
+    progress = growing.Progress(True, 0.0, 1.0, [], {0: Tree.leaf()}, sitting_out=0)
+    tracemalloc.start()
+    ((_, _, (slots, totals)),) = growing._histograms(shard, progress, seed=1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * 8 * bins.size
+    every_slot = (bins + BINS * np.arange(width)).ravel()
+    expected = np.bincount(every_slot), np.bincount(every_slot, labels.repeat(width))
+    assert np.array_equal(slots, np.arange(width * BINS)) and np.array_equal(totals, expected)
+
+
+@pytest.mark.parametrize("leaves", [1, 64, 128, 300])
+def test_splitting_whole_columns_finds_the_leaves_of_a_walk(leaves):
+    chance = np.random.default_rng(leaves)
+    inputs, tree = chance.normal(size=(400, 3)), Tree.leaf()
+
+    def walk(row: np.ndarray, node: int = 0) -> int:
+        child = tree.left[node] + (row[tree.feature[node]] > tree.threshold[node])
+        return node if child == node else walk(row, child)
+
+    for row in inputs[: leaves - 1]:
+        feature = chance.integers(0, 3, 1)
+        tree = tree.split(np.array([walk(row)]), feature, row[feature], np.zeros((1, 2)))
+    assert tree.leaves_of(inputs).tolist() == [walk(row) for row in inputs]
+
+
 def test_a_boosted_tree_must_fit_its_table():
     with pytest.raises(ValueError, match="at most 64 leaves"):
         Family("wide", trees=1, max_depth=None, max_leaves=65, learning_rate=0.1)

@@ -46,7 +46,7 @@ class TreeEnsembles(_Stage, HasPredictionCol):
 
         @F.arrow_udf("double")
         def predicted(inputs: pa.Array) -> pa.Array:
-            matrix = inputs.flatten().to_numpy().reshape(len(inputs), -1).astype(float)
+            matrix = inputs.flatten().to_numpy().reshape(len(inputs), -1).astype(float, order="F")
             sums = [sum(tree.predict(matrix) for tree in model) for model in models]
             return pa.array(np.mean(sums, axis=0).clip(*bounds))
 
