@@ -1,20 +1,25 @@
 """Larger inputs make more tasks instead of larger ones, and the rows stay the same."""
 
 import re
+import shutil
 
 import pytest
 
-from tests.support import assert_same, executed, frame, rows_of, settings
+from tests.support import assert_same, executed, frame, rows_of, run_sql, settings
 from wardgrid import session
+from wardgrid.definitions import definition
 from wardgrid.operators import joins
 from wardgrid.plans.population.profiles import flow_weekday_profile
 from wardgrid.plans.safety import weather
 from wardgrid.plans.safety.hazard import hazard_ring_spread
 from wardgrid.plans.safety.panel import training_sample
 from wardgrid.plans.statistics.safety import safety_day_over_day
-from wardgrid.session import BROADCAST_BYTES, TASK_ROWS, task_count
+from wardgrid.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, task_count
 from wardgrid.sources.reading import read_cells, within_district
+from wardgrid.sources.store import Store
 from wardgrid.sources.tables import GRID_CELLS
+from wardgrid.streaming import feeds
+from wardgrid.streaming.service import STREAMS, run_stream
 
 
 def most_tasks(rows, *keys: str) -> int:
@@ -39,6 +44,39 @@ def assert_tasks_follow_rows(spark, town, monkeypatch):
     return check
 
 
+@pytest.fixture
+def assert_one_shuffle(spark, town, store, monkeypatch):
+    """Check that a load writes its running table straight from one shuffle, and rightly."""
+    replace, writes = Store.replace, {}
+
+    def watched(self, table, rows, arranged=False):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        writes[table] = arranged, re.findall(r"\bExchange (\w+)", plan)
+        return replace(self, table, rows, arranged)
+
+    def check(load, running, result, statement: str) -> None:
+        with settings(spark, {GROUP_ROWS.key: 100}):
+            load()
+        assert writes[running.table] == (True, ["rangepartitioning"])
+        assert_same(result(store), run_sql(town, definition(statement)))
+
+    monkeypatch.setattr(Store, "replace", watched)
+    return check
+
+
+@pytest.fixture
+def stream_of(spark, town, store, tmp_path):
+    """Deliver a stream's tables, and give a function that runs it."""
+
+    def deliver(stream: str):
+        for table in STREAMS[stream][1]:
+            (tmp_path / table.name).mkdir()
+            shutil.copy(town / f"{table.name}.parquet", tmp_path / table.name)
+        return lambda: run_stream(spark, store, stream, tmp_path, town, period="month")
+
+    return deliver
+
+
 def test_thousands_of_districts_can_be_requested(spark):
     codes = ("10001001", "14999002", "15000001", "1000", None)
     cells = frame(spark, GRID_CELLS, *({"admd_cd": code} for code in codes))
@@ -87,3 +125,8 @@ def test_weather_sources_are_counted_in_tasks_that_follow_their_rows(assert_task
 
 def test_days_are_compared_in_tasks_that_follow_their_rows(assert_tasks_follow_rows):
     assert_tasks_follow_rows(safety_day_over_day, 1_000, "gu_cd", "admd_cd", "grid_id", "stdr_tm")
+
+
+def test_population_totals_are_merged_in_one_shuffle(assert_one_shuffle, stream_of):
+    running, result = feeds.NEIGHBOURHOOD_POPULATION, feeds.neighbourhood_population
+    assert_one_shuffle(stream_of("population"), running, result, "neighbourhood_population")

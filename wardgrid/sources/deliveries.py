@@ -5,12 +5,14 @@ backup table, which is kept until the delivery is recorded as merged. So after a
 point the table can be put back as it was, and the delivery merged again.
 """
 
+import math
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardgrid.session import GROUP_ROWS, tasks_for
 from wardgrid.sources.store import Store
 from wardgrid.sources.tables import Table
 
@@ -21,11 +23,15 @@ class RunningTable:
 
     `combine` gets both in one frame. Columns that a delivery lacks are null. Where a delivery
     can change stored rows outside its own partitions, `reached` finds these among the stored rows.
+
+    If `combine` has few rows in each group, `keys` should name its groups within a partition. The
+    rows are then shuffled only once, into ranges of a bounded size that are combined and written.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
     reached: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    keys: tuple[str, ...] = ()
 
     @property
     def backup(self) -> Table:
@@ -43,19 +49,29 @@ class RunningTable:
         for (delivery,) in store.partitions(self.backup):
             if delivery not in finished:
                 saved = store.read(self.backup)
-                self._rewrite(store, self._parts_of(saved), saved.where("placeholder IS NULL"))
+                self._rewrite(store, self._part_sizes(saved), saved.where("placeholder IS NULL"))
             store.drop(self.backup, {(delivery,)})
         return finished
 
-    def merge(self, store: Store, rows: DataFrame, delivery: str) -> None:
-        """Merge `rows` into the table, unless a delivery of that name is in it already."""
+    def merge(
+        self,
+        store: Store,
+        rows: DataFrame,
+        delivery: str,
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge `rows` into the table, unless a delivery of that name is in it already.
+
+        `complete` adds columns that are costly to find, and not needed to count the rows.
+        """
         if delivery in self.merged(store):
             return
         stored = store.read(self.table)
         touched = rows.select(self.part)
         if self.reached is not None:
             touched = touched.union(self.reached(stored, rows).select(self.part))
-        parts = self._parts_of(touched)
+        sizes = self._part_sizes(touched)
+        parts = list(sizes)
         if not parts:
             return
         placeholders = store.spark.range(1, numPartitions=1).select(
@@ -66,14 +82,24 @@ class RunningTable:
         store.replace(self.backup, saved.withColumn("delivery", F.lit(delivery)), arranged=True)
 
         before = store.read(self.backup).where("placeholder IS NULL").select(self.table.columns)
-        after = self.combine(before.unionByName(rows, allowMissingColumns=True))
-        self._rewrite(store, parts, after)
+        both = before.unionByName(complete(rows), allowMissingColumns=True)
+        if self.keys:
+            both = self._in_ranges(both, before.count() + sum(sizes.values()))
+        self._rewrite(store, parts, self.combine(both), arranged=bool(self.keys))
         store.finish(self.table.name, delivery)
         store.drop(self.backup, {(delivery,)})
 
-    def _parts_of(self, rows: DataFrame) -> list[str]:
-        return [row[0] for row in rows.select(self.part).distinct().collect()]
+    def _part_sizes(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self.part).count().collect())
+
+    def _in_ranges(self, rows: DataFrame, count: int) -> DataFrame:
+        """Each range writes its own files, so a small delivery gets only a few ranges."""
+        spark = rows.sparkSession
+        ranges = min(tasks_for(spark, count), math.ceil(count / GROUP_ROWS.of(spark)))
+        return rows.repartitionByRange(ranges, self.part, *self.keys)
 
-    def _rewrite(self, store: Store, parts: Collection[str], rows: DataFrame) -> None:
-        written = store.replace(self.table, rows)
+    def _rewrite(
+        self, store: Store, parts: Collection[str], rows: DataFrame, arranged: bool = False
+    ) -> None:
+        written = store.replace(self.table, rows, arranged)
         store.drop(self.table, {(part,) for part in parts} - written)

@@ -13,6 +13,7 @@ from wardgrid.streaming.running import Sink, by_period
 
 FORECAST = ("frcst_de", "frcst_time", "frcst_dta_ty", "admd_cd")
 CELL_HOUR = ("stdr_de", "stdr_tm", "grid_id")
+AREA_HOUR = ("stdr_de", "stdr_tm", "admd_cd")
 FEED_COUNTS = {"people": "fpop_co", "women": "pcel_tmzn_fml_co"}
 
 
@@ -22,7 +23,7 @@ def _newest_issues(rows: DataFrame) -> DataFrame:
 
 
 def _population_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("stdr_de", "stdr_tm", "admd_cd", "period").agg(
+    return rows.groupBy(*AREA_HOUR, "period").agg(
         F.sum("row_cnt").alias("row_cnt"),
         F.sum("fpop_sum").alias("fpop_sum"),
         F.max("fpop_max").alias("fpop_max"),
@@ -47,6 +48,7 @@ NEIGHBOURHOOD_POPULATION = RunningTable(
         " fpop_max double",
     ),
     _population_totals,
+    keys=AREA_HOUR,
 )
 WOMEN_SHARE = RunningTable(
     by_period(
@@ -80,7 +82,7 @@ def keep_neighbourhood_population(
     def placed(batch: DataFrame) -> DataFrame:
         return attach(batch, neighbourhoods, ["grid_id"], "left")
 
-    return sink.keep(rows, NEIGHBOURHOOD_POPULATION, placed)
+    return sink.keep(rows, NEIGHBOURHOOD_POPULATION, complete=placed)
 
 
 def keep_women_share(sink: Sink, people: DataFrame, women: DataFrame) -> StreamingQuery:

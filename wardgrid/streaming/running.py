@@ -71,11 +71,15 @@ class Sink:
         stream: DataFrame,
         running: RunningTable,
         prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
-        """Start merging each batch into a running table, after `prepare` has shaped it."""
+        """Start merging each batch into a running table, after `prepare` has shaped it.
+
+        Work that only adds columns is better left to `complete`; see `RunningTable.merge`.
+        """
 
         def merge(batch: DataFrame, number: int) -> None:
-            running.merge(self.store, prepare(batch), str(number))
+            running.merge(self.store, prepare(batch), str(number), complete)
             name = running.table.name
             self.store.forget(name, self.store.finished(name) - {str(number)})
 
