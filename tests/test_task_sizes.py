@@ -130,3 +130,8 @@ def test_days_are_compared_in_tasks_that_follow_their_rows(assert_tasks_follow_r
 def test_population_totals_are_merged_in_one_shuffle(assert_one_shuffle, stream_of):
     running, result = feeds.NEIGHBOURHOOD_POPULATION, feeds.neighbourhood_population
     assert_one_shuffle(stream_of("population"), running, result, "neighbourhood_population")
+
+
+def test_women_shares_are_merged_in_one_shuffle(assert_one_shuffle, stream_of):
+    running, result = feeds.WOMEN_SHARE, feeds.women_share
+    assert_one_shuffle(stream_of("women-share"), running, result, "women_share")

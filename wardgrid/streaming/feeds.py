@@ -58,6 +58,7 @@ WOMEN_SHARE = RunningTable(
         " women_cnt bigint",
     ),
     _shares,
+    keys=CELL_HOUR,
 )
 
 
