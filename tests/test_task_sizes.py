@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same, executed, frame, rows_of, run_sql, settings
 from wardgrid import session
 from wardgrid.definitions import definition
+from wardgrid.jobs.population import FLOW_PROFILE, merge_flow_months, stored_flow_profile
 from wardgrid.operators import joins
 from wardgrid.plans.population.profiles import flow_weekday_profile
 from wardgrid.plans.safety import weather
@@ -135,3 +136,11 @@ def test_population_totals_are_merged_in_one_shuffle(assert_one_shuffle, stream_
 def test_women_shares_are_merged_in_one_shuffle(assert_one_shuffle, stream_of):
     running, result = feeds.WOMEN_SHARE, feeds.women_share
     assert_one_shuffle(stream_of("women-share"), running, result, "women_share")
+
+
+def test_months_of_a_profile_are_merged_in_one_shuffle(spark, town, store, assert_one_shuffle):
+    def load() -> None:
+        merge_flow_months(spark, town, store, "200001", "202212")
+        merge_flow_months(spark, town, store, "202301", "209912")
+
+    assert_one_shuffle(load, FLOW_PROFILE, stored_flow_profile, "flow_profile")

@@ -108,9 +108,14 @@ def _days_of(first_month: str, last_month: str) -> Period:
 
 
 def _summed_profile(rows: DataFrame) -> DataFrame:
+    """New counts, which have a day, are summed first. A stored sum is so rounded once a merge."""
+    stored, new = (
+        F.zeroifnull(F.sum(F.when(own("stdr_de"), F.col("fpop_sum"))))
+        for own in (F.isnull, F.isnotnull)
+    )
     return rows.groupBy("grid_id", "stdr_tm", "day_nm").agg(
         F.sum("row_cnt").alias("row_cnt"),
-        F.sum("fpop_sum").alias("fpop_sum"),
+        (stored + new).alias("fpop_sum"),
         F.max("fpop_max").alias("fpop_max"),
     )
 
@@ -123,6 +128,7 @@ FLOW_PROFILE = RunningTable(
         partition_by=("day_nm",),
     ),
     _summed_profile,
+    keys=("grid_id", "stdr_tm"),
 )
 
 
