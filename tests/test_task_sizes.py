@@ -144,3 +144,8 @@ def test_months_of_a_profile_are_merged_in_one_shuffle(spark, town, store, asser
         merge_flow_months(spark, town, store, "202301", "209912")
 
     assert_one_shuffle(load, FLOW_PROFILE, stored_flow_profile, "flow_profile")
+
+
+def test_forecasts_are_merged_in_one_shuffle(assert_one_shuffle, stream_of):
+    running, result = feeds.LATEST_FORECAST, feeds.latest_forecast
+    assert_one_shuffle(stream_of("latest-forecast"), running, result, "newest_forecasts")

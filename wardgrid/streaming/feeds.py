@@ -18,7 +18,8 @@ FEED_COUNTS = {"people": "fpop_co", "women": "pcel_tmzn_fml_co"}
 
 
 def _newest_issues(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy(*FORECAST, "period").agg(F.max(issue()).alias("issue"))
+    # This aggregate sorts its rows. With the period first, writing them needs no second sort.
+    newest = rows.groupBy("period", *FORECAST).agg(F.max(issue()).alias("issue"))
     return newest.select("*", "issue.*")
 
 
@@ -40,7 +41,9 @@ def _shares(rows: DataFrame) -> DataFrame:
     )
 
 
-LATEST_FORECAST = RunningTable(by_period("latest_forecast", WEATHER_FORECASTS.ddl), _newest_issues)
+LATEST_FORECAST = RunningTable(
+    by_period("latest_forecast", WEATHER_FORECASTS.ddl), _newest_issues, keys=FORECAST
+)
 NEIGHBOURHOOD_POPULATION = RunningTable(
     by_period(
         "neighbourhood_population",
