@@ -1,13 +1,14 @@
 """Loading the population history, and keeping a profile of it current."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardgrid.functions.columns import aliased
 from wardgrid.functions.periods import Period, check_month
 from wardgrid.functions.times import month_of, weekday
 from wardgrid.operators.lookback import in_any
@@ -75,9 +76,13 @@ def load_population(spark: SparkSession, data: Data, store: Store) -> dict[Table
 
 def stored_population(store: Store) -> DataFrame:
     """The rows of both histories, with their `source_table` and either count as `people`."""
+    return _of_both_feeds(store, lambda rows: rows)
+
+
+def _of_both_feeds(store: Store, query: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A query's rows for each history. An aggregate so runs within the scan, before the union."""
     feeds = (
-        store.read(history.table)
-        .withColumnRenamed(feed.columns[-1], "people")
+        query(store.read(history.table).withColumnRenamed(feed.columns[-1], "people"))
         .withColumn("source_table", F.lit(feed.name))
         for feed, history in HISTORY_OF.items()
     )
@@ -87,15 +92,14 @@ def stored_population(store: Store) -> DataFrame:
 def load_totals(store: Store, files_read: Mapping[Table, Sequence[int]]) -> DataFrame:
     """Control totals for every unit after a load, and how many of its rows that load has read."""
     loaded = from_files([each for files in files_read.values() for each in files])
-    return (
-        stored_population(store)
-        .groupBy("source_table", "gu_cd", "stdr_ym")
-        .agg(
-            F.count("*").alias("row_cnt"),
-            F.count_if(loaded).alias("loaded_rows"),
-            F.sum("people").alias("people_sum"),
-        )
-    )
+    figures = {
+        "row_cnt": F.count("*"),
+        "loaded_rows": F.count_if(loaded),
+        "people_sum": F.sum("people"),
+    }
+    unit = "gu_cd", "stdr_ym"
+    totals = _of_both_feeds(store, lambda rows: rows.groupBy(*unit).agg(*aliased(figures)))
+    return totals.select("source_table", *unit, *figures)
 
 
 def through_history(data: Data, store: Store) -> Sources:

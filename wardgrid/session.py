@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
 }
 # The most steps of one call that run side by side.
 STEPS_AT_ONCE = 16
+# The most files that a task of an unsorted write keeps open. Spark sorts the rows of any others.
+OPEN_FILES = 32
 
 _folder_lock = threading.Lock()
 
@@ -62,6 +64,18 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def unsorted_writes(spark: SparkSession) -> SparkSession:
+    """A copy of the session, whose frames are written to partitions without first being sorted.
+
+    That suits tasks with rows of only a few partitions. The given session keeps its settings.
+    """
+    session = spark.newSession()
+    wanted = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES), **spark.conf.getAll}
+    for key, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

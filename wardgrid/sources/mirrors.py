@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgrid.operators.staging import stage
-from wardgrid.session import concurrently
+from wardgrid.session import concurrently, unsorted_writes
 from wardgrid.sources.files import FILE_COLUMNS, NO_FILE, file_id, from_files, list_files
 from wardgrid.sources.reading import Data, Sources, file_location, read, within_district
 from wardgrid.sources.store import Partition, Store, in_partitions
@@ -150,7 +150,7 @@ class Mirror:
     def update(self, store: Store, data: Data) -> Sequence[int]:
         """Make the mirror equal to the source, and return the files that were read for that."""
         sources = replace(Sources.of(data), district=None)
-        rows, path = self.source_rows(store.spark, sources), file_location(sources, self.source)
+        rows, path = self._rows_to_write(store, sources), file_location(sources, self.source)
         if path is None:
             self.replace_units(store, sources, self.compare(store, sources)[1])
             return ()
@@ -192,6 +192,11 @@ class Mirror:
         store.finish(self.name, str(max(loads, default=0)))
         return self.as_of(store)
 
+    def _rows_to_write(self, store: Store, data: Data) -> DataFrame:
+        """The source's rows. A task gets few units, so it sorts them only for sorted files."""
+        spark = store.spark if self.table.cluster_by else unsorted_writes(store.spark)
+        return self.source_rows(spark, data)
+
     def _load(
         self,
         store: Store,
@@ -205,7 +210,7 @@ class Mirror:
         spoilt = stored.where(self.month.isin(*changes.months) & void).select(*partition).distinct()
         retired = in_partitions(partition, merged | set(map(tuple, spoilt.collect())))
         rows = rows.where(from_files(changes.arrived)).union(stored.where(retired).where(~void))
-        store.replace(self.table, rows.withColumn("load_no", F.lit(number)))
+        store.write(self.table, rows.withColumn("load_no", F.lit(number)))
 
         files, days = self._contents(store.read(self.table).where(F.col("load_no") == number))
         files = listed.where(from_files(changes.arrived)).join(files, "file_id", "left")

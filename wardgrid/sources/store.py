@@ -107,25 +107,23 @@ class Store:
         `arranged` the rows over tasks, they are rebalanced, which gives small partitions one file
         each and splits large ones. A bucketed table gets a file per partition and bucket.
         """
-        self.create(table)
-        values = [name for name in table.columns if name not in table.partition_by]
-        rows = _respelled(table, table.conform(rows), "", EMPTY_PARTITION)
-        rows = rows.select(*values, *table.partition_by)
         partition = F.array_join(F.array(*table.partition_by), "\0", NULL_PARTITION)
-
-        def write(observed: DataFrame) -> None:
-            if table.cluster_by:
-                observed = observed.sortWithinPartitions(*table.partition_by, *table.cluster_by)
-            observed.write.insertInto(self.name(table), overwrite=True)
-
         _, measured = observe(
-            rows if arranged else self._arranged(table, rows),
-            write,
+            self._prepared(table, rows, arranged),
+            lambda observed: self._insert(table, observed),
             label=f"written to {table.name}",
             written=F.collect_set(partition),
         )
         return {tuple(each.split("\0")) for each in measured["written"]}
 
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Like `replace`, but without noting the partition of every row, which is costly."""
+        observe(
+            self._prepared(table, rows, arranged=False),
+            lambda observed: self._insert(table, observed),
+            label=f"written to {table.name}",
+        )
+
     def replace_all(self, table: Table, rows: DataFrame, arranged: bool = False) -> set[Partition]:
         """Make `rows` the whole content of the table."""
         written = self.replace(table, rows, arranged)
@@ -189,6 +187,18 @@ class Store:
     def _comment(self, table: Table) -> str | None:
         return self.spark.catalog.getTable(self.name(table)).description
 
+    def _prepared(self, table: Table, rows: DataFrame, arranged: bool) -> DataFrame:
+        self.create(table)
+        values = [name for name in table.columns if name not in table.partition_by]
+        rows = _respelled(table, table.conform(rows), "", EMPTY_PARTITION)
+        rows = rows.select(*values, *table.partition_by)
+        return rows if arranged else self._arranged(table, rows)
+
+    def _insert(self, table: Table, rows: DataFrame) -> None:
+        if table.cluster_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
+        rows.write.insertInto(self.name(table), overwrite=True)
+
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.bucket_by is None:
             return rows.hint("rebalance", *table.partition_by, *table.cluster_by)
