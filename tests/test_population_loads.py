@@ -1,8 +1,10 @@
 """What loading and reading the population history spares each row."""
 
-from tests.support import rows_of, settings
+from tests.support import assert_same, executed, rows_of, run_sql, settings
 from tests.test_mirrors import HISTORY, counts, deliver
 from wardgrid import session
+from wardgrid.definitions import definition
+from wardgrid.plans.population.windows import population_window_days
 from wardgrid.sources.store import Store
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -35,3 +37,10 @@ def test_unsorted_writes_follow_the_callers_settings_and_leave_them_alone(spark)
         assert spark.conf.getAll == before
     with settings(spark, {OPEN_FILES: 0}):
         assert session.unsorted_writes(spark).conf.get(OPEN_FILES) == "0"
+
+
+def test_windows_are_totalled_before_they_are_put_together(spark, town):
+    days = population_window_days(spark, town)
+    totals = executed(days, "HashAggregate", "people")
+    assert totals and all("Union" in step.above for step in totals)
+    assert_same(days, run_sql(town, definition("population_window_days")))

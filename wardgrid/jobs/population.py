@@ -49,18 +49,23 @@ def backfill_population(
     complete, the files that it came from are recorded as loaded.
     """
     store = Store.open(spark, store)
-    for feed, history in HISTORY_OF.items():
-        if most_units == 0:
-            break
+
+    def copy_missing(history: Mirror, most: int | None = None) -> int:
         units = history.source_rows(spark, data).select(*UNIT).distinct().collect()
         missing = sorted(set(map(tuple, units)) - history.units(store))
-        taken = missing[:most_units]
+        taken = missing[:most]
         history.replace_units(store, data, taken)
         if taken == missing:
             history.adopt(store, data)
-        log.info("%s: loaded %d of %d units", feed.name, len(taken), len(units))
-        if most_units is not None:
-            most_units -= len(taken)
+        log.info("%s: loaded %d of %d units", history.source.name, len(taken), len(units))
+        return len(taken)
+
+    if most_units is None:
+        concurrently(spark, *(partial(copy_missing, history) for history in HISTORY_OF.values()))
+        return store
+    for history in HISTORY_OF.values():
+        if most_units != 0:
+            most_units -= copy_missing(history, most_units)
     return store
 
 

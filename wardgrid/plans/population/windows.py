@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardgrid.functions.columns import one_row_each
+from wardgrid.functions.columns import aliased, one_row_each
 from wardgrid.functions.periods import BASE_YEAR, RUN_DAY, training_window
 from wardgrid.operators.joins import attach
 from wardgrid.operators.lookback import Lookback, latest_available, year_offset
@@ -64,22 +64,21 @@ def population_window_days(
     """Control totals per district and day of all windows, read exactly as the jobs read them."""
     readers = {each.name: partial(window_rows, spark, data, each, run_day) for each in FEEDS}
     readers["flow_base"] = partial(base_rows, spark, data, run_day, base_year)
+    figures = {
+        "row_cnt": F.count("*"),
+        "cell_cnt": F.count_distinct("grid_id"),
+        "people_sum": F.sum("people"),
+    }
     windows = (
-        rows.withColumnsRenamed({"fpop_co": "people", "pcel_tmzn_fml_co": "people"}).select(
-            "gu_cd", F.lit(name).alias("window_name"), "stdr_de", "grid_id", "people"
-        )
+        rows.withColumnsRenamed({"fpop_co": "people", "pcel_tmzn_fml_co": "people"})
+        .groupBy("gu_cd", "stdr_de")
+        .agg(*aliased(figures))
+        .select("gu_cd", F.lit(name).alias("window_name"), "stdr_de", *figures)
         for name, rows in zip(readers, concurrently(spark, *readers.values()))
     )
-    return (
-        reduce(DataFrame.unionByName, windows)
-        .groupBy("gu_cd", "window_name", "stdr_de")
-        .agg(
-            F.count("*").alias("row_cnt"),
-            F.count_distinct("grid_id").alias("cell_cnt"),
-            F.sum("people").alias("people_sum"),
-        )
-        .join(read_cells(spark, data).select("gu_cd").distinct(), "gu_cd", "left_semi")
-    )
+    # Spark would move a semi join below the aggregates, where it meets every row.
+    districts = read_cells(spark, data).select("gu_cd").distinct()
+    return reduce(DataFrame.unionByName, windows).join(districts, "gu_cd")
 
 
 def population_lookback_windows(

@@ -169,12 +169,13 @@ class Mirror:
         for some in map(set, batched(sorted(units), UNITS_PER_WRITE)):
             self._tidy(store)
             store.forget(self.name, store.finished(self.name))
-            rows = self.source_rows(store.spark, data)
+            rows = self._rows_to_write(store, data).withColumn("load_no", F.lit(WHOLE_UNIT))
             rows = rows.where(self.in_months({month for month, *_ in some}))
             rows = rows.where(in_partitions(self.unit, some))
-            written = store.replace(self.table, rows.withColumn("load_no", F.lit(WHOLE_UNIT)))
-            earlier = store.partitions(self.table) - written
-            store.drop(self.table, {partition for partition in earlier if partition[:-1] in some})
+            if earlier := {each for each in store.partitions(self.table) if each[:-1] in some}:
+                store.drop(self.table, earlier - store.replace(self.table, rows))
+            else:
+                store.write(self.table, rows)
 
     def adopt(self, store: Store, data: Data) -> int | None:
         """The manifest in force. Units that were copied whole from files are first given one."""
