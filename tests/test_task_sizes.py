@@ -149,3 +149,7 @@ def test_months_of_a_profile_are_merged_in_one_shuffle(spark, town, store, asser
 def test_forecasts_are_merged_in_one_shuffle(assert_one_shuffle, stream_of):
     running, result = feeds.LATEST_FORECAST, feeds.latest_forecast
     assert_one_shuffle(stream_of("latest-forecast"), running, result, "newest_forecasts")
+
+
+def test_weather_is_sorted_once_for_looking_back_and_ahead(spark, town):
+    assert len(executed(weather.weather_source_shares(spark, town), "Sort", "day_no")) == 1
