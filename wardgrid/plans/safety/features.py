@@ -131,14 +131,14 @@ def scoring_rows(
         every_hour().alias("stdr_tm"),
         F.lit(parse_day(run_day).weekday()).alias("day_nm"),
     )
-    return matched_with_history(spark, data, wanted, targets)
+    return matched_with_history(halved_history(spark, data), wanted, targets)
 
 
 def matched_with_history(
-    spark: SparkSession, data: Data, slots: DataFrame, targets: Sequence[Target] = TARGETS
+    halves: Halves, slots: DataFrame, targets: Sequence[Target] = TARGETS
 ) -> DataFrame:
     """Distinct rows of the `SLOT` columns, with each target's features from the later half."""
-    rows, cells = halved_history(spark, data)
+    rows, cells = halves
     # The earlier half is neither history nor wanted, but counts in the statistics.
     history = rows.withColumn("is_history", F.when(F.col("is_later"), True))
     wanted = slots.withColumn("is_history", F.lit(False))

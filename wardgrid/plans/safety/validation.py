@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wardgrid.functions.codes import district_of
 from wardgrid.functions.columns import one_row_each
 from wardgrid.functions.times import as_date, day_text
-from wardgrid.operators.joins import attach
-from wardgrid.plans.safety.features import SLOT, TARGETS, matched_with_history
+from wardgrid.operators.joins import attach, hashed
+from wardgrid.operators.staging import stage
+from wardgrid.plans.safety.features import SLOT, TARGETS, halved_history, matched_with_history
 from wardgrid.plans.safety.models import (
     BOOSTING_ROUNDS,
     compare_families,
@@ -38,26 +39,35 @@ def last_week_predictions(
     dated = attach(labelled, labelled.groupBy("gu_cd").agg(last_past_day), ["gu_cd"])
     past, held_out = dated.where("stdr_de <= past_de"), dated.where("stdr_de > past_de")
     known = Sources.of(data).with_frames(labelled_hours=past)
+    halves = halved_history(spark, known)
     (models, _), slots = concurrently(
         spark,
-        lambda: compare_families(spark, known, boosting_rounds),
-        lambda: matched_with_history(spark, known, held_out.select(*SLOT).distinct()),
+        lambda: compare_families(spark, known, boosting_rounds, halves),
+        lambda: matched_with_history(halves, held_out.select(*SLOT).distinct()),
     )
     levels = one_row_each(
         {"target": each.name, "match_level": F.col(f"{each.name}.match_level")} for each in TARGETS
     )
     labels = one_row_each({"target": each.name, "label": label_of(each)} for each in TARGETS)
     earlier = past.select("gu_cd", "grid_id", labels)
-    cells = earlier.groupBy("grid_id", "target").agg(F.avg("label").alias("cell_mean"))
-    districts = earlier.groupBy("gu_cd", "target").agg(F.avg("label").alias("district_mean"))
+    cell, row = ["grid_id", "target"], [*SLOT, "target"]
+    totals = F.sum("label").alias("total"), F.count("label").alias("n")
+    sums, predicted = concurrently(
+        spark,
+        lambda: stage(earlier.groupBy("gu_cd", *cell).agg(*totals)),
+        lambda: stage(predict_targets(slots, models).select(*row, "prediction")),
+    )
+    mean = F.try_divide(F.sum("total"), F.sum("n"))
+    cells = sums.groupBy(*cell).agg(mean.alias("cell_mean"))
+    districts = sums.groupBy("gu_cd", "target").agg(mean.alias("district_mean"))
     guesses = (
         attach(slots.select(*SLOT, levels), districts, ["gu_cd", "target"], "left")
-        .join(cells, ["grid_id", "target"], "left")
-        .join(predict_targets(slots, models), [*SLOT, "target"], "left")
+        .join(hashed(cells, cell), cell, "left")
+        .join(hashed(predicted, row), row, "left")
         .withColumn("baseline", F.coalesce("cell_mean", "district_mean"))
         .select(*SLOT, "target", "baseline", "match_level", "prediction")
     )
-    return attach(held_out.select(*SLOT, "stdr_de", labels), guesses, [*SLOT, "target"]).select(
+    return attach(held_out.select(*SLOT, "stdr_de", labels), guesses, row).select(
         *("gu_cd", "target", "stdr_de", "stdr_tm", "grid_id"),
         *("label", "baseline", "match_level", "prediction"),
     )
